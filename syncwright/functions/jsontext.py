@@ -40,7 +40,7 @@ _INT64_MIN, _INT64_MAX = -(2**63), 2**63 - 1
 
 # ISO-8601 UTC time: date, 'T', time to the second, up to six fractional digits,
 # then 'Z' or a zero offset.
-ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]00:?00)$"
+ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]00:?00)\z"
 
 
 def escape_control_chars(col: Column | str) -> Column:
@@ -56,7 +56,7 @@ def escape_control_chars(col: Column | str) -> Column:
 def iso_utc_timestamp(col: Column | str) -> Column:
     """Parse ISO-8601 UTC text to a timestamp; anything else gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    normalized = F.regexp_replace(c, r"(Z|[+-]00:?00)$", "+00:00")
+    normalized = F.regexp_replace(c, r"(Z|[+-]00:?00)\z", "+00:00")
     return F.when(c.rlike(ISO_UTC_PATTERN), F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
 
 

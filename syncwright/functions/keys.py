@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from syncwright.spec import TableSpec
 
 # Optional minus sign, then decimal digits (leading zeros allowed).
-DECIMAL_ID = r"^-?[0-9]+$"
+DECIMAL_ID = r"^-?[0-9]+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -37,7 +37,7 @@ def parse_decimal_id(text: Column | str) -> Column:
 
 def key_pattern(spec: TableSpec) -> str:
     fields = "|".join(spec.target_fields)
-    return f"^{spec.entity}:(-?[0-9]+):({fields})$"
+    return f"^{spec.entity}:(-?[0-9]+):({fields})\\z"
 
 
 def key_id(spec: TableSpec, key: Column | str) -> Column:
@@ -56,5 +56,5 @@ def key_field(spec: TableSpec, key: Column | str) -> Column:
 def member_id(spec: TableSpec, member: Column | str) -> Column:
     """Id of a member ``<entity>:<id>`` of the index set, else null."""
     m = _c(member)
-    pattern = f"^{spec.entity}:(-?[0-9]+)$"
+    pattern = f"^{spec.entity}:(-?[0-9]+)\\z"
     return F.when(m.rlike(pattern), F.regexp_extract(m, pattern, 1).try_cast("bigint"))

@@ -125,7 +125,7 @@ def kv_size_by_group(pairs: DataFrame, entity: str = "user") -> DataFrame:
     Group of ``<entity>:<digits>:<rest>`` is '<entity>.<rest>'; any other key is
     grouped by the text before its first ':' (the whole key when there is none).
     """
-    pattern = rf"(?s)^{entity}:[0-9]+:(.*)$"
+    pattern = rf"(?s)^{entity}:[0-9]+:(.*)\z"
     group = F.when(F.col("key").rlike(pattern), F.concat(F.lit(f"{entity}."), F.regexp_extract("key", pattern, 1))).otherwise(
         F.substring_index("key", ":", 1)
     )

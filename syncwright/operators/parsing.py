@@ -38,7 +38,7 @@ def member_kind(kinds: Column, name: str) -> Column:
 
 def _json_value_text(text: Column, kind: Column) -> Column:
     """JSON text of a value read as a string by ``from_json`` (strings get their quotes back)."""
-    quoted = F.regexp_extract(F.to_json(F.struct(text.alias("v"))), r'^\{"v":(.*)\}$', 1)
+    quoted = F.regexp_extract(F.to_json(F.struct(text.alias("v"))), r'^\{"v":(.*)\}\z', 1)
     return F.when(kind == "string", quoted).when(kind == "absent", F.lit(None)).otherwise(text)
 
 
@@ -55,7 +55,7 @@ def parse_event_lines(raw: DataFrame) -> DataFrame:
     kinds = F.col("_kinds")
     is_object = kinds.isNotNull()
     id_text = F.col("_e.id")
-    id_ok = is_object & (member_kind(kinds, "id") == "string") & id_text.rlike(r"^[0-9]+$")
+    id_ok = is_object & (member_kind(kinds, "id") == "string") & id_text.rlike(r"^[0-9]+\z")
     payload_kind = F.when(is_object, member_kind(kinds, "payload"))
     return parsed.select(
         "file_name",

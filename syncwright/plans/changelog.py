@@ -208,7 +208,7 @@ def message_replays(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = msgs.groupBy("key", "value").agg(
         F.min(F.struct("partition", "offset")).alias("_o"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1)
-    copies = msgs.join(firsts, msgs["key"].eqNullSafe(firsts["key"]) & (msgs["value"] == firsts["value"]), "inner")
+    copies = msgs.join(firsts, msgs["key"].eqNullSafe(firsts["key"]) & msgs["value"].eqNullSafe(firsts["value"]), "inner")
     return copies.where(
         (F.col("partition") != F.col("_o.partition")) | (F.col("offset") != F.col("_o.offset"))
     ).select(
