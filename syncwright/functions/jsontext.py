@@ -14,6 +14,10 @@ Arrow-batched helpers answer exactly that and nothing more:
 Typed values are still read on the JVM with ``from_json`` and an explicit
 schema, which is type-strict for integers (``"5"``, ``1.5``, ``1e2`` and
 out-of-range numbers read as null).
+
+The helpers are declared nondeterministic only to pin them in place: Catalyst
+would otherwise copy a filter that uses them below a repartition and run the
+Python step twice.
 """
 
 from __future__ import annotations
@@ -127,7 +131,7 @@ def json_kinds(col: Column | str, paths: list[str]) -> Column:
     def _kinds(texts: pd.Series) -> pd.Series:
         return pd.Series([kinds_of(t, split) for t in texts], dtype=object)
 
-    return _kinds(F.col(col) if isinstance(col, str) else col)
+    return _kinds.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 
 
 def json_member_kinds(col: Column | str, path: str = "") -> Column:
@@ -138,7 +142,7 @@ def json_member_kinds(col: Column | str, path: str = "") -> Column:
     def _members(texts: pd.Series) -> pd.Series:
         return pd.Series([member_kinds_of(t, split) for t in texts], dtype=object)
 
-    return _members(F.col(col) if isinstance(col, str) else col)
+    return _members.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 
 
 def kind_at(kinds: Column, index: int) -> Column:
@@ -224,4 +228,4 @@ def pretty_json(col: Column | str) -> Column:
     def _pretty(texts: pd.Series) -> pd.Series:
         return pd.Series([pretty_text(t) for t in texts], dtype=object)
 
-    return _pretty(F.col(col) if isinstance(col, str) else col)
+    return _pretty.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

@@ -122,15 +122,21 @@ def repo_daily_counts(events: DataFrame) -> DataFrame:
 
 
 def top_actors(events: DataFrame, top: int = 20) -> DataFrame:
-    """The ``top`` most active actors (ties: smaller id) and their share of all events."""
-    total = events.count()
-    per_actor = events.groupBy(F.col("actor.id").alias("actor_id")).agg(F.count(F.lit(1)).alias("events"))
-    leaders = per_actor.orderBy(F.col("events").desc(), F.col("actor_id").asc()).limit(top)
-    # The ranking window sees at most ``top`` rows.
-    rank = F.row_number().over(Window.orderBy(F.col("events").desc(), F.col("actor_id").asc()))
-    return leaders.select(
-        rank.cast("int").alias("rank"), "actor_id", "events", (F.col("events") / F.lit(float(total) if total else None)).alias("share")
-    )
+    """The ``top`` most active actors (ties: smaller id) and their share of all events.
+
+    Counts per actor are aggregated once (partial aggregation absorbs a hot
+    actor) and kept for the two small reads: the total and a top-k that keeps
+    ``top`` candidates per partition. The result is at most ``top`` rows.
+    """
+    spark = events.sparkSession
+    per_actor = events.groupBy(F.col("actor.id").alias("actor_id")).agg(F.count(F.lit(1)).alias("events")).persist()
+    try:
+        total = per_actor.agg(F.sum("events")).first()[0] or 0
+        leaders = per_actor.orderBy(F.col("events").desc(), F.col("actor_id").asc()).limit(top).collect()
+    finally:
+        per_actor.unpersist()
+    rows = [(i + 1, r["actor_id"], r["events"], r["events"] / total if total else None) for i, r in enumerate(leaders)]
+    return spark.createDataFrame(rows, "rank int, actor_id bigint, events bigint, share double")
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
@@ -199,6 +205,9 @@ def resolve_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
     null root and depth. Lineage is cut with a reliable checkpoint every round.
     """
     shared_dir(spark)
+    # The links come from parsing every event; materialise them once so the
+    # rounds below do not parse again.
+    links = links.checkpoint()
     n_links = links.count()
     state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth"))
     state = state.checkpoint()

@@ -63,21 +63,22 @@ def replays(changes: DataFrame) -> DataFrame:
 def hot_keys(changes: DataFrame, top: int = 10, spec: TableSpec = USERS) -> DataFrame:
     """The ``top`` keys with most distinct versions (ties: smaller key), with their share.
 
-    Versions are counted per (key, seq) pair after a partial aggregate, then a
-    top-k that keeps ``top`` candidates per partition; the total is the sum of
-    the per-key counts.
+    Versions are counted per key from distinct (key, seq) pairs (partial
+    aggregation absorbs a hot key); the per-key counts are kept for the total
+    and for a top-k that keeps ``top`` candidates per partition. The result is
+    at most ``top`` rows.
     """
-    per_key = changes.select(spec.key, "seq").distinct().groupBy(spec.key).agg(F.count(F.lit(1)).alias("versions"))
-    total = changes.select("seq").distinct().count()
-    leaders = per_key.orderBy(F.col("versions").desc(), F.col(spec.key).asc()).limit(top)
-    # The ranking window sees at most ``top`` rows.
-    rank = F.row_number().over(Window.orderBy(F.col("versions").desc(), F.col(spec.key).asc()))
-    return leaders.select(
-        rank.cast("int").alias("rank"),
-        spec.key,
-        "versions",
-        (F.col("versions") / F.lit(float(total) if total else None)).alias("share"),
+    spark = changes.sparkSession
+    per_key = (
+        changes.select(spec.key, "seq").distinct().groupBy(spec.key).agg(F.count(F.lit(1)).alias("versions")).persist()
     )
+    try:
+        total = per_key.agg(F.sum("versions")).first()[0] or 0
+        leaders = per_key.orderBy(F.col("versions").desc(), F.col(spec.key).asc()).limit(top).collect()
+    finally:
+        per_key.unpersist()
+    rows = [(i + 1, r[spec.key], r["versions"], r["versions"] / total if total else None) for i, r in enumerate(leaders)]
+    return spark.createDataFrame(rows, f"rank int, {spec.key} bigint, versions bigint, share double")
 
 
 def _block_width(changes: DataFrame, rows_per_block: int) -> tuple[int, int]:

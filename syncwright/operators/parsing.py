@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.functions.jsontext import escape_control_chars, iso_utc_timestamp, json_member_kinds
+from syncwright.functions.jsontext import escape_control_chars, iso_utc_timestamp, json_kinds, json_member_kinds
 from syncwright.operators.versions import first_per_key
 
 EVENT_SCHEMA = (
@@ -42,6 +42,24 @@ def _json_value_text(text: Column, kind: Column) -> Column:
     return F.when(kind == "string", quoted).when(kind == "absent", F.lit(None)).otherwise(text)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a per-row Python step at least one task per core.
+
+    A small input can arrive as fewer splits than there are cores (one Parquet
+    row group is one split), which would leave the strict JSON check on a few
+    cores. Large inputs already have many splits and pass through unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+EVENT_KIND_MEMBERS = ["id", "type", "payload"]
+
+
 def parse_event_lines(raw: DataFrame) -> DataFrame:
     """One row per raw line with its escaped text and typed event fields.
 
@@ -49,21 +67,24 @@ def parse_event_lines(raw: DataFrame) -> DataFrame:
     event_id, event_num (id as decimal(38,0) for ordering), type, actor, repo,
     org_id, public, created_at, payload (JSON text), payload_kind.
     """
-    escaped = raw.select("file_name", "line_no", escape_control_chars("line").alias("line"))
-    with_kinds = escaped.select("*", json_member_kinds("line").alias("_kinds"))
-    parsed = with_kinds.select("*", F.from_json("line", EVENT_SCHEMA).alias("_e"))
+    escaped = spread(raw).select("file_name", "line_no", escape_control_chars("line").alias("line"))
+    # One projection holds both parses; filters downstream stay above it, so
+    # each line is parsed once in Python and once on the JVM.
+    parsed = escaped.select(
+        "*", json_kinds("line", EVENT_KIND_MEMBERS).alias("_kinds"), F.from_json("line", EVENT_SCHEMA).alias("_e")
+    )
     kinds = F.col("_kinds")
     is_object = kinds.isNotNull()
     id_text = F.col("_e.id")
-    id_ok = is_object & (member_kind(kinds, "id") == "string") & id_text.rlike(r"^[0-9]+\z")
-    payload_kind = F.when(is_object, member_kind(kinds, "payload"))
+    id_ok = is_object & (kinds[0] == "string") & id_text.rlike(r"^[0-9]+\z")
+    payload_kind = F.when(is_object, kinds[2])
     return parsed.select(
         "file_name",
         "line_no",
         "line",
         is_object.alias("is_object"),
         (id_ok & id_text.try_cast("bigint").isNotNull()).alias("id_ok"),
-        (is_object & (member_kind(kinds, "type") == "string")).alias("type_ok"),
+        (is_object & (kinds[1] == "string")).alias("type_ok"),
         F.when(id_ok, id_text.try_cast("bigint")).alias("event_id"),
         F.when(id_ok, id_text.try_cast("decimal(38,0)")).alias("event_num"),
         F.when(is_object, F.col("_e.type")).alias("type"),
@@ -89,9 +110,18 @@ def ingest_valid(lines: DataFrame) -> Column:
     )
 
 
-def distinct_events(lines: DataFrame) -> DataFrame:
-    """Valid lines, one per event id: the line with the smallest (file_name, line_no)."""
-    valid = lines.where(ingest_valid(lines))
+EVENT_COLUMNS = ["event_num", "type", "actor", "repo", "org_id", "public", "created_at", "payload"]
+
+
+def distinct_events(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid lines, one per event id: the line with the smallest (file_name, line_no).
+
+    Only ``columns`` (default: all event columns) travel through the
+    de-duplicating shuffle, so a rollup that needs the actor and the time does
+    not move the payload text.
+    """
+    keep = ["event_id", "file_name", "line_no"] + [c for c in (columns or EVENT_COLUMNS) if c not in ("event_id", "file_name", "line_no")]
+    valid = lines.where(ingest_valid(lines)).select(*keep)
     return first_per_key(valid, "event_id", ["file_name", "line_no"])
 
 
@@ -112,6 +142,9 @@ def events_table(distinct: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+MESSAGE_KIND_MEMBERS = ["op", "login", "changed_at"]
+
+
 def parse_change_messages(messages: DataFrame) -> DataFrame:
     """One row per message with its decoding facts and typed change fields.
 
@@ -119,24 +152,25 @@ def parse_change_messages(messages: DataFrame) -> DataFrame:
     changed_at_ok, usable, and the change fields (null unless usable).
     """
     utf8 = F.is_valid_utf8(F.col("value")) & F.col("value").isNotNull()
-    with_text = messages.select(
+    with_text = spread(messages).select(
         "partition", "offset", "timestamp", "key", "value",
         utf8.alias("utf8"),
         F.when(utf8, F.col("value").cast("string")).alias("_text"),
     )
-    with_kinds = with_text.select("*", json_member_kinds("_text").alias("_kinds"))
-    parsed = with_kinds.select("*", F.from_json("_text", MESSAGE_SCHEMA).alias("_m"))
+    parsed = with_text.select(
+        "*", json_kinds("_text", MESSAGE_KIND_MEMBERS).alias("_kinds"), F.from_json("_text", MESSAGE_SCHEMA).alias("_m")
+    )
     kinds = F.col("_kinds")
     is_object = kinds.isNotNull()
-    changed_kind = member_kind(kinds, "changed_at")
+    changed_kind = kinds[2]
     changed_at = iso_utc_timestamp(F.col("_m.changed_at"))
     fields_ok = (
         is_object
         & F.col("_m.seq").isNotNull()
         & F.col("_m.user_id").isNotNull()
-        & (member_kind(kinds, "op") == "string")
+        & (kinds[0] == "string")
         & F.col("_m.op").isin("I", "U")
-        & (member_kind(kinds, "login") == "string")
+        & (kinds[1] == "string")
     )
     changed_ok = changed_kind.isin("absent", "null") | ((changed_kind == "string") & changed_at.isNotNull())
     usable = F.coalesce(fields_ok & changed_ok, F.lit(False))
@@ -166,8 +200,9 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
     within 64 bits), login, gravatar_id, url, avatar_url (JSON text for
     non-string values, null when absent), and the kinds of the user fields.
     """
-    with_kinds = docs.select("oid", "doc", json_member_kinds("doc").alias("kinds"))
-    parsed = with_kinds.select("*", F.from_json("doc", DOCUMENT_SCHEMA).alias("_d"))
+    parsed = spread(docs).select(
+        "oid", "doc", json_member_kinds("doc").alias("kinds"), F.from_json("doc", DOCUMENT_SCHEMA).alias("_d")
+    )
     kinds = F.col("kinds")
     is_object = kinds.isNotNull()
     cols = [

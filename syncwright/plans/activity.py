@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from syncwright.functions.jsontext import escape_control_chars as escape_text
 from syncwright.functions.jsontext import pretty_json
 from syncwright.operators import activity, parsing
+from syncwright.operators.versions import first_per_key
 from syncwright.session import new_run_dir
 from syncwright.sources import files, tables
 from syncwright.spec import USERS
@@ -23,40 +24,57 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_event_lines(tables.raw_events(spark, data_dir))
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.distinct_events(_lines(spark, data_dir))
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return parsing.distinct_events(_lines(spark, data_dir), list(columns) or None)
 
 
 # --- ingestion ------------------------------------------------------------------------------
 
-EVENTS_SCHEMA = (
-    "event_id bigint, type string, actor_id bigint, actor_login string, repo_id bigint, repo_name string, "
-    "org_id bigint, public boolean, created_at timestamp, payload string"
-)
+EVENT_TYPES = [
+    ("event_id", "bigint"), ("type", "string"), ("actor_id", "bigint"), ("actor_login", "string"), ("repo_id", "bigint"),
+    ("repo_name", "string"), ("org_id", "bigint"), ("public", "boolean"), ("created_at", "timestamp"), ("payload", "string"),
+]
+EVENT_FIELDS = [n for n, _ in EVENT_TYPES]
+EVENTS_SCHEMA = ", ".join(f"{n} {t}" for n, t in EVENT_TYPES)
 
 
-def ingest(spark: SparkSession, raw: DataFrame, events_path: str, quarantine_path: str) -> DataFrame:
+def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Parse raw lines into the events table and quarantine the invalid lines.
 
-    Only events whose id the table does not hold yet are appended, and only
-    quarantine lines not already quarantined, so re-reading the same files adds
-    nothing twice. Returns the events table as stored.
+    One job does both: lines are hash-partitioned once by event id (invalid
+    lines without an id by a hash of their position, so they do not pile into
+    one task), the de-duplication then needs no further shuffle, and events and
+    quarantined lines are written together under ``kind=event`` and
+    ``kind=quarantine``. Only ids and line positions not stored yet are
+    appended, so re-reading the same files adds nothing twice. Returns the
+    events table as stored.
     """
     lines = parsing.parse_event_lines(raw)
-    new_events = parsing.events_table(parsing.distinct_events(lines))
-    bad = lines.where(~parsing.ingest_valid(lines)).select("file_name", "line_no", F.col("line").alias("text"))
+    keyed = lines.withColumn("_pk", F.coalesce(F.col("event_id"), F.xxhash64("file_name", "line_no"))).repartition("_pk")
+    valid = parsing.ingest_valid(keyed)
+    events = first_per_key(
+        keyed.where(valid).select("_pk", "file_name", "line_no", *parsing.EVENT_COLUMNS, "event_id"), "_pk", ["file_name", "line_no"]
+    )
+    events = parsing.events_table(events).select(
+        *EVENT_FIELDS, F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("text"), F.lit("event").alias("kind"),
+    )
+    bad = keyed.where(~valid).select(
+        *[F.lit(None).cast(t).alias(n) for n, t in EVENT_TYPES], "file_name", "line_no", F.col("line").alias("text"),
+        F.lit("quarantine").alias("kind"),
+    )
+    events_path, quarantine_path = f"{target}/kind=event", f"{target}/kind=quarantine"
     if files.exists(spark, events_path):
-        new_events = new_events.join(spark.read.parquet(events_path).select("event_id"), "event_id", "left_anti")
+        events = events.join(spark.read.parquet(events_path).select("event_id"), "event_id", "left_anti")
     if files.exists(spark, quarantine_path):
         bad = bad.join(spark.read.parquet(quarantine_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    new_events.write.mode("append").parquet(events_path)
-    bad.write.mode("append").parquet(quarantine_path)
+    events.unionByName(bad).write.mode("append").partitionBy("kind").parquet(target)
     return spark.read.schema(EVENTS_SCHEMA).parquet(events_path)
 
 
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ingest_events")
-    return ingest(spark, tables.raw_events(spark, data_dir), f"{run}/events", f"{run}/quarantine")
+    return ingest(spark, tables.raw_events(spark, data_dir), f"{run}/events")
 
 
 def escape_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,26 +83,36 @@ def escape_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pretty_print_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.raw_events(spark, data_dir)
+    raw = parsing.spread(tables.raw_events(spark, data_dir))
     return raw.select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
 
 
 RECORD_SEPARATOR = "\x1e"
 
 
+def _digest(df: DataFrame) -> tuple:
+    """Order-free digest of a multiset of texts: count and two independent hash sums."""
+    return tuple(
+        df.agg(
+            F.count(F.lit(1)),
+            F.sum(F.xxhash64("pretty").cast("decimal(38,0)")),
+            F.sum(F.hash("pretty").cast("decimal(38,0)")),
+        ).first()
+    )
+
+
 def write_pretty_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Write the pretty form of every valid line as UTF-8 text records separated by
     the ASCII record separator (which JSON text always escapes), read the files
     back and check they hold exactly the same multiset of records."""
-    rows = raw.select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty")).where(F.col("pretty").isNotNull())
+    rows = parsing.spread(raw).select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
+    rows = rows.where(F.col("pretty").isNotNull())
     stored = f"{path}/rows"
     rows.write.parquet(stored)
     rows = spark.read.parquet(stored)
     rows.select("pretty").write.option("lineSep", RECORD_SEPARATOR).option("encoding", "UTF-8").text(f"{path}/json")
     back = spark.read.option("lineSep", RECORD_SEPARATOR).text(f"{path}/json").select(F.col("value").alias("pretty"))
-    expected = rows.select("pretty")
-    differs = expected.exceptAll(back).limit(1).count() + back.exceptAll(expected).limit(1).count()
-    if differs:
+    if _digest(rows) != _digest(back):
         raise RuntimeError(f"pretty JSON files at {path}/json do not hold the expected records")
     return rows
 
@@ -106,14 +134,18 @@ def extract_repositories_from_events(spark: SparkSession, data_dir: str) -> Data
 
 def upsert_from_events(spark: SparkSession, users: DataFrame, raw: DataFrame, target: str) -> DataFrame:
     """Upsert event actors into the users table (latest event wins) as its next version,
-    quarantining actor rows without a login. Returns the merged table as stored."""
+    quarantining actor rows without a login. Merged rows and quarantined rows are
+    written by one job (``kind=users`` and ``kind=quarantine``), so the events are
+    parsed once. Returns the merged table as stored."""
     lines = parsing.parse_event_lines(raw)
     valid = lines.where(parsing.ingest_valid(lines))
     merged, quarantine = activity.upsert_users(users, valid, USERS)
+    out = merged.withColumn("kind", F.lit("users")).unionByName(
+        quarantine.select(*USERS.columns, F.lit(None).cast("boolean").alias("from_events"), F.lit("quarantine").alias("kind"))
+    )
     version = (files.latest_version(spark, f"{target}/users") or 0) + 1
-    path = files.write_version(merged, f"{target}/users", version)
-    files.write_version(quarantine, f"{target}/quarantine", version)
-    return spark.read.parquet(path)
+    path = files.write_version(out, f"{target}/users", version, partition_by=["kind"])
+    return spark.read.parquet(f"{path}/kind=users")
 
 
 def upsert_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,30 +155,30 @@ def upsert_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_login_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.login_drift(_events(spark, data_dir), tables.src_users(spark, data_dir))
+    return activity.login_drift(_events(spark, data_dir, "actor", "created_at"), tables.src_users(spark, data_dir))
 
 
 def new_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.new_actors(_events(spark, data_dir), tables.src_users(spark, data_dir))
+    return activity.new_actors(_events(spark, data_dir, "actor", "created_at", "event_num"), tables.src_users(spark, data_dir))
 
 
 def events_enriched_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.enrich_with_users(_events(spark, data_dir), tables.src_users(spark, data_dir))
+    return activity.enrich_with_users(_events(spark, data_dir, "type", "created_at", "actor"), tables.src_users(spark, data_dir))
 
 
 # --- rollups and hot keys -----------------------------------------------------------------------
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.daily_active(_events(spark, data_dir))
+    return activity.daily_active(_events(spark, data_dir, "actor", "created_at"))
 
 
 def repo_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.repo_daily_counts(_events(spark, data_dir))
+    return activity.repo_daily_counts(_events(spark, data_dir, "repo", "created_at", "type"))
 
 
 def top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.top_actors(_events(spark, data_dir), 20)
+    return activity.top_actors(_events(spark, data_dir, "actor"), 20)
 
 
 def approx_distinct_actors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +193,7 @@ def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.late_arrivals(_events(spark, data_dir))
+    return activity.late_arrivals(_events(spark, data_dir, "created_at"))
 
 
 def event_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,5 +205,5 @@ def event_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fork_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = activity.fork_links(_events(spark, data_dir))
+    links = activity.fork_links(_events(spark, data_dir, "type", "created_at", "event_num", "repo", "payload"))
     return activity.resolve_roots(spark, links)

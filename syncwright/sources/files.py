@@ -54,7 +54,9 @@ def committed_path(spark: SparkSession, base: str, version: int) -> str | None:
     return None
 
 
-def write_version(df: DataFrame, base: str, version: int, fmt: str = "parquet", **options: str) -> str:
+def write_version(
+    df: DataFrame, base: str, version: int, fmt: str = "parquet", partition_by: list[str] | None = None, **options: str
+) -> str:
     """Write ``df`` as version ``version`` of ``base`` in a fresh attempt folder.
 
     If that version already committed (a replayed batch), nothing is written.
@@ -65,6 +67,8 @@ def write_version(df: DataFrame, base: str, version: int, fmt: str = "parquet",
         return done
     path = f"{base.rstrip('/')}/v={version}.{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)
