@@ -23,6 +23,33 @@ def _reasons(*pairs: tuple[str, Column]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]), lambda x: x.isNotNull())
 
 
+def check_rows(df: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Label every row with all the relational rules it breaks (empty when none).
+
+    Reasons: ``null_<column>`` for a required column that is null,
+    ``bad_<key>`` for a key that is not a 64-bit integer (text keys are parsed
+    as decimal), and ``too_long_<column>`` for text over the length limit,
+    counted in characters.
+    """
+    key = F.col(spec.key)
+    key_ok = parse_decimal_id(F.trim(key.cast("string"))).isNotNull()
+    pairs = [(f"null_{c}", F.col(c).isNull()) for c in spec.required]
+    pairs.append((f"bad_{spec.key}", key.isNotNull() & ~key_ok))
+    pairs += [(f"too_long_{c}", F.coalesce(F.char_length(F.col(c)), F.lit(0)) > F.lit(spec.max_length)) for c in spec.limited]
+    return df.withColumn("reasons", _reasons(*pairs))
+
+
+def reject_existing_keys(incoming: DataFrame, existing: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split a load into rows whose key is new and rows whose key is already stored."""
+    stored = existing.select(key).distinct()
+    return incoming.join(stored, key, "left_anti"), incoming.join(stored, key, "left_semi")
+
+
+def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+    """Keys held more than once, with their counts (a partial aggregate per task first)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
+
+
 def check_load_rows(loads: DataFrame, existing: DataFrame, spec: TableSpec = USERS) -> DataFrame:
     """Judge raw load lines, in load and line order.
 

@@ -228,3 +228,18 @@ def valid_user_document(parsed: DataFrame, strict_optional: bool = True) -> Colu
         for column in ["gravatar_id", "url", "avatar_url"]:
             rule = rule & F.col(f"{column}_kind").isin("absent", "null", "string")
     return F.coalesce(rule, F.lit(False))
+
+
+def parse_json_records(df: DataFrame, column: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Parse a JSON text column with an explicit schema; set aside malformed rows.
+
+    Returns ``(parsed, quarantine)``: rows whose text is exactly one JSON object
+    get a ``parsed`` struct; all other rows (truncated, empty, trailing text,
+    byte-order mark) go to the quarantine with their text unchanged.
+    """
+    checked = spread(df).select(
+        "*", json_kinds(column, []).alias("_kinds"), F.from_json(F.col(column), schema).alias("parsed")
+    )
+    ok = checked.where(F.col("_kinds").isNotNull()).drop("_kinds")
+    bad = checked.where(F.col("_kinds").isNull()).drop("_kinds", "parsed")
+    return ok, bad

@@ -16,7 +16,7 @@ from syncwright.functions.jsontext import pretty_json
 from syncwright.operators import activity, parsing
 from syncwright.operators.versions import first_per_key
 from syncwright.session import new_run_dir
-from syncwright.sources import files, tables
+from syncwright.sources import files, sinks, tables
 from syncwright.spec import USERS
 
 
@@ -87,9 +87,6 @@ def pretty_print_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
 
 
-RECORD_SEPARATOR = "\x1e"
-
-
 def _digest(df: DataFrame) -> tuple:
     """Order-free digest of a multiset of texts: count and two independent hash sums."""
     return tuple(
@@ -110,8 +107,8 @@ def write_pretty_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
     stored = f"{path}/rows"
     rows.write.parquet(stored)
     rows = spark.read.parquet(stored)
-    rows.select("pretty").write.option("lineSep", RECORD_SEPARATOR).option("encoding", "UTF-8").text(f"{path}/json")
-    back = spark.read.option("lineSep", RECORD_SEPARATOR).text(f"{path}/json").select(F.col("value").alias("pretty"))
+    sinks.json_file_sink(rows, f"{path}/json", column="pretty")
+    back = sinks.read_json_records(spark, f"{path}/json").select(F.col("record").alias("pretty"))
     if _digest(rows) != _digest(back):
         raise RuntimeError(f"pretty JSON files at {path}/json do not hold the expected records")
     return rows

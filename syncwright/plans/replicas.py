@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.operators import constraints, reconcile, shapes
-from syncwright.sources import files, tables
+from syncwright.sources import files, sinks, tables
 from syncwright.session import new_run_dir
 from syncwright.spec import REPOSITORIES, USERS, TableSpec
 
@@ -189,8 +189,7 @@ def apply_kv_writes(spark: SparkSession, store: str, pairs: DataFrame, members:
     added = writes.where(F.col("op") == "sadd").select(F.col("key").alias("set_key"), F.col("value").alias("member"))
     removed = writes.where(F.col("op") == "srem").select(F.col("key").alias("set_key"), F.col("value").alias("member"))
     new_members = members.join(removed, ["set_key", "member"], "left_anti").unionByName(added).distinct()
-    files.write_version(new_pairs, f"{store}/strings", version)
-    files.write_version(new_members, f"{store}/members", version)
+    sinks.kv_sink(new_pairs, new_members, store, version)
 
 
 def kv_refresh(spark: SparkSession, rows: DataFrame, store: str, spec: TableSpec = USERS) -> DataFrame:
@@ -232,10 +231,8 @@ def bulk_sync(spark: SparkSession, rows: DataFrame, target: str, spec: TableSpec
     source = rows.select(*spec.columns).persist()
     try:
         version = (files.latest_version(spark, f"{target}/kv/{spec.entity}/strings") or 0) + 1
-        docs = shapes.to_documents(source, spec).select("doc")
-        doc_path = files.write_version(docs, f"{target}/documents/{spec.name}", version, fmt="text")
-        files.write_version(shapes.to_kv_pairs(source, spec), f"{target}/kv/{spec.entity}/strings", version)
-        files.write_version(shapes.to_set_members(source, spec), f"{target}/kv/{spec.entity}/members", version)
+        doc_path = sinks.document_sink(shapes.to_documents(source, spec), f"{target}/documents/{spec.name}", version)
+        sinks.kv_sink(shapes.to_kv_pairs(source, spec), shapes.to_set_members(source, spec), f"{target}/kv/{spec.entity}", version)
         docs_back = spark.read.schema(DOC_TEXT_SCHEMA).text(doc_path).select(
             F.monotonically_increasing_id().cast("string").alias("oid"), F.col("doc")
         )
