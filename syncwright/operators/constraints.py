@@ -218,13 +218,13 @@ def schema_audit(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> D
     return out
 
 
-def generate_rows(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+def generate_rows(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
     """``n`` valid users rows with ids 0..n-1, the same under any partitioning.
 
     Every value is a function of (seed, id) only, through md5, so rows do not
-    depend on which task makes them.
+    depend on which task makes them. By default one task makes about a million rows.
     """
-    ids = spark.range(0, n, numPartitions=max(1, min(spark.sparkContext.defaultParallelism * 4, n // 100_000 + 1)))
+    ids = spark.range(0, n, numPartitions=partitions or max(1, n // 1_000_000 + 1))
     h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
     login = F.concat(F.lit("u"), F.substring(h, 1, 10))
     return ids.select(

@@ -20,7 +20,7 @@ def json_event_scan(spark: SparkSession, path: str, multiline: bool = False, bas
     ``file_name`` is the file path relative to ``base`` (default: ``path``'s parent).
     A trailing LF at the end of a file does not make an extra empty line.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.input_file_name().alias("_path"), F.col("value").alias("_text")
     )
     root = (base or path.rstrip("/").rsplit("/", 1)[0]).rstrip("/") + "/"
@@ -28,7 +28,8 @@ def json_event_scan(spark: SparkSession, path: str, multiline: bool = False, bas
     if multiline:
         return files.select(name.alias("file_name"), F.lit(1).cast("bigint").alias("line_no"), F.col("_text").alias("line"))
     text = F.regexp_replace(F.col("_text"), r"\n\z", "")
-    exploded = files.select(name.alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("_pos", "line"))
+    split = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n", -1))
+    exploded = files.select(name.alias("file_name"), F.posexplode(split).alias("_pos", "line"))
     return exploded.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
