@@ -37,6 +37,27 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, spec: TableSpec = USE
     return latest.select(*spec.columns, F.col("seq").alias("last_seq"))
 
 
+def merge_latest(snapshot: DataFrame, changes: DataFrame, buckets: int, spec: TableSpec = USERS) -> DataFrame:
+    """Merge changes into a snapshot stored bucketed by key into ``buckets`` buckets.
+
+    The changes are first reduced to the latest version per key (a partial
+    aggregate absorbs a hot key), then hash-partitioned into ``buckets``
+    partitions, the same layout as the snapshot's buckets. The full outer join
+    therefore shuffles only the changes, never the snapshot, and each output
+    partition holds exactly one bucket. Per key the higher seq wins;
+    ``last_seq`` of the snapshot is its version's seq (0 for the initial rows).
+    """
+    fields = spec.value_columns + ["last_seq"]
+    latest = latest_per_key(changes.select("seq", *spec.columns), spec.key, ["seq"]).repartition(buckets, spec.key)
+    old = snapshot.select(spec.key, F.struct(*fields).alias("_s"))
+    new = latest.select(spec.key, F.struct(*spec.value_columns, F.col("seq").alias("last_seq")).alias("_c"))
+    joined = old.join(new, spec.key, "full_outer")
+    take = F.col("_c").isNotNull() & (F.col("_s").isNull() | (F.col("_c.last_seq") > F.col("_s.last_seq")))
+    return joined.select(
+        spec.key, *[F.when(take, F.col(f"_c.{c}")).otherwise(F.col(f"_s.{c}")).alias(c) for c in fields]
+    )
+
+
 def state_as_of(snapshot: DataFrame, changes: DataFrame, cut_seq: int, spec: TableSpec = USERS) -> DataFrame:
     """Every key's row as of ``cut_seq``: the highest version with seq <= cut_seq."""
     upto = changes.where(F.col("seq") <= F.lit(cut_seq))

@@ -16,7 +16,7 @@ from syncwright.functions.timecols import seconds_between, utc_hour
 from syncwright.operators import changes, parsing
 from syncwright.operators.versions import latest_per_key
 from syncwright.session import new_run_dir
-from syncwright.sources import files, tables
+from syncwright.sources import bucketed, files, tables
 from syncwright.spec import USERS, TableSpec
 
 SNAPSHOT_SCHEMA = "user_id bigint, login string, gravatar_id string, url string, avatar_url string, last_seq bigint"
@@ -25,29 +25,37 @@ SNAPSHOT_SCHEMA = "user_id bigint, login string, gravatar_id string, url string,
 # --- applying the log to a stored snapshot -----------------------------------------------
 
 
-def merge_changes(spark: SparkSession, state: str, initial: DataFrame, log: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+def merge_changes(
+    spark: SparkSession, state: str, initial: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int = 64
+) -> DataFrame:
     """Merge the log into the stored snapshot under ``state`` and return the new snapshot.
 
-    The snapshot carries each row's ``last_seq``; the highest applied seq is the
-    snapshot's maximum, so a run reads only changes above it (a range filter
-    pushed into the log scan). A run that finds no newer change writes nothing,
-    so a rerun over the same log leaves the snapshot unchanged.
+    The snapshot is a table bucketed by key (``buckets`` must stay the same for
+    the life of ``state``), so each run shuffles only the new changes. The
+    highest applied seq is recorded next to the snapshot after each write; a run
+    reads only changes above it (a range filter pushed into the log scan), and a
+    run that finds none writes nothing, so a rerun over the same log leaves the
+    snapshot unchanged.
     """
-    current = files.read_latest(spark, f"{state}/snapshot")
-    version = files.latest_version(spark, f"{state}/snapshot")
-    if current is None:
-        current = initial.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))
-        applied = 0
-        version = 0
+    base, progress = f"{state}/snapshot", f"{state}/applied"
+    done = files.committed_versions(spark, base)
+    if done:
+        version, path = done[-1]
+        current = bucketed.read_bucketed(spark, path, SNAPSHOT_SCHEMA, spec.key, buckets)
+        applied = files.read_latest(spark, progress).agg(F.max("upto_seq")).first()[0]
     else:
-        applied = current.agg(F.max("last_seq")).first()[0] or 0
+        version, applied = 0, 0
+        start = initial.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq")).repartition(buckets, spec.key)
+        current = bucketed.write_bucketed(start, files.attempt_path(base, 0), spec.key, buckets)
+        files.write_version(spark.createDataFrame([(0, 0)], "version bigint, upto_seq bigint"), progress, 0)
     newer = log.where(F.col("seq") > F.lit(applied))
-    if newer.limit(1).count() == 0 and version > 0:
+    upto = newer.agg(F.max("seq")).first()[0]
+    if upto is None:
         return current
-    versions = current.select(F.col("last_seq").alias("seq"), *spec.columns).unionByName(newer.select("seq", *spec.columns))
-    merged = latest_per_key(versions, spec.key, ["seq"]).select(*spec.columns, F.col("seq").alias("last_seq"))
-    path = files.write_version(merged, f"{state}/snapshot", version + 1)
-    return spark.read.parquet(path)
+    merged = changes.merge_latest(current, newer, buckets, spec)
+    stored = bucketed.write_bucketed(merged, files.attempt_path(base, version + 1), spec.key, buckets)
+    files.write_version(spark.createDataFrame([(version + 1, upto)], "version bigint, upto_seq bigint"), progress, version + 1)
+    return stored
 
 
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,37 +146,36 @@ def publish_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_BITS = 20
 
 
-def compact_batches(spark: SparkSession, work: str, snapshot: DataFrame, log: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+def compact_batches(
+    spark: SparkSession, work: str, snapshot: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int = 64
+) -> DataFrame:
     """Fold the log into the snapshot one seq batch (seq >> 20) at a time.
 
-    The log is first staged as one folder per batch. Each step merges one batch
-    into the previous snapshot, writes the new snapshot, and then drops the
-    staged batch and the superseded snapshot, both written earlier in this run.
-    Returns one row per batch: batch, upto_seq, users_changed, inserted, users_total.
+    The log is first staged as one folder per batch. The snapshot is kept
+    bucketed by key, so each step shuffles only its batch (``merge_latest``);
+    after writing the new snapshot, the step drops the staged batch and the
+    superseded snapshot, both written earlier in this run. Returns one row per
+    batch: batch, upto_seq, users_changed, inserted, users_total.
     """
     staged = f"{work}/batches"
     log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).write.partitionBy("batch").parquet(staged)
     batch_ids = [r[0] for r in spark.read.parquet(staged).select("batch").distinct().orderBy("batch").collect()]
+    start = snapshot.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq")).repartition(buckets, spec.key)
     current_path = f"{work}/snapshot_initial"
-    snapshot.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq")).write.parquet(current_path)
+    current = bucketed.write_bucketed(start, current_path, spec.key, buckets)
+    total = current.count()
     stats = []
-    total = spark.read.parquet(current_path).count()
     for batch in batch_ids:
         batch_path = f"{staged}/batch={batch}"
-        current = spark.read.parquet(current_path)
-        versions = changes.distinct_versions(spark.read.parquet(batch_path).select("seq", *spec.columns))
+        versions = spark.read.parquet(batch_path).select("seq", *spec.columns)
         summary = versions.agg(F.max("seq"), F.count_distinct(spec.key)).first()
         inserted = versions.select(spec.key).distinct().join(current.select(spec.key), spec.key, "left_anti").count()
-        merged = latest_per_key(
-            current.select(F.col("last_seq").alias("seq"), *spec.columns).unionByName(versions.select("seq", *spec.columns)),
-            spec.key,
-            ["seq"],
-        ).select(*spec.columns, F.col("seq").alias("last_seq"))
         next_path = f"{work}/snapshot_{batch}"
-        merged.write.parquet(next_path)
+        current = bucketed.write_bucketed(changes.merge_latest(current, versions, buckets, spec), next_path, spec.key, buckets)
         total += inserted
         stats.append((int(batch), summary[0], summary[1], inserted, total))
         files.remove_own(spark, batch_path)
+        spark.sql(f"DROP TABLE IF EXISTS {bucketed.table_name(current_path)}")
         files.remove_own(spark, current_path)
         current_path = next_path
     return spark.createDataFrame(stats, "batch bigint, upto_seq bigint, users_changed bigint, inserted bigint, users_total bigint")

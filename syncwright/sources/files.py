@@ -54,6 +54,11 @@ def committed_path(spark: SparkSession, base: str, version: int) -> str | None:
     return None
 
 
+def attempt_path(base: str, version: int) -> str:
+    """A fresh folder for one attempt at writing ``version`` of ``base``."""
+    return f"{base.rstrip('/')}/v={version}.{uuid.uuid4().hex[:12]}"
+
+
 def write_version(
     df: DataFrame, base: str, version: int, fmt: str = "parquet", partition_by: list[str] | None = None, **options: str
 ) -> str:
@@ -65,7 +70,7 @@ def write_version(
     done = committed_path(spark, base, version)
     if done is not None:
         return done
-    path = f"{base.rstrip('/')}/v={version}.{uuid.uuid4().hex[:12]}"
+    path = attempt_path(base, version)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
