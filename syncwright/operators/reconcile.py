@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from syncwright.operators.parsing import parse_user_documents, valid_user_document
 from syncwright.operators.shapes import kv_field_rows, set_member_ids, to_documents, to_kv_pairs
+from syncwright.session import shared_dir
 from syncwright.spec import USERS, TableSpec
 
 
@@ -346,7 +347,12 @@ def doc_upsert_delta(rows: DataFrame, docs: DataFrame, spec: TableSpec = USERS)
     k = spec.key
     parsed = parse_user_documents(docs)
     valid = valid_user_document(parsed)
-    docs_v = parsed.select("oid", F.when(valid, F.col(k)).alias(k), valid.alias("valid"), signature(*spec.value_columns).alias("sig_d"))
+    # The narrow parsed form feeds three branches; a reliable checkpoint in the
+    # shared folder keeps the strict parse to one pass over the documents.
+    shared_dir(docs.sparkSession)
+    docs_v = parsed.select(
+        "oid", F.when(valid, F.col(k)).alias(k), valid.alias("valid"), signature(*spec.value_columns).alias("sig_d")
+    ).checkpoint()
     kept = docs_v.where("valid").groupBy(k).agg(F.min("oid").alias("kept_oid"))
     src = to_documents(rows, spec).join(rows.select(k, _src_sig(spec).alias("sig_s")), k)
 
