@@ -26,38 +26,44 @@ SNAPSHOT_SCHEMA = "user_id bigint, login string, gravatar_id string, url string,
 
 
 def merge_changes(
-    spark: SparkSession, state: str, initial: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int = 64
+    spark: SparkSession, state: str, initial: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int | None = None
 ) -> DataFrame:
     """Merge the log into the stored snapshot under ``state`` and return the new snapshot.
 
-    The snapshot is a table bucketed by key (``buckets`` must stay the same for
-    the life of ``state``), so each run shuffles only the new changes. The
-    highest applied seq is recorded next to the snapshot after each write; a run
-    reads only changes above it (a range filter pushed into the log scan), and a
-    run that finds none writes nothing, so a rerun over the same log leaves the
+    The snapshot is a table bucketed by key, so each run shuffles only the new
+    changes. The bucket count is chosen once, from the size of the first
+    snapshot (or ``buckets``), and recorded with the state. The highest applied
+    seq is recorded next to the snapshot after each write; a run reads only
+    changes above it (a range filter pushed into the log scan), and a run that
+    finds none writes nothing, so a rerun over the same log leaves the
     snapshot unchanged.
     """
     base, progress = f"{state}/snapshot", f"{state}/applied"
     done = files.committed_versions(spark, base)
     if done:
         version, path = done[-1]
+        record = files.read_latest(spark, progress).orderBy(F.col("version").desc()).first()
+        applied, buckets = record["upto_seq"], record["buckets"]
         current = bucketed.read_bucketed(spark, path, SNAPSHOT_SCHEMA, spec.key, buckets)
-        applied = files.read_latest(spark, progress).agg(F.max("upto_seq")).first()[0]
     else:
-        version, applied = 0, 0
-        start = initial.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq")).repartition(buckets, spec.key)
-        current = bucketed.write_bucketed(start, files.attempt_path(base, 0), spec.key, buckets)
-        files.write_version(spark.createDataFrame([(0, 0)], "version bigint, upto_seq bigint"), progress, 0)
+        start = initial.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))
+        version, applied, buckets = 0, 0, buckets or bucketed.bucket_count(start)
+        current = bucketed.write_bucketed(start.repartition(buckets, spec.key), files.attempt_path(base, 0), spec.key, buckets)
+        files.write_version(_progress_row(spark, 0, 0, buckets), progress, 0)
     newer = log.where(F.col("seq") > F.lit(applied))
     upto = newer.agg(F.max("seq")).first()[0]
     if upto is None:
         return current
     merged = changes.merge_latest(current, newer, buckets, spec)
     stored = bucketed.write_bucketed(merged, files.attempt_path(base, version + 1), spec.key, buckets)
-    files.write_version(spark.createDataFrame([(version + 1, upto)], "version bigint, upto_seq bigint"), progress, version + 1)
+    files.write_version(_progress_row(spark, version + 1, upto, buckets), progress, version + 1)
     return stored
 
 
+def _progress_row(spark: SparkSession, version: int, upto: int, buckets: int) -> DataFrame:
+    return spark.createDataFrame([(version, upto, buckets)], "version bigint, upto_seq bigint, buckets int")
+
+
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_run_dir(spark, "apply_change_log")
     return merge_changes(spark, state, tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
@@ -147,7 +153,7 @@ BATCH_BITS = 20
 
 
 def compact_batches(
-    spark: SparkSession, work: str, snapshot: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int = 64
+    spark: SparkSession, work: str, snapshot: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int | None = None
 ) -> DataFrame:
     """Fold the log into the snapshot one seq batch (seq >> 20) at a time.
 
@@ -160,9 +166,10 @@ def compact_batches(
     staged = f"{work}/batches"
     log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).write.partitionBy("batch").parquet(staged)
     batch_ids = [r[0] for r in spark.read.parquet(staged).select("batch").distinct().orderBy("batch").collect()]
-    start = snapshot.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq")).repartition(buckets, spec.key)
+    start = snapshot.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))
+    buckets = buckets or bucketed.bucket_count(start)
     current_path = f"{work}/snapshot_initial"
-    current = bucketed.write_bucketed(start, current_path, spec.key, buckets)
+    current = bucketed.write_bucketed(start.repartition(buckets, spec.key), current_path, spec.key, buckets)
     total = current.count()
     stats = []
     for batch in batch_ids:

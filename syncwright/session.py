@@ -21,8 +21,8 @@ def build_session(
     """Create (or reuse) a session with the settings the jobs assume.
 
     The session time zone is UTC, adaptive execution is on (partition coalescing
-    and skew-join splitting), Arrow carries the few Python helpers, and the web UI
-    stays off.
+    and skew-join splitting), Arrow carries the few Python helpers, streaming
+    state lives in RocksDB, and the web UI stays off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +34,12 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming de-duplication keeps one entry per event id: keep that state
+        # off the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
