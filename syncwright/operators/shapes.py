@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.functions.keys import key_field, key_id, kv_key, member_id, set_member
+from syncwright.functions.keys import key_field, key_id, member_id, set_member
 from syncwright.operators.parsing import parse_user_documents, valid_user_document
 from syncwright.spec import USERS, TableSpec
 
@@ -98,16 +98,3 @@ def from_documents(docs: DataFrame, spec: TableSpec = USERS) -> DataFrame:
         "oid", spec.key, *spec.value_columns, extra.alias("extra_fields")
     )
 
-
-__all__ = [
-    "document_struct",
-    "to_documents",
-    "field_values",
-    "to_kv_pairs",
-    "to_set_members",
-    "kv_field_rows",
-    "set_member_ids",
-    "from_kv",
-    "from_documents",
-    "kv_key",
-]

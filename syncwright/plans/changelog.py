@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.timecols import seconds_between, utc_hour
 from syncwright.operators import changes, parsing
-from syncwright.operators.versions import latest_per_key
 from syncwright.session import new_run_dir
 from syncwright.sources import bucketed, files, tables
 from syncwright.spec import USERS, TableSpec

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from syncwright.operators import constraints, reconcile, shapes
 from syncwright.sources import files, sinks, tables
 from syncwright.session import new_run_dir
-from syncwright.spec import REPOSITORIES, USERS, TableSpec
+from syncwright.spec import REPOSITORIES, REPOSITORY_NAMES, USERS, TableSpec
 
 
 # --- reshaping ---------------------------------------------------------------------
@@ -91,6 +91,13 @@ def kv_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.kv_lookup(tables.src_users(spark, data_dir), tables.kv_strings(spark, data_dir), USERS)
 
 
+def repo_kv_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories' names in the key-value store (``repo:<id>:name``) looked up
+    against src_repositories: ok, missing or different, exactly."""
+    repos = tables.src_repositories(spark, data_dir).select("repo_id", "name")
+    return reconcile.kv_lookup(repos, tables.kv_strings(spark, data_dir), REPOSITORY_NAMES)
+
+
 def set_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.set_membership(tables.src_users(spark, data_dir), tables.kv_members(spark, data_dir), USERS)
 

@@ -303,3 +303,10 @@ SELECT user_id,
   json_object('user_id', user_id, 'login', login, 'gravatar_url', gravatar_id, 'url', url, 'avatar_url', avatar_url)::VARCHAR AS doc
 FROM src_users
 """
+
+REPO_KV_LOOKUP_CHECK = r"""
+SELECT 'repo:' || r.repo_id || ':name' AS key, r.name AS expected, s.value AS actual,
+  CASE WHEN s.value IS NULL THEN 'missing' WHEN s.value = r.name THEN 'ok' ELSE 'different' END AS status
+FROM src_repositories r LEFT JOIN kv_strings s ON s.key = 'repo:' || r.repo_id || ':name'
+WHERE r.name IS NOT NULL
+"""

@@ -87,5 +87,18 @@ REPOSITORIES = TableSpec(
     set_key="repo_id",
 )
 
+# The key-value store holds one field of a repository, its name
+# (repo:<id>:name), and the index set repo_id.
+REPOSITORY_NAMES = TableSpec(
+    name="repositories",
+    entity="repo",
+    schema=T.StructType([T.StructField("repo_id", T.LongType(), False), T.StructField("name", T.StringType(), True)]),
+    key="repo_id",
+    required=("repo_id",),
+    max_length=255,
+    limited=("name",),
+    set_key="repo_id",
+)
+
 # Columns of one change-log version: commit order, operation, commit time, new row.
 CHANGE_COLUMNS = ["seq", "op", "changed_at"] + USERS.columns
