@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwright.functions.timecols import seconds_between, utc_hour
@@ -151,40 +151,68 @@ def publish_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 BATCH_BITS = 20
 
 
+def batch_statistics(snapshot: DataFrame, log: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Per seq batch (seq >> 20) of the log: upto_seq, users_changed, inserted (users
+    first seen in that batch and absent from the snapshot) and users_total after it.
+
+    One distributed pass: per-batch aggregates, each user's first batch, and a
+    running total over the per-batch table (one row per batch).
+    """
+    k = spec.key
+    versions = changes.distinct_versions(log).select("seq", k).withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS))
+    per_batch = versions.groupBy("batch").agg(F.max("seq").alias("upto_seq"), F.count_distinct(k).alias("users_changed"))
+    first_seen = versions.groupBy(k).agg(F.min("batch").alias("batch")).join(snapshot.select(k), k, "left_anti")
+    inserted = first_seen.groupBy("batch").agg(F.count(F.lit(1)).alias("inserted"))
+    start = snapshot.count()
+    # One row per batch: the running total is a window over that small table.
+    running = F.sum("inserted").over(Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        per_batch.join(inserted, "batch", "left")
+        .select("batch", "upto_seq", "users_changed", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"))
+        .select("*", (F.lit(start) + running).cast("bigint").alias("users_total"))
+    )
+
+
 def compact_batches(
-    spark: SparkSession, work: str, snapshot: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int | None = None
+    spark: SparkSession,
+    work: str,
+    snapshot: DataFrame,
+    log: DataFrame,
+    spec: TableSpec = USERS,
+    buckets: int | None = None,
+    max_folds: int = 8,
 ) -> DataFrame:
-    """Fold the log into the snapshot one seq batch (seq >> 20) at a time.
-
-    The log is first staged as one folder per batch. The snapshot is kept
-    bucketed by key, so each step shuffles only its batch (``merge_latest``);
-    after writing the new snapshot, the step drops the staged batch and the
-    superseded snapshot, both written earlier in this run. Returns one row per
-    batch: batch, upto_seq, users_changed, inserted, users_total.
+    """Fold the log into the snapshot batch by batch, in at most ``max_folds`` steps.
+
+    The log is staged as one folder per seq batch. Consecutive batches are
+    grouped so that the snapshot is rewritten at most ``max_folds`` times
+    however long the log is; each step merges its batches into the snapshot
+    (kept bucketed by key, so only the batches are shuffled), writes the new
+    snapshot, and drops the staged batches and the superseded snapshot, all
+    written earlier in this run. Returns the per-batch statistics.
     """
     staged = f"{work}/batches"
     log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).write.partitionBy("batch").parquet(staged)
-    batch_ids = [r[0] for r in spark.read.parquet(staged).select("batch").distinct().orderBy("batch").collect()]
+    stats = batch_statistics(snapshot, spark.read.parquet(staged), spec)
+    stats = files.write_version(stats, f"{work}/statistics", 1)
+    batch_ids = [r[0] for r in spark.read.parquet(stats).select("batch").orderBy("batch").collect()]
     start = snapshot.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))
     buckets = buckets or bucketed.bucket_count(start)
     current_path = f"{work}/snapshot_initial"
     current = bucketed.write_bucketed(start.repartition(buckets, spec.key), current_path, spec.key, buckets)
-    total = current.count()
-    stats = []
-    for batch in batch_ids:
-        batch_path = f"{staged}/batch={batch}"
-        versions = spark.read.parquet(batch_path).select("seq", *spec.columns)
-        summary = versions.agg(F.max("seq"), F.count_distinct(spec.key)).first()
-        inserted = versions.select(spec.key).distinct().join(current.select(spec.key), spec.key, "left_anti").count()
-        next_path = f"{work}/snapshot_{batch}"
+    step = max(1, -(-len(batch_ids) // max_folds))
+    for i in range(0, len(batch_ids), step):
+        group = batch_ids[i:i + step]
+        paths = [f"{staged}/batch={b}" for b in group]
+        versions = spark.read.parquet(*paths).select("seq", *spec.columns)
+        next_path = f"{work}/snapshot_{group[-1]}"
         current = bucketed.write_bucketed(changes.merge_latest(current, versions, buckets, spec), next_path, spec.key, buckets)
-        total += inserted
-        stats.append((int(batch), summary[0], summary[1], inserted, total))
-        files.remove_own(spark, batch_path)
+        for path in paths:
+            files.remove_own(spark, path)
         spark.sql(f"DROP TABLE IF EXISTS {bucketed.table_name(current_path)}")
         files.remove_own(spark, current_path)
         current_path = next_path
-    return spark.createDataFrame(stats, "batch bigint, upto_seq bigint, users_changed bigint, inserted bigint, users_total bigint")
+    return spark.read.parquet(stats).orderBy("batch")
 
 
 def compact_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
