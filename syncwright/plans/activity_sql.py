@@ -30,7 +30,7 @@ lines AS (
     CASE WHEN json_type(j, '$.public') = 'BOOLEAN' THEN (j->>'$.public')::BOOLEAN END AS public,
     CASE WHEN json_type(j, '$.created_at') = 'VARCHAR'
               AND regexp_full_match(j->>'$.created_at', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]00:?00)')
-         THEN try_cast(j->>'$.created_at' AS TIMESTAMPTZ) END AS created_at,
+         THEN try_cast(j->>'$.created_at' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS created_at,
     j->>'$.actor.login' AS actor_login,
     j->>'$.actor.gravatar_id' AS actor_gravatar_id,
     j->>'$.actor.url' AS actor_url,
@@ -97,12 +97,12 @@ FROM events e LEFT JOIN src_users u ON u.user_id = e.actor_id
 """
 
 DAILY_ACTIVE_USERS = "WITH " + EVENT_LINES + """
-SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT actor_id) AS active_users, count(*) AS events
+SELECT CAST(created_at AS DATE) AS day, count(DISTINCT actor_id) AS active_users, count(*) AS events
 FROM events GROUP BY 1
 """
 
 REPO_DAILY_EVENT_COUNTS = "WITH " + EVENT_LINES + """
-SELECT repo_id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, type, count(*) AS events
+SELECT repo_id, CAST(created_at AS DATE) AS day, type, count(*) AS events
 FROM events GROUP BY 1, 2, 3
 """
 
@@ -116,7 +116,7 @@ FROM per ORDER BY events DESC, actor_id LIMIT 20
 LATE_EVENTS = "WITH " + EVENT_LINES + """
 , f AS (
   SELECT event_id, file_name, created_at,
-         try_cast(regexp_extract(file_name, 'events/(\\d{4}-\\d{2}-\\d{2}T\\d{2})', 1) || ':00:00Z' AS TIMESTAMPTZ) AS file_hour
+         try_cast(regexp_extract(file_name, 'events/(\\d{4}-\\d{2}-\\d{2}T\\d{2})', 1) || ':00:00' AS TIMESTAMP) AS file_hour
   FROM events
 )
 SELECT event_id, file_name, created_at, file_hour, epoch_us(file_hour) - epoch_us(created_at) AS lag_us
@@ -135,7 +135,7 @@ FROM raw_events
 """
 
 APPROX_DISTINCT_ACTORS_PER_DAY = "WITH " + EVENT_LINES + """
-SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT actor_id)::DOUBLE AS actors_estimate
+SELECT CAST(created_at AS DATE) AS day, count(DISTINCT actor_id)::DOUBLE AS actors_estimate
 FROM lines WHERE is_obj AND actor_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1
 """
 
@@ -171,7 +171,7 @@ FROM links l LEFT JOIN ends e ON e.node = l.child
 """
 
 STREAM_EVENT_COUNTS_PER_MINUTE = "WITH " + EVENT_LINES + r"""
-SELECT time_bucket(INTERVAL 1 MINUTE, created_at, TIMESTAMPTZ '2000-01-01 00:00:00+00') AS window_start, type,
+SELECT time_bucket(INTERVAL 1 MINUTE, created_at, TIMESTAMP '2000-01-01 00:00:00') AS window_start, type,
        count(*) AS events
 FROM events GROUP BY 1, 2
 """

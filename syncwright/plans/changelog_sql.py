@@ -29,9 +29,9 @@ SELECT user_id, login, gravatar_id, url, avatar_url, seq FROM (
 USER_VERSION_HISTORY = r"""
 WITH log AS (SELECT DISTINCT ON (seq) * FROM user_changes ORDER BY seq),
 v AS (
-  SELECT user_id, 0::BIGINT AS seq, NULL::VARCHAR AS op, NULL::TIMESTAMPTZ AS changed_at, login, gravatar_id, url, avatar_url
+  SELECT user_id, 0::BIGINT AS seq, NULL::VARCHAR AS op, NULL::TIMESTAMP AS changed_at, login, gravatar_id, url, avatar_url
   FROM src_users
-  UNION ALL SELECT user_id, seq, op, changed_at, login, gravatar_id, url, avatar_url FROM log
+  UNION ALL SELECT user_id, seq, op, changed_at AT TIME ZONE 'UTC', login, gravatar_id, url, avatar_url FROM log
 )
 SELECT user_id, seq, lead(seq) OVER (PARTITION BY user_id ORDER BY seq) AS next_seq,
        lead(seq) OVER (PARTITION BY user_id ORDER BY seq) IS NULL AS is_current,
@@ -40,7 +40,7 @@ FROM v
 """
 
 READ_CHANGE_LOG_RANGE = r"""
-SELECT DISTINCT ON (seq) seq, op, changed_at, user_id, login, gravatar_id, url, avatar_url
+SELECT DISTINCT ON (seq) seq, op, changed_at AT TIME ZONE 'UTC' AS changed_at, user_id, login, gravatar_id, url, avatar_url
 FROM user_changes
 WHERE seq > (SELECT min(seq) FROM user_changes) AND seq <= (SELECT max(seq) FROM user_changes)
 ORDER BY seq
@@ -51,7 +51,7 @@ SELECT seq, min(user_id) AS user_id, count(*) AS copies FROM user_changes GROUP
 """
 
 LATE_CHANGES = r"""
-WITH log AS (SELECT DISTINCT ON (seq) seq, user_id, changed_at FROM user_changes ORDER BY seq),
+WITH log AS (SELECT DISTINCT ON (seq) seq, user_id, changed_at AT TIME ZONE 'UTC' AS changed_at FROM user_changes ORDER BY seq),
 p AS (
   SELECT *, max(changed_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM log
 )
@@ -101,14 +101,14 @@ per AS (
   SELECT batch, max(seq) AS upto_seq, count(DISTINCT user_id) AS users_changed FROM log GROUP BY batch
 ),
 ins AS (SELECT b AS batch, count(*) AS inserted FROM first_seen GROUP BY b)
-SELECT p.batch, p.upto_seq, p.users_changed, coalesce(i.inserted, 0) AS inserted,
-  (SELECT count(*) FROM src_users) + sum(coalesce(i.inserted, 0)) OVER (ORDER BY p.batch) AS users_total
+SELECT p.batch, p.upto_seq, p.users_changed, coalesce(i.inserted, 0)::BIGINT AS inserted,
+  CAST((SELECT count(*) FROM src_users) + sum(coalesce(i.inserted, 0)) OVER (ORDER BY p.batch) AS BIGINT) AS users_total
 FROM per p LEFT JOIN ins i ON i.batch = p.batch
 """
 
 MESSAGES = r"""
 m0 AS (
-  SELECT "partition", "offset", "timestamp" AS ts, key, value, try(decode(value)) AS txt FROM change_messages
+  SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS ts, key, value, try(decode(value)) AS txt FROM change_messages
 ),
 m1 AS (SELECT *, CASE WHEN json_valid(txt) THEN txt::JSON END AS j FROM m0),
 m2 AS (
@@ -121,7 +121,7 @@ m2 AS (
     json_type(j, '$.changed_at') AS t_changed,
     CASE WHEN json_type(j, '$.changed_at') = 'VARCHAR'
               AND regexp_full_match(j->>'$.changed_at', '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]00:?00)')
-         THEN try_cast(j->>'$.changed_at' AS TIMESTAMPTZ) END AS changed_at,
+         THEN try_cast(j->>'$.changed_at' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS changed_at,
     j->>'$.gravatar_id' AS gravatar_id, j->>'$.url' AS url, j->>'$.avatar_url' AS avatar_url
   FROM m1
 ),
@@ -203,7 +203,7 @@ WHERE d.usable
 
 STREAM_CHANGE_LATENCY = "WITH " + MESSAGES + r"""
 , l AS (
-  SELECT time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMPTZ '2000-01-01 00:00:00+00') AS hour,
+  SELECT time_bucket(INTERVAL 1 HOUR, ts, TIMESTAMP '2000-01-01 00:00:00') AS hour,
          (epoch_us(ts) - epoch_us(changed_at)) / 1e6 AS lag
   FROM decoded WHERE usable AND changed_at IS NOT NULL
 )

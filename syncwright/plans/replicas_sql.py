@@ -114,7 +114,7 @@ WHERE a.user_id IS NULL OR b.user_id IS NULL
 KV_SIZE_BY_FIELD = r"""
 SELECT CASE WHEN regexp_full_match(key, '(?s)user:[0-9]+:.*') THEN 'user.' || regexp_extract(key, '(?s)^user:[0-9]+:(.*)$', 1)
             ELSE split_part(key, ':', 1) END AS key_group,
-  count(*) AS keys, sum(strlen(key)) AS key_bytes, coalesce(sum(strlen(value)), 0) AS value_bytes
+  count(*) AS keys, sum(strlen(key))::BIGINT AS key_bytes, coalesce(sum(strlen(value)), 0)::BIGINT AS value_bytes
 FROM kv_strings GROUP BY 1
 """
 
