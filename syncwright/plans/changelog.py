@@ -133,8 +133,10 @@ def publish(spark: SparkSession, log: DataFrame, topic: str, upto_seq: int, part
     version = (files.latest_version(spark, progress) or 0) + 1
     messages = changes.to_messages(changes.read_range(log, after_seq, upto_seq))
     keyed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
+    # One folder per topic partition; inside it the messages are in seq order.
     path = files.write_version(
-        keyed.repartition(partitions, "partition").sortWithinPartitions("partition", "seq"), f"{topic}/messages", version, fmt="json"
+        keyed.repartition(partitions, "partition").sortWithinPartitions("partition", "seq"),
+        f"{topic}/messages", version, fmt="json", partition_by=["partition"],
     )
     files.write_version(spark.createDataFrame([(after_seq, upto_seq)], "after_seq bigint, upto_seq bigint"), progress, version)
     return spark.read.schema("seq bigint, key string, value string, partition int").json(path).select("seq", "key", "value")

@@ -141,3 +141,23 @@ def test_grouped_folding_ends_at_the_merged_state(spark):
     expected = changes.apply_changes(snapshot, log)
     assert sorted(map(tuple, last.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     assert stats[-1]["users_total"] == expected.count()
+
+
+def test_published_messages_keep_one_user_in_one_partition_in_seq_order(spark):
+    rows = _random_log(200, 6, seed=4)
+    log = spark.createDataFrame(rows, LOG_SCHEMA)
+    topic = new_run_dir(spark, "test_publish_order")
+    changelog.publish(spark, log, topic, 10**9, partitions=4)
+    from syncwright.sources import files
+
+    stored = files.read_latest(spark, f"{topic}/messages", fmt="json", schema="seq bigint, key string, value string, partition int")
+    stored = stored.withColumn("_file", F.input_file_name()).collect()
+    partitions: dict = {}
+    for r in stored:
+        partitions.setdefault(r["key"], set()).add(r["partition"])
+    assert all(len(p) == 1 for p in partitions.values())
+    by_file: dict = {}
+    for r in stored:
+        by_file.setdefault(r["_file"], []).append(r["seq"])
+        assert f"partition={r['partition']}/" in r["_file"]
+    assert all(seqs == sorted(seqs) for seqs in by_file.values())

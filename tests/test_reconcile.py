@@ -155,3 +155,35 @@ def test_bootstrap_leaves_existing_tables_alone(spark):
         {"users": (users.union(users), replicas.USERS_DDL), "repositories": (repos, replicas.REPOSITORIES_DDL)},
     )
     assert sorted(tuple(r) for r in out.collect()) == [("repositories", True, 1), ("users", False, 1)]
+
+
+def test_bulk_sync_twice_removes_stale_keys_of_this_entity_only(spark):
+    target = new_run_dir(spark, "test_bulk_sync")
+    many = spark.createDataFrame([(1, "a", None, "u", None), (2, "b", "", None, None)], USER_SCHEMA)
+    first = {r["target"]: r["in_sync"] for r in replicas.bulk_sync(spark, many, target).collect()}
+    assert first == {"documents": True, "kv": True}
+    from syncwright.sources import files, sinks
+
+    repos = spark.createDataFrame([("repo:1:name", "o/r")], "key string, value string")
+    sinks.kv_sink(repos, spark.createDataFrame([("repo_id", "repo:1")], "set_key string, member string"), f"{target}/kv/repo", 1)
+    fewer = many.where("user_id = 1")
+    second = {r["target"]: (r["source_rows"], r["target_rows"], r["in_sync"]) for r in replicas.bulk_sync(spark, fewer, target).collect()}
+    assert second == {"documents": (1, 1, True), "kv": (1, 1, True)}
+    user_keys = sorted(r["key"] for r in files.read_latest(spark, f"{target}/kv/user/strings").collect())
+    assert user_keys == ["user:1:login", "user:1:url"]
+    assert [r["key"] for r in files.read_latest(spark, f"{target}/kv/repo/strings").collect()] == ["repo:1:name"]
+
+
+def test_rerunning_a_load_inserts_nothing_twice(spark):
+    from syncwright.plans import loading
+
+    work = new_run_dir(spark, "test_load_twice")
+    users_path = f"{work}/users"
+    spark.createDataFrame([(7, "seven", None, None, None)], USER_SCHEMA).write.parquet(users_path)
+    loads = spark.createDataFrame([("L1", 1, "8", "eight", None, None, None), ("L1", 2, "7", "dup", None, None, None)], LOAD_SCHEMA)
+    first = sorted((r["line_no"], r["status"]) for r in loading.load_files(spark, loads, users_path, work).collect())
+    assert first == [(1, "accepted"), (2, "rejected")]
+    assert loading.load_files(spark, loads, users_path, work).count() == 0
+    assert sorted(r["user_id"] for r in spark.read.parquet(users_path).collect()) == [7, 8]
+    log = spark.read.parquet(f"{work}/load_log").collect()
+    assert [(r["load_id"], r["processed"], r["inserted"], r["rejected"]) for r in log] == [("L1", 2, 1, 1)]
