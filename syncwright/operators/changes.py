@@ -102,10 +102,16 @@ def hot_keys(changes: DataFrame, top: int = 10, spec: TableSpec = USERS) -> Data
     return spark.createDataFrame(rows, f"rank int, {spec.key} bigint, versions bigint, share double")
 
 
+MAX_BLOCKS = 100_000
+
+
 def _block_width(changes: DataFrame, rows_per_block: int) -> tuple[int, int]:
+    """(lowest seq, block width) for cutting the seq range into blocks of about
+    ``rows_per_block`` rows, and never more than ``MAX_BLOCKS`` blocks, so the
+    per-block tables stay small enough to broadcast."""
     stats = changes.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
     lo, hi, n = stats[0] or 0, stats[1] or 0, stats[2] or 0
-    blocks = max(1, -(-n // rows_per_block))
+    blocks = min(MAX_BLOCKS, max(1, -(-n // rows_per_block)))
     width = max(1, -(-(hi - lo + 1) // blocks))
     return lo, width
 
@@ -123,7 +129,8 @@ def late_versions(changes: DataFrame, rows_per_block: int = 1_000_000) -> DataFr
     lo, width = _block_width(versions, rows_per_block)
     blocked = versions.withColumn("_block", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint"))
     block_max = blocked.groupBy("_block").agg(F.max("changed_at").alias("_bmax"))
-    # One row per block: this prefix window is bounded by the number of blocks.
+    # One row per block (at most MAX_BLOCKS): this prefix window and the
+    # broadcast below are bounded by that count, not by the log.
     before_block = block_max.select(
         "_block", F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_blocks")
     )

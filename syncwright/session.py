@@ -34,6 +34,9 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Raw event lines run to tens of kilobytes: keep each Arrow batch sent
+        # to a Python worker to a few thousand rows.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
         # Streaming de-duplication keeps one entry per event id: keep that state
         # off the JVM heap.
         .config(
