@@ -145,10 +145,6 @@ def json_member_kinds(col: Column | str, path: str = "") -> Column:
     return _members.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 
 
-def kind_at(kinds: Column, index: int) -> Column:
-    return F.element_at(kinds, index + 1)
-
-
 # --- pretty form -----------------------------------------------------------------
 
 _SURROGATE = re.compile("[\ud800-\udfff]")

@@ -13,9 +13,6 @@ from syncwright.functions.timecols import micros_between, utc_iso_micros
 from syncwright.operators.versions import first_per_key, latest_per_key
 from syncwright.spec import USERS, TableSpec
 
-VERSION_COLUMNS = USERS.columns  # user_id, login, gravatar_id, url, avatar_url
-
-
 def distinct_versions(changes: DataFrame) -> DataFrame:
     """One row per seq (copies of a version collapse; they are equal)."""
     return first_per_key(changes, "seq", ["user_id"])

@@ -135,9 +135,6 @@ def check_documents(docs: DataFrame) -> DataFrame:
     return parsed.select("oid", (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
 
 
-_PROFILE_KIND = {"big_integer": "integer"}
-
-
 def document_field_types(docs: DataFrame) -> DataFrame:
     """Per top-level field and JSON kind, the number of documents holding it that way."""
     parsed = parse_user_documents(docs).where(F.col("kinds").isNotNull())

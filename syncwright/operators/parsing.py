@@ -1,9 +1,9 @@
 """Typed views over the three JSON inputs: event lines, change messages, user documents.
 
 Each parser keeps every input row and adds typed columns plus the facts the
-validity rules are built from. The kinds of top-level members come from one
-strict parse per row (``json_member_kinds``); typed values come from
-``from_json`` with an explicit schema, on the JVM.
+validity rules are built from. The kinds of the members a rule needs come from
+one strict parse per row (``json_kinds`` / ``json_member_kinds``); typed values
+come from ``from_json`` with an explicit schema, on the JVM.
 """
 
 from __future__ import annotations
@@ -28,9 +28,6 @@ MESSAGE_SCHEMA = (
 
 DOCUMENT_SCHEMA = "user_id bigint, login string, gravatar_url string, url string, avatar_url string"
 
-USER_DOC_FIELDS = ["user_id", "login", "gravatar_url", "url", "avatar_url"]
-
-
 def member_kind(kinds: Column, name: str) -> Column:
     """Kind of top-level member ``name``: 'absent' when the object lacks it."""
     return F.coalesce(kinds[name], F.lit("absent"))

@@ -286,8 +286,8 @@ def validation_report(
 def bucketed_diff(rows: DataFrame, docs: DataFrame, buckets: int = 64, spec: TableSpec = USERS) -> DataFrame:
     """Per id bucket: row counts of source and documents and whether their multisets match.
 
-    Each side is summarised by the count and the sum of two independent 64-bit
-    hashes of the exact tuple signature (an order-free multiset digest, summed as
+    Each side is summarised by the count and the sums of two 64-bit hashes of
+    the exact tuple signature (the second seeded differently) (an order-free multiset digest, summed as
     decimals so it cannot overflow); only buckets whose digests differ need a full
     key comparison. Every bucket from 0 to ``buckets``-1 gets a row.
     """
@@ -300,7 +300,7 @@ def bucketed_diff(rows: DataFrame, docs: DataFrame, buckets: int = 64, spec: Tab
         F.pmod(F.col(k), F.lit(buckets)).cast("int").alias("bucket"),
         "side",
         F.xxhash64(sig).cast("decimal(38,0)").alias("h1"),
-        F.hash(sig).cast("decimal(38,0)").alias("h2"),
+        F.xxhash64(F.lit("second digest"), sig).cast("decimal(38,0)").alias("h2"),
     )
     summary = both.groupBy("bucket").agg(
         F.count_if(F.col("side") == 1).alias("source_rows"),

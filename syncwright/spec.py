@@ -99,6 +99,3 @@ REPOSITORY_NAMES = TableSpec(
     limited=("name",),
     set_key="repo_id",
 )
-
-# Columns of one change-log version: commit order, operation, commit time, new row.
-CHANGE_COLUMNS = ["seq", "op", "changed_at"] + USERS.columns
