@@ -84,12 +84,16 @@ def _kind(value) -> str:
     return ARRAY
 
 
-def parse_strict(text: str | None):
-    """``(ok, value)`` for text that is exactly one RFC 8259 JSON value."""
+def parse_strict(text: str | None, control_chars: bool = False):
+    """``(ok, value)`` for text that is exactly one RFC 8259 JSON value.
+
+    With ``control_chars`` raw control characters are accepted inside strings
+    (a common producer fault); everything else stays strict.
+    """
     if text is None:
         return False, None
     try:
-        return True, json.loads(text, parse_constant=_reject_constant)
+        return True, json.loads(text, parse_constant=_reject_constant, strict=not control_chars)
     except (ValueError, RecursionError):
         return False, None
 
@@ -102,8 +106,8 @@ def _at(value, path: tuple[str, ...]):
     return _kind(value), value
 
 
-def kinds_of(text: str | None, paths: list[tuple[str, ...]]) -> list[str] | None:
-    ok, value = parse_strict(text)
+def kinds_of(text: str | None, paths: list[tuple[str, ...]], control_chars: bool = False) -> list[str] | None:
+    ok, value = parse_strict(text, control_chars)
     if not ok or not isinstance(value, dict):
         return None
     return [_at(value, p)[0] for p in paths]
@@ -119,17 +123,18 @@ def member_kinds_of(text: str | None, path: tuple[str, ...]) -> dict[str, str] |
     return {name: _kind(v) for name, v in inner.items()}
 
 
-def json_kinds(col: Column | str, paths: list[str]) -> Column:
+def json_kinds(col: Column | str, paths: list[str], control_chars: bool = False) -> Column:
     """Array of value kinds at dotted ``paths``; null unless exactly one JSON object.
 
     Kinds: absent, string, integer (fits in 64 bits), big_integer, fraction
     (any number with a fraction or exponent), boolean, null, object, array.
+    ``control_chars`` accepts raw control characters inside strings.
     """
     split = [tuple(p.split(".")) for p in paths]
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def _kinds(texts: pd.Series) -> pd.Series:
-        return pd.Series([kinds_of(t, split) for t in texts], dtype=object)
+        return pd.Series([kinds_of(t, split, control_chars) for t in texts], dtype=object)
 
     return _kinds.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 

@@ -227,15 +227,22 @@ def valid_user_document(parsed: DataFrame, strict_optional: bool = True) -> Colu
     return F.coalesce(rule, F.lit(False))
 
 
-def parse_json_records(df: DataFrame, column: str, schema: str) -> tuple[DataFrame, DataFrame]:
+def parse_json_records(
+    df: DataFrame, column: str, schema: str, control_chars: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """Parse a JSON text column with an explicit schema; set aside malformed rows.
 
     Returns ``(parsed, quarantine)``: rows whose text is exactly one JSON object
-    get a ``parsed`` struct; all other rows (truncated, empty, trailing text,
-    byte-order mark) go to the quarantine with their text unchanged.
+    get a ``parsed`` struct; all other rows (truncated, empty, an unescaped
+    inner quote, trailing text, byte-order mark) go to the quarantine with their
+    text unchanged. Raw control characters inside strings are tolerated unless
+    ``control_chars`` is false.
     """
+    options = {"allowUnquotedControlChars": "true"} if control_chars else {}
     checked = spread(df).select(
-        "*", json_kinds(column, []).alias("_kinds"), F.from_json(F.col(column), schema).alias("parsed")
+        "*",
+        json_kinds(column, [], control_chars).alias("_kinds"),
+        F.from_json(F.col(column), schema, options).alias("parsed"),
     )
     ok = checked.where(F.col("_kinds").isNotNull()).drop("_kinds")
     bad = checked.where(F.col("_kinds").isNull()).drop("_kinds", "parsed")

@@ -110,3 +110,23 @@ def test_iso_utc_times(spark):
     out = [r["ts"] for r in df.select(F.unix_micros(iso_utc_timestamp("t")).alias("ts")).collect()]
     base = 1735689601000000
     assert out == [base, base + 123456, base, None, None, None, None]
+
+
+def test_parse_json_records_quarantines_malformed_text(spark):
+    from syncwright.operators.parsing import parse_json_records
+
+    # Texts made up for the test, including the malformed ones.
+    texts = [
+        ("inside", '{"a":"x\ny"}'),
+        ("between", '{"a":\n"z"}'),
+        ("quote", '{"a":"say "hi""}'),
+        ("truncated", '{"a":"x"'),
+        ("empty", ""),
+        ("trailing", '{"a":"x"} more'),
+    ]
+    df = spark.createDataFrame(texts, "name string, text string")
+    parsed, quarantine = parse_json_records(df, "text", "a string")
+    assert {r["name"]: r["parsed"]["a"] for r in parsed.collect()} == {"inside": "x\ny", "between": "z"}
+    assert sorted(r["name"] for r in quarantine.collect()) == ["empty", "quote", "trailing", "truncated"]
+    strict, _ = parse_json_records(df, "text", "a string", control_chars=False)
+    assert [r["name"] for r in strict.collect()] == ["between"]
