@@ -161,3 +161,24 @@ def test_published_messages_keep_one_user_in_one_partition_in_seq_order(spark):
         by_file.setdefault(r["_file"], []).append(r["seq"])
         assert f"partition={r['partition']}/" in r["_file"]
     assert all(seqs == sorted(seqs) for seqs in by_file.values())
+
+
+def test_captured_changes_rebuild_the_later_snapshot(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    value = st.one_of(st.none(), st.sampled_from(["", "a", "A", "a ", "é", "é"]))
+    row = st.tuples(st.sampled_from(["x", "y", ""]), value, value, value)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.dictionaries(st.integers(1, 30), row, max_size=8), st.dictionaries(st.integers(1, 30), row, max_size=8))
+    def check(before_rows, changed_rows):
+        after_rows = {**before_rows, **changed_rows}  # nothing deleted
+        before = spark.createDataFrame([(k, *v) for k, v in before_rows.items()], USER_SCHEMA)
+        after = spark.createDataFrame([(k, *v) for k, v in after_rows.items()], USER_SCHEMA)
+        captured = changes.capture_changes(before, after, 5)
+        log = captured.select("seq", "op", F.lit(None).cast("timestamp").alias("changed_at"), *after.columns)
+        rebuilt = changes.apply_changes(before, log.unionByName(log)).drop("last_seq")
+        assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, after.collect()))
+
+    check()
