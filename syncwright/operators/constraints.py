@@ -215,22 +215,26 @@ def schema_audit(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> D
     return out
 
 
-def generate_rows(spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None) -> DataFrame:
-    """``n`` valid users rows with ids 0..n-1, the same under any partitioning.
-
-    Every value is a function of (seed, id) only, through md5, so rows do not
-    depend on which task makes them. By default one task makes about a million rows.
+def generate_rows(
+    spark: SparkSession, n: int, seed: int = 42, partitions: int | None = None, spec: TableSpec = USERS
+) -> DataFrame:
+    """``n`` rows valid for ``spec`` with keys 0..n-1, the same under any partitioning.
+
+    Every value is a function of (seed, key, column name) only, through md5, so
+    rows do not depend on which task makes them. Required text columns always
+    get a value; optional ones are null, '' or text, about a third each. Text
+    stays within the length limit. By default one task makes about a million rows.
     """
     ids = spark.range(0, n, numPartitions=partitions or max(1, n // 1_000_000 + 1))
-    h = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
-    login = F.concat(F.lit("u"), F.substring(h, 1, 10))
-    return ids.select(
-        F.col("id").alias("user_id"),
-        login.alias("login"),
-        F.when(F.conv(F.substring(h, 11, 2), 16, 10).cast("int") % 3 == 0, F.lit(None).cast("string"))
-        .when(F.conv(F.substring(h, 11, 2), 16, 10).cast("int") % 3 == 1, F.lit(""))
-        .otherwise(F.md5(F.concat(h, F.lit("g"))))
-        .alias("gravatar_id"),
-        F.concat(F.lit("https://users.example.test/"), login).alias("url"),
-        F.concat(F.lit("https://avatars.example.test/u/"), F.col("id").cast("string")).alias("avatar_url"),
-    )
+    limit = spec.max_length or 255
+    cols = [F.col("id").cast(spec.schema[spec.key].dataType).alias(spec.key)]
+    for column in spec.value_columns:
+        h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("id").cast("string"), F.lit(column)))
+        text = F.substring(F.concat(F.lit(f"{column[:4]}-"), h), 1, limit)
+        if column in spec.required:
+            value = text
+        else:
+            third = F.conv(F.substring(h, 1, 2), 16, 10).cast("int") % 3
+            value = F.when(third == 0, F.lit(None).cast("string")).when(third == 1, F.lit("")).otherwise(text)
+        cols.append(value.alias(column))
+    return ids.select(*cols)

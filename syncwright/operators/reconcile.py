@@ -83,6 +83,30 @@ def orphan_set_members(pairs: DataFrame, members: DataFrame, spec: TableSpec = U
 # --- presence and field comparison -------------------------------------------------
 
 
+def missing_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Keys on one side only: 'missing' (only in ``source``) or 'extra' (only in ``target``).
+
+    Both sides are tagged, united and grouped by key once; repeated keys give one row.
+    """
+    s = source.select(key, F.lit(1).alias("_s"), F.lit(0).alias("_t"))
+    t = target.select(key, F.lit(0).alias("_s"), F.lit(1).alias("_t"))
+    per_key = s.unionByName(t).where(F.col(key).isNotNull()).groupBy(key).agg(F.max("_s").alias("_s"), F.max("_t").alias("_t"))
+    kind = F.when(F.col("_t") == 0, F.lit("missing")).when(F.col("_s") == 0, F.lit("extra"))
+    return per_key.select(key, kind.alias("kind")).where(F.col("kind").isNotNull())
+
+
+def mismatched_columns(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Distinct ``(key, field, source_value, target_value)`` for keys on both sides,
+    over every column the two share, compared null-safely as text."""
+    shared = [c for c in source.columns if c in target.columns and c != key]
+    s = source.select(key, *[F.col(c).cast("string").alias(f"s_{c}") for c in shared])
+    t = target.select(key, *[F.col(c).cast("string").alias(f"t_{c}") for c in shared])
+    checks = F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"s_{c}").alias("source_value"),
+                                F.col(f"t_{c}").alias("target_value")) for c in shared])
+    out = s.join(t, key, "inner").select(key, F.inline(checks))
+    return out.where(~F.col("source_value").eqNullSafe(F.col("target_value"))).distinct()
+
+
 def _document_rows(docs: DataFrame) -> DataFrame:
     """Documents that are JSON objects with an integer user id, as text user rows."""
     parsed = parse_user_documents(docs)

@@ -187,3 +187,20 @@ def test_rerunning_a_load_inserts_nothing_twice(spark):
     assert sorted(r["user_id"] for r in spark.read.parquet(users_path).collect()) == [7, 8]
     log = spark.read.parquet(f"{work}/load_log").collect()
     assert [(r["load_id"], r["processed"], r["inserted"], r["rejected"]) for r in log] == [("L1", 2, 1, 1)]
+
+
+def test_generic_missing_keys_and_mismatched_columns(spark):
+    source = spark.createDataFrame([(1, "a", 5), (2, "b", None), (3, "c", 7)], "id int, name string, n int")
+    target = spark.createDataFrame([(2, "B", None), (3, "c", 8), (3, "c", 7), (4, "d", 1)], "id int, name string, n int")
+    assert sorted(tuple(r) for r in reconcile.missing_keys(source, target, "id").collect()) == [(1, "missing"), (4, "extra")]
+    got = sorted(tuple(r) for r in reconcile.mismatched_columns(source, target, "id").collect())
+    assert got == [(2, "name", "b", "B"), (3, "n", "7", "8")]
+
+
+def test_generated_rows_follow_any_spec(spark):
+    from syncwright.spec import REPOSITORIES
+
+    rows = constraints.generate_rows(spark, 50, seed=1, spec=REPOSITORIES)
+    assert rows.columns == ["repo_id", "name", "url"]
+    assert sum(len(r["reasons"]) for r in constraints.check_rows(rows, REPOSITORIES).collect()) == 0
+    assert rows.select("repo_id").distinct().count() == 50
