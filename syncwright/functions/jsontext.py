@@ -139,6 +139,70 @@ def json_kinds(col: Column | str, paths: list[str], control_chars: bool = False)
     return _kinds.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 
 
+def facts_of(
+    text: str | None,
+    kind_paths: list[tuple[str, ...]],
+    int_paths: list[tuple[str, ...]],
+    text_paths: list[tuple[str, ...]],
+    control_chars: bool = False,
+):
+    """Kinds at ``kind_paths``, 64-bit integers at ``int_paths`` (None unless the
+    value is an integer that fits), strings at ``text_paths`` (None unless a
+    JSON string); all None unless ``text`` is exactly one JSON object."""
+    ok, value = parse_strict(text, control_chars)
+    if not ok or not isinstance(value, dict):
+        return None, [None] * len(int_paths), [None] * len(text_paths)
+    kinds = [_at(value, p)[0] for p in kind_paths]
+    ints = []
+    for p in int_paths:
+        kind, inner = _at(value, p)
+        ints.append(inner if kind == INTEGER else None)
+    texts = []
+    for p in text_paths:
+        kind, inner = _at(value, p)
+        texts.append(inner if kind == STRING else None)
+    return kinds, ints, texts
+
+
+def json_facts(
+    col: Column | str,
+    kinds: list[str],
+    ints: dict[str, str] | None = None,
+    texts: dict[str, str] | None = None,
+    control_chars: bool = False,
+) -> Column:
+    """One strict parse per row giving the facts validity rules need.
+
+    Returns a struct with ``kinds`` (as ``json_kinds``: null unless exactly one
+    JSON object), one bigint field per entry of ``ints`` (output name to dotted
+    path; null unless an integer that fits in 64 bits) and one string field per
+    entry of ``texts`` (null unless a JSON string). Rules built on these fields
+    need no JVM re-parse, so filters on them stay cheap wherever Catalyst
+    places them.
+    """
+    ints, texts = ints or {}, texts or {}
+    kind_paths = [tuple(p.split(".")) for p in kinds]
+    int_paths = [tuple(p.split(".")) for p in ints.values()]
+    text_paths = [tuple(p.split(".")) for p in texts.values()]
+    fields = [T.StructField("kinds", T.ArrayType(T.StringType()))]
+    fields += [T.StructField(name, T.LongType()) for name in ints]
+    fields += [T.StructField(name, T.StringType()) for name in texts]
+    int_names, text_names = list(ints), list(texts)
+
+    @F.pandas_udf(T.StructType(fields))
+    def _facts(values: pd.Series) -> pd.DataFrame:
+        rows = [facts_of(t, kind_paths, int_paths, text_paths, control_chars) for t in values]
+        out = {"kinds": pd.Series([r[0] for r in rows], dtype=object)}
+        for i, name in enumerate(int_names):
+            # Nullable 64-bit integers: ids above 2^53 must not pass through a float.
+            out[name] = pd.array([r[1][i] for r in rows], dtype="Int64")
+        for i, name in enumerate(text_names):
+            out[name] = pd.Series([r[2][i] for r in rows], dtype=object)
+        return pd.DataFrame(out)
+
+    return _facts.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
+
+
 def json_member_kinds(col: Column | str, path: str = "") -> Column:
     """Map of member name to kind for the object at ``path`` (the root when empty)."""
     split = tuple(path.split(".")) if path else ()

@@ -28,8 +28,8 @@ def extract_users(lines: DataFrame) -> DataFrame:
     Uses every valid line with an integer actor id and an ISO-8601 time; a
     repeated event gives the same candidate twice, which cannot change the winner.
     """
-    valid = lines.where(F.col("is_object") & F.col("actor.id").isNotNull() & F.col("created_at").isNotNull())
-    best = valid.groupBy(F.col("actor.id").alias("user_id")).agg(
+    valid = lines.where(F.col("is_object") & F.col("actor_id").isNotNull() & F.col("created_at").isNotNull())
+    best = valid.groupBy(F.col("actor_id").alias("user_id")).agg(
         F.max_by(F.struct("actor", "created_at"), _latest_order()).alias("_w")
     )
     return best.select(
@@ -44,8 +44,8 @@ def extract_users(lines: DataFrame) -> DataFrame:
 
 def extract_repositories(lines: DataFrame) -> DataFrame:
     """Repositories rows from the events' repo; per repository the latest event wins."""
-    valid = lines.where(F.col("is_object") & F.col("repo.id").isNotNull() & F.col("created_at").isNotNull())
-    best = valid.groupBy(F.col("repo.id").alias("repo_id")).agg(
+    valid = lines.where(F.col("is_object") & F.col("repo_id").isNotNull() & F.col("created_at").isNotNull())
+    best = valid.groupBy("repo_id").agg(
         F.max_by(F.struct("repo", "created_at"), _latest_order()).alias("_w")
     )
     return best.select(
@@ -75,7 +75,7 @@ def login_drift(events: DataFrame, users: DataFrame) -> DataFrame:
     Events are first reduced per (actor, login), so a hot actor reaches the join
     as a handful of rows.
     """
-    per_login = events.groupBy(F.col("actor.id").alias("user_id"), F.col("actor.login").alias("event_login")).agg(
+    per_login = events.groupBy(F.col("actor_id").alias("user_id"), F.col("actor.login").alias("event_login")).agg(
         F.count(F.lit(1)).alias("events"), F.max("created_at").alias("last_seen")
     )
     joined = per_login.join(users.select("user_id", F.col("login").alias("table_login")), "user_id", "inner")
@@ -86,7 +86,7 @@ def login_drift(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def new_actors(events: DataFrame, users: DataFrame) -> DataFrame:
     """Actors the users table does not hold, with their latest login and activity span."""
-    per_actor = events.groupBy(F.col("actor.id").alias("user_id")).agg(
+    per_actor = events.groupBy(F.col("actor_id").alias("user_id")).agg(
         F.max_by(F.col("actor.login"), F.struct("created_at", "event_num")).alias("login"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
@@ -103,7 +103,7 @@ def enrich_with_users(events: DataFrame, users: DataFrame) -> DataFrame:
         F.col("avatar_url").alias("user_avatar_url"),
         F.lit(True).alias("_m"),
     )
-    joined = events.select("event_id", "type", "created_at", F.col("actor.id").alias("actor_id")).join(table, "actor_id", "left")
+    joined = events.select("event_id", "type", "created_at", "actor_id").join(table, "actor_id", "left")
     return joined.select(
         "event_id", "type", "created_at", "actor_id", F.coalesce("_m", F.lit(False)).alias("matched"), "user_login", "user_avatar_url"
     )
@@ -111,12 +111,12 @@ def enrich_with_users(events: DataFrame, users: DataFrame) -> DataFrame:
 
 def daily_active(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
-        F.count_distinct(F.col("actor.id")).alias("active_users"), F.count(F.lit(1)).alias("events")
+        F.count_distinct("actor_id").alias("active_users"), F.count(F.lit(1)).alias("events")
     )
 
 
 def repo_daily_counts(events: DataFrame) -> DataFrame:
-    return events.groupBy(F.col("repo.id").alias("repo_id"), utc_day(F.col("created_at")).alias("day"), "type").agg(
+    return events.groupBy("repo_id", utc_day(F.col("created_at")).alias("day"), "type").agg(
         F.count(F.lit(1)).alias("events")
     )
 
@@ -129,7 +129,7 @@ def top_actors(events: DataFrame, top: int = 20) -> DataFrame:
     ``top`` candidates per partition. The result is at most ``top`` rows.
     """
     spark = events.sparkSession
-    per_actor = events.groupBy(F.col("actor.id").alias("actor_id")).agg(F.count(F.lit(1)).alias("events")).persist()
+    per_actor = events.groupBy("actor_id").agg(F.count(F.lit(1)).alias("events")).persist()
     try:
         total = per_actor.agg(F.sum("events")).first()[0] or 0
         leaders = per_actor.orderBy(F.col("events").desc(), F.col("actor_id").asc()).limit(top).collect()
@@ -186,7 +186,7 @@ def fork_links(events: DataFrame) -> DataFrame:
     """Child-to-parent repository links; a child with several parents keeps the
     parent of its latest event. Self-links are ignored."""
     p = F.from_json(F.col("payload"), FORK_LINK_SCHEMA)
-    with_p = events.select("type", "created_at", "event_num", F.col("repo.id").alias("repo_id"), p.alias("p"))
+    with_p = events.select("type", "created_at", "event_num", "repo_id", p.alias("p"))
     pr = with_p.where(F.col("type").isin(*PULL_REQUEST_TYPES) & (F.col("p.pull_request.head.repo.fork") == F.lit(True))).select(
         F.col("p.pull_request.head.repo.id").alias("child"), F.col("p.pull_request.base.repo.id").alias("parent"), "created_at", "event_num"
     )
@@ -234,9 +234,9 @@ def resolve_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 def approx_distinct_actors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct actors per UTC day (relative error ``rsd``)."""
-    valid = lines.where(F.col("is_object") & F.col("actor.id").isNotNull() & F.col("created_at").isNotNull())
+    valid = lines.where(F.col("is_object") & F.col("actor_id").isNotNull() & F.col("created_at").isNotNull())
     return valid.groupBy(utc_day(F.col("created_at")).alias("day")).agg(
-        F.approx_count_distinct(F.col("actor.id"), rsd).cast("double").alias("actors_estimate")
+        F.approx_count_distinct("actor_id", rsd).cast("double").alias("actors_estimate")
     )
 
 
@@ -248,7 +248,7 @@ def approx_heavy_repos(lines: DataFrame, support: float = 0.01, max_tracked: int
     repository is reported when its estimate reaches 0.75 * ``support`` * N,
     which reports every repository at ``support`` and none below half of it.
     """
-    valid = lines.where(F.col("is_object") & F.col("repo.id").isNotNull()).select(F.col("repo.id").alias("repo_id"))
+    valid = lines.where(F.col("is_object") & F.col("repo_id").isNotNull()).select("repo_id")
     k = int(1.0 / (0.75 * support * 0.5)) + 1
     summary = valid.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(repo_id, {k}, {max_tracked})").alias("top"))
     items = summary.select("n", F.explode("top").alias("t"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.functions.jsontext import escape_control_chars, iso_utc_timestamp, json_kinds, json_member_kinds
+from syncwright.functions.jsontext import escape_control_chars, iso_utc_timestamp, json_facts, json_kinds, json_member_kinds
 from syncwright.operators.versions import first_per_key
 
 EVENT_SCHEMA = (
@@ -20,11 +20,10 @@ EVENT_SCHEMA = (
     "repo struct<id bigint, name string, url string>, payload string, public boolean, created_at string, "
     "org struct<id bigint>"
 )
+# The same without the payload, which can be tens of kilobytes per line.
+EVENT_SCHEMA_NO_PAYLOAD = EVENT_SCHEMA.replace("payload string, ", "")
 
-MESSAGE_SCHEMA = (
-    "seq bigint, op string, changed_at string, user_id bigint, login string, "
-    "gravatar_id string, url string, avatar_url string"
-)
+MESSAGE_SCHEMA = "gravatar_id string, url string, avatar_url string"
 
 DOCUMENT_SCHEMA = "user_id bigint, login string, gravatar_url string, url string, avatar_url string"
 
@@ -55,42 +54,52 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 EVENT_KIND_MEMBERS = ["id", "type", "payload"]
+EVENT_INTS = {"actor_id": "actor.id", "repo_id": "repo.id"}
+EVENT_TEXTS = {"id_text": "id", "created_at_text": "created_at"}
 
 
-def parse_event_lines(raw: DataFrame) -> DataFrame:
+def parse_event_lines(raw: DataFrame, with_payload: bool = True) -> DataFrame:
     """One row per raw line with its escaped text and typed event fields.
 
     Columns: file_name, line_no, line (escaped), is_object, id_ok, type_ok,
-    event_id, event_num (id as decimal(38,0) for ordering), type, actor, repo,
-    org_id, public, created_at, payload (JSON text), payload_kind.
+    event_id, event_num (id as decimal(38,0) for ordering), actor_id, repo_id,
+    created_at, and from the JVM parse type, actor, repo, org_id, public,
+    payload (JSON text) and payload_kind.
+
+    The validity columns come from the strict parse alone, so filters on them
+    never re-parse the text on the JVM; ``from_json`` runs once, after them.
+    Jobs that do not read the payload pass ``with_payload=False`` so it is not
+    re-serialised (``payload`` is then null).
     """
     escaped = spread(raw).select("file_name", "line_no", escape_control_chars("line").alias("line"))
-    # One projection holds both parses; filters downstream stay above it, so
-    # each line is parsed once in Python and once on the JVM.
-    parsed = escaped.select(
-        "*", json_kinds("line", EVENT_KIND_MEMBERS).alias("_kinds"), F.from_json("line", EVENT_SCHEMA).alias("_e")
-    )
-    kinds = F.col("_kinds")
+    facts = json_facts("line", EVENT_KIND_MEMBERS, EVENT_INTS, EVENT_TEXTS)
+    schema = EVENT_SCHEMA if with_payload else EVENT_SCHEMA_NO_PAYLOAD
+    parsed = escaped.select("*", facts.alias("_f"), F.from_json("line", schema).alias("_e"))
+    kinds = F.col("_f.kinds")
     is_object = kinds.isNotNull()
-    id_text = F.col("_e.id")
-    id_ok = is_object & (kinds[0] == "string") & id_text.rlike(r"^[0-9]+\z")
+    id_text = F.col("_f.id_text")
+    digits = is_object & id_text.rlike(r"^[0-9]+\z")
+    id_ok = digits & id_text.try_cast("bigint").isNotNull()
     payload_kind = F.when(is_object, kinds[2])
     return parsed.select(
         "file_name",
         "line_no",
         "line",
         is_object.alias("is_object"),
-        (id_ok & id_text.try_cast("bigint").isNotNull()).alias("id_ok"),
+        id_ok.alias("id_ok"),
         (is_object & (kinds[1] == "string")).alias("type_ok"),
         F.when(id_ok, id_text.try_cast("bigint")).alias("event_id"),
-        F.when(id_ok, id_text.try_cast("decimal(38,0)")).alias("event_num"),
+        F.when(digits, id_text.try_cast("decimal(38,0)")).alias("event_num"),
+        F.col("_f.actor_id").alias("actor_id"),
+        F.col("_f.repo_id").alias("repo_id"),
+        iso_utc_timestamp(F.col("_f.created_at_text")).alias("created_at"),
         F.when(is_object, F.col("_e.type")).alias("type"),
         F.when(is_object, F.col("_e.actor")).alias("actor"),
         F.when(is_object, F.col("_e.repo")).alias("repo"),
         F.when(is_object, F.col("_e.org.id")).alias("org_id"),
         F.when(is_object, F.col("_e.public")).alias("public"),
-        F.when(is_object, iso_utc_timestamp(F.col("_e.created_at"))).alias("created_at"),
-        F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind)).alias("payload"),
+        (F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind)) if with_payload
+         else F.lit(None).cast("string")).alias("payload"),
         payload_kind.alias("payload_kind"),
     )
 
@@ -101,13 +110,13 @@ def ingest_valid(lines: DataFrame) -> Column:
     return (
         F.col("id_ok")
         & F.col("type_ok")
-        & F.col("actor.id").isNotNull()
-        & F.col("repo.id").isNotNull()
+        & F.col("actor_id").isNotNull()
+        & F.col("repo_id").isNotNull()
         & F.col("created_at").isNotNull()
     )
 
 
-EVENT_COLUMNS = ["event_num", "type", "actor", "repo", "org_id", "public", "created_at", "payload"]
+EVENT_COLUMNS = ["event_num", "type", "actor_id", "actor", "repo_id", "repo", "org_id", "public", "created_at", "payload"]
 
 
 def distinct_events(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -127,9 +136,9 @@ def events_table(distinct: DataFrame, *extra: str) -> DataFrame:
     return distinct.select(
         "event_id",
         "type",
-        F.col("actor.id").alias("actor_id"),
+        "actor_id",
         F.col("actor.login").alias("actor_login"),
-        F.col("repo.id").alias("repo_id"),
+        "repo_id",
         F.col("repo.name").alias("repo_name"),
         "org_id",
         "public",
@@ -139,14 +148,18 @@ def events_table(distinct: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-MESSAGE_KIND_MEMBERS = ["op", "login", "changed_at"]
+MESSAGE_KIND_MEMBERS = ["changed_at"]
+MESSAGE_INTS = {"seq": "seq", "user_id": "user_id"}
+MESSAGE_TEXTS = {"op": "op", "login": "login", "changed_at_text": "changed_at"}
 
 
 def parse_change_messages(messages: DataFrame) -> DataFrame:
     """One row per message with its decoding facts and typed change fields.
 
     Columns: partition, offset, timestamp, key, value, utf8, is_object, fields_ok,
-    changed_at_ok, usable, and the change fields (null unless usable).
+    changed_at_ok, usable, and the change fields (null unless usable). Usability
+    comes from the strict parse alone; the text of the optional fields is read
+    by ``from_json`` (non-string values as their JSON text).
     """
     utf8 = F.is_valid_utf8(F.col("value")) & F.col("value").isNotNull()
     with_text = spread(messages).select(
@@ -154,39 +167,35 @@ def parse_change_messages(messages: DataFrame) -> DataFrame:
         utf8.alias("utf8"),
         F.when(utf8, F.col("value").cast("string")).alias("_text"),
     )
-    parsed = with_text.select(
-        "*", json_kinds("_text", MESSAGE_KIND_MEMBERS).alias("_kinds"), F.from_json("_text", MESSAGE_SCHEMA).alias("_m")
-    )
-    kinds = F.col("_kinds")
-    is_object = kinds.isNotNull()
-    changed_kind = kinds[2]
-    changed_at = iso_utc_timestamp(F.col("_m.changed_at"))
+    facts = json_facts("_text", MESSAGE_KIND_MEMBERS, MESSAGE_INTS, MESSAGE_TEXTS)
+    parsed = with_text.select("*", facts.alias("_f"), F.from_json("_text", MESSAGE_SCHEMA).alias("_m"))
+    is_object = F.col("_f.kinds").isNotNull()
+    changed_kind = F.col("_f.kinds")[0]
+    changed_at = iso_utc_timestamp(F.col("_f.changed_at_text"))
     fields_ok = (
         is_object
-        & F.col("_m.seq").isNotNull()
-        & F.col("_m.user_id").isNotNull()
-        & (kinds[0] == "string")
-        & F.col("_m.op").isin("I", "U")
-        & (kinds[1] == "string")
+        & F.col("_f.seq").isNotNull()
+        & F.col("_f.user_id").isNotNull()
+        & F.col("_f.op").isin("I", "U")
+        & F.col("_f.login").isNotNull()
     )
     changed_ok = changed_kind.isin("absent", "null") | ((changed_kind == "string") & changed_at.isNotNull())
     usable = F.coalesce(fields_ok & changed_ok, F.lit(False))
-    out = parsed.select(
+    return parsed.select(
         "partition", "offset", "timestamp", "key", "value", "utf8",
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
         F.coalesce(fields_ok, F.lit(False)).alias("fields_ok"),
         F.coalesce(changed_ok, F.lit(False)).alias("changed_at_ok"),
         usable.alias("usable"),
-        F.when(usable, F.col("_m.seq")).alias("seq"),
-        F.when(usable, F.col("_m.op")).alias("op"),
+        F.when(usable, F.col("_f.seq")).alias("seq"),
+        F.when(usable, F.col("_f.op")).alias("op"),
         F.when(usable, changed_at).alias("changed_at"),
-        F.when(usable, F.col("_m.user_id")).alias("user_id"),
-        F.when(usable, F.col("_m.login")).alias("login"),
+        F.when(usable, F.col("_f.user_id")).alias("user_id"),
+        F.when(usable, F.col("_f.login")).alias("login"),
         F.when(usable, F.col("_m.gravatar_id")).alias("gravatar_id"),
         F.when(usable, F.col("_m.url")).alias("url"),
         F.when(usable, F.col("_m.avatar_url")).alias("avatar_url"),
     )
-    return out
 
 
 def parse_user_documents(docs: DataFrame) -> DataFrame:
@@ -208,6 +217,7 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
         "kinds",
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
         F.when(is_object & (member_kind(kinds, "user_id") == "integer"), F.col("_d.user_id")).alias("user_id"),
+        F.when(is_object, member_kind(kinds, "user_id")).alias("user_id_kind"),
     ]
     for field, column in [("login", "login"), ("gravatar_url", "gravatar_id"), ("url", "url"), ("avatar_url", "avatar_url")]:
         kind = member_kind(kinds, field)
@@ -220,7 +230,7 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
 def valid_user_document(parsed: DataFrame, strict_optional: bool = True) -> Column:
     """Collection rule: integer user_id, string login, and (when ``strict_optional``)
     gravatar_url, url and avatar_url absent, null or strings."""
-    rule = F.col("is_object") & F.col("user_id").isNotNull() & (F.col("login_kind") == "string")
+    rule = F.col("is_object") & (F.col("user_id_kind") == "integer") & (F.col("login_kind") == "string")
     if strict_optional:
         for column in ["gravatar_id", "url", "avatar_url"]:
             rule = rule & F.col(f"{column}_kind").isin("absent", "null", "string")

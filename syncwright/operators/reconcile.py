@@ -110,7 +110,7 @@ def mismatched_columns(source: DataFrame, target: DataFrame, key: str) -> DataFr
 def _document_rows(docs: DataFrame) -> DataFrame:
     """Documents that are JSON objects with an integer user id, as text user rows."""
     parsed = parse_user_documents(docs)
-    return parsed.where(F.col("user_id").isNotNull()).select("oid", "user_id", "login", "gravatar_id", "url", "avatar_url")
+    return parsed.where(F.col("user_id_kind") == "integer").select("oid", "user_id", "login", "gravatar_id", "url", "avatar_url")
 
 
 def missing_records(

@@ -20,12 +20,13 @@ from syncwright.sources import files, sinks, tables
 from syncwright.spec import USERS
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.parse_event_lines(tables.raw_events(spark, data_dir))
+def _lines(spark: SparkSession, data_dir: str, with_payload: bool = False) -> DataFrame:
+    return parsing.parse_event_lines(tables.raw_events(spark, data_dir), with_payload)
 
 
 def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parsing.distinct_events(_lines(spark, data_dir), list(columns) or None)
+    lines = _lines(spark, data_dir, with_payload="payload" in columns)
+    return parsing.distinct_events(lines, list(columns) or None)
 
 
 # --- ingestion ------------------------------------------------------------------------------
@@ -134,7 +135,7 @@ def upsert_from_events(spark: SparkSession, users: DataFrame, raw: DataFrame, ta
     quarantining actor rows without a login. Merged rows and quarantined rows are
     written by one job (``kind=users`` and ``kind=quarantine``), so the events are
     parsed once. Returns the merged table as stored."""
-    lines = parsing.parse_event_lines(raw)
+    lines = parsing.parse_event_lines(raw, with_payload=False)
     valid = lines.where(parsing.ingest_valid(lines))
     merged, quarantine = activity.upsert_users(users, valid, USERS)
     out = merged.withColumn("kind", F.lit("users")).unionByName(
@@ -152,30 +153,30 @@ def upsert_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_login_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.login_drift(_events(spark, data_dir, "actor", "created_at"), tables.src_users(spark, data_dir))
+    return activity.login_drift(_events(spark, data_dir, "actor_id", "actor", "created_at"), tables.src_users(spark, data_dir))
 
 
 def new_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.new_actors(_events(spark, data_dir, "actor", "created_at", "event_num"), tables.src_users(spark, data_dir))
+    return activity.new_actors(_events(spark, data_dir, "actor_id", "actor", "created_at", "event_num"), tables.src_users(spark, data_dir))
 
 
 def events_enriched_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.enrich_with_users(_events(spark, data_dir, "type", "created_at", "actor"), tables.src_users(spark, data_dir))
+    return activity.enrich_with_users(_events(spark, data_dir, "type", "created_at", "actor_id"), tables.src_users(spark, data_dir))
 
 
 # --- rollups and hot keys -----------------------------------------------------------------------
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.daily_active(_events(spark, data_dir, "actor", "created_at"))
+    return activity.daily_active(_events(spark, data_dir, "actor_id", "created_at"))
 
 
 def repo_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.repo_daily_counts(_events(spark, data_dir, "repo", "created_at", "type"))
+    return activity.repo_daily_counts(_events(spark, data_dir, "repo_id", "created_at", "type"))
 
 
 def top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.top_actors(_events(spark, data_dir, "actor"), 20)
+    return activity.top_actors(_events(spark, data_dir, "actor_id"), 20)
 
 
 def approx_distinct_actors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +199,9 @@ def event_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.payload_keys(_lines(spark, data_dir))
+    return activity.payload_keys(_lines(spark, data_dir, with_payload=True))
 
 
 def fork_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    links = activity.fork_links(_events(spark, data_dir, "type", "created_at", "event_num", "repo", "payload"))
+    links = activity.fork_links(_events(spark, data_dir, "type", "created_at", "event_num", "repo_id", "payload"))
     return activity.resolve_roots(spark, links)
