@@ -17,13 +17,25 @@ from syncwright.sources import files, tables
 from syncwright.spec import USERS
 
 
-def load_files(spark: SparkSession, loads: DataFrame, users_path: str, work: str) -> DataFrame:
-    """Judge, append, quarantine and log the loads not logged yet; return the judged lines."""
+def load_files(
+    spark: SparkSession, loads: DataFrame, users_path: str, work: str, base_users: DataFrame | None = None
+) -> DataFrame:
+    """Judge, append, quarantine and log the loads not logged yet; return the judged lines.
+
+    The users table is the rows at ``users_path`` plus, if given, ``base_users``
+    (a table read in place, never copied); accepted rows are appended at
+    ``users_path``.
+    """
     log_path, quarantine_path = f"{work}/load_log", f"{work}/quarantine"
     pending = loads
     if files.exists(spark, log_path):
         pending = loads.join(spark.read.parquet(log_path).select("load_id"), "load_id", "left_anti")
-    existing = spark.read.parquet(users_path).select(USERS.key)
+    parts = [base_users.select(USERS.key)] if base_users is not None else []
+    if files.exists(spark, users_path):
+        parts.append(spark.read.parquet(users_path).select(USERS.key))
+    existing = parts[0] if parts else spark.createDataFrame([], f"{USERS.key} bigint")
+    for part in parts[1:]:
+        existing = existing.unionByName(part)
     version = (files.latest_version(spark, f"{work}/judged") or 0) + 1
     judged_path = files.write_version(constraints.check_load_rows(pending, existing, USERS), f"{work}/judged", version)
     judged = spark.read.parquet(judged_path)
@@ -38,10 +50,12 @@ def load_files(spark: SparkSession, loads: DataFrame, users_path: str, work: str
 
 
 def load_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every load line against src_users; accepted rows go to this run's
+    appended part of the users table."""
     work = new_run_dir(spark, "load_users")
-    users_path = f"{work}/users"
-    tables.src_users(spark, data_dir).write.parquet(users_path)
-    return load_files(spark, tables.user_loads(spark, data_dir), users_path, work)
+    return load_files(
+        spark, tables.user_loads(spark, data_dir), f"{work}/users_appended", work, base_users=tables.src_users(spark, data_dir)
+    )
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

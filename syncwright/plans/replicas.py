@@ -199,11 +199,22 @@ def apply_kv_writes(spark: SparkSession, store: str, pairs: DataFrame, members:
     sinks.kv_sink(new_pairs, new_members, store, version)
 
 
-def kv_refresh(spark: SparkSession, rows: DataFrame, store: str, spec: TableSpec = USERS) -> DataFrame:
+def kv_refresh(
+    spark: SparkSession,
+    rows: DataFrame,
+    store: str,
+    spec: TableSpec = USERS,
+    base_pairs: DataFrame | None = None,
+    base_members: DataFrame | None = None,
+) -> DataFrame:
     """Compute the entity's minimal key-value writes against the latest stored version
-    of ``store``, apply them as the next version, and return the writes applied."""
-    pairs = files.read_latest(spark, f"{store}/strings") or spark.createDataFrame([], KV_PAIRS_SCHEMA)
-    members = files.read_latest(spark, f"{store}/members") or spark.createDataFrame([], KV_MEMBERS_SCHEMA)
+    of ``store``, apply them as the next version, and return the writes applied.
+
+    A store without versions yet starts from ``base_pairs`` / ``base_members`` (a
+    dump read in place, never copied), or empty.
+    """
+    pairs = files.read_latest(spark, f"{store}/strings") or base_pairs or spark.createDataFrame([], KV_PAIRS_SCHEMA)
+    members = files.read_latest(spark, f"{store}/members") or base_members or spark.createDataFrame([], KV_MEMBERS_SCHEMA)
     version = (files.latest_version(spark, f"{store}/strings") or 0) + 1
     writes_path = f"{store}/writes"
     delta = reconcile.kv_refresh_delta(rows, pairs, members, spec)
@@ -214,12 +225,14 @@ def kv_refresh(spark: SparkSession, rows: DataFrame, store: str, spec: TableSpec
 
 
 def kv_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes that bring the key-value dump in line with src_users, applied to a copy
-    of the store; a second run against the applied store yields no writes."""
+    """Writes that bring the key-value dump in line with src_users, applied as the
+    next version of a file-backed store whose base is the dump itself; a second run
+    against the applied store yields no writes."""
     store = new_run_dir(spark, "kv_refresh")
-    files.write_version(tables.kv_strings(spark, data_dir), f"{store}/strings", 0)
-    files.write_version(tables.kv_members(spark, data_dir), f"{store}/members", 0)
-    return kv_refresh(spark, tables.src_users(spark, data_dir), store, USERS)
+    return kv_refresh(
+        spark, tables.src_users(spark, data_dir), store, USERS,
+        base_pairs=tables.kv_strings(spark, data_dir), base_members=tables.kv_members(spark, data_dir),
+    )
 
 
 # --- bulk copy to both targets ---------------------------------------------------------------
