@@ -176,6 +176,32 @@ def version_history(snapshot: DataFrame, changes: DataFrame, spec: TableSpec = U
     )
 
 
+def field_change_counts(snapshot: DataFrame, changes: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """How often each field changes from one version of a user to the next.
+
+    Every version (snapshot rows as seq 0, then distinct log versions) is paired
+    with the same user's next version through ``next_in_key`` (no per-user
+    window) and a join on the unique (key, seq) pair, so a user with a third of
+    all versions spreads over many tasks. One row per value column: field,
+    transitions (pairs of consecutive versions), changes (pairs that differ in
+    that field, exactly, null differing from '') and share.
+    """
+    versions = all_versions(snapshot, distinct_versions(changes), spec)
+    linked = next_in_key(versions, spec.key, "seq").where(F.col("next_seq").isNotNull())
+    following = versions.select(
+        spec.key, F.col("seq").alias("next_seq"), *[F.col(c).alias(f"_n_{c}") for c in spec.value_columns]
+    )
+    pairs = linked.join(following, [spec.key, "next_seq"], "inner")
+    totals = pairs.agg(
+        F.count(F.lit(1)).alias("transitions"),
+        *[F.count_if(~F.col(c).eqNullSafe(F.col(f"_n_{c}"))).alias(c) for c in spec.value_columns],
+    )
+    rows = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("changes")) for c in spec.value_columns])
+    out = totals.select("transitions", F.inline(rows))
+    share = F.when(F.col("transitions") > 0, F.col("changes") / F.col("transitions"))
+    return out.select("field", "transitions", "changes", share.alias("share"))
+
+
 def capture_changes(before: DataFrame, after: DataFrame, capture_seq: int, spec: TableSpec = USERS) -> DataFrame:
     """Trigger stand-in: 'I' for keys new in ``after``, 'U' for rows that differ exactly.
 

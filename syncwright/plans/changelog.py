@@ -80,6 +80,12 @@ def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.version_history(tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
 
 
+def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user field, how many consecutive versions changed it: which fields the
+    replicas must rewrite most often."""
+    return changes.field_change_counts(tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
+
+
 def read_change_log_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions after the smallest seq up to the largest (the range the check uses)."""
     log = tables.user_changes(spark, data_dir)

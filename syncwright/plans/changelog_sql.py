@@ -39,6 +39,26 @@ SELECT user_id, seq, lead(seq) OVER (PARTITION BY user_id ORDER BY seq) AS next_
 FROM v
 """
 
+FIELD_CHANGE_COUNTS = "WITH " + VERSIONS + r"""
+, linked AS (
+  SELECT *, lead(login) OVER w AS n_login, lead(gravatar_id) OVER w AS n_gravatar_id, lead(url) OVER w AS n_url,
+         lead(avatar_url) OVER w AS n_avatar_url, lead(seq) OVER w AS n_seq
+  FROM versions WINDOW w AS (PARTITION BY user_id ORDER BY seq)
+),
+pairs AS (SELECT * FROM linked WHERE n_seq IS NOT NULL),
+t AS (
+  SELECT count(*) AS transitions,
+    count(*) FILTER (WHERE login IS DISTINCT FROM n_login) AS login,
+    count(*) FILTER (WHERE gravatar_id IS DISTINCT FROM n_gravatar_id) AS gravatar_id,
+    count(*) FILTER (WHERE url IS DISTINCT FROM n_url) AS url,
+    count(*) FILTER (WHERE avatar_url IS DISTINCT FROM n_avatar_url) AS avatar_url
+  FROM pairs
+)
+SELECT f.field, t.transitions, f.changes,
+  CASE WHEN t.transitions > 0 THEN f.changes / t.transitions END AS share
+FROM t, LATERAL (VALUES ('login', t.login), ('gravatar_id', t.gravatar_id), ('url', t.url), ('avatar_url', t.avatar_url)) f(field, changes)
+"""
+
 READ_CHANGE_LOG_RANGE = r"""
 SELECT DISTINCT ON (seq) seq, op, changed_at AT TIME ZONE 'UTC' AS changed_at, user_id, login, gravatar_id, url, avatar_url
 FROM user_changes
