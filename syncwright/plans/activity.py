@@ -74,16 +74,19 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
 
 
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed events table from the raw lines, one row per event id; invalid lines are quarantined."""
     run = new_run_dir(spark, "ingest_events")
     return ingest(spark, tables.raw_events(spark, data_dir), f"{run}/events")
 
 
 def escape_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line with raw LF, CR and TAB rewritten as two-character escapes."""
     raw = tables.raw_events(spark, data_dir)
     return raw.select("file_name", "line_no", escape_text("line").alias("escaped"))
 
 
 def pretty_print_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw line in four-space indented JSON (null when the line is not exactly one JSON value)."""
     raw = parsing.spread(tables.raw_events(spark, data_dir))
     return raw.select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
 
@@ -116,6 +119,7 @@ def write_pretty_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
 
 
 def write_pretty_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pretty form of every valid line, written to UTF-8 record files and checked after reading back."""
     return write_pretty_files(spark, tables.raw_events(spark, data_dir), new_run_dir(spark, "pretty_json"))
 
 
@@ -123,10 +127,12 @@ def write_pretty_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One users row per event actor, from that actor's latest event."""
     return activity.extract_users(_lines(spark, data_dir))
 
 
 def extract_repositories_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One repositories row per event repository, from its latest event."""
     return activity.extract_repositories(_lines(spark, data_dir))
 
 
@@ -147,20 +153,24 @@ def upsert_from_events(spark: SparkSession, users: DataFrame, raw: DataFrame, ta
 
 
 def upsert_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """src_users with the latest event actors merged in, written as the next users version."""
     return upsert_from_events(
         spark, tables.src_users(spark, data_dir), tables.raw_events(spark, data_dir), new_run_dir(spark, "upsert_users")
     )
 
 
 def actor_login_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and event login: events whose actor login differs exactly from the table's."""
     return activity.login_drift(_events(spark, data_dir, "actor_id", "actor", "created_at"), tables.src_users(spark, data_dir))
 
 
 def new_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event actors that src_users does not hold, with their latest login and activity span."""
     return activity.new_actors(_events(spark, data_dir, "actor_id", "actor", "created_at", "event_num"), tables.src_users(spark, data_dir))
 
 
 def events_enriched_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct valid event with its actor's login and avatar from src_users."""
     return activity.enrich_with_users(_events(spark, data_dir, "type", "created_at", "actor_id"), tables.src_users(spark, data_dir))
 
 
@@ -168,22 +178,27 @@ def events_enriched_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: distinct actors and distinct events, exactly."""
     return activity.daily_active(_events(spark, data_dir, "actor_id", "created_at"))
 
 
 def repo_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events per repository, UTC day and event type."""
     return activity.repo_daily_counts(_events(spark, data_dir, "repo_id", "created_at", "type"))
 
 
 def top_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most active actors by distinct events, with their share."""
     return activity.top_actors(_events(spark, data_dir, "actor_id"), 20)
 
 
 def approx_distinct_actors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: a HyperLogLog estimate of distinct actors."""
     return activity.approx_distinct_actors(_lines(spark, data_dir), 0.01)
 
 
 def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter repositories (at least about 1% of valid lines) from a frequent-items sketch."""
     return activity.approx_heavy_repos(_lines(spark, data_dir), 0.01)
 
 
@@ -191,17 +206,21 @@ def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose time is before the hour of the file they arrived in, with the delay."""
     return activity.late_arrivals(_events(spark, data_dir, "created_at"))
 
 
 def event_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids found on two or more valid lines, with the first line holding them."""
     return activity.repeated_events(_lines(spark, data_dir))
 
 
 def event_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type and top-level payload field: events holding it and its JSON value types."""
     return activity.payload_keys(_lines(spark, data_dir, with_payload=True))
 
 
 def fork_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every forked repository, the root of its fork chain and the chain's length."""
     links = activity.fork_links(_events(spark, data_dir, "type", "created_at", "event_num", "repo_id", "payload"))
     return activity.resolve_roots(spark, links)

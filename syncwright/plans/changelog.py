@@ -64,6 +64,7 @@ def _progress_row(spark: SparkSession, version: int, upto: int, buckets: int) ->
 
 
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """src_users with the whole change log merged in, as a stored (bucketed) snapshot."""
     state = new_run_dir(spark, "apply_change_log")
     return merge_changes(spark, state, tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
 
@@ -77,6 +78,7 @@ def user_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every user with the seq of the next one."""
     return changes.version_history(tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
 
 
@@ -94,18 +96,22 @@ def read_change_log_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_log_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seqs read more than once, with their number of copies."""
     return changes.replays(tables.user_changes(spark, data_dir))
 
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions committed with a time earlier than that of some lower seq."""
     return changes.late_versions(tables.user_changes(spark, data_dir))
 
 
 def hot_change_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 users with most distinct versions, with their share."""
     return changes.hot_keys(tables.user_changes(spark, data_dir), 10)
 
 
 def snapshot_diff_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted, deleted, updated and unchanged users between users_before and src_users."""
     return changes.snapshot_diff(tables.users_before(spark, data_dir), tables.src_users(spark, data_dir))
 
 
@@ -117,6 +123,7 @@ def capture(spark: SparkSession, before: DataFrame, after: DataFrame, capture_se
 
 
 def capture_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-log rows (seq 1) that turn users_before into src_users, appended to a log."""
     log_path = new_run_dir(spark, "capture") + "/change_log"
     return capture(spark, tables.users_before(spark, data_dir), tables.src_users(spark, data_dir), 1, log_path)
 
@@ -149,6 +156,7 @@ def publish(spark: SparkSession, log: DataFrame, topic: str, upto_seq: int, part
 
 
 def publish_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the log published once as a keyed JSON message."""
     log = tables.user_changes(spark, data_dir)
     upto = log.agg(F.max("seq")).first()[0] or 0
     return publish(spark, log, new_run_dir(spark, "publish"), upto)
@@ -224,6 +232,7 @@ def compact_batches(
 
 
 def compact_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seq batch of the log: users changed, inserted and the snapshot size after folding it in."""
     return compact_batches(spark, new_run_dir(spark, "compact"), tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
 
 
@@ -231,6 +240,7 @@ def compact_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change message decoded, with whether it is usable."""
     decoded = parsing.parse_change_messages(tables.change_messages(spark, data_dir))
     return decoded.select(
         "partition", "offset", "usable", "seq", "op", "changed_at", "user_id", "login", "gravatar_id", "url", "avatar_url"
@@ -248,6 +258,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable change messages with the first reason, for the dead-letter store."""
     return dead_letters(parsing.parse_change_messages(tables.change_messages(spark, data_dir)))
 
 
@@ -266,6 +277,7 @@ def message_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_with_lag(decoded: DataFrame) -> DataFrame:
+    """Usable messages with a change time: their hour and commit-to-topic lag in seconds."""
     timed = decoded.where(F.col("usable") & F.col("changed_at").isNotNull())
     return timed.select(
         utc_hour(F.col("timestamp")).alias("hour"), seconds_between(F.col("timestamp"), F.col("changed_at")).alias("lag_s")

@@ -59,5 +59,6 @@ def load_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One log record per user load: lines processed, inserted, rejected and rejects by reason."""
     judged = constraints.check_load_rows(tables.user_loads(spark, data_dir), tables.src_users(spark, data_dir), USERS)
     return constraints.load_audit(judged)

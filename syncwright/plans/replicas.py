@@ -25,22 +25,27 @@ def scan_source_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One JSON document per src_users row."""
     return shapes.to_documents(tables.src_users(spark, data_dir), USERS)
 
 
 def users_to_kv_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key-value pairs of src_users, one per non-null field."""
     return shapes.to_kv_pairs(tables.src_users(spark, data_dir), USERS)
 
 
 def users_to_set_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user_id index set of src_users."""
     return shapes.to_set_members(tables.src_users(spark, data_dir), USERS)
 
 
 def kv_to_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed users rebuilt from the key-value dump."""
     return shapes.from_kv(tables.kv_strings(spark, data_dir), tables.kv_members(spark, data_dir), USERS)
 
 
 def docs_to_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed users from the valid exported documents, with their extra fields."""
     return shapes.from_documents(tables.doc_users(spark, data_dir), USERS)
 
 
@@ -88,6 +93,7 @@ def generate_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kv_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every expected key-value pair of src_users looked up in the dump: ok, missing or different."""
     return reconcile.kv_lookup(tables.src_users(spark, data_dir), tables.kv_strings(spark, data_dir), USERS)
 
 
@@ -99,22 +105,27 @@ def repo_kv_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def set_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each src_users user is a member of the user_id set."""
     return reconcile.set_membership(tables.src_users(spark, data_dir), tables.kv_members(spark, data_dir), USERS)
 
 
 def stale_kv_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User keys in the dump that should not exist, with the reason."""
     return reconcile.stale_kv_keys(tables.src_users(spark, data_dir), tables.kv_strings(spark, data_dir), USERS)
 
 
 def orphan_set_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids named only by the index set or only by field keys."""
     return reconcile.orphan_set_members(tables.kv_strings(spark, data_dir), tables.kv_members(spark, data_dir), USERS)
 
 
 def kv_size_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and bytes of the dump per key group."""
     return constraints.kv_size_by_group(tables.kv_strings(spark, data_dir), USERS.entity)
 
 
 def sampled_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of faulty users in the key-value dump, estimated from a random sample."""
     return reconcile.sampled_mismatch_rate(tables.src_users(spark, data_dir), tables.kv_strings(spark, data_dir))
 
 
@@ -122,6 +133,7 @@ def sampled_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users present only in src_users or only in a replica, per replica."""
     return reconcile.missing_records(
         tables.src_users(spark, data_dir),
         tables.doc_users(spark, data_dir),
@@ -131,18 +143,21 @@ def missing_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatched_user_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field value of a replica that differs from src_users."""
     return reconcile.mismatched_fields(
         tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir), tables.kv_strings(spark, data_dir)
     )
 
 
 def count_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity counts of the source and each replica, with their difference."""
     return reconcile.count_reconcile(
         tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir), tables.kv_strings(spark, data_dir)
     )
 
 
 def validate_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss, duplication and corruption report of both replicas."""
     return reconcile.validation_report(
         tables.src_users(spark, data_dir),
         tables.doc_users(spark, data_dir),
@@ -152,26 +167,32 @@ def validate_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucketed_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per id bucket (64): row counts of source and documents and whether they agree."""
     return reconcile.bucketed_diff(tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir), 64)
 
 
 def duplicate_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users held by two or more valid documents."""
     return reconcile.duplicate_documents(tables.doc_users(spark, data_dir))
 
 
 def doc_upsert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document writes that align the document replica with src_users."""
     return reconcile.doc_upsert_delta(tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir))
 
 
 def check_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule of the user collection each exported document breaks."""
     return constraints.check_documents(tables.doc_users(spark, data_dir))
 
 
 def doc_field_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per top-level field and JSON type."""
     return constraints.document_field_types(tables.doc_users(spark, data_dir))
 
 
 def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared against stored schema of the users and repositories tables, with a column profile."""
     return constraints.schema_audit(
         {
             "src_users": spark.read.parquet(tables.table_path(data_dir, "src_users")),
@@ -266,6 +287,7 @@ def bulk_sync(spark: SparkSession, rows: DataFrame, target: str, spec: TableSpec
 
 
 def bulk_sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy src_users to a document and a key-value target, read both back and report per target."""
     return bulk_sync(spark, tables.src_users(spark, data_dir), new_run_dir(spark, "bulk_sync"), USERS)
 
 
@@ -296,6 +318,7 @@ def bootstrap(spark: SparkSession, database: str, location: str, sources: dict[s
 
 
 def bootstrap_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and fill the users and repositories tables in a new database; report per table."""
     run = new_run_dir(spark, "bootstrap")
     database = "sync_" + run.rsplit("/", 1)[-1][:12]
     return bootstrap(
