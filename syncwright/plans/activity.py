@@ -92,12 +92,12 @@ def pretty_print_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _digest(df: DataFrame) -> tuple:
-    """Order-free digest of a multiset of texts: count and two independent hash sums."""
+    """Order-free digest of a multiset of texts: count and the sums of two 64-bit hashes."""
     return tuple(
         df.agg(
             F.count(F.lit(1)),
             F.sum(F.xxhash64("pretty").cast("decimal(38,0)")),
-            F.sum(F.hash("pretty").cast("decimal(38,0)")),
+            F.sum(F.xxhash64(F.lit("second digest"), "pretty").cast("decimal(38,0)")),
         ).first()
     )
 
