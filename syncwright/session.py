@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "syncwright",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
@@ -22,11 +22,12 @@ def build_session(
 
     The session time zone is UTC, adaptive execution is on (partition coalescing
     and skew-join splitting), Arrow carries the few Python helpers, streaming
-    state lives in RocksDB, and the web UI stays off.
+    state lives in RocksDB, and the web UI stays off. ``master=None`` keeps the
+    master given by the submitting environment.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -10,6 +10,8 @@ LF, CR and TAB left for the escaping step.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,10 @@ def json_event_scan(spark: SparkSession, path: str, multiline: bool = False, bas
     files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True).select(
         F.input_file_name().alias("_path"), F.col("value").alias("_text")
     )
-    root = (base or path.rstrip("/").rsplit("/", 1)[0]).rstrip("/") + "/"
-    name = F.regexp_replace(F.col("_path"), "^(file:)?" + _quote(root.replace("file:", "")), "")
+    root = _path_part((base or path.rstrip("/").rsplit("/", 1)[0]).rstrip("/")) + "/"
+    # Compare path components only: 'file:///x', 'file:/x' and '/x' name the same file.
+    file_path = F.regexp_replace(F.col("_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    name = F.regexp_replace(file_path, "^" + _quote(root), "")
     if multiline:
         return files.select(name.alias("file_name"), F.lit(1).cast("bigint").alias("line_no"), F.col("_text").alias("line"))
     text = F.regexp_replace(F.col("_text"), r"\n\z", "")
@@ -33,5 +37,11 @@ def json_event_scan(spark: SparkSession, path: str, multiline: bool = False, bas
     return exploded.select("file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def _path_part(location: str) -> str:
+    """The path of a location, without scheme and authority."""
+    parsed = urlparse(location)
+    return parsed.path if parsed.scheme else location
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)

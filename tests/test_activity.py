@@ -127,3 +127,21 @@ def test_transform_rows_renames_casts_derives_and_filters(spark):
     assert [r.asDict() for r in out] == [
         {"user_id": 1, "login": "Ann", "gravatar_url": None, "url": "u", "avatar_url": 7, "login_folded": "ann"}
     ]
+
+
+def test_event_files_scan_whole_documents(spark):
+    folder = new_run_dir(spark, "test_scan_multiline")
+    spark.createDataFrame([('{"a":\n1}',)], "value string").coalesce(1).write.text(f"{folder}/docs/batch")
+    got = json_event_scan(spark, f"{folder}/docs", multiline=True, base=folder).collect()
+    assert [(r["line_no"], r["line"]) for r in got] == [(1, '{"a":\n1}\n')]
+    assert got[0]["file_name"].startswith("docs/batch/part-")
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
+    from syncwright.__main__ import main
+    from syncwright.jobs import JOBS
+
+    assert main(["list"]) == 0
+    assert capsys.readouterr().out.split() == sorted(JOBS)
+    assert main(["run", "count_reconcile", sf001]) == 0
+    assert capsys.readouterr().out.strip() == "3"
