@@ -131,13 +131,23 @@ def capture_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- publishing ---------------------------------------------------------------------------
 
 
-def publish(spark: SparkSession, log: DataFrame, topic: str, upto_seq: int, partitions: int = 8) -> DataFrame:
+def publish(
+    spark: SparkSession,
+    log: DataFrame,
+    topic: str,
+    upto_seq: int,
+    partitions: int = 8,
+    kafka: dict[str, str] | None = None,
+) -> DataFrame:
     """Publish versions after the last published seq up to ``upto_seq`` as keyed messages.
 
     Messages are hash-partitioned by key into ``partitions`` topic partitions (one
-    user's messages stay in one partition) and ordered by seq inside each. The
-    published upper bound is recorded after the write, so the next run starts
-    after it.
+    user's messages stay in one partition) and ordered by seq inside each, and
+    written as message files under ``topic``. With ``kafka`` options
+    (``kafka.bootstrap.servers``, ``topic``, ...) they are also sent through
+    Spark's Kafka sink, which keeps one key in one partition by hashing the key.
+    The published upper bound is recorded after the writes, so the next run
+    starts after it.
     """
     progress = f"{topic}/_progress"
     done = files.read_latest(spark, progress)
@@ -151,6 +161,12 @@ def publish(spark: SparkSession, log: DataFrame, topic: str, upto_seq: int, part
         keyed.repartition(partitions, "partition").sortWithinPartitions("partition", "seq"),
         f"{topic}/messages", version, fmt="json", partition_by=["partition"],
     )
+    if kafka:
+        stored = spark.read.schema("seq bigint, key string, value string, partition int").json(path)
+        writer = stored.orderBy("seq").select("key", "value").write.format("kafka")
+        for key, value in kafka.items():
+            writer = writer.option(key, value)
+        writer.save()
     files.write_version(spark.createDataFrame([(after_seq, upto_seq)], "after_seq bigint, upto_seq bigint"), progress, version)
     return spark.read.schema("seq bigint, key string, value string, partition int").json(path).select("seq", "key", "value")
 
