@@ -163,7 +163,9 @@ def publish(
     )
     if kafka:
         stored = spark.read.schema("seq bigint, key string, value string, partition int").json(path)
-        writer = stored.orderBy("seq").select("key", "value").write.format("kafka")
+        # Each task sends whole topic partitions in seq order, so a key's messages keep their order.
+        ordered = stored.repartition(partitions, "partition").sortWithinPartitions("partition", "seq")
+        writer = ordered.select("key", "value").write.format("kafka")
         for key, value in kafka.items():
             writer = writer.option(key, value)
         writer.save()
