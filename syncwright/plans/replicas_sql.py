@@ -266,7 +266,7 @@ SELECT 'replace', k.oid, s.user_id, s.doc FROM s JOIN kept k ON k.user_id = s.us
 WHERE k.login IS DISTINCT FROM s.login OR k.gravatar_id IS DISTINCT FROM s.gravatar_id
    OR k.url IS DISTINCT FROM s.url OR k.avatar_url IS DISTINCT FROM s.avatar_url
 UNION ALL
-SELECT 'delete', d.oid, d.user_id, NULL FROM docs d
+SELECT 'delete', d.oid, NULL::BIGINT, NULL FROM docs d
 WHERE d.oid NOT IN (SELECT oid FROM valid_docs)
 UNION ALL
 SELECT 'delete', r.oid, r.user_id, NULL FROM ranked r

@@ -204,3 +204,15 @@ def test_generated_rows_follow_any_spec(spark):
     assert rows.columns == ["repo_id", "name", "url"]
     assert sum(len(r["reasons"]) for r in constraints.check_rows(rows, REPOSITORIES).collect()) == 0
     assert rows.select("repo_id").distinct().count() == 50
+
+
+def test_upsert_delta_deletes_invalid_documents_without_an_id(spark):
+    src = spark.createDataFrame([(1, "a", None, None, None), (2, "b", None, None, None)], USER_SCHEMA)
+    # Documents made up for the test: a valid copy, a second copy, an invalid one with an integer id.
+    docs = spark.createDataFrame(
+        [("o1", '{"user_id":1,"login":"a"}'), ("o2", '{"user_id":1,"login":"a"}'), ("o3", '{"user_id":2,"login":5}'),
+         ("o4", '{"user_id":9,"login":"gone"}')],
+        "oid string, doc string",
+    )
+    got = sorted((r["op"], r["oid"] or "", r["user_id"] or 0) for r in reconcile.doc_upsert_delta(src, docs).collect())
+    assert got == [("delete", "o2", 1), ("delete", "o3", 0), ("delete", "o4", 9), ("insert", "", 2)]
