@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.operators import constraints, reconcile, shapes
+from syncwright.operators.versions import latest_per_key
 from syncwright.sources import files, sinks, tables
 from syncwright.session import new_run_dir
 from syncwright.spec import REPOSITORIES, REPOSITORY_NAMES, USERS, TableSpec
@@ -209,15 +210,33 @@ KV_PAIRS_SCHEMA = "key string, value string"
 KV_MEMBERS_SCHEMA = "set_key string, member string"
 
 
-def apply_kv_writes(spark: SparkSession, store: str, pairs: DataFrame, members: DataFrame, writes: DataFrame, version: int) -> None:
-    """Write a new version of a file-backed key-value store with ``writes`` applied."""
-    set_keys = writes.where(F.col("op") == "set").select("key", "value")
-    deleted = writes.where(F.col("op").isin("set", "del")).select("key")
-    new_pairs = pairs.join(deleted, "key", "left_anti").unionByName(set_keys)
-    added = writes.where(F.col("op") == "sadd").select(F.col("key").alias("set_key"), F.col("value").alias("member"))
-    removed = writes.where(F.col("op") == "srem").select(F.col("key").alias("set_key"), F.col("value").alias("member"))
-    new_members = members.join(removed, ["set_key", "member"], "left_anti").unionByName(added).distinct()
-    sinks.kv_sink(new_pairs, new_members, store, version)
+def kv_store_state(
+    spark: SparkSession, store: str, base_pairs: DataFrame | None = None, base_members: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Current ``(pairs, members)`` of a file-backed key-value store.
+
+    The store is a base (a dump read in place, never copied) plus one folder of
+    writes per refresh, ``{store}/writes/v=<n>``; per key (per set and member)
+    the latest write wins and a 'del' / 'srem' removes it. Each refresh
+    therefore writes only its delta, as a live store would receive it.
+    """
+    pairs = (base_pairs if base_pairs is not None else spark.createDataFrame([], KV_PAIRS_SCHEMA)).select(
+        "key", "value", F.lit(0).cast("bigint").alias("_v"), F.lit("set").alias("op")
+    )
+    members = (base_members if base_members is not None else spark.createDataFrame([], KV_MEMBERS_SCHEMA)).select(
+        "set_key", "member", F.lit(0).cast("bigint").alias("_v"), F.lit("sadd").alias("op")
+    )
+    for version, path in files.committed_versions(spark, f"{store}/writes"):
+        writes = spark.read.parquet(path).withColumn("_v", F.lit(version).cast("bigint"))
+        pairs = pairs.unionByName(writes.where(F.col("op").isin("set", "del")).select("key", "value", "_v", "op"))
+        members = members.unionByName(
+            writes.where(F.col("op").isin("sadd", "srem")).select(
+                F.col("key").alias("set_key"), F.col("value").alias("member"), "_v", "op"
+            )
+        )
+    current_pairs = latest_per_key(pairs, "key", ["_v"]).where(F.col("op") == "set").select("key", "value")
+    current_members = latest_per_key(members, ["set_key", "member"], ["_v"]).where(F.col("op") == "sadd")
+    return current_pairs, current_members.select("set_key", "member")
 
 
 def kv_refresh(
@@ -228,21 +247,13 @@ def kv_refresh(
     base_pairs: DataFrame | None = None,
     base_members: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute the entity's minimal key-value writes against the latest stored version
-    of ``store``, apply them as the next version, and return the writes applied.
-
-    A store without versions yet starts from ``base_pairs`` / ``base_members`` (a
-    dump read in place, never copied), or empty.
-    """
-    pairs = files.read_latest(spark, f"{store}/strings") or base_pairs or spark.createDataFrame([], KV_PAIRS_SCHEMA)
-    members = files.read_latest(spark, f"{store}/members") or base_members or spark.createDataFrame([], KV_MEMBERS_SCHEMA)
-    version = (files.latest_version(spark, f"{store}/strings") or 0) + 1
-    writes_path = f"{store}/writes"
+    """Compute the entity's minimal key-value writes against the store's current
+    state (``kv_store_state``), record them as the store's next version of
+    writes, and return them. Keys of other entities are never written."""
+    pairs, members = kv_store_state(spark, store, base_pairs, base_members)
+    version = (files.latest_version(spark, f"{store}/writes") or 0) + 1
     delta = reconcile.kv_refresh_delta(rows, pairs, members, spec)
-    stored = files.write_version(delta, writes_path, version)
-    writes = spark.read.parquet(stored)
-    apply_kv_writes(spark, store, pairs, members, writes, version)
-    return writes
+    return spark.read.parquet(files.write_version(delta, f"{store}/writes", version))
 
 
 def kv_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:

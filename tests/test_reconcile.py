@@ -124,16 +124,18 @@ def test_kv_refresh_applied_twice_writes_nothing_the_second_time(spark):
         "key string, value string",
     )
     sets = spark.createDataFrame([("user_id", "user:9"), ("repo_id", "repo:1")], "set_key string, member string")
-    from syncwright.sources import sinks
-
-    sinks.kv_sink(stale, sets, store, 0)
-    first = sorted(tuple(r) for r in replicas.kv_refresh(spark, src, store).collect())
+    first = sorted(tuple(r) for r in replicas.kv_refresh(spark, src, store, base_pairs=stale, base_members=sets).collect())
     assert first == sorted([
         ("set", "user:1:login", "a"), ("set", "user:1:url", "u"), ("set", "user:2:login", "b"),
         ("set", "user:2:gravatar_url", ""), ("del", "user:1:gravatar_url", None), ("del", "user:9:login", None),
         ("sadd", "user_id", "user:1"), ("sadd", "user_id", "user:2"), ("srem", "user_id", "user:9"),
     ], key=lambda t: tuple("" if v is None else v for v in t))
-    assert replicas.kv_refresh(spark, src, store).count() == 0
+    assert replicas.kv_refresh(spark, src, store, base_pairs=stale, base_members=sets).count() == 0
+    pairs, members = replicas.kv_store_state(spark, store, stale, sets)
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        ("repo:1:name", "keep"), ("user:1:login", "a"), ("user:1:url", "u"), ("user:2:gravatar_url", ""), ("user:2:login", "b"),
+    ]
+    assert sorted(tuple(r) for r in members.collect()) == [("repo_id", "repo:1"), ("user_id", "user:1"), ("user_id", "user:2")]
 
 
 def test_sampled_rate_is_close_to_the_exact_rate(spark, sf01):
