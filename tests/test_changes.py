@@ -1,4 +1,7 @@
-"""Change-log operators: latest version, capture, history, late commits, publish, compaction."""
+"""Change-log operators: latest version, capture, history, late commits, publish, compaction.
+
+The users and change-log rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Load rules, replica checks, key-value refresh, sampling and bootstrap."""
+"""Load rules, replica checks, key-value refresh, sampling and bootstrap.
+
+Rows built here (users, load lines, keys, documents) are made up for the tests.
+"""
 
 from __future__ import annotations
 
