@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "bootstrap_tables": replicas.bootstrap_tables,
     "load_users_from_files": loading.load_users_from_files,
     "load_audit": loading.load_audit,
+    "load_field_rejects": loading.load_field_rejects,
     # change log and change topic
     "apply_change_log": changelog.apply_change_log,
     "user_state_as_of": changelog.user_state_as_of,

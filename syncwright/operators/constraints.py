@@ -102,6 +102,22 @@ def load_audit(judged: DataFrame) -> DataFrame:
     )
 
 
+def over_limit_by_field(loads: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Per load and text field: lines whose value is over the length limit (in
+    characters), and the longest value seen, so a producer can fix its export.
+    Loads and fields without an over-long value give no row."""
+    checks = F.array(
+        *[
+            F.struct(F.lit(c).alias("field"), F.char_length(F.col(c)).alias("length"))
+            for c in spec.limited
+        ]
+    )
+    per_field = loads.select("load_id", F.inline(checks)).where(F.col("length") > F.lit(spec.max_length))
+    return per_field.groupBy("load_id", "field").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("length").cast("int").alias("longest")
+    )
+
+
 def accepted_rows(loads: DataFrame, judged: DataFrame, spec: TableSpec = USERS) -> DataFrame:
     """Typed rows of the accepted lines, ready to append."""
     ok = judged.where(F.col("status") == "accepted").select("load_id", "line_no", F.col(spec.key).alias("_id"))

@@ -58,6 +58,11 @@ def load_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_field_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user load and field: lines with a value over 255 characters and the longest one."""
+    return constraints.over_limit_by_field(tables.user_loads(spark, data_dir), USERS)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log record per user load: lines processed, inserted, rejected and rejects by reason."""
     judged = constraints.check_load_rows(tables.user_loads(spark, data_dir), tables.src_users(spark, data_dir), USERS)

@@ -38,6 +38,17 @@ SELECT load_id, line_no, user_id, CASE WHEN len(reasons) = 0 THEN 'accepted' ELS
 FROM judged
 """
 
+LOAD_FIELD_REJECTS = r"""
+WITH f AS (
+  SELECT load_id, 'login' AS field, length(login) AS len FROM user_loads
+  UNION ALL SELECT load_id, 'gravatar_id', length(gravatar_id) FROM user_loads
+  UNION ALL SELECT load_id, 'url', length(url) FROM user_loads
+  UNION ALL SELECT load_id, 'avatar_url', length(avatar_url) FROM user_loads
+)
+SELECT load_id, field, count(*) AS lines, CAST(max(len) AS INTEGER) AS longest
+FROM f WHERE len > 255 GROUP BY load_id, field
+"""
+
 LOAD_AUDIT = "WITH " + JUDGED_LINES + r"""
 SELECT load_id, count(*) AS processed, count(*) FILTER (WHERE len(reasons) = 0) AS inserted,
   count(*) FILTER (WHERE len(reasons) > 0) AS rejected,
