@@ -185,3 +185,29 @@ def test_captured_changes_rebuild_the_later_snapshot(spark):
         assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, after.collect()))
 
     check()
+
+
+def test_per_key_aggregates_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows_strategy = st.lists(
+        st.tuples(st.integers(0, 4), st.integers(-50, 50), st.one_of(st.none(), st.text(max_size=3))),
+        max_size=30,
+        unique_by=lambda r: (r[0], r[1]),
+    )
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows_strategy)
+    def check(rows):
+        df = spark.createDataFrame(rows, "k int, o int, v string")
+        firsts, lasts = {}, {}
+        for k, o, v in rows:
+            if k not in firsts or o < firsts[k][0]:
+                firsts[k] = (o, v)
+            if k not in lasts or o > lasts[k][0]:
+                lasts[k] = (o, v)
+        assert sorted(map(tuple, first_per_key(df, "k", ["o"]).collect())) == sorted((k, *ov) for k, ov in firsts.items())
+        assert sorted(map(tuple, latest_per_key(df, "k", ["o"]).collect())) == sorted((k, *ov) for k, ov in lasts.items())
+
+    check()
