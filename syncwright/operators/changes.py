@@ -113,6 +113,12 @@ def _block_width(changes: DataFrame, rows_per_block: int) -> tuple[int, int]:
     return lo, width
 
 
+def _block_of(seq: F.Column, lo: int, width: int) -> F.Column:
+    """Block number of a seq; computed in decimal so no seq range can overflow."""
+    offset = seq.cast("decimal(38,0)") - F.lit(lo).cast("decimal(38,0)")
+    return F.floor(offset / F.lit(width)).cast("bigint")
+
+
 def late_versions(changes: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
     """Versions whose commit time is earlier than that of some version with a lower seq.
 
@@ -124,7 +130,7 @@ def late_versions(changes: DataFrame, rows_per_block: int = 1_000_000) -> DataFr
     """
     versions = distinct_versions(changes).select("seq", "user_id", "changed_at")
     lo, width = _block_width(versions, rows_per_block)
-    blocked = versions.withColumn("_block", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    blocked = versions.withColumn("_block", _block_of(F.col("seq"), lo, width))
     block_max = blocked.groupBy("_block").agg(F.max("changed_at").alias("_bmax"))
     # One row per block (at most MAX_BLOCKS): this prefix window and the
     # broadcast below are bounded by that count, not by the log.
@@ -151,7 +157,7 @@ def next_in_key(versions: DataFrame, key: str, order: str, rows_per_block: int =
     of per-(key, block) minima.
     """
     lo, width = _block_width(versions.select(F.col(order).alias("seq")), rows_per_block)
-    blocked = versions.withColumn("_block", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    blocked = versions.withColumn("_block", _block_of(F.col(order), lo, width))
     inside = F.lead(order).over(Window.partitionBy(key, "_block").orderBy(order))
     block_first = blocked.groupBy(key, "_block").agg(F.min(order).alias("_first"))
     following = block_first.select(
