@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.jsontext import escape_control_chars as escape_text
 from syncwright.functions.jsontext import pretty_json
+from syncwright.functions.timecols import utc_day
 from syncwright.operators import activity, parsing
 from syncwright.operators.versions import first_per_key
 from syncwright.session import new_run_dir
@@ -45,8 +46,8 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     One job does both: lines are hash-partitioned once by event id (invalid
     lines without an id by a hash of their position, so they do not pile into
     one task), the de-duplication then needs no further shuffle, and events and
-    quarantined lines are written together under ``kind=event`` and
-    ``kind=quarantine``. Only ids and line positions not stored yet are
+    quarantined lines are written together under ``kind=event`` (by UTC day of
+    the event) and ``kind=quarantine``. Only ids and line positions not stored yet are
     appended, so re-reading the same files adds nothing twice. Returns the
     events table as stored.
     """
@@ -58,19 +59,20 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     )
     events = parsing.events_table(events).select(
         *EVENT_FIELDS, F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-        F.lit(None).cast("string").alias("text"), F.lit("event").alias("kind"),
+        F.lit(None).cast("string").alias("text"), F.lit("event").alias("kind"), utc_day(F.col("created_at")).alias("day"),
     )
     bad = keyed.where(~valid).select(
         *[F.lit(None).cast(t).alias(n) for n, t in EVENT_TYPES], "file_name", "line_no", F.col("line").alias("text"),
-        F.lit("quarantine").alias("kind"),
+        F.lit("quarantine").alias("kind"), F.lit(None).cast("date").alias("day"),
     )
     events_path, quarantine_path = f"{target}/kind=event", f"{target}/kind=quarantine"
     if files.exists(spark, events_path):
         events = events.join(spark.read.parquet(events_path).select("event_id"), "event_id", "left_anti")
     if files.exists(spark, quarantine_path):
         bad = bad.join(spark.read.parquet(quarantine_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    events.unionByName(bad).write.mode("append").partitionBy("kind").parquet(target)
-    return spark.read.schema(EVENTS_SCHEMA).parquet(events_path)
+    # Events are partitioned by UTC day of created_at, so time-range reads prune folders.
+    events.unionByName(bad).write.mode("append").partitionBy("kind", "day").parquet(target)
+    return spark.read.parquet(events_path).select(*EVENT_FIELDS)
 
 
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
