@@ -25,7 +25,13 @@ SNAPSHOT_SCHEMA = "user_id bigint, login string, gravatar_id string, url string,
 
 
 def merge_changes(
-    spark: SparkSession, state: str, initial: DataFrame, log: DataFrame, spec: TableSpec = USERS, buckets: int | None = None
+    spark: SparkSession,
+    state: str,
+    initial: DataFrame,
+    log: DataFrame,
+    spec: TableSpec = USERS,
+    buckets: int | None = None,
+    overlap: int = 0,
 ) -> DataFrame:
     """Merge the log into the stored snapshot under ``state`` and return the new snapshot.
 
@@ -36,6 +42,11 @@ def merge_changes(
     changes above it (a range filter pushed into the log scan), and a run that
     finds none writes nothing, so a rerun over the same log leaves the
     snapshot unchanged.
+
+    A source can commit a lower seq after a higher one was read. With
+    ``overlap`` > 0 each run re-reads the last ``overlap`` seqs below the
+    recorded one; the highest-seq rule absorbs the repeats, and a version that
+    committed late inside that window is still applied.
     """
     base, progress = f"{state}/snapshot", f"{state}/applied"
     done = files.committed_versions(spark, base)
@@ -49,10 +60,15 @@ def merge_changes(
         version, applied, buckets = 0, 0, buckets or bucketed.bucket_count(start)
         current = bucketed.write_bucketed(start.repartition(buckets, spec.key), files.attempt_path(base, 0), spec.key, buckets)
         files.write_version(_progress_row(spark, 0, 0, buckets), progress, 0)
-    newer = log.where(F.col("seq") > F.lit(applied))
+    newer = log.where(F.col("seq") > F.lit(applied - overlap))
     upto = newer.agg(F.max("seq")).first()[0]
-    if upto is None:
+    if upto is None or (overlap == 0 and upto <= applied):
         return current
+    if overlap and newer.where(F.col("seq") > F.lit(applied)).limit(1).count() == 0:
+        late = newer.join(current.select(spec.key, F.col("last_seq").alias("seq")), [spec.key, "seq"], "left_anti")
+        if late.limit(1).count() == 0:
+            return current
+    upto = max(upto, applied)
     merged = changes.merge_latest(current, newer, buckets, spec)
     stored = bucketed.write_bucketed(merged, files.attempt_path(base, version + 1), spec.key, buckets)
     files.write_version(_progress_row(spark, version + 1, upto, buckets), progress, version + 1)

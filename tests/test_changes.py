@@ -211,3 +211,20 @@ def test_per_key_aggregates_match_brute_force(spark):
         assert sorted(map(tuple, latest_per_key(df, "k", ["o"]).collect())) == sorted((k, *ov) for k, ov in lasts.items())
 
     check()
+
+
+def test_overlap_picks_up_a_late_commit(spark):
+    state = new_run_dir(spark, "test_overlap")
+    snapshot = spark.createDataFrame([(1, "a", None, None, None), (2, "b", None, None, None)], USER_SCHEMA)
+    first_read = spark.createDataFrame(_log([(10, "U", 1, 1, "a10"), (12, "U", 2, 2, "b12")]), LOG_SCHEMA)
+    changelog.merge_changes(spark, state, snapshot, first_read, overlap=5)
+    # seq 11 committed after seq 12 had been read.
+    later = spark.createDataFrame(_log([(10, "U", 1, 1, "a10"), (11, "U", 3, 1, "a11"), (12, "U", 2, 2, "b12")]), LOG_SCHEMA)
+    merged = {r["user_id"]: (r["login"], r["last_seq"]) for r in changelog.merge_changes(spark, state, snapshot, later, overlap=5).collect()}
+    assert merged == {1: ("a11", 11), 2: ("b12", 12)}
+    again = {r["user_id"]: (r["login"], r["last_seq"]) for r in changelog.merge_changes(spark, state, snapshot, later, overlap=5).collect()}
+    assert again == merged
+    without = new_run_dir(spark, "test_no_overlap")
+    changelog.merge_changes(spark, without, snapshot, first_read)
+    missed = {r["user_id"]: r["login"] for r in changelog.merge_changes(spark, without, snapshot, later).collect()}
+    assert missed == {1: "a10", 2: "b12"}
