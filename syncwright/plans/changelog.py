@@ -253,12 +253,13 @@ def compact_batches(
     step = max(1, -(-len(batch_ids) // max_folds))
     for i in range(0, len(batch_ids), step):
         group = batch_ids[i:i + step]
-        paths = [f"{staged}/batch={b}" for b in group]
-        versions = spark.read.parquet(*paths).select("seq", *spec.columns)
+        # A range filter on the partition column: only this group's folders are read.
+        in_group = F.col("batch").between(group[0], group[-1])
+        versions = spark.read.parquet(staged).where(in_group).select("seq", *spec.columns)
         next_path = f"{work}/snapshot_{group[-1]}"
         current = bucketed.write_bucketed(changes.merge_latest(current, versions, buckets, spec), next_path, spec.key, buckets)
-        for path in paths:
-            files.remove_own(spark, path)
+        for batch in group:
+            files.remove_own(spark, f"{staged}/batch={batch}")
         spark.sql(f"DROP TABLE IF EXISTS {bucketed.table_name(current_path)}")
         files.remove_own(spark, current_path)
         current_path = next_path
