@@ -105,7 +105,8 @@ def field_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_change_log_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions after the smallest seq up to the largest (the range the check uses)."""
+    """The versions after the smallest seq of the log up to its largest, once each: the
+    increment a publisher that has sent the first version would read next."""
     log = tables.user_changes(spark, data_dir)
     lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
     return changes.read_range(log, lo, hi)
