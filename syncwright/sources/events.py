@@ -3,7 +3,11 @@
 Hourly JSON-lines files are read into the raw-line shape every event job
 starts from: ``(file_name, line_no, line)``, with 1-based line numbers. One
 file is read by one task (its text is split on LF), so line numbers are exact
-and hourly files keep their order; many files give many tasks. A file whose
+and hourly files keep their order; many files give many tasks. A single file
+must therefore fit in one task (Spark caps one value at 2 GB): Spark's text
+reader gives no row index, so exact line numbers cannot come from split reads.
+Producers that write larger files should roll them more often, or land lines
+with their numbers as a table. A file whose
 whole text is one JSON document (``multiline=True``) becomes one line, with its
 LF, CR and TAB left for the escaping step.
 """
