@@ -130,3 +130,47 @@ def test_parse_json_records_quarantines_malformed_text(spark):
     assert sorted(r["name"] for r in quarantine.collect()) == ["empty", "quote", "trailing", "truncated"]
     strict, _ = parse_json_records(df, "text", "a string", control_chars=False)
     assert [r["name"] for r in strict.collect()] == ["between"]
+
+
+def test_strict_check_agrees_with_duckdb_on_generated_texts():
+    import duckdb
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    con = duckdb.connect()
+    scalars = st.one_of(
+        st.none(), st.booleans(), st.integers(-(2**70), 2**70), st.floats(allow_nan=False, allow_infinity=False),
+        st.text(max_size=5),
+    )
+    values = st.recursive(
+        scalars, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=3), inner, max_size=3), max_leaves=8
+    )
+    objects = st.dictionaries(st.text(max_size=4), values, max_size=4)
+    # Corruptions made up for the test: cut text, junk after the value, a byte-order
+    # mark, a raw control character, a dropped quote.
+    corruptions = st.sampled_from(["none", "cut", "junk", "bom", "raw_newline", "drop_quote", "array"])
+
+    @settings(max_examples=300, deadline=None)
+    @given(objects, corruptions, st.integers(0, 1000))
+    def check(obj, corruption, position):
+        text = json.dumps(obj, ensure_ascii=False)
+        if corruption == "cut":
+            text = text[: position % max(len(text), 1)]
+        elif corruption == "junk":
+            text = text + ["x", "}", " {}", ",", "]"][position % 5]
+        elif corruption == "bom":
+            text = "﻿" + text
+        elif corruption == "raw_newline":
+            cut = position % (len(text) + 1)
+            text = text[:cut] + "\n" + text[cut:]
+        elif corruption == "drop_quote" and '"' in text:
+            i = [k for k, ch in enumerate(text) if ch == '"'][position % text.count('"')]
+            text = text[:i] + text[i + 1:]
+        elif corruption == "array":
+            text = json.dumps([obj])
+        ours = kinds_of(text, []) is not None
+        duck = con.execute("SELECT coalesce(json_valid(?) AND json_type(?::JSON) = 'OBJECT', false)", [text, text]).fetchone()[0] \
+            if con.execute("SELECT json_valid(?)", [text]).fetchone()[0] else False
+        assert ours == duck, text
+
+    check()
