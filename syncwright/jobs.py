@@ -74,6 +74,7 @@ JOBS: dict[str, Job] = {
     "actor_login_drift": activity.actor_login_drift,
     "new_users_from_events": activity.new_users_from_events,
     "events_enriched_with_users": activity.events_enriched_with_users,
+    "active_users_missing_from_replicas": activity.active_users_missing_from_replicas,
     "daily_active_users": activity.daily_active_users,
     "repo_daily_event_counts": activity.repo_daily_event_counts,
     "top_actors": activity.top_actors,

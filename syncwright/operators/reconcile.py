@@ -136,6 +136,24 @@ def missing_records(
     return out.where(F.col("kind").isNotNull()).select("target", k, "kind")
 
 
+def active_users_missing(
+    events: DataFrame, rows: DataFrame, docs: DataFrame, pairs: DataFrame, members: DataFrame, spec: TableSpec = USERS
+) -> DataFrame:
+    """Source users active in ``events`` (columns ``actor_id``, ``created_at``) that
+    a replica lacks, with their activity and the replicas that lack them.
+
+    Activity is aggregated per actor first (a hot actor becomes one row), then
+    united with the per-user presence of ``missing_records`` and grouped once.
+    """
+    k = spec.key
+    activity = events.groupBy(F.col("actor_id").alias(k)).agg(
+        F.count(F.lit(1)).alias("events"), F.max("created_at").alias("last_seen")
+    )
+    missing = missing_records(rows, docs, pairs, members, spec).where(F.col("kind") == "missing")
+    lacking = missing.groupBy(k).agg(F.array_sort(F.collect_set("target")).alias("missing_in"))
+    return activity.join(lacking, k, "inner").select(k, "events", "last_seen", "missing_in")
+
+
 def _compare_fields(joined: DataFrame, target: str, spec: TableSpec) -> DataFrame:
     checks = F.array(
         *[

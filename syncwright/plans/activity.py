@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from syncwright.functions.jsontext import escape_control_chars as escape_text
 from syncwright.functions.jsontext import pretty_json
 from syncwright.functions.timecols import utc_day
-from syncwright.operators import activity, parsing
+from syncwright.operators import activity, parsing, reconcile
 from syncwright.operators.versions import first_per_key
 from syncwright.session import new_run_dir
 from syncwright.sources import files, sinks, tables
@@ -171,6 +171,17 @@ def new_users_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.new_actors(_events(spark, data_dir, "actor_id", "actor", "created_at", "event_num"), tables.src_users(spark, data_dir))
 
 
+def active_users_missing_from_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of src_users active in the events that the document or key-value
+    replica lacks: distinct events, last activity, and which replicas lack them,
+    so the busiest missing users can be resynced first."""
+    events = _events(spark, data_dir, "actor_id", "created_at")
+    return reconcile.active_users_missing(
+        events, tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir),
+        tables.kv_strings(spark, data_dir), tables.kv_members(spark, data_dir),
+    )
+
+
 def events_enriched_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct valid event with its actor's login and avatar from src_users."""
     return activity.enrich_with_users(_events(spark, data_dir, "type", "created_at", "actor_id"), tables.src_users(spark, data_dir))

@@ -139,6 +139,34 @@ SELECT CAST(created_at AS DATE) AS day, count(DISTINCT actor_id)::DOUBLE AS acto
 FROM lines WHERE is_obj AND actor_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1
 """
 
+ACTIVE_USERS_MISSING_FROM_REPLICAS = "WITH " + EVENT_LINES + r"""
+, docs_raw AS (SELECT oid, CASE WHEN json_valid(doc) THEN doc::JSON END AS j FROM doc_users),
+doc_ids AS (
+  SELECT DISTINCT try_cast(j->>'$.user_id' AS BIGINT) AS user_id FROM docs_raw
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.user_id') IN ('BIGINT', 'UBIGINT')
+    AND try_cast(j->>'$.user_id' AS BIGINT) IS NOT NULL
+),
+kv_ids AS (
+  SELECT DISTINCT user_id FROM (
+    SELECT try_cast(regexp_extract(key, '^user:(-?[0-9]+):(login|gravatar_url|url|avatar_url)$', 1) AS BIGINT) AS user_id
+    FROM kv_strings WHERE regexp_full_match(key, 'user:(-?[0-9]+):(login|gravatar_url|url|avatar_url)')
+    UNION ALL
+    SELECT try_cast(regexp_extract(member, '^user:(-?[0-9]+)$', 1) AS BIGINT)
+    FROM kv_members WHERE set_key = 'user_id' AND regexp_full_match(member, 'user:-?[0-9]+')
+  ) WHERE user_id IS NOT NULL
+),
+activity AS (SELECT actor_id AS user_id, count(*) AS events, max(created_at) AS last_seen FROM events GROUP BY actor_id),
+lacking AS (
+  SELECT user_id, list_sort(list_filter([
+      CASE WHEN user_id NOT IN (SELECT user_id FROM doc_ids) THEN 'documents' END,
+      CASE WHEN user_id NOT IN (SELECT user_id FROM kv_ids) THEN 'kv' END], lambda x: x IS NOT NULL)) AS missing_in
+  FROM src_users
+)
+SELECT a.user_id, a.events, a.last_seen, l.missing_in
+FROM activity a JOIN lacking l ON l.user_id = a.user_id
+WHERE len(l.missing_in) > 0
+"""
+
 FORK_ROOTS = "WITH RECURSIVE " + EVENT_LINES + r"""
 , pl AS (SELECT type, created_at, event_num, repo_id, payload AS p FROM events),
 links0 AS (
