@@ -24,6 +24,7 @@ JOBS: dict[str, Job] = {
     # replica checks
     "kv_lookup_check": replicas.kv_lookup_check,
     "repo_kv_lookup_check": replicas.repo_kv_lookup_check,
+    "kv_field_status_counts": replicas.kv_field_status_counts,
     "set_membership_check": replicas.set_membership_check,
     "stale_kv_keys": replicas.stale_kv_keys,
     "orphan_set_members": replicas.orphan_set_members,

@@ -101,6 +101,19 @@ def kv_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.kv_lookup(tables.src_users(spark, data_dir), tables.kv_strings(spark, data_dir), USERS)
 
 
+def kv_field_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user field: how many expected key-value pairs are ok, missing or
+    different, the per-field view of the key-value lookup for a sync dashboard."""
+    lookup = reconcile.kv_lookup(tables.src_users(spark, data_dir), tables.kv_strings(spark, data_dir), USERS)
+    field = F.regexp_extract("key", r"^user:-?[0-9]+:(.*)\z", 1)
+    return lookup.groupBy(field.alias("field")).agg(
+        F.count(F.lit(1)).alias("expected"),
+        F.count_if(F.col("status") == "ok").alias("ok"),
+        F.count_if(F.col("status") == "missing").alias("missing"),
+        F.count_if(F.col("status") == "different").alias("different"),
+    )
+
+
 def repo_kv_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repositories' names in the key-value store (``repo:<id>:name``) looked up
     against src_repositories: ok, missing or different, exactly."""

@@ -88,6 +88,16 @@ SELECT p.key, p.value AS expected, s.value AS actual,
 FROM pairs p LEFT JOIN kv_strings s ON s.key = p.key
 """
 
+KV_FIELD_STATUS_COUNTS = "WITH " + PAIRS + r"""
+, l AS (
+  SELECT p.field, CASE WHEN s.value IS NULL THEN 'missing' WHEN s.value = p.value THEN 'ok' ELSE 'different' END AS status
+  FROM pairs p LEFT JOIN kv_strings s ON s.key = p.key
+)
+SELECT field, count(*) AS expected, count(*) FILTER (WHERE status = 'ok') AS ok,
+  count(*) FILTER (WHERE status = 'missing') AS missing, count(*) FILTER (WHERE status = 'different') AS different
+FROM l GROUP BY field
+"""
+
 SET_MEMBERSHIP_CHECK = r"""
 SELECT 'user:' || u.user_id AS member,
   EXISTS (SELECT 1 FROM kv_members m WHERE m.set_key = 'user_id' AND m.member = 'user:' || u.user_id) AS present
