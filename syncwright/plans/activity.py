@@ -70,8 +70,11 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
         events = events.join(spark.read.parquet(events_path).select("event_id"), "event_id", "left_anti")
     if files.exists(spark, quarantine_path):
         bad = bad.join(spark.read.parquet(quarantine_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    # Events are partitioned by UTC day of created_at, so time-range reads prune folders.
-    events.unionByName(bad).write.mode("append").partitionBy("kind", "day").parquet(target)
+    # Events are partitioned by UTC day of created_at, so time-range reads prune
+    # folders. The rebalance lets adaptive execution size the files: small days
+    # share a task, a large day is split over several.
+    out = events.unionByName(bad).hint("rebalance", "kind", "day")
+    out.write.mode("append").partitionBy("kind", "day").parquet(target)
     return spark.read.parquet(events_path).select(*EVENT_FIELDS)
 
 
