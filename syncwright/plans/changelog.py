@@ -243,7 +243,8 @@ def compact_batches(
     written earlier in this run. Returns the per-batch statistics.
     """
     staged = f"{work}/batches"
-    log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).write.partitionBy("batch").parquet(staged)
+    staged_log = log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).hint("rebalance", "batch")
+    staged_log.write.partitionBy("batch").parquet(staged)
     stats = batch_statistics(snapshot, spark.read.parquet(staged), spec)
     stats = files.write_version(stats, f"{work}/statistics", 1)
     batch_ids = [r[0] for r in spark.read.parquet(stats).select("batch").orderBy("batch").collect()]
