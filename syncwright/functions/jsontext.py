@@ -145,13 +145,15 @@ def facts_of(
     int_paths: list[tuple[str, ...]],
     text_paths: list[tuple[str, ...]],
     control_chars: bool = False,
+    members_path: tuple[str, ...] | None = None,
 ):
     """Kinds at ``kind_paths``, 64-bit integers at ``int_paths`` (None unless the
     value is an integer that fits), strings at ``text_paths`` (None unless a
-    JSON string); all None unless ``text`` is exactly one JSON object."""
+    JSON string), and with ``members_path`` the member kinds of the object
+    there; all None unless ``text`` is exactly one JSON object."""
     ok, value = parse_strict(text, control_chars)
     if not ok or not isinstance(value, dict):
-        return None, [None] * len(int_paths), [None] * len(text_paths)
+        return None, [None] * len(int_paths), [None] * len(text_paths), None
     kinds = [_at(value, p)[0] for p in kind_paths]
     ints = []
     for p in int_paths:
@@ -161,7 +163,11 @@ def facts_of(
     for p in text_paths:
         kind, inner = _at(value, p)
         texts.append(inner if kind == STRING else None)
-    return kinds, ints, texts
+    members = None
+    if members_path is not None:
+        kind, inner = _at(value, members_path)
+        members = {name: _kind(v) for name, v in inner.items()} if kind == OBJECT else None
+    return kinds, ints, texts, members
 
 
 def json_facts(
@@ -170,6 +176,7 @@ def json_facts(
     ints: dict[str, str] | None = None,
     texts: dict[str, str] | None = None,
     control_chars: bool = False,
+    members: str | None = None,
 ) -> Column:
     """One strict parse per row giving the facts validity rules need.
 
@@ -178,7 +185,8 @@ def json_facts(
     path; null unless an integer that fits in 64 bits) and one string field per
     entry of ``texts`` (null unless a JSON string). Rules built on these fields
     need no JVM re-parse, so filters on them stay cheap wherever Catalyst
-    places them.
+    places them. With ``members`` (a dotted path) the struct also holds
+    ``members``, the member kinds of the object there.
     """
     ints, texts = ints or {}, texts or {}
     kind_paths = [tuple(p.split(".")) for p in kinds]
@@ -187,17 +195,22 @@ def json_facts(
     fields = [T.StructField("kinds", T.ArrayType(T.StringType()))]
     fields += [T.StructField(name, T.LongType()) for name in ints]
     fields += [T.StructField(name, T.StringType()) for name in texts]
+    members_path = tuple(members.split(".")) if members else None
+    if members_path:
+        fields.append(T.StructField("members", T.MapType(T.StringType(), T.StringType())))
     int_names, text_names = list(ints), list(texts)
 
     @F.pandas_udf(T.StructType(fields))
     def _facts(values: pd.Series) -> pd.DataFrame:
-        rows = [facts_of(t, kind_paths, int_paths, text_paths, control_chars) for t in values]
+        rows = [facts_of(t, kind_paths, int_paths, text_paths, control_chars, members_path) for t in values]
         out = {"kinds": pd.Series([r[0] for r in rows], dtype=object)}
         for i, name in enumerate(int_names):
             # Nullable 64-bit integers: ids above 2^53 must not pass through a float.
             out[name] = pd.array([r[1][i] for r in rows], dtype="Int64")
         for i, name in enumerate(text_names):
             out[name] = pd.Series([r[2][i] for r in rows], dtype=object)
+        if members_path:
+            out["members"] = pd.Series([r[3] for r in rows], dtype=object)
         return pd.DataFrame(out)
 
     return _facts.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.functions.jsontext import json_member_kinds
 from syncwright.functions.timecols import micros_between, utc_day
 from syncwright.operators.versions import first_per_key
 from syncwright.session import shared_dir
@@ -164,10 +163,16 @@ _JSON_TYPE = {"integer": "number", "big_integer": "number", "fraction": "number"
 
 
 def payload_keys(lines: DataFrame) -> DataFrame:
-    """Per event type and top-level payload key: events holding it and its JSON value types."""
+    """Per event type and top-level payload key: events holding it and its JSON value types.
+
+    ``lines`` must come from ``parse_event_lines(..., payload_members=True)``: the
+    member kinds come from the one strict parse of each line.
+    """
     candidates = lines.where(F.col("id_ok") & (F.col("payload_kind") == "object"))
-    firsts = first_per_key(candidates.select("event_id", "file_name", "line_no", "type", "payload"), "event_id", ["file_name", "line_no"])
-    members = firsts.select("type", F.explode(json_member_kinds("payload")).alias("payload_key", "kind"))
+    firsts = first_per_key(
+        candidates.select("event_id", "file_name", "line_no", "type", "payload_members"), "event_id", ["file_name", "line_no"]
+    )
+    members = firsts.select("type", F.explode("payload_members").alias("payload_key", "kind"))
     as_type = F.coalesce(F.element_at(F.create_map(*[x for k, v in _JSON_TYPE.items() for x in (F.lit(k), F.lit(v))]), F.col("kind")), F.col("kind"))
     return members.groupBy("type", "payload_key").agg(
         F.count(F.lit(1)).alias("events"), F.array_sort(F.collect_set(as_type)).alias("value_types")

@@ -58,7 +58,7 @@ EVENT_INTS = {"actor_id": "actor.id", "repo_id": "repo.id"}
 EVENT_TEXTS = {"id_text": "id", "created_at_text": "created_at"}
 
 
-def parse_event_lines(raw: DataFrame, with_payload: bool = True) -> DataFrame:
+def parse_event_lines(raw: DataFrame, with_payload: bool = True, payload_members: bool = False) -> DataFrame:
     """One row per raw line with its escaped text and typed event fields.
 
     Columns: file_name, line_no, line (escaped), is_object, id_ok, type_ok,
@@ -69,10 +69,12 @@ def parse_event_lines(raw: DataFrame, with_payload: bool = True) -> DataFrame:
     The validity columns come from the strict parse alone, so filters on them
     never re-parse the text on the JVM; ``from_json`` runs once, after them.
     Jobs that do not read the payload pass ``with_payload=False`` so it is not
-    re-serialised (``payload`` is then null).
+    re-serialised (``payload`` is then null). ``payload_members`` adds
+    ``payload_members``, the member kinds of an object payload, from the same
+    strict parse.
     """
     escaped = spread(raw).select("file_name", "line_no", escape_control_chars("line").alias("line"))
-    facts = json_facts("line", EVENT_KIND_MEMBERS, EVENT_INTS, EVENT_TEXTS)
+    facts = json_facts("line", EVENT_KIND_MEMBERS, EVENT_INTS, EVENT_TEXTS, members="payload" if payload_members else None)
     schema = EVENT_SCHEMA if with_payload else EVENT_SCHEMA_NO_PAYLOAD
     parsed = escaped.select("*", facts.alias("_f"), F.from_json("line", schema).alias("_e"))
     kinds = F.col("_f.kinds")
@@ -101,6 +103,7 @@ def parse_event_lines(raw: DataFrame, with_payload: bool = True) -> DataFrame:
         (F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind)) if with_payload
          else F.lit(None).cast("string")).alias("payload"),
         payload_kind.alias("payload_kind"),
+        *([F.col("_f.members").alias("payload_members")] if payload_members else []),
     )
 
 

@@ -233,7 +233,8 @@ def event_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type and top-level payload field: events holding it and its JSON value types."""
-    return activity.payload_keys(_lines(spark, data_dir, with_payload=True))
+    lines = parsing.parse_event_lines(tables.raw_events(spark, data_dir), with_payload=False, payload_members=True)
+    return activity.payload_keys(lines)
 
 
 def fork_roots(spark: SparkSession, data_dir: str) -> DataFrame:
