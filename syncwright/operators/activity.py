@@ -179,9 +179,10 @@ def payload_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-FORK_LINK_SCHEMA = (
-    "pull_request struct<head struct<repo struct<id bigint, fork boolean>>, base struct<repo struct<id bigint>>>, "
-    "forkee struct<id bigint>"
+# The payload fields fork links are read from.
+FORK_PAYLOAD_FIELDS = (
+    "struct<pull_request struct<head struct<repo struct<id bigint, fork boolean>>, base struct<repo struct<id bigint>>>, "
+    "forkee struct<id bigint>>"
 )
 
 PULL_REQUEST_TYPES = ("PullRequestEvent", "PullRequestReviewCommentEvent")
@@ -189,9 +190,12 @@ PULL_REQUEST_TYPES = ("PullRequestEvent", "PullRequestReviewCommentEvent")
 
 def fork_links(events: DataFrame) -> DataFrame:
     """Child-to-parent repository links; a child with several parents keeps the
-    parent of its latest event. Self-links are ignored."""
-    p = F.from_json(F.col("payload"), FORK_LINK_SCHEMA)
-    with_p = events.select("type", "created_at", "event_num", "repo_id", p.alias("p"))
+    parent of its latest event. Self-links are ignored.
+
+    ``events`` carry ``payload_struct`` read with ``FORK_PAYLOAD_FIELDS``
+    (``parse_event_lines(..., payload_fields=FORK_PAYLOAD_FIELDS)``).
+    """
+    with_p = events.select("type", "created_at", "event_num", "repo_id", F.col("payload_struct").alias("p"))
     pr = with_p.where(F.col("type").isin(*PULL_REQUEST_TYPES) & (F.col("p.pull_request.head.repo.fork") == F.lit(True))).select(
         F.col("p.pull_request.head.repo.id").alias("child"), F.col("p.pull_request.base.repo.id").alias("parent"), "created_at", "event_num"
     )

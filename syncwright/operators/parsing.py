@@ -58,7 +58,9 @@ EVENT_INTS = {"actor_id": "actor.id", "repo_id": "repo.id"}
 EVENT_TEXTS = {"id_text": "id", "created_at_text": "created_at"}
 
 
-def parse_event_lines(raw: DataFrame, with_payload: bool = True, payload_members: bool = False) -> DataFrame:
+def parse_event_lines(
+    raw: DataFrame, with_payload: bool = True, payload_members: bool = False, payload_fields: str | None = None
+) -> DataFrame:
     """One row per raw line with its escaped text and typed event fields.
 
     Columns: file_name, line_no, line (escaped), is_object, id_ok, type_ok,
@@ -71,11 +73,15 @@ def parse_event_lines(raw: DataFrame, with_payload: bool = True, payload_members
     Jobs that do not read the payload pass ``with_payload=False`` so it is not
     re-serialised (``payload`` is then null). ``payload_members`` adds
     ``payload_members``, the member kinds of an object payload, from the same
-    strict parse.
+    strict parse. ``payload_fields`` (a struct type) reads just those payload
+    fields into ``payload_struct`` in the same JVM parse, instead of the text.
     """
     escaped = spread(raw).select("file_name", "line_no", escape_control_chars("line").alias("line"))
     facts = json_facts("line", EVENT_KIND_MEMBERS, EVENT_INTS, EVENT_TEXTS, members="payload" if payload_members else None)
-    schema = EVENT_SCHEMA if with_payload else EVENT_SCHEMA_NO_PAYLOAD
+    if payload_fields:
+        schema = EVENT_SCHEMA.replace("payload string", f"payload {payload_fields}")
+    else:
+        schema = EVENT_SCHEMA if with_payload else EVENT_SCHEMA_NO_PAYLOAD
     parsed = escaped.select("*", facts.alias("_f"), F.from_json("line", schema).alias("_e"))
     kinds = F.col("_f.kinds")
     is_object = kinds.isNotNull()
@@ -100,10 +106,11 @@ def parse_event_lines(raw: DataFrame, with_payload: bool = True, payload_members
         F.when(is_object, F.col("_e.repo")).alias("repo"),
         F.when(is_object, F.col("_e.org.id")).alias("org_id"),
         F.when(is_object, F.col("_e.public")).alias("public"),
-        (F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind)) if with_payload
+        (F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind)) if with_payload and not payload_fields
          else F.lit(None).cast("string")).alias("payload"),
         payload_kind.alias("payload_kind"),
         *([F.col("_f.members").alias("payload_members")] if payload_members else []),
+        *([F.when(is_object, F.col("_e.payload")).alias("payload_struct")] if payload_fields else []),
     )
 
 

@@ -239,5 +239,9 @@ def event_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fork_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every forked repository, the root of its fork chain and the chain's length."""
-    links = activity.fork_links(_events(spark, data_dir, "type", "created_at", "event_num", "repo_id", "payload"))
+    lines = parsing.parse_event_lines(
+        tables.raw_events(spark, data_dir), with_payload=False, payload_fields=activity.FORK_PAYLOAD_FIELDS
+    )
+    events = parsing.distinct_events(lines, ["type", "created_at", "event_num", "repo_id", "payload_struct"])
+    links = activity.fork_links(events)
     return activity.resolve_roots(spark, links)

@@ -43,7 +43,8 @@ def test_fork_roots_chains_cycles_and_latest_parent(spark):
         _pr(9, 30, 31, fork=False), _fork(10, 40, 40),  # not a fork link, self link
     ]
     raw = spark.createDataFrame([("events/f", i + 1, line) for i, line in enumerate(lines)], RAW_SCHEMA)
-    events = parsing.distinct_events(parsing.parse_event_lines(raw))
+    parsed = parsing.parse_event_lines(raw, payload_fields=activity.FORK_PAYLOAD_FIELDS)
+    events = parsing.distinct_events(parsed, ["type", "created_at", "event_num", "repo_id", "payload_struct"])
     got = {r["repo_id"]: (r["root_id"], r["depth"]) for r in activity.resolve_roots(spark, activity.fork_links(events)).collect()}
     assert got == {
         2: (1, 1), 3: (1, 2), 4: (1, 3),
