@@ -83,3 +83,11 @@ def test_ranges_and_columns_reach_the_scan(spark, sf001):
 def test_streaming_sources_are_file_streams(spark, sf001):
     stream = jobs.consume_changes(spark, sf001)
     assert stream.isStreaming
+
+
+def test_event_jobs_parse_each_line_once(spark, sf001):
+    for job in [activity.daily_active_users, activity.event_payload_keys, activity.actor_login_drift]:
+        plan = plan_of(job(spark, sf001))
+        assert plan.count("ArrowEvalPython") == 1, job.__name__
+        assert "StructField(payload,StringType" not in plan, job.__name__
+        assert plan.count("from_json(") <= 1, job.__name__
