@@ -78,6 +78,9 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     if _is_small(raw):
         out = out.hint("rebalance", "kind", "day")
     out.write.mode("append").partitionBy("kind", "day").parquet(target)
+    if not files.exists(spark, events_path):
+        # Every line so far was quarantined: the events table is empty.
+        return spark.createDataFrame([], EVENTS_SCHEMA)
     return spark.read.parquet(events_path).select(*EVENT_FIELDS)
 
 
@@ -174,6 +177,8 @@ def upsert_from_events(spark: SparkSession, users: DataFrame, raw: DataFrame, ta
     )
     version = (files.latest_version(spark, f"{target}/users") or 0) + 1
     path = files.write_version(out, f"{target}/users", version, partition_by=["kind"])
+    if not files.exists(spark, f"{path}/kind=users"):
+        return spark.createDataFrame([], USERS.schema).withColumn("from_events", F.lit(None).cast("boolean"))
     return spark.read.parquet(f"{path}/kind=users")
 
 

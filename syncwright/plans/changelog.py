@@ -245,7 +245,7 @@ def compact_batches(
     staged = f"{work}/batches"
     staged_log = log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).hint("rebalance", "batch")
     staged_log.write.partitionBy("batch").parquet(staged)
-    stats = batch_statistics(snapshot, spark.read.parquet(staged), spec)
+    stats = batch_statistics(snapshot, log, spec)
     stats = files.write_version(stats, f"{work}/statistics", 1)
     batch_ids = [r[0] for r in spark.read.parquet(stats).select("batch").orderBy("batch").collect()]
     start = snapshot.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))

@@ -146,3 +146,11 @@ def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):
     assert capsys.readouterr().out.split() == sorted(JOBS)
     assert main(["run", "count_reconcile", sf001]) == 0
     assert capsys.readouterr().out.strip() == "3"
+
+
+def test_ingest_of_only_invalid_lines_gives_an_empty_table(spark):
+    run = new_run_dir(spark, "test_ingest_invalid")
+    # Broken lines made up for the test.
+    raw = spark.createDataFrame([("events/a", 1, '{"id":"1'), ("events/a", 2, "")], RAW_SCHEMA)
+    assert activity_jobs.ingest(spark, raw, f"{run}/events").count() == 0
+    assert spark.read.parquet(f"{run}/events/kind=quarantine").count() == 2

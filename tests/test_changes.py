@@ -228,3 +228,9 @@ def test_overlap_picks_up_a_late_commit(spark):
     changelog.merge_changes(spark, without, snapshot, first_read)
     missed = {r["user_id"]: r["login"] for r in changelog.merge_changes(spark, without, snapshot, later).collect()}
     assert missed == {1: "a10", 2: "b12"}
+
+
+def test_compaction_of_an_empty_log(spark):
+    snapshot = spark.createDataFrame([(1, "a", None, None, None)], USER_SCHEMA)
+    empty = spark.createDataFrame([], LOG_SCHEMA)
+    assert changelog.compact_batches(spark, new_run_dir(spark, "test_empty_compact"), snapshot, empty).count() == 0
