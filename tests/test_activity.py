@@ -154,3 +154,11 @@ def test_ingest_of_only_invalid_lines_gives_an_empty_table(spark):
     raw = spark.createDataFrame([("events/a", 1, '{"id":"1'), ("events/a", 2, "")], RAW_SCHEMA)
     assert activity_jobs.ingest(spark, raw, f"{run}/events").count() == 0
     assert spark.read.parquet(f"{run}/events/kind=quarantine").count() == 2
+
+
+def test_command_line_writes_output(spark, sf001):
+    from syncwright.__main__ import main
+
+    out = new_run_dir(spark, "test_cli") + "/kv"
+    assert main(["run", "users_to_kv_pairs", sf001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == replicas.users_to_kv_pairs(spark, sf001).count()

@@ -91,3 +91,9 @@ def test_event_jobs_parse_each_line_once(spark, sf001):
         assert plan.count("ArrowEvalPython") == 1, job.__name__
         assert "StructField(payload,StringType" not in plan, job.__name__
         assert plan.count("from_json(") <= 1, job.__name__
+
+
+def test_small_source_is_read_in_key_ranges(spark, sf001):
+    df = replicas.scan_source_users(spark, sf001)
+    assert "rangepartitioning(user_id" in plan_of(df)
+    assert df.rdd.getNumPartitions() > 1
