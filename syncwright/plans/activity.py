@@ -94,11 +94,11 @@ def _bytes(text: str) -> int:
 def _is_small(df: DataFrame) -> bool:
     """Whether ``df`` (by Catalyst's estimate) is under a few bytes-per-partition
     targets of the session's shuffle, or of unknown size."""
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = tables.estimated_bytes(df)
     conf = df.sparkSession.conf
     advisory = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
     partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    return size >= 2**62 or size < 4 * advisory * partitions
+    return size is None or size < 4 * advisory * partitions
 
 
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

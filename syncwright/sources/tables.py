@@ -68,6 +68,13 @@ def kv_members(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "kv_members", ["set_key", "member"])
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes, or None when it has none
+    (an unknown size is reported as the largest long)."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return None if size >= 2**62 else size
+
+
 def read_in_key_ranges(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
     """Read a table with its declared schema, in parallel.
 
