@@ -54,6 +54,9 @@ def jdbc_scan(
         df = spark.read.jdbc(url, table, properties=props)
     if spec is not None:
         lower = {c.lower(): c for c in df.columns}
+        absent = [c for c in spec.columns if c.lower() not in lower]
+        if absent:
+            raise ValueError(f"{table} lacks declared columns {absent}")
         df = df.select(*[df[lower[c.lower()]].cast(f.dataType).alias(c) for c, f in zip(spec.columns, spec.schema.fields)])
     return df
 
