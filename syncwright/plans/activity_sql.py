@@ -75,6 +75,23 @@ SELECT repo_id, name, url, last_event_at FROM (
 ) WHERE rn = 1
 """
 
+UPSERT_USERS_FROM_EVENTS = "WITH " + EVENT_LINES + """
+, latest AS (
+  SELECT actor_id AS user_id, actor_login AS login, actor_gravatar_id AS gravatar_id, actor_url AS url,
+         actor_avatar_url AS avatar_url
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY actor_id ORDER BY created_at DESC, event_num DESC NULLS LAST,
+                                 file_name DESC, line_no DESC) AS rn
+    FROM valid
+  ) WHERE rn = 1
+),
+incoming AS (SELECT * FROM latest WHERE login IS NOT NULL)
+SELECT user_id, login, gravatar_id, url, avatar_url, true AS from_events FROM incoming
+UNION ALL
+SELECT user_id, login, gravatar_id, url, avatar_url, false FROM src_users
+WHERE user_id NOT IN (SELECT user_id FROM incoming)
+"""
+
 ACTOR_LOGIN_DRIFT = "WITH " + EVENT_LINES + """
 SELECT e.actor_id AS user_id, u.login AS table_login, e.actor_login AS event_login,
        count(*) AS events, max(e.created_at) AS last_seen
