@@ -66,6 +66,16 @@ WHERE seq > (SELECT min(seq) FROM user_changes) AND seq <= (SELECT max(seq) FROM
 ORDER BY seq
 """
 
+PUBLISH_CHANGE_LOG = r"""
+WITH log AS (SELECT DISTINCT ON (seq) * FROM user_changes ORDER BY seq)
+SELECT seq, CAST(user_id AS VARCHAR) AS key,
+  json_object('seq', seq, 'op', op,
+              'changed_at', strftime(changed_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ'),
+              'user_id', user_id, 'login', login, 'gravatar_id', gravatar_id, 'url', url,
+              'avatar_url', avatar_url)::VARCHAR AS value
+FROM log
+"""
+
 CHANGE_LOG_REPLAYS = r"""
 SELECT seq, min(user_id) AS user_id, count(*) AS copies FROM user_changes GROUP BY seq HAVING count(*) >= 2
 """
