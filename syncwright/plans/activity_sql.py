@@ -238,3 +238,19 @@ m AS (
 SELECT type, payload_key, count(DISTINCT event_id) AS events, list_sort(list(DISTINCT kind)) AS value_types
 FROM m GROUP BY type, payload_key
 """
+
+PRETTY_PRINT_EVENTS = r"""
+WITH esc AS (
+  SELECT file_name, line_no, replace(replace(replace(line, chr(10), '\n'), chr(13), '\r'), chr(9), '\t') AS l
+  FROM raw_events
+)
+SELECT file_name, line_no, CASE WHEN json_valid(l) THEN json_pretty(l::JSON) END AS pretty FROM esc
+"""
+
+WRITE_PRETTY_JSON_FILES = r"""
+WITH esc AS (
+  SELECT file_name, line_no, replace(replace(replace(line, chr(10), '\n'), chr(13), '\r'), chr(9), '\t') AS l
+  FROM raw_events
+)
+SELECT file_name, line_no, json_pretty(l::JSON) AS pretty FROM esc WHERE json_valid(l)
+"""
