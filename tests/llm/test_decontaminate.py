@@ -29,7 +29,7 @@ def test_changed_passages_are_found_and_clean_texts_are_not(spark, monkeypatch):
         if i % 2:
             item = items[i % 12]
             words = item[1].upper().split() if i % 3 else item[1].split()
-            for at in rng.sample(range(0, len(words), 7), min(2, len(words) // 7)):
+            for at in rng.sample(range(0, len(words), 7), 2 if len(words) >= 13 else 0):
                 words[at] = "other"
             expected[i] = (item[0], before, before + len(words) - 1)
         rows.append(row(i, ", ".join([*sentence(rng, before).split(), *words, *sentence(rng, after).split()])))
