@@ -61,24 +61,18 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
 
 
 def suffix_array(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """The suffixes of ``text`` in order of their first ``length`` values at least.
-
-    ``text`` holds bytes plus one; a 0 ends each piece and the text, and no comparison
-    needs to look past it.
-    """
-    size = len(text)
-    change = np.flatnonzero(np.diff(text.astype(np.int32), append=-1))
-    rising = np.zeros(size, bool)
+    """The suffixes of ``text`` (bytes) in order of their first ``length`` bytes at least."""
+    change = np.flatnonzero(np.diff(text.astype(np.int16), append=-1))
     follows = np.append(text[1:], 0)[change] > text[change]
-    rising[:] = np.repeat(follows, np.diff(change, prepend=-1))
-    rising |= text == 0
+    rising = np.repeat(follows, np.diff(change, prepend=-1))
     direct = np.flatnonzero(rising)
-    padded = np.concatenate([text, np.zeros(length, np.uint16)]).astype(">u2").view(np.uint8)
-    rows = np.lib.stride_tricks.as_strided(padded, (size, 2 * length), (2, 1))
-    keys = np.ascontiguousarray(rows[direct]).view(f"S{2 * length}").ravel()
+    padded = np.concatenate([text, np.zeros(length, np.uint8)])
+    rows = np.lib.stride_tricks.as_strided(padded, (len(text), length), (1, 1))
+    keys = rows[direct].view(f"S{length}").ravel()
     direct = direct[np.argsort(keys, kind="stable")]
-    heads = np.searchsorted(text[direct], np.arange(258))
-    waiting: list[list[np.ndarray]] = [[] for _ in range(257)]
+    heads = np.searchsorted(text[direct], np.arange(257))
+    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
+    waiting[text[-1]].append(np.array([len(text) - 1]))  # its successor is the empty suffix
     found = []
 
     def scan(suffixes: np.ndarray, bucket: int) -> np.ndarray:
@@ -98,7 +92,7 @@ def suffix_array(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
                 waiting[kind].append(part)
         return own
 
-    for bucket in range(257):
+    for bucket in range(256):
         part = np.concatenate(waiting[bucket]) if waiting[bucket] else direct[:0]
         while len(part):
             part = scan(part, bucket)
@@ -121,25 +115,57 @@ def common_prefix(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int =
     return shared
 
 
-def repeated_strings(pieces: list[bytes], counts: np.ndarray, copies: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """For the first ``counts`` strings of each piece, end to end: whether the string occurs again, here or in a copy."""
+def repeated_strings(pieces: list[bytes], counts: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """For the first ``counts`` strings of each piece, end to end: whether the string is in the pieces again.
+
+    These strings lie within their piece, so what follows it in the joined text has no say.
+    """
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    data = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8)
-    text = data.astype(np.uint16) + 1
-    text[np.cumsum(sizes + 1) - 1] = 0
-    starts = np.cumsum(sizes + 1) - sizes - 1
-    wanted = gather(starts, counts)
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    wanted = gather(np.cumsum(sizes) - sizes, counts)
     number = np.full(len(text), -1)
     number[wanted] = np.arange(len(wanted))
     order = suffix_array(text, length)
     order = order[number[order] >= 0]
-    shared = common_prefix(data, order[:-1], order[1:], length) >= length
-    repeated = np.repeat(copies > 1, counts)
+    shared = common_prefix(text, order[:-1], order[1:], length) >= length
+    repeated = np.zeros(len(wanted), bool)
     repeated[number[order[:-1][shared]]] = True
     repeated[number[order[1:][shared]]] = True
     return repeated
 
 
+def repeats_by_anchor(rows: pa.Table, length: int = LENGTH) -> pa.RecordBatch:
+    """The repeated ranges of pieces that come with all others of their anchor.
+
+    Equal pieces are one that is known to repeat. A piece that has no other left to be compared with is not sorted.
+    """
+    pieces = rows["piece"].combine_chunks().dictionary_encode()
+    code = pieces.indices.to_numpy()
+    copies = np.bincount(code, rows["copies"].to_numpy())
+    at = np.unique(code, return_index=True)[1]
+    counts, anchor = rows["count"].to_numpy()[at], rows["anchor"].to_numpy()[at]
+    _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+    repeated = np.repeat(copies > 1, counts)
+    compared = members[group] > 1
+    if compared.any():
+        unique = pieces.dictionary.filter(pa.array(compared)).to_pylist()
+        repeated[np.repeat(compared, counts)] |= repeated_strings(unique, counts[compared], length)
+    # Runs of repeated strings in each different piece, then for every row that holds the piece.
+    begins = np.cumsum(counts) - counts
+    edge = np.diff(repeated.astype(np.int8), prepend=0) != 0
+    edge[begins] = True
+    edges = np.append(np.flatnonzero(edge), len(repeated))
+    runs = np.flatnonzero(repeated[edges[:-1]])
+    first, last = edges[runs], edges[runs + 1] - 1
+    piece = np.searchsorted(begins, first, side="right") - 1
+    per_piece = np.bincount(piece, minlength=len(counts))
+    run = gather((np.cumsum(per_piece) - per_piece)[code], per_piece[code])
+    row = np.repeat(np.arange(len(code)), per_piece[code])
+    shift = rows["first"].to_numpy()[row] - begins[piece[run]]
+    columns = [rows["text_key"].combine_chunks().take(pa.array(row)), pa.array(first[run] + shift), pa.array(last[run] + shift + length)]
+    return pa.RecordBatch.from_arrays(columns, ["text_key", "begin", "end"])
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The repeated bytes of each distinct text: text_key and ranges, an array of (first, last) that may overlap."""
 
@@ -171,19 +197,6 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     fields = "text_key long, first long, count long, anchor long, copies long"
     pieces = one.join(placed, "text_key").mapInArrow(gather_text, f"{fields}, piece binary")
 
-    def compare(rows: pa.Table) -> pa.RecordBatch:
-        key, first, count, copies = (rows[c].to_numpy() for c in ("text_key", "first", "count", "copies"))
-        repeated = repeated_strings(rows["piece"].to_pylist(), count, copies, length)
-        row = np.repeat(np.arange(len(count)), count)
-        start = gather(first, count)
-        edge = np.diff(repeated.astype(np.int8), prepend=0) != 0
-        edge[np.cumsum(count) - count] = True
-        edges = np.flatnonzero(edge)
-        last = np.append(edges[1:], len(repeated)) - 1
-        edges, last = edges[repeated[edges]], last[repeated[edges]]
-        columns = [pa.array(key[row[edges]]), pa.array(start[edges]), pa.array(start[last] + length)]
-        return pa.RecordBatch.from_arrays(columns, ["text_key", "begin", "end"])
-
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in text_slices(batches, "piece", BLOCK_BYTES):
@@ -192,10 +205,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             anchor = rows["anchor"].to_numpy()
             whole = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on in the next batch
             if whole and rows.nbytes >= BLOCK_BYTES:
-                yield compare(rows.slice(0, whole))
+                yield repeats_by_anchor(rows.slice(0, whole), length)
                 held = rows.slice(whole).to_batches()
         if held:
-            yield compare(pa.Table.from_batches(held))
+            yield repeats_by_anchor(pa.Table.from_batches(held), length)
 
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
     found = ordered.mapInArrow(sort_suffixes, "text_key long, begin long, end long")

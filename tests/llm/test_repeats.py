@@ -12,15 +12,13 @@ from syncwright.llm.suffix_dedup import remove_repeated_strings, suffix_array
 from .samples import documents, odd_rows, row, sentence
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.binary(max_size=40) | st.text("ab", max_size=60).map(str.encode), min_size=1, max_size=4))
-def test_suffixes_are_in_order(pieces):
-    text = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.uint16) + 1, 0) for p in pieces]).astype(np.uint16)
-    order = suffix_array(text, 16)
-    assert sorted(order.tolist()) == list(range(len(text)))
-    prefix = [text[i : i + 16].tolist() for i in order]
-    prefix = [p[: p.index(0)] if 0 in p else p for p in prefix]
-    assert prefix == sorted(prefix)
+@settings(max_examples=300, deadline=None)
+@given(st.one_of(st.lists(st.integers(1, 255), min_size=1, max_size=60).map(bytes), st.text("ab", min_size=1, max_size=90).map(str.encode)))
+def test_suffixes_are_in_order(data):
+    order = suffix_array(np.frombuffer(data, np.uint8), 16)
+    assert sorted(order.tolist()) == list(range(len(data)))
+    prefixes = [data[i : i + 16] for i in order]
+    assert prefixes == sorted(prefixes)
 
 
 def kept_by_brute_force(texts, length):
