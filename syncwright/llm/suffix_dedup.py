@@ -166,8 +166,14 @@ def repeats_by_anchor(rows: pa.Table, length: int = LENGTH) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["text_key", "begin", "end"])
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """text_key, text and copies of every different text; a null text is an empty one."""
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    return texts.groupBy("text_key").agg(F.first("text").alias("text"), F.count("text").alias("copies"))
+
+
 def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The repeated bytes of each distinct text: text_key and ranges, an array of (first, last) that may overlap."""
+    """The repeated bytes of each different text: text_key and ranges, an array of (begin, end) that may overlap."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -178,16 +184,15 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= length)
     placed = saved(texts.mapInArrow(find, "text_key long, first long, count long, anchor long"), "anchors")
     again = placed.groupBy("anchor").agg(F.count("first").alias("n")).where("n > 1").select("anchor")
-    placed = placed.join(again, "anchor").groupBy("text_key", "first", "count", "anchor").agg(F.count("first").alias("copies"))
-    placed = placed.groupBy("text_key").agg(F.collect_list(F.struct("first", "count", "anchor", "copies")).alias("placed"))
-    one = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    placed = placed.join(again, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("first", "count", "anchor")).alias("placed"))
 
     def gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             data, offsets = flat_text(batch.column("text"))
             data, lists = data.tobytes(), batch.column("placed")
             rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            first, count, anchor, copies = (lists.flatten().field(k) for k in range(4))
+            first, count, anchor = (lists.flatten().field(k) for k in range(3))
+            copies = batch.column("copies").take(pa.array(rows))
             begin = offsets[rows] + first.to_numpy()
             end = begin + count.to_numpy() + length - 1
             pieces = [data[a:b] for a, b in zip(begin.tolist(), end.tolist())]
@@ -195,7 +200,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["text_key", "first", "count", "anchor", "copies", "piece"])
 
     fields = "text_key long, first long, count long, anchor long, copies long"
-    pieces = one.join(placed, "text_key").mapInArrow(gather_text, f"{fields}, piece binary")
+    pieces = distinct_texts(docs).join(placed, "text_key").mapInArrow(gather_text, f"{fields}, piece binary")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -215,17 +220,11 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Cut from ``docs`` (doc_id, text) each byte inside a string of ``length`` bytes that also starts elsewhere.
+def cut_texts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Every different text of ``docs`` after the cut: text_key, n_bytes, n_removed, n_spans and kept.
 
-    Returns doc_id, n_bytes, n_removed, n_spans and kept, the remaining bytes. Strings are
-    compared in the texts as given, so every copy goes, the first one too.
-    They never span two texts. A null text is an empty one; a repeated row is a repeated text. The bytes
-    that remain need not be whole characters. Other columns are ignored.
+    The different texts are shuffled once: the pieces come from the same exchange.
     """
-    ranges = saved(repeated_ranges(docs, length), "ranges")
-    rows = docs.select(docs.doc_id.cast("long"), F.coalesce(docs.text, F.lit("")).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text")).join(ranges, "text_key", "left").select("doc_id", "text", "ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -238,15 +237,33 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 removed.append(int((ends - starts).sum()))
                 spans.append(len(starts))
                 kept.append(without_ranges(data[a:b], starts, ends))
-            columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+            columns = [batch.column("text_key"), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+                [*columns, pa.array(kept, pa.binary())], ["text_key", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    return rows.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    rows = distinct_texts(docs).join(repeated_ranges(docs, length), "text_key", "left")
+    return rows.mapInArrow(cut, "text_key long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def for_each_document(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give every row of ``docs`` what ``texts`` says of its text."""
+    keys = docs.select(docs.doc_id.cast("long").alias("doc_id"), F.xxhash64(F.coalesce(docs.text, F.lit(""))).alias("text_key"))
+    return keys.join(texts, "text_key").drop("text_key")
+
+
+def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Cut from ``docs`` (doc_id, text) each byte inside a string of ``length`` bytes that also starts elsewhere.
+
+    Returns doc_id, n_bytes, n_removed, n_spans and kept, the remaining bytes. Strings are
+    compared in the texts as given, so every copy goes, the first one too.
+    They never span two texts. A null text is an empty one; a repeated row is a repeated text. The bytes
+    that remain need not be whole characters. Other columns are ignored.
+    """
+    return for_each_document(docs, cut_texts(docs, length))
 
 
 def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What of each document is left without repeated strings of 200 bytes, as sizes and a checksum."""
-    found = remove_repeated_strings(read_table(spark, folder, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = read_table(spark, folder, "documents")
+    return for_each_document(docs, cut_texts(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept"))
