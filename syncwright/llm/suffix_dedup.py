@@ -25,7 +25,9 @@ from syncwright.llm.words import BYTE, mixed
 
 LENGTH = 200
 ANCHOR = 32
-BLOCK_BYTES = 1024 * 1024
+BLOCK_BYTES = 512 * 1024
+#: Pieces overlap, so a text can give many times its own size.
+GATHERED_BYTES = 256 * 1024
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -187,7 +189,7 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     placed = placed.join(again, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("first", "count", "anchor")).alias("placed"))
 
     def gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", GATHERED_BYTES):
             data, offsets = flat_text(batch.column("text"))
             data, lists = data.tobytes(), batch.column("placed")
             rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

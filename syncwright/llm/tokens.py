@@ -1,22 +1,29 @@
 """Token ids of whole texts, with each distinct word tokenized once per worker.
 
-The tokenizers split text into words before merging bytes, and no token runs from a
-visible character into the space after it. So a text cut before such spaces gives
-the same ids piece by piece, and repeated pieces need no second run.
+The tokenizers split text into words before merging bytes. No token runs from a
+visible character into the space after it, or from a letter or digit into a sign such as a comma. So
+a text cut at such places gives the same ids piece by piece, and repeated pieces need no second run.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from syncwright.llm.documents import flat_text
+from syncwright.llm.words import LOWER
 
 MAX_PIECES = 1_000_000
 
+ALNUM = np.zeros(256, bool)
+ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = True
+SIGN = np.zeros(256, bool)
+SIGN[list(b',.;:!?|$%&*#"()=')] = True
+
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices start, start+1, ... of every range, end to end."""
@@ -27,47 +34,57 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes columns of text with a tokenizer file, keeping the ids of pieces it has met.
 
-    Past ``max_pieces`` distinct pieces it forgets them all, which bounds its memory.
+    It keeps the first ``max_pieces``, which hold the frequent ones; others are encoded each time they come.
     """
 
     def __init__(self, path: str, max_pieces: int = MAX_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
-        self._forget()
-
-    def _forget(self) -> None:
+        self.folds = self._ids(["A"])[0].tolist() == self._ids(["a"])[0].tolist()
         self.slots: dict[str, int] = {}
         self.begins = np.zeros(1, np.int64)
         self.known = np.zeros(0, np.uint32)
 
-    def _slots_of(self, pieces: list[str]) -> np.ndarray:
-        if len(self.slots) > self.max_pieces:
-            self._forget()
-        new = [piece for piece in pieces if piece not in self.slots]
-        if new:
-            ids = [found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum()))
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(lengths)])
-            self.known = np.concatenate([self.known, flat])
-        return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+    def _ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and how many each has."""
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    def _look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids to read from, and where in them each piece begins and ends."""
+        slots = np.fromiter((self.slots.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        new = np.flatnonzero(slots < 0)
+        known, begins = self.known, self.begins
+        if len(new):
+            texts = [pieces[k] for k in new.tolist()]
+            ids, lengths = self._ids(texts)
+            slots[new] = len(begins) - 1 + np.arange(len(new))
+            known = np.concatenate([known, ids])
+            begins = np.concatenate([begins, begins[-1] + np.cumsum(lengths)])
+            if len(self.slots) < self.max_pieces:
+                self.slots.update(zip(texts, slots[new].tolist()))
+                self.known, self.begins = known, begins
+        return known, begins[slots], begins[slots + 1]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offset of each text's ids (one more than texts)."""
         data, offsets = flat_text(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        if self.folds:
+            data = LOWER[data]
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
+        cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127) | SIGN[data[1:]] & ALNUM[data[:-1]]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        slots = self._slots_of(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        lengths = self.begins[slots + 1] - self.begins[slots]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        return self.known[gather(self.begins[slots], lengths)], ends[np.searchsorted(cuts, offsets)]
+        known, begins, ends = self._look_up(pieces.dictionary.to_pylist())
+        piece = pieces.indices.to_numpy()
+        lengths = (ends - begins)[piece]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        return known[gather(begins[piece], lengths)], total[np.searchsorted(cuts, offsets)]
 
 
 @lru_cache(maxsize=1)
