@@ -68,9 +68,24 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+class _LongInteger:
+    """An integer of more digits than any 64-bit one has; its value is never needed."""
+
+
+def _integer(text: str):
+    return int(text) if len(text) <= 20 else _LongInteger()
+
+
+def _clean(text: str) -> str:
+    """The text as the JVM stores it: half of a surrogate pair becomes a question mark."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def _kind(value) -> str:
     if value is None:
         return NULL
+    if isinstance(value, _LongInteger):
+        return BIG_INTEGER
     if isinstance(value, bool):
         return BOOLEAN
     if isinstance(value, int):
@@ -93,7 +108,7 @@ def parse_strict(text: str | None, control_chars: bool = False):
     if text is None:
         return False, None
     try:
-        return True, json.loads(text, parse_constant=_reject_constant, strict=not control_chars)
+        return True, json.loads(text, parse_int=_integer, parse_constant=_reject_constant, strict=not control_chars)
     except (ValueError, RecursionError):
         return False, None
 
@@ -120,7 +135,7 @@ def member_kinds_of(text: str | None, path: tuple[str, ...]) -> dict[str, str] |
     kind, inner = _at(value, path) if path else (OBJECT, value)
     if kind != OBJECT:
         return None
-    return {name: _kind(v) for name, v in inner.items()}
+    return {_clean(name): _kind(v) for name, v in inner.items()}
 
 
 def json_kinds(col: Column | str, paths: list[str], control_chars: bool = False) -> Column:
@@ -162,11 +177,11 @@ def facts_of(
     texts = []
     for p in text_paths:
         kind, inner = _at(value, p)
-        texts.append(inner if kind == STRING else None)
+        texts.append(_clean(inner) if kind == STRING else None)
     members = None
     if members_path is not None:
         kind, inner = _at(value, members_path)
-        members = {name: _kind(v) for name, v in inner.items()} if kind == OBJECT else None
+        members = {_clean(name): _kind(v) for name, v in inner.items()} if kind == OBJECT else None
     return kinds, ints, texts, members
 
 
@@ -245,39 +260,35 @@ def _quote(text: str) -> str:
     return _SURROGATE.sub(lambda m: "\\u%04x" % ord(m.group()), out)
 
 
-def _write(value, depth: int, out: list[str]) -> None:
-    pad = "    "
-    if isinstance(value, tuple) and value and value[0] == "obj":
-        members = value[1]
-        if not members:
-            out.append("{}")
-            return
-        out.append("{\n")
-        for i, (name, inner) in enumerate(members):
-            out.append(pad * (depth + 1) + _quote(name) + ": ")
-            _write(inner, depth + 1, out)
-            out.append(",\n" if i < len(members) - 1 else "\n")
-        out.append(pad * depth + "}")
-    elif isinstance(value, list):
-        if not value:
-            out.append("[]")
-            return
-        out.append("[\n")
-        for i, inner in enumerate(value):
-            out.append(pad * (depth + 1))
-            _write(inner, depth + 1, out)
-            out.append(",\n" if i < len(value) - 1 else "\n")
-        out.append(pad * depth + "]")
-    elif isinstance(value, _Number):
-        out.append(str.__str__(value))
-    elif isinstance(value, str):
-        out.append(_quote(value))
-    elif value is True:
-        out.append("true")
-    elif value is False:
-        out.append("false")
-    else:
-        out.append("null")
+def _scalar(value) -> str:
+    if isinstance(value, _Number):
+        return str.__str__(value)
+    if isinstance(value, str):
+        return _quote(value)
+    return {True: "true", False: "false", None: "null"}[value]
+
+
+def _write(value, out: list[str]) -> None:
+    """Append the pretty form of ``value``. Open containers wait on a list, so depth is no limit."""
+    waiting: list[tuple] = [("", value, 0, "")]
+    while waiting:
+        before, value, depth, after = waiting.pop()
+        out.append(before)
+        is_object = isinstance(value, tuple)
+        if not is_object and not isinstance(value, list):
+            out.append(_scalar(value) + after)
+            continue
+        items = value[1] if is_object else value
+        opening, closing = "{}" if is_object else "[]"
+        if not items:
+            out.append(opening + closing + after)
+            continue
+        out.append(opening + "\n")
+        pad = "    " * (depth + 1)
+        waiting.append(("    " * depth, _Number(closing), depth, after))
+        for i in range(len(items) - 1, -1, -1):
+            name, inner = (_quote(items[i][0]) + ": ", items[i][1]) if is_object else ("", items[i])
+            waiting.append((pad + name, inner, depth + 1, ",\n" if i < len(items) - 1 else "\n"))
 
 
 def pretty_text(text: str | None) -> str | None:
@@ -295,7 +306,7 @@ def pretty_text(text: str | None) -> str | None:
     except (ValueError, RecursionError):
         return None
     out: list[str] = []
-    _write(value, 0, out)
+    _write(value, out)
     return "".join(out)
 
 

@@ -171,7 +171,8 @@ def parse_change_messages(messages: DataFrame) -> DataFrame:
     comes from the strict parse alone; the text of the optional fields is read
     by ``from_json`` (non-string values as their JSON text).
     """
-    utf8 = F.is_valid_utf8(F.col("value")) & F.col("value").isNotNull()
+    # A missing value breaks no encoding: it is no JSON object.
+    utf8 = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(True))
     with_text = spread(messages).select(
         "partition", "offset", "timestamp", "key", "value",
         utf8.alias("utf8"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncwright.functions.keys import key_pattern
 from syncwright.operators.parsing import parse_user_documents, valid_user_document
 from syncwright.operators.shapes import kv_field_rows, set_member_ids, to_documents, to_kv_pairs
 from syncwright.session import shared_dir
@@ -415,7 +416,8 @@ def kv_refresh_delta(rows: DataFrame, pairs: DataFrame, members: DataFrame, spec
     """Minimal writes ('set', 'del', 'sadd', 'srem') that make the store's entity keys and
     index set equal the source; keys of other entities and other sets are untouched."""
     desired = to_kv_pairs(rows, spec).select("key", F.col("value").alias("want"))
-    current = kv_field_rows(pairs, spec).select("key", F.col("value").alias("have"))
+    # Scope is decided by the key's form: an id beyond 64 bits belongs to no source row and goes.
+    current = pairs.where(F.col("key").rlike(key_pattern(spec))).select("key", F.col("value").alias("have"))
     kv = desired.join(current, "key", "full_outer")
     kv_ops = kv.select(
         F.when(F.col("want").isNotNull() & ~F.col("want").eqNullSafe(F.col("have")), F.lit("set"))

@@ -71,12 +71,9 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     if files.exists(spark, quarantine_path):
         bad = bad.join(spark.read.parquet(quarantine_path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     # Events are partitioned by UTC day of created_at, so time-range reads prune
-    # folders. A small input would leave one tiny file per task and day, so it
-    # is rebalanced first (adaptive execution then sizes the files); a large
-    # input already writes large files and skips that extra shuffle.
-    out = events.unionByName(bad)
-    if _is_small(raw):
-        out = out.hint("rebalance", "kind", "day")
+    # folders. Rebalancing first lets adaptive execution size the files, instead
+    # of one small file per task and day.
+    out = events.unionByName(bad).hint("rebalance", "kind", "day")
     out.write.mode("append").partitionBy("kind", "day").parquet(target)
     if not files.exists(spark, events_path):
         # Every line so far was quarantined: the events table is empty.
@@ -84,23 +81,6 @@ def ingest(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(events_path).select(*EVENT_FIELDS)
 
 
-def _bytes(text: str) -> int:
-    """A Spark byte size ('67108864', '64m', '64MB', '1g') in bytes."""
-    t = text.strip().lower().rstrip("b")
-    units = {"k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
-    return int(float(t[:-1]) * units[t[-1]]) if t and t[-1] in units else int(t)
-
-
-def _is_small(df: DataFrame) -> bool:
-    """Whether ``df`` (by Catalyst's estimate) is under a few bytes-per-partition
-    targets of the session's shuffle, or of unknown size."""
-    size = tables.estimated_bytes(df)
-    conf = df.sparkSession.conf
-    advisory = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m"))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    return size is None or size < 4 * advisory * partitions
-
-
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed events table from the raw lines, one row per event id; invalid lines are quarantined."""
     run = new_run_dir(spark, "ingest_events")

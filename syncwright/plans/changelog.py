@@ -36,10 +36,11 @@ def merge_changes(
     """Merge the log into the stored snapshot under ``state`` and return the new snapshot.
 
     The snapshot is a table bucketed by key, so each run shuffles only the new
-    changes. The bucket count is chosen once, from the size of the first
-    snapshot (or ``buckets``), and recorded with the state. The highest applied
-    seq is recorded next to the snapshot after each write; a run reads only
-    changes above it (a range filter pushed into the log scan), and a run that
+    changes. The bucket count follows the snapshot's size (or is ``buckets`` at
+    first): a merge that finds the buckets at twice their target size writes more.
+    The highest applied seq is recorded with the snapshot's path after each write. A
+    snapshot without that record comes from a run that stopped and is ignored. A run reads only
+    changes above the recorded seq (a range filter pushed into the log scan), and a run that
     finds none writes nothing, so a rerun over the same log leaves the
     snapshot unchanged.
 
@@ -49,17 +50,16 @@ def merge_changes(
     committed late inside that window is still applied.
     """
     base, progress = f"{state}/snapshot", f"{state}/applied"
-    done = files.committed_versions(spark, base)
-    if done:
-        version, path = done[-1]
-        record = files.read_latest(spark, progress).orderBy(F.col("version").desc()).first()
-        applied, buckets = record["upto_seq"], record["buckets"]
+    done = files.read_latest(spark, progress)
+    if done is not None:
+        version, applied, buckets, path = done.select("version", "upto_seq", "buckets", "path").first()
         current = bucketed.read_bucketed(spark, path, SNAPSHOT_SCHEMA, spec.key, buckets)
     else:
         start = initial.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))
         version, applied, buckets = 0, 0, buckets or bucketed.bucket_count(start)
-        current = bucketed.write_bucketed(start.repartition(buckets, spec.key), files.attempt_path(base, 0), spec.key, buckets)
-        files.write_version(_progress_row(spark, 0, 0, buckets), progress, 0)
+        path = files.attempt_path(base, 0)
+        current = bucketed.write_bucketed(start.repartition(buckets, spec.key), path, spec.key, buckets)
+        files.write_version(_progress_row(spark, 0, 0, buckets, path), progress, 0)
     newer = log.where(F.col("seq") > F.lit(applied - overlap))
     upto = newer.agg(F.max("seq")).first()[0]
     if upto is None or (overlap == 0 and upto <= applied):
@@ -70,13 +70,17 @@ def merge_changes(
             return current
     upto = max(upto, applied)
     merged = changes.merge_latest(current, newer, buckets, spec)
-    stored = bucketed.write_bucketed(merged, files.attempt_path(base, version + 1), spec.key, buckets)
-    files.write_version(_progress_row(spark, version + 1, upto, buckets), progress, version + 1)
+    wanted = bucketed.bucket_count(current)
+    if wanted >= 2 * buckets:
+        merged, buckets = merged.repartition(wanted, spec.key), wanted
+    path = files.attempt_path(base, version + 1)
+    stored = bucketed.write_bucketed(merged, path, spec.key, buckets)
+    files.write_version(_progress_row(spark, version + 1, upto, buckets, path), progress, version + 1)
     return stored
 
 
-def _progress_row(spark: SparkSession, version: int, upto: int, buckets: int) -> DataFrame:
-    return spark.createDataFrame([(version, upto, buckets)], "version bigint, upto_seq bigint, buckets int")
+def _progress_row(spark: SparkSession, version: int, upto: int, buckets: int, path: str) -> DataFrame:
+    return spark.createDataFrame([(version, upto, buckets, path)], "version bigint, upto_seq bigint, buckets int, path string")
 
 
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,19 +167,37 @@ def publish(
     written as message files under ``topic``. With ``kafka`` options
     (``kafka.bootstrap.servers``, ``topic``, ...) they are also sent through
     Spark's Kafka sink, which keeps one key in one partition by hashing the key.
-    The published upper bound is recorded after the writes, so the next run
-    starts after it.
+    The range is recorded before the writes and marked as done after them. A run that
+    finds a range that was not finished sends that one first, then what follows it.
     """
-    progress = f"{topic}/_progress"
-    done = files.read_latest(spark, progress)
-    after_seq = done.agg(F.max("upto_seq")).first()[0] if done is not None else None
-    after_seq = after_seq if after_seq is not None else -(2**63)
-    version = (files.latest_version(spark, progress) or 0) + 1
+    planned, done = files.latest_version(spark, f"{topic}/_planned") or 0, files.latest_version(spark, f"{topic}/_done") or 0
+    range_schema = "after_seq bigint, upto_seq bigint"
+    sent = None
+    if planned:
+        after_seq, reached = files.read_latest(spark, f"{topic}/_planned", schema=range_schema).first()
+        if planned > done:
+            sent = _publish_range(spark, log, topic, after_seq, reached, planned, partitions, kafka)
+            if reached >= upto_seq:
+                return sent
+    else:
+        reached = -(2**63)
+    row = spark.createDataFrame([(reached, max(reached, upto_seq))], range_schema)
+    files.write_version(row, f"{topic}/_planned", planned + 1)
+    new = _publish_range(spark, log, topic, reached, upto_seq, planned + 1, partitions, kafka)
+    return new if sent is None else sent.unionByName(new)
+
+
+def _publish_range(
+    spark: SparkSession, log: DataFrame, topic: str, after_seq: int, upto_seq: int, version: int, partitions: int,
+    kafka: dict[str, str] | None,
+) -> DataFrame:
+    """Write, and send if asked to, the versions of one recorded range; a folder that was completed is kept."""
     messages = changes.to_messages(changes.read_range(log, after_seq, upto_seq))
     keyed = messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
-    # One folder per topic partition; inside it the messages are in seq order.
+    # One folder per topic partition. Ranges of (partition, seq) go to as many tasks as the data needs, and
+    # the files of a folder follow each other in seq order.
     path = files.write_version(
-        keyed.repartition(partitions, "partition").sortWithinPartitions("partition", "seq"),
+        keyed.repartitionByRange("partition", "seq").sortWithinPartitions("partition", "seq"),
         f"{topic}/messages", version, fmt="json", partition_by=["partition"],
     )
     if kafka:
@@ -186,7 +208,7 @@ def publish(
         for key, value in kafka.items():
             writer = writer.option(key, value)
         writer.save()
-    files.write_version(spark.createDataFrame([(after_seq, upto_seq)], "after_seq bigint, upto_seq bigint"), progress, version)
+    files.write_version(spark.createDataFrame([(upto_seq,)], "upto_seq bigint"), f"{topic}/_done", version)
     return spark.read.schema("seq bigint, key string, value string, partition int").json(path).select("seq", "key", "value")
 
 
@@ -231,16 +253,14 @@ def compact_batches(
     log: DataFrame,
     spec: TableSpec = USERS,
     buckets: int | None = None,
-    max_folds: int = 8,
 ) -> DataFrame:
-    """Fold the log into the snapshot batch by batch, in at most ``max_folds`` steps.
-
-    The log is staged as one folder per seq batch. Consecutive batches are
-    grouped so that the snapshot is rewritten at most ``max_folds`` times
-    however long the log is; each step merges its batches into the snapshot
-    (kept bucketed by key, so only the batches are shuffled), writes the new
-    snapshot, and drops the staged batches and the superseded snapshot, all
-    written earlier in this run. Returns the per-batch statistics.
+    """Fold the log into the snapshot batch by batch.
+
+    The log is staged as one folder per seq batch. Each step merges one batch into the snapshot
+    (kept bucketed by key, so only the batch is shuffled), writes the new
+    snapshot, and drops the staged batch and the superseded snapshot, both
+    written earlier in this run. Returns the per-batch statistics; users_total is
+    counted in the snapshot that was written.
     """
     staged = f"{work}/batches"
     staged_log = log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).hint("rebalance", "batch")
@@ -252,20 +272,20 @@ def compact_batches(
     buckets = buckets or bucketed.bucket_count(start)
     current_path = f"{work}/snapshot_initial"
     current = bucketed.write_bucketed(start.repartition(buckets, spec.key), current_path, spec.key, buckets)
-    step = max(1, -(-len(batch_ids) // max_folds))
-    for i in range(0, len(batch_ids), step):
-        group = batch_ids[i:i + step]
-        # A range filter on the partition column: only this group's folders are read.
-        in_group = F.col("batch").between(group[0], group[-1])
-        versions = spark.read.parquet(staged).where(in_group).select("seq", *spec.columns)
-        next_path = f"{work}/snapshot_{group[-1]}"
+    totals = []
+    for batch in batch_ids:
+        # A filter on the partition column: only this batch's folder is read.
+        versions = spark.read.parquet(staged).where(F.col("batch") == batch).select("seq", *spec.columns)
+        next_path = f"{work}/snapshot_{batch}"
         current = bucketed.write_bucketed(changes.merge_latest(current, versions, buckets, spec), next_path, spec.key, buckets)
-        for batch in group:
-            files.remove_own(spark, f"{staged}/batch={batch}")
+        totals.append((batch, current.count()))
+        files.remove_own(spark, f"{staged}/batch={batch}")
         spark.sql(f"DROP TABLE IF EXISTS {bucketed.table_name(current_path)}")
         files.remove_own(spark, current_path)
         current_path = next_path
-    return spark.read.parquet(stats).orderBy("batch")
+    counted = spark.createDataFrame(totals, "batch bigint, users_total bigint")
+    stats = spark.read.parquet(stats).drop("users_total").withColumn("batch", F.col("batch").cast("bigint"))
+    return stats.join(counted, "batch").orderBy("batch")
 
 
 def compact_change_batches(spark: SparkSession, data_dir: str) -> DataFrame:

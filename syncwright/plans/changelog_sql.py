@@ -142,7 +142,7 @@ m0 AS (
 ),
 m1 AS (SELECT *, CASE WHEN json_valid(txt) THEN txt::JSON END AS j FROM m0),
 m2 AS (
-  SELECT "partition", "offset", ts, key, value, txt IS NOT NULL AS utf8,
+  SELECT "partition", "offset", ts, key, value, (txt IS NOT NULL OR value IS NULL) AS utf8,
     coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
     CASE WHEN json_type(j, '$.seq') IN ('BIGINT', 'UBIGINT') THEN try_cast(j->>'$.seq' AS BIGINT) END AS seq,
     CASE WHEN json_type(j, '$.user_id') IN ('BIGINT', 'UBIGINT') THEN try_cast(j->>'$.user_id' AS BIGINT) END AS user_id,

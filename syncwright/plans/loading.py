@@ -27,9 +27,18 @@ def load_files(
     ``users_path``.
     """
     log_path, quarantine_path = f"{work}/load_log", f"{work}/quarantine"
-    pending = loads
+    pending, logged = loads, spark.createDataFrame([], "load_id string")
     if files.exists(spark, log_path):
-        pending = loads.join(spark.read.parquet(log_path).select("load_id"), "load_id", "left_anti")
+        logged = spark.read.parquet(log_path).select("load_id")
+        pending = loads.join(logged, "load_id", "left_anti")
+    stored = files.read_latest(spark, f"{work}/judged")
+    if stored is not None:
+        unfinished = stored.join(logged, "load_id", "left_anti").select(*stored.columns)
+        if not unfinished.isEmpty():
+            # A run stopped before its log: finish it with the verdicts it stored, then go on.
+            resumed = loads.join(unfinished.select("load_id").distinct(), "load_id", "left_semi")
+            _store_load(spark, resumed, unfinished, users_path, quarantine_path, log_path)
+            return stored.unionByName(load_files(spark, loads, users_path, work, base_users))
     parts = [base_users.select(USERS.key)] if base_users is not None else []
     if files.exists(spark, users_path):
         parts.append(spark.read.parquet(users_path).select(USERS.key))
@@ -39,14 +48,27 @@ def load_files(
     version = (files.latest_version(spark, f"{work}/judged") or 0) + 1
     judged_path = files.write_version(constraints.check_load_rows(pending, existing, USERS), f"{work}/judged", version)
     judged = spark.read.parquet(judged_path)
-    constraints.accepted_rows(pending, judged, USERS).write.mode("append").parquet(users_path)
+    _store_load(spark, pending, judged, users_path, quarantine_path, log_path)
+    return judged
+
+
+def _store_load(
+    spark: SparkSession, pending: DataFrame, judged: DataFrame, users_path: str, quarantine_path: str, log_path: str
+) -> None:
+    """Append what judged loads accept and reject, then log them. Rows that a stopped run appended are not repeated."""
+    accepted = constraints.accepted_rows(pending, judged, USERS)
+    if files.exists(spark, users_path):
+        accepted = accepted.join(spark.read.parquet(users_path).select(USERS.key), USERS.key, "left_anti").select(*accepted.columns)
+    accepted.write.mode("append").parquet(users_path)
     rejected = judged.where(F.col("status") == "rejected").select(
         "load_id", "line_no", F.col(USERS.key).alias("parsed_user_id"), "reasons"
     )
     rejects = rejected.join(pending.withColumnRenamed(USERS.key, "raw_user_id"), ["load_id", "line_no"], "inner")
+    if files.exists(spark, quarantine_path):
+        stored = spark.read.parquet(quarantine_path).select("load_id", "line_no")
+        rejects = rejects.join(stored, ["load_id", "line_no"], "left_anti")
     rejects.write.mode("append").parquet(quarantine_path)
     constraints.load_audit(judged).select("load_id", "processed", "inserted", "rejected").write.mode("append").parquet(log_path)
-    return judged
 
 
 def load_users_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

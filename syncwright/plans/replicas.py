@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.operators import constraints, reconcile, shapes
-from syncwright.operators.versions import latest_per_key
+from syncwright.operators.versions import first_per_key, latest_per_key
 from syncwright.sources import files, sinks, tables
 from syncwright.session import new_run_dir
 from syncwright.spec import REPOSITORIES, REPOSITORY_NAMES, USERS, TableSpec
@@ -330,7 +330,9 @@ def bootstrap(spark: SparkSession, database: str, location: str, sources: dict[s
     """Create the database and each absent table, and fill each table it created.
 
     Each table is tested on its own; an existing table is left untouched even
-    when another is missing. Returns (table_name, created, row_count).
+    when another is missing. Rows without a required value are left out, and of rows with the same
+    key (the first column) one is kept. A table's files are complete before the table is
+    registered, so a run that stops leaves it absent. Returns (table_name, created, row_count).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     out = []
@@ -338,8 +340,10 @@ def bootstrap(spark: SparkSession, database: str, location: str, sources: dict[s
         qualified = f"`{database}`.`{name}`"
         created = not spark.catalog.tableExists(f"{database}.{name}")
         if created:
-            spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING parquet")
-            df.write.insertInto(qualified)
+            required = [column.split()[0] for column in ddl.split(", ") if column.endswith("NOT NULL")]
+            rows = first_per_key(df.dropna(subset=required), df.columns[0], df.columns[1:]).select(*df.columns)
+            path = files.write_version(rows, f"{location}/{name}", len(files.committed_versions(spark, f"{location}/{name}")))
+            spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING parquet LOCATION '{path}'")
         out.append((name, created, spark.table(qualified).count()))
     return spark.createDataFrame(out, "table_name string, created boolean, row_count bigint")
 

@@ -133,12 +133,12 @@ def test_merge_is_idempotent_and_compaction_ends_at_the_same_state(spark, sf001)
 
 def test_grouped_folding_ends_at_the_merged_state(spark):
     rows = _random_log(120, 9, seed=3)
-    # Spread versions over many seq batches (seq >> 20) and fold in at most two steps.
+    # Spread versions over many seq batches (seq >> 20).
     rows = [(seq << 18,) + tuple(rest) for seq, *rest in rows]
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     snapshot = spark.createDataFrame([(u, f"s{u}", None, None, None) for u in range(1, 5)], USER_SCHEMA)
     work = new_run_dir(spark, "test_fold")
-    stats = changelog.compact_batches(spark, work, snapshot, log, max_folds=2).collect()
+    stats = changelog.compact_batches(spark, work, snapshot, log).collect()
     assert len(stats) > 2
     last = spark.read.parquet(f"{work}/snapshot_{stats[-1]['batch']}")
     expected = changes.apply_changes(snapshot, log)
