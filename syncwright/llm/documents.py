@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncwright.session import new_run_dir
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from syncwright.llm.documents import flat_text
-from syncwright.llm.words import LOWER
+from syncwright.llm.words import BYTE, LOWER, PLACE, mixed
 
 MAX_PIECES = 1_000_000
 
@@ -34,7 +34,8 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class TextEncoder:
     """Encodes columns of text with a tokenizer file, keeping the ids of pieces it has met.
 
-    It keeps the first ``max_pieces``, which hold the frequent ones; others are encoded each time they come.
+    It keeps the first ``max_pieces``, which hold the frequent ones; others are encoded each time
+    they come. Pieces are known by a 64-bit hash, so a million of them take some tens of megabytes.
     """
 
     def __init__(self, path: str, max_pieces: int = MAX_PIECES):
@@ -42,7 +43,8 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
         self.folds = self._ids(["A"])[0].tolist() == self._ids(["a"])[0].tolist()
-        self.slots: dict[str, int] = {}
+        self.keys = np.zeros(0, np.uint64)  # ascending, with the slot of each
+        self.slots = np.zeros(0, np.int32)
         self.begins = np.zeros(1, np.int64)
         self.known = np.zeros(0, np.uint32)
 
@@ -52,19 +54,29 @@ class TextEncoder:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
-    def _look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids to read from, and where in them each piece begins and ends."""
-        slots = np.fromiter((self.slots.get(piece, -1) for piece in pieces), np.int64, len(pieces))
+        data, offsets = flat_text(pieces)
+        sizes = np.diff(offsets)
+        place = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
+        keys = mixed(np.add.reduceat(BYTE[data] * PLACE[place & 63], offsets[:-1]))
+        slots = np.full(len(keys), -1)
+        if len(self.keys):
+            at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+            slots = np.where(self.keys[at] == keys, self.slots[at], -1)
+        slots[sizes > len(PLACE)] = -1  # the hash is not made for longer ones
         new = np.flatnonzero(slots < 0)
         known, begins = self.known, self.begins
         if len(new):
-            texts = [pieces[k] for k in new.tolist()]
-            ids, lengths = self._ids(texts)
+            ids, lengths = self._ids(pieces.take(pa.array(new)).to_pylist())
             slots[new] = len(begins) - 1 + np.arange(len(new))
             known = np.concatenate([known, ids])
             begins = np.concatenate([begins, begins[-1] + np.cumsum(lengths)])
-            if len(self.slots) < self.max_pieces:
-                self.slots.update(zip(texts, slots[new].tolist()))
+            if len(self.keys) < self.max_pieces:
+                kept = new[sizes[new] <= len(PLACE)]
+                keys = np.concatenate([self.keys, keys[kept]])
+                order = np.argsort(keys, kind="stable")
+                self.keys, self.slots = keys[order], np.concatenate([self.slots, slots[kept].astype(np.int32)])[order]
                 self.known, self.begins = known, begins
         return known, begins[slots], begins[slots + 1]
 
@@ -80,7 +92,7 @@ class TextEncoder:
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        known, begins, ends = self._look_up(pieces.dictionary.to_pylist())
+        known, begins, ends = self._look_up(pieces.dictionary)
         piece = pieces.indices.to_numpy()
         lengths = (ends - begins)[piece]
         total = np.concatenate([[0], np.cumsum(lengths)])
