@@ -23,6 +23,10 @@ ALNUM = np.zeros(256, bool)
 ALNUM[48:58] = ALNUM[65:91] = ALNUM[97:123] = True
 SIGN = np.zeros(256, bool)
 SIGN[list(b',.;:!?|$%&*#"()=')] = True
+#: Accented Latin letters by their two bytes: all from U+00C0 to U+017F but two signs and the one that becomes two characters in lower case.
+ACCENTED = np.zeros(1 << 16, bool)
+ACCENTED[0xC380:0xC3C0] = ACCENTED[0xC480:0xC4C0] = ACCENTED[0xC580:0xC5C0] = True
+ACCENTED[[0xC397, 0xC3B7, 0xC4B0]] = False
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -87,8 +91,11 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         if self.folds:
             data = LOWER[data]
+        in_word = ALNUM[data]
+        in_word[1:] |= ACCENTED[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        visible = in_word | (data > 32) & (data < 127)
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127) | SIGN[data[1:]] & ALNUM[data[:-1]]
+        cut[1:-1] = (data[1:] == 32) & visible[:-1] | SIGN[data[1:]] & in_word[:-1]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()

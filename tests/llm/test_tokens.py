@@ -35,8 +35,8 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     plain = Tokenizer.from_file(path(name))
     plain.encode_special_tokens = True
 
-    @settings(max_examples=150, deadline=None)
-    @given(st.lists(st.one_of(st.none(), st.text(st.sampled_from("aB's, 1é!\n\t .,  ßΣİ漢<|>'`\x1c\x85"), max_size=40)), max_size=5))
+    @settings(max_examples=600, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(st.sampled_from("aB's, 1é!\n\t .,  ßΣİ漢<|>'`\x1c\x85×ł\u0301"), max_size=40)), max_size=5))
     def same(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
         whole = [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
