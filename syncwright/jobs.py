@@ -34,6 +34,8 @@ JOBS: dict[str, Job] = {
     "mismatched_user_fields": replicas.mismatched_user_fields,
     "count_reconcile": replicas.count_reconcile,
     "validate_replicas": replicas.validate_replicas,
+    "validate_repositories_kv": replicas.validate_repositories_kv,
+    "replica_drift_by_day": replicas.replica_drift_by_day,
     "bucketed_diff_summary": replicas.bucketed_diff_summary,
     "duplicate_user_keys": replicas.duplicate_user_keys,
     "check_user_documents": replicas.check_user_documents,

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwright.functions.keys import key_pattern
+from syncwright.functions.timecols import utc_day
 from syncwright.operators.parsing import parse_user_documents, valid_user_document
-from syncwright.operators.shapes import kv_field_rows, set_member_ids, to_documents, to_kv_pairs
+from syncwright.operators.shapes import document_struct, kv_field_rows, set_member_ids, to_kv_pairs
 from syncwright.session import shared_dir
 from syncwright.spec import USERS, TableSpec
 
@@ -323,6 +324,75 @@ def validation_report(
     return out.withColumn("in_sync", clean)
 
 
+def key_value_report(rows: DataFrame, pairs: DataFrame, members: DataFrame, field: str, spec: TableSpec) -> DataFrame:
+    """One row on an entity of which the key-value store holds a single ``field``: source_rows,
+    target_rows, missing, extra, duplicated, mismatched, unlisted and in_sync.
+
+    An id may be stored under several keys that differ in leading zeros (duplicated), and any of their
+    values may differ from the source (mismatched). Unlisted ids have a key but are not in the index set.
+    """
+    k = spec.key
+    key_id = F.regexp_extract("key", rf"^{spec.entity}:([0-9]+):{field}\z", 1).try_cast("bigint")
+    member_id = F.regexp_extract("member", rf"^{spec.entity}:([0-9]+)\z", 1).try_cast("bigint")
+    stored = pairs.select(key_id.alias(k), "key", "value").where(F.col(k).isNotNull())
+    listed = members.where(F.col("set_key") == spec.set_key).select(member_id.alias(k), F.lit(1).alias("listed"))
+    source = rows.select(k, F.col(field).alias("wanted"), F.lit(1).alias("source"))
+    united = source.unionByName(stored, allowMissingColumns=True)
+    united = united.unionByName(listed.where(F.col(k).isNotNull()), allowMissingColumns=True)
+    per_id = united.groupBy(k).agg(
+        F.count("source").alias("rows"), F.max("wanted").alias("wanted"), F.count("listed").alias("listed"),
+        F.min("key").alias("first_key"), F.max("key").alias("last_key"),
+        F.min("value").alias("low"), F.max("value").alias("high"),
+    )
+    in_source = F.col("rows") > 0
+    present = F.col("first_key").isNotNull() | (F.col("listed") > 0)
+    same = F.col("low").eqNullSafe(F.col("wanted")) & F.col("high").eqNullSafe(F.col("wanted"))
+    faults = {
+        "missing": in_source & ~present,
+        "extra": present & ~in_source,
+        "duplicated": F.col("first_key") != F.col("last_key"),
+        "mismatched": in_source & present & ~same,
+        "unlisted": present & (F.col("listed") == 0),
+    }
+    report = per_id.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("source_rows"),
+        F.count_if(present).alias("target_rows"),
+        *[F.count_if(found).alias(name) for name, found in faults.items()],
+    )
+    return report.withColumn("in_sync", sum((F.col(name) for name in faults), F.lit(0)) == 0)
+
+
+def drift_by_day(rows: DataFrame, changes: DataFrame, docs: DataFrame, pairs: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Per replica and UTC day of ``changes``: the ids changed that day, and how many of them the replica
+    holds in an older version (behind), not at all (absent) or in no known version (unknown).
+
+    Versions and held rows meet by id and content, so an id with very many versions is spread over all tasks.
+    """
+    k = spec.key
+    sig = _src_sig(spec).alias("sig")
+    parsed = parse_user_documents(docs)
+    held_docs = parsed.where(valid_user_document(parsed)).select(k, sig, F.lit(True).alias("documents"))
+    fields = [F.max(F.when(F.col("field") == spec.target_name(c), F.col("value"))).alias(c) for c in spec.value_columns]
+    held_kv = kv_field_rows(pairs, spec).groupBy(k).agg(*fields).select(k, sig, F.lit(True).alias("kv"))
+    united = rows.select(k, sig, F.lit(0).cast("bigint").alias("seq")).unionByName(changes.select(k, sig, "seq"))
+    for held in (held_docs, held_kv):
+        united = united.unionByName(held, allowMissingColumns=True)
+    targets = ("documents", "kv")
+    by_content = united.groupBy(k, "sig").agg(F.max("seq").alias("seq"), *[F.max(t).alias(t) for t in targets])
+    by_id = by_content.groupBy(k).agg(
+        *[F.struct(F.lit(t).alias("target"), F.max(t).alias("held"), F.max(F.when(F.col(t), F.col("seq"))).alias("version")).alias(t)
+          for t in targets]
+    )
+    days = changes.groupBy(k, utc_day(F.col("changed_at")).alias("day")).agg(F.max("seq").alias("seq"))
+    joined = days.join(by_id, k).select("day", "seq", F.inline(F.array(*targets)))
+    return joined.groupBy("target", "day").agg(
+        F.count(F.lit(1)).alias("changed"),
+        F.count_if(F.col("version") < F.col("seq")).alias("behind"),
+        F.count_if(F.col("held").isNull()).alias("absent"),
+        F.count_if(F.col("held") & F.col("version").isNull()).alias("unknown"),
+    )
+
+
 # --- bucketed comparison -----------------------------------------------------------------
 
 
@@ -390,26 +460,26 @@ def doc_upsert_delta(rows: DataFrame, docs: DataFrame, spec: TableSpec = USERS)
     k = spec.key
     parsed = parse_user_documents(docs)
     valid = valid_user_document(parsed)
-    # The narrow parsed form feeds three branches; a reliable checkpoint in the
-    # shared folder keeps the strict parse to one pass over the documents.
+    # The narrow parsed form is read twice; a reliable checkpoint in the shared
+    # folder keeps the strict parse to one pass over the documents.
     shared_dir(docs.sparkSession)
-    docs_v = parsed.select(
-        "oid", F.when(valid, F.col(k)).alias(k), valid.alias("valid"), signature(*spec.value_columns).alias("sig_d")
+    stored = parsed.select(
+        "oid", F.when(valid, F.col(k)).alias(k), valid.alias("valid"), signature(*spec.value_columns).alias("sig")
     ).checkpoint()
-    kept = docs_v.where("valid").groupBy(k).agg(F.min("oid").alias("kept_oid"))
-    src = to_documents(rows, spec).join(rows.select(k, _src_sig(spec).alias("sig_s")), k)
-
-    # Deletes: invalid docs, and valid docs that are not the kept copy or whose id is not in the source.
-    marked = docs_v.join(kept, k, "left").join(src.select(k, F.lit(True).alias("_in_src")), k, "left")
-    deletes = marked.where(
-        (~F.col("valid")) | (F.col("oid") != F.col("kept_oid")) | F.col("_in_src").isNull()
-    ).select(F.lit("delete").alias("op"), "oid", F.col(k), F.lit(None).cast("string").alias("doc"))
-
-    kept_docs = docs_v.join(kept, (docs_v[k] == kept[k]) & (docs_v["oid"] == kept["kept_oid"]), "left_semi")
-    paired = src.join(kept_docs, k, "left")
-    op = F.when(F.col("oid").isNull(), F.lit("insert")).when(F.col("sig_d") != F.col("sig_s"), F.lit("replace"))
-    upserts = paired.select(op.alias("op"), "oid", F.col(k), "doc").where(F.col("op").isNotNull())
-    return upserts.unionByName(deletes)
+    copies = stored.where("valid").select(k, F.struct("oid", "sig").alias("copy"))
+    document = F.to_json(document_struct(spec), {"ignoreNullFields": "false"})
+    wanted = rows.select(k, F.struct(document.alias("doc"), _src_sig(spec).alias("sig")).alias("want"))
+    per_id = (
+        copies.unionByName(wanted, allowMissingColumns=True).groupBy(k)
+        .agg(F.min("copy").alias("kept"), F.max("want").alias("want"))
+        .where(F.col("want").isNotNull())
+    )
+    op = F.when(F.col("kept").isNull(), F.lit("insert")).when(F.col("kept.sig") != F.col("want.sig"), F.lit("replace"))
+    upserts = per_id.select(op.alias("op"), "kept.oid", k, "want.doc").where(F.col("op").isNotNull())
+    # Joined by id and oid, so the copies of one id spread over all tasks.
+    surplus = stored.where("valid").join(per_id.select(k, "kept.oid"), [k, "oid"], "left_anti").select("oid", k)
+    deletes = surplus.unionByName(stored.where("NOT valid").select("oid", k))
+    return upserts.unionByName(deletes.select(F.lit("delete").alias("op"), "oid", k, F.lit(None).cast("string").alias("doc")))
 
 
 def kv_refresh_delta(rows: DataFrame, pairs: DataFrame, members: DataFrame, spec: TableSpec = USERS) -> DataFrame:

@@ -183,6 +183,27 @@ def validate_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def validate_repositories_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss, duplication and corruption report of the repositories in the key-value replica."""
+    return reconcile.key_value_report(
+        tables.src_repositories(spark, data_dir),
+        tables.read_table(spark, data_dir, "replica_strings", ["key", "value"]),
+        tables.read_table(spark, data_dir, "replica_members", ["set_key", "member"]),
+        "name",
+        REPOSITORY_NAMES,
+    )
+
+
+def replica_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the change log: changed users that each replica still holds in an older version."""
+    return reconcile.drift_by_day(
+        tables.src_users(spark, data_dir),
+        tables.user_changes(spark, data_dir),
+        tables.read_table(spark, data_dir, "replica_docs", ["oid", "doc"]),
+        tables.read_table(spark, data_dir, "replica_strings", ["key", "value"]),
+    )
+
+
 def bucketed_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per id bucket (64): row counts of source and documents and whether they agree."""
     return reconcile.bucketed_diff(tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir), 64)

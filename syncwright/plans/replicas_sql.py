@@ -320,3 +320,53 @@ SELECT 'repo:' || r.repo_id || ':name' AS key, r.name AS expected, s.value AS ac
 FROM src_repositories r LEFT JOIN kv_strings s ON s.key = 'repo:' || r.repo_id || ':name'
 WHERE r.name IS NOT NULL
 """
+
+VALIDATE_REPOSITORIES_KV = r"""
+WITH k AS (
+  SELECT try_cast(regexp_extract(key, '^repo:([0-9]+):name$', 1) AS BIGINT) AS repo_id, key, value
+  FROM replica_strings WHERE regexp_full_match(key, 'repo:[0-9]+:name')
+), m AS (
+  SELECT DISTINCT try_cast(regexp_extract(member, '^repo:([0-9]+)$', 1) AS BIGINT) AS repo_id
+  FROM replica_members WHERE set_key = 'repo_id' AND regexp_full_match(member, 'repo:[0-9]+')
+), present AS (SELECT repo_id FROM k WHERE repo_id IS NOT NULL UNION SELECT repo_id FROM m WHERE repo_id IS NOT NULL),
+c AS (
+  SELECT (SELECT count(*) FROM src_repositories) AS source_rows,
+    (SELECT count(*) FROM present) AS target_rows,
+    (SELECT count(*) FROM src_repositories WHERE repo_id NOT IN (FROM present)) AS missing,
+    (SELECT count(*) FROM present WHERE repo_id NOT IN (SELECT repo_id FROM src_repositories)) AS extra,
+    (SELECT count(*) FROM (SELECT repo_id FROM k WHERE repo_id IS NOT NULL GROUP BY repo_id HAVING count(DISTINCT key) > 1)) AS duplicated,
+    (SELECT count(DISTINCT s.repo_id) FROM src_repositories s JOIN present USING (repo_id) LEFT JOIN k USING (repo_id)
+      WHERE k.value IS DISTINCT FROM s.name) AS mismatched,
+    (SELECT count(*) FROM present WHERE repo_id NOT IN (SELECT repo_id FROM m WHERE repo_id IS NOT NULL)) AS unlisted
+)
+SELECT *, missing + extra + duplicated + mismatched + unlisted = 0 AS in_sync FROM c
+"""
+
+REPLICA_DRIFT_BY_DAY = (
+    "WITH " + DOCS.replace("doc_users", "replica_docs") + "," + KV.replace("kv_strings", "replica_strings") + r"""
+, held AS (
+  SELECT 'documents' AS target, user_id, login, gravatar_id, url, avatar_url FROM valid_docs
+  UNION ALL
+  SELECT 'kv', user_id, max(value) FILTER (WHERE field = 'login'), max(value) FILTER (WHERE field = 'gravatar_url'),
+    max(value) FILTER (WHERE field = 'url'), max(value) FILTER (WHERE field = 'avatar_url')
+  FROM kvk WHERE user_id IS NOT NULL GROUP BY user_id
+), versions AS (
+  SELECT 0 AS seq, user_id, login, gravatar_id, url, avatar_url FROM src_users
+  UNION ALL SELECT seq, user_id, login, gravatar_id, url, avatar_url FROM user_changes
+), matched AS (
+  SELECT h.target, h.user_id, max(v.seq) AS version
+  FROM held h LEFT JOIN versions v ON v.user_id = h.user_id AND v.login IS NOT DISTINCT FROM h.login
+    AND v.gravatar_id IS NOT DISTINCT FROM h.gravatar_id AND v.url IS NOT DISTINCT FROM h.url
+    AND v.avatar_url IS NOT DISTINCT FROM h.avatar_url
+  GROUP BY ALL
+), days AS (
+  SELECT user_id, CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, max(seq) AS seq FROM user_changes GROUP BY ALL
+)
+SELECT t.target, d.day, count(*) AS changed, count(*) FILTER (WHERE m.version < d.seq) AS behind,
+  count(*) FILTER (WHERE m.user_id IS NULL) AS absent,
+  count(*) FILTER (WHERE m.user_id IS NOT NULL AND m.version IS NULL) AS unknown
+FROM days d CROSS JOIN (VALUES ('documents'), ('kv')) t(target)
+LEFT JOIN matched m ON m.user_id = d.user_id AND m.target = t.target
+GROUP BY ALL
+"""
+)

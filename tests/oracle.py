@@ -15,6 +15,7 @@ import pandas as pd
 TABLES = [
     "src_users", "users_before", "src_repositories", "user_loads", "user_changes",
     "change_messages", "raw_events", "doc_users", "kv_strings", "kv_members",
+    "replica_docs", "replica_strings", "replica_members",
 ]
 
 
