@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "doc_upsert_delta": replicas.doc_upsert_delta,
     "kv_refresh_delta": replicas.kv_refresh_delta,
     "bulk_sync_users": replicas.bulk_sync_users,
+    "repair_replicas": replicas.repair_replicas,
     "bootstrap_tables": replicas.bootstrap_tables,
     "load_users_from_files": loading.load_users_from_files,
     "load_audit": loading.load_audit,
@@ -61,6 +62,7 @@ JOBS: dict[str, Job] = {
     "snapshot_diff_counts": changelog.snapshot_diff_counts,
     "capture_user_changes": changelog.capture_user_changes,
     "publish_change_log": changelog.publish_change_log,
+    "republish_lost_changes": changelog.republish_lost_changes,
     "compact_change_batches": changelog.compact_change_batches,
     "decode_change_messages": changelog.decode_change_messages,
     "malformed_messages": changelog.malformed_messages,
@@ -87,6 +89,9 @@ JOBS: dict[str, Job] = {
     "event_duplicates": activity.event_duplicates,
     "event_payload_keys": activity.event_payload_keys,
     "fork_roots": activity.fork_roots,
+    "user_activity_documents": activity.user_activity_documents,
+    "events_with_user_version": activity.events_with_user_version,
+    "pull_requests_from_events": activity.pull_requests_from_events,
     # streaming
     "stream_sync_users": streaming.stream_sync_users,
     "stream_document_sync": streaming.stream_document_sync,
@@ -95,4 +100,5 @@ JOBS: dict[str, Job] = {
     "stream_change_latency": streaming.stream_change_latency,
     "stream_ingest_events": streaming.stream_ingest_events,
     "stream_event_counts_per_minute": streaming.stream_event_counts_per_minute,
+    "stream_repository_cache": streaming.stream_repository_cache,
 }

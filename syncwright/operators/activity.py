@@ -7,9 +7,10 @@ counted once, its de-duplicated form ``distinct_events``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from syncwright.functions.jsontext import iso_utc_timestamp
 from syncwright.functions.timecols import micros_between, utc_day
 from syncwright.operators.versions import first_per_key
 from syncwright.session import shared_dir
@@ -264,3 +265,91 @@ def approx_heavy_repos(lines: DataFrame, support: float = 0.01, max_tracked: int
     return items.where(F.col("t.count") >= F.lit(0.75 * support) * F.col("n")).select(
         F.col("t.item").cast("bigint").alias("repo_id"), F.col("t.count").cast("bigint").alias("events_estimate")
     )
+
+
+def user_activity(events: DataFrame, users: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Every user with the number and latest time of their events and the repositories they were active in.
+
+    Events are counted per user and repository first, so a user with a third of
+    all events reaches the second grouping as one row per repository. The list of
+    repositories is complete, busiest first, so it is as long as the user's own activity is wide.
+    """
+    latest = F.struct("created_at", "event_num")
+    per_repository = events.groupBy(F.col("actor_id").alias(spec.key), "repo_id").agg(
+        F.count(F.lit(1)).alias("events"), F.max("created_at").alias("last"), F.max_by(F.col("repo.name"), latest).alias("name")
+    )
+    listed = F.array_sort(F.collect_list(F.struct((-F.col("events")).alias("order"), "repo_id", "name", "events")))
+    per_user = per_repository.groupBy(spec.key).agg(
+        F.sum("events").alias("events"), F.max("last").alias("last_event_at"), listed.alias("listed")
+    )
+    repositories = F.transform("listed", lambda r: F.struct(r["repo_id"].alias("repo_id"), r["name"].alias("name"), r["events"].alias("events")))
+    return users.join(per_user, spec.key, "left").select(
+        spec.key,
+        *[F.col(c).alias(spec.target_name(c)) for c in spec.value_columns],
+        F.coalesce("events", F.lit(0)).cast("bigint").alias("events"),
+        "last_event_at",
+        F.coalesce(repositories, F.array().cast("array<struct<repo_id:bigint,name:string,events:bigint>>")).alias("repositories"),
+    )
+
+
+_HOUR = 3_600_000_000
+_BEFORE_ALL = -(2**62)
+
+
+def with_version_then(events: DataFrame, snapshot: DataFrame, changes: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Every event (event_id, actor_id, created_at) with its actor's row as it stood at that time.
+
+    The snapshot is seq 0 and older than every event. Of the changes made until
+    the event's time, the highest seq applies. It is a running maximum over time, taken
+    per user and hour, plus the maximum of that user's earlier hours, so a busy user
+    is many small windows. The events are written once, as they are read twice.
+    """
+    shared_dir(events.sparkSession)
+    events = events.select("event_id", F.col("actor_id").alias(spec.key), F.col("created_at").alias("at")).checkpoint()
+    first = snapshot.select(
+        spec.key, F.lit(None).cast("timestamp").alias("at"), F.struct(F.lit(0).cast("bigint").alias("seq"), *spec.value_columns).alias("version")
+    )
+    later = changes.where(F.col("changed_at").isNotNull()).select(
+        spec.key, F.col("changed_at").alias("at"), F.struct("seq", *spec.value_columns).alias("version")
+    )
+    rows = first.unionByName(later).unionByName(events, allowMissingColumns=True)
+    hour = F.coalesce(F.floor(F.unix_micros("at") / _HOUR).cast("bigint"), F.lit(_BEFORE_ALL))
+    rows = rows.withColumn("hour", hour)
+    # At the same instant the change comes before the event.
+    until = Window.partitionBy(spec.key, "hour").orderBy("at", F.col("event_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(spec.key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(spec.key, "hour").agg(F.max("version").alias("highest"))
+    hours = hours.select(spec.key, "hour", F.max("highest").over(earlier).alias("carried"))
+    found = rows.withColumn("inside", F.max("version").over(until)).where(F.col("event_id").isNotNull())
+    return found.join(hours, [spec.key, "hour"]).select(
+        "event_id", F.col(spec.key).alias("actor_id"), F.col("at").alias("created_at"), F.greatest("inside", "carried").alias("version")
+    ).select("event_id", "actor_id", "created_at", "version.*")
+
+
+# Members of a pull request event, by the column they are read into.
+PULL_REQUEST_INTS = {
+    "base_repo_id": "payload.pull_request.base.repo.id",
+    "number": "payload.pull_request.number",
+    "author_id": "payload.pull_request.user.id",
+    "comment_id": "payload.comment.id",
+}
+PULL_REQUEST_TEXTS = {
+    "title": "payload.pull_request.title",
+    "state": "payload.pull_request.state",
+    "merged_text": "payload.pull_request.merged_at",
+}
+
+
+def pull_requests(events: DataFrame) -> DataFrame:
+    """One row per pull request (base repository and number) with the state of its latest event.
+
+    ``events`` carry the columns of ``PULL_REQUEST_INTS`` and ``PULL_REQUEST_TEXTS``. A value missing from the
+    latest event is null, whatever earlier events said. Review comments count once each.
+    """
+    stated = events.where(F.col("base_repo_id").isNotNull() & F.col("number").isNotNull())
+    state = F.struct("title", "state", "author_id", iso_utc_timestamp("merged_text").alias("merged_at"))
+    return stated.groupBy(F.col("base_repo_id").alias("repo_id"), "number").agg(
+        F.max_by(state, F.struct("created_at", "event_num")).alias("latest"),
+        F.count_distinct("comment_id").alias("comments"),
+        F.max("created_at").alias("last_event_at"),
+    ).select("repo_id", "number", "latest.*", "comments", "last_event_at")

@@ -243,14 +243,32 @@ def snapshot_diff(before: DataFrame, after: DataFrame, spec: TableSpec = USERS)
     )
 
 
-def to_messages(versions: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+def to_messages(versions: DataFrame, spec: TableSpec = USERS, keep: tuple[str, ...] = ()) -> DataFrame:
     """One keyed JSON message per version: key is the id as decimal text, value a JSON
     object with seq, op, changed_at (UTC, microseconds), the id and every field
-    (nulls written as null)."""
+    (nulls written as null). Columns named in ``keep`` stay."""
     value = F.to_json(
         F.struct(
             "seq", "op", utc_iso_micros(F.col("changed_at")).alias("changed_at"), *[F.col(c) for c in spec.columns]
         ),
         {"ignoreNullFields": "false"},
     )
-    return versions.select("seq", F.col(spec.key).cast("string").alias("key"), value.alias("value"))
+    return versions.select("seq", *keep, F.col(spec.key).cast("string").alias("key"), value.alias("value"))
+
+
+def lost_versions(changes: DataFrame, messages: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Versions of the log that no usable message carries unchanged, with the reason.
+
+    'altered' if a message has the seq with other content, else 'lost'. Equal contents are
+    counted together before the rows of a seq meet, so a message sent again and again is one row per task.
+    """
+    content = ["op", "changed_at", *spec.columns]
+    both = changes.select("seq", *content, F.lit(False).alias("sent")).unionByName(
+        messages.where("usable").select("seq", *content, F.lit(True).alias("sent"))
+    )
+    contents = both.groupBy("seq", *content).agg(F.bool_or("sent").alias("sent"), F.bool_or(~F.col("sent")).alias("logged"))
+    per_seq = contents.groupBy("seq").agg(
+        F.max(F.when(F.col("logged"), F.struct("sent", *content))).alias("version"), F.bool_or("sent").alias("seen")
+    )
+    reason = F.when(F.col("seen"), F.lit("altered")).otherwise(F.lit("lost"))
+    return per_seq.where(~F.col("version.sent")).select("seq", reason.alias("reason"), *[F.col(f"version.{c}").alias(c) for c in content])

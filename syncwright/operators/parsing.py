@@ -59,7 +59,12 @@ EVENT_TEXTS = {"id_text": "id", "created_at_text": "created_at"}
 
 
 def parse_event_lines(
-    raw: DataFrame, with_payload: bool = True, payload_members: bool = False, payload_fields: str | None = None
+    raw: DataFrame,
+    with_payload: bool = True,
+    payload_members: bool = False,
+    payload_fields: str | None = None,
+    ints: dict[str, str] | None = None,
+    texts: dict[str, str] | None = None,
 ) -> DataFrame:
     """One row per raw line with its escaped text and typed event fields.
 
@@ -75,9 +80,14 @@ def parse_event_lines(
     ``payload_members``, the member kinds of an object payload, from the same
     strict parse. ``payload_fields`` (a struct type) reads just those payload
     fields into ``payload_struct`` in the same JVM parse, instead of the text.
+    ``ints`` and ``texts`` (column name to dotted path) add members read by the strict
+    parse: null unless the value is a 64-bit integer, or a string.
     """
+    ints, texts = ints or {}, texts or {}
     escaped = spread(raw).select("file_name", "line_no", escape_control_chars("line").alias("line"))
-    facts = json_facts("line", EVENT_KIND_MEMBERS, EVENT_INTS, EVENT_TEXTS, members="payload" if payload_members else None)
+    facts = json_facts(
+        "line", EVENT_KIND_MEMBERS, EVENT_INTS | ints, EVENT_TEXTS | texts, members="payload" if payload_members else None
+    )
     if payload_fields:
         schema = EVENT_SCHEMA.replace("payload string", f"payload {payload_fields}")
     else:
@@ -111,6 +121,7 @@ def parse_event_lines(
         payload_kind.alias("payload_kind"),
         *([F.col("_f.members").alias("payload_members")] if payload_members else []),
         *([F.when(is_object, F.col("_e.payload")).alias("payload_struct")] if payload_fields else []),
+        *[F.col(f"_f.{name}").alias(name) for name in [*ints, *texts]],
     )
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.functions.jsontext import escape_control_chars as escape_text
-from syncwright.functions.jsontext import pretty_json
-from syncwright.functions.timecols import utc_day
+from syncwright.functions.jsontext import iso_utc_timestamp, pretty_json
+from syncwright.functions.timecols import utc_day, utc_iso_micros
 from syncwright.operators import activity, parsing, reconcile
 from syncwright.operators.versions import first_per_key
 from syncwright.session import new_run_dir
@@ -250,3 +250,35 @@ def fork_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     events = parsing.distinct_events(lines, ["type", "created_at", "event_num", "repo_id", "payload_struct"])
     links = activity.fork_links(events)
     return activity.resolve_roots(spark, links)
+
+
+# --- enriched tables ------------------------------------------------------------------------------
+
+ACTIVITY_DOCUMENT = (
+    "user_id bigint, login string, gravatar_url string, url string, avatar_url string, events bigint, last_event_at string, "
+    "repositories array<struct<repo_id:bigint,name:string,events:bigint>>"
+)
+
+
+def user_activity_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's profile, activity and repositories as one document, written to the document target and read back."""
+    events = _events(spark, data_dir, "actor_id", "repo_id", "repo", "created_at", "event_num")
+    found = activity.user_activity(events, tables.src_users(spark, data_dir))
+    text = found.withColumn("last_event_at", utc_iso_micros(F.col("last_event_at")))
+    docs = text.select("user_id", F.to_json(F.struct(*text.columns), {"ignoreNullFields": "false"}).alias("doc"))
+    path = sinks.document_sink(docs, f"{new_run_dir(spark, 'user_activity')}/documents", 1)
+    stored = spark.read.schema(ACTIVITY_DOCUMENT).option("lineSep", "\n").json(path)
+    return stored.withColumn("last_event_at", iso_utc_timestamp("last_event_at"))
+
+
+def events_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct event with its actor's fields as they stood when it happened."""
+    events = _events(spark, data_dir, "actor_id", "created_at")
+    return activity.with_version_then(events, tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
+
+
+def pull_requests_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pull requests nested in the events, each with its latest state and its review comments counted."""
+    ints, texts = activity.PULL_REQUEST_INTS, activity.PULL_REQUEST_TEXTS
+    lines = parsing.parse_event_lines(tables.raw_events(spark, data_dir), with_payload=False, ints=ints, texts=texts)
+    return activity.pull_requests(parsing.distinct_events(lines, ["created_at", "event_num", *ints, *texts]))

@@ -254,3 +254,67 @@ WITH esc AS (
 )
 SELECT file_name, line_no, json_pretty(l::JSON) AS pretty FROM esc WHERE json_valid(l)
 """
+
+USER_ACTIVITY_DOCUMENTS = "WITH " + EVENT_LINES + r"""
+, per AS (
+  SELECT actor_id, repo_id, count(*) AS n, max(created_at) AS last,
+         first(repo_name ORDER BY created_at DESC, event_num DESC) AS name
+  FROM events GROUP BY 1, 2
+),
+users AS (
+  SELECT actor_id, sum(n)::BIGINT AS events, max(last) AS last_event_at,
+         list({'repo_id': repo_id, 'name': name, 'events': n} ORDER BY n DESC, repo_id) AS repositories
+  FROM per GROUP BY 1
+)
+SELECT u.user_id, u.login, u.gravatar_id AS gravatar_url, u.url, u.avatar_url, coalesce(a.events, 0) AS events,
+       a.last_event_at, coalesce(a.repositories, []) AS repositories
+FROM src_users u LEFT JOIN users a ON a.actor_id = u.user_id
+"""
+
+EVENTS_WITH_USER_VERSION = "WITH " + EVENT_LINES + r"""
+, versions AS (
+  SELECT user_id, 0::BIGINT AS seq, TIMESTAMP '0001-01-01 00:00:00' AS at, login, gravatar_id, url, avatar_url FROM src_users
+  UNION ALL
+  SELECT DISTINCT user_id, seq, (changed_at AT TIME ZONE 'UTC')::TIMESTAMP, login, gravatar_id, url, avatar_url FROM user_changes
+),
+applies AS (
+  SELECT e.event_id, max(v.seq) AS seq FROM events e JOIN versions v ON v.user_id = e.actor_id AND v.at <= e.created_at GROUP BY 1
+)
+SELECT e.event_id, e.actor_id, e.created_at, a.seq, v.login, v.gravatar_id, v.url, v.avatar_url
+FROM events e LEFT JOIN applies a ON a.event_id = e.event_id LEFT JOIN versions v ON v.user_id = e.actor_id AND v.seq = a.seq
+"""
+
+PULL_REQUESTS_FROM_EVENTS = "WITH " + EVENT_LINES + r"""
+, stated AS (
+  SELECT created_at, event_num,
+    CASE WHEN json_type(payload, '$.pull_request.base.repo.id') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(payload->>'$.pull_request.base.repo.id' AS BIGINT) END AS repo_id,
+    CASE WHEN json_type(payload, '$.pull_request.number') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(payload->>'$.pull_request.number' AS BIGINT) END AS number,
+    CASE WHEN json_type(payload, '$.comment.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(payload->>'$.comment.id' AS BIGINT) END AS comment_id,
+    CASE WHEN json_type(payload, '$.pull_request.title') = 'VARCHAR' THEN payload->>'$.pull_request.title' END AS title,
+    CASE WHEN json_type(payload, '$.pull_request.state') = 'VARCHAR' THEN payload->>'$.pull_request.state' END AS state,
+    CASE WHEN json_type(payload, '$.pull_request.user.id') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(payload->>'$.pull_request.user.id' AS BIGINT) END AS author_id,
+    CASE WHEN json_type(payload, '$.pull_request.merged_at') = 'VARCHAR'
+         THEN try_cast(payload->>'$.pull_request.merged_at' AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS merged_at
+  FROM events
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY repo_id, number ORDER BY created_at DESC, event_num DESC) AS rn
+  FROM stated WHERE repo_id IS NOT NULL AND number IS NOT NULL
+),
+counted AS (SELECT repo_id, number, count(DISTINCT comment_id) AS comments, max(created_at) AS last_event_at FROM ranked GROUP BY 1, 2)
+SELECT r.repo_id, r.number, r.title, r.state, r.author_id, r.merged_at, c.comments, c.last_event_at
+FROM ranked r JOIN counted c ON c.repo_id = r.repo_id AND c.number = r.number WHERE r.rn = 1
+"""
+
+STREAM_REPOSITORY_CACHE = "WITH " + EVENT_LINES + r"""
+, per AS (
+  SELECT repo_id, count(*) AS n, max(created_at) AS last, first(repo_name ORDER BY created_at DESC, event_num DESC) AS name
+  FROM events GROUP BY 1
+)
+SELECT 'repo:' || repo_id || ':name' AS key, name AS value FROM per WHERE name IS NOT NULL
+UNION ALL SELECT 'repo:' || repo_id || ':events', n::VARCHAR FROM per
+UNION ALL SELECT 'repo:' || repo_id || ':last_event_at', strftime(last, '%Y-%m-%dT%H:%M:%S.%fZ') FROM per
+"""

@@ -8,6 +8,7 @@ decoding and health checks of the change topic.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -219,6 +220,43 @@ def publish_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, log, new_run_dir(spark, "publish"), upto)
 
 
+def republish(
+    spark: SparkSession, log: DataFrame, topic: Callable[[], DataFrame], send: Callable[[DataFrame], None], work: str
+) -> DataFrame:
+    """Send every version again that the topic lacks or holds altered; returns seq, reason, key and value of each.
+
+    ``topic`` reads all messages of the topic and ``send`` appends (key, value) rows to it. What to send is
+    settled and written down first. A run that stops before the end is simply repeated: it finds what is still missing.
+    """
+    lost = changes.lost_versions(log, parsing.parse_change_messages(topic()))
+    version = (files.latest_version(spark, f"{work}/to_send") or 0) + 1
+    stored = spark.read.parquet(files.write_version(changes.to_messages(lost, keep=("reason",)), f"{work}/to_send", version))
+    send(stored.select("key", "value"))
+    return stored
+
+
+def file_topic(stored: DataFrame, folder: str) -> tuple[Callable[[], DataFrame], Callable[[DataFrame], None]]:
+    """A topic of stored messages and of those appended as files in ``folder``: how to read it and how to append."""
+    spark = stored.sparkSession
+
+    def read() -> DataFrame:
+        paths = [path for _, path in files.committed_versions(spark, folder)]
+        return stored.unionByName(spark.read.parquet(*paths), allowMissingColumns=True) if paths else stored
+
+    def append(messages: DataFrame) -> None:
+        rows = messages.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+        files.write_version(rows, folder, (files.latest_version(spark, folder) or 0) + 1)
+
+    return read, append
+
+
+def republish_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of the log that did not reach the topic intact, sent again."""
+    work = new_run_dir(spark, "republish")
+    read, append = file_topic(tables.change_messages(spark, data_dir), f"{work}/topic")
+    return republish(spark, tables.user_changes(spark, data_dir), read, append, work)
+
+
 # --- compaction ---------------------------------------------------------------------------
 
 BATCH_BITS = 20

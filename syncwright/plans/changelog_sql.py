@@ -239,3 +239,20 @@ STREAM_CHANGE_LATENCY = "WITH " + MESSAGES + r"""
 )
 SELECT hour, count(*) AS messages, avg(lag) AS avg_lag_s, max(lag) AS max_lag_s FROM l GROUP BY hour
 """
+
+REPUBLISH_LOST_CHANGES = "WITH " + MESSAGES + r"""
+, log AS (
+  SELECT DISTINCT seq, op, (changed_at AT TIME ZONE 'UTC')::TIMESTAMP AS changed_at, user_id, login, gravatar_id, url, avatar_url
+  FROM user_changes
+),
+arrived AS (
+  SELECT DISTINCT l.seq FROM log l JOIN decoded d ON d.usable AND d.seq = l.seq AND d.op = l.op AND d.changed_at = l.changed_at
+    AND d.user_id = l.user_id AND d.login = l.login AND d.gravatar_id IS NOT DISTINCT FROM l.gravatar_id
+    AND d.url IS NOT DISTINCT FROM l.url AND d.avatar_url IS NOT DISTINCT FROM l.avatar_url
+)
+SELECT seq, CASE WHEN seq IN (SELECT seq FROM decoded WHERE usable) THEN 'altered' ELSE 'lost' END AS reason,
+  user_id::VARCHAR AS key,
+  json_object('seq', seq, 'op', op, 'changed_at', strftime(changed_at, '%Y-%m-%dT%H:%M:%S.%fZ'), 'user_id', user_id,
+              'login', login, 'gravatar_id', gravatar_id, 'url', url, 'avatar_url', avatar_url)::VARCHAR AS value
+FROM log WHERE seq NOT IN (SELECT seq FROM arrived)
+"""

@@ -7,6 +7,9 @@ state) put their files in a fresh folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -304,6 +307,93 @@ def kv_refresh_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# --- repair of both replicas ----------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class Replica:
+    """A store as two functions: ``read`` gives its present content and ``write`` applies writes to it.
+
+    Documents are read as (oid, doc) and written as op, oid, user_id and doc. The key-value store is
+    read as its pairs and its set members, and written as op, key and value. Any store will do.
+    """
+
+    read: Callable
+    write: Callable[[DataFrame], None]
+
+
+def document_files(stored: DataFrame, folder: str, spec: TableSpec = USERS) -> Replica:
+    """An export of documents, read in place, with the writes to it as files in ``folder``."""
+    spark = stored.sparkSession
+
+    def read() -> DataFrame:
+        paths = [path for _, path in files.committed_versions(spark, folder)]
+        if not paths:
+            return stored.select("oid", "doc")
+        written = latest_per_key(spark.read.parquet(*paths), "oid", ["version"])
+        kept = stored.select("oid", "doc").join(written.select("oid"), "oid", "left_anti")
+        return kept.unionByName(written.where("op <> 'delete'").select("oid", "doc"))
+
+    def write(writes: DataFrame) -> None:
+        version = (files.latest_version(spark, folder) or 0) + 1
+        new = F.substring(F.sha2(F.concat_ws(":", F.lit(version), spec.key), 256), 1, 24)
+        rows = writes.select("op", F.coalesce("oid", new).alias("oid"), "doc", F.lit(version).alias("version"))
+        files.write_version(rows, folder, version)
+
+    return Replica(read, write)
+
+
+def kv_files(pairs: DataFrame, members: DataFrame, store: str) -> Replica:
+    """A dump of the key-value store, read in place, with the writes to it as files under ``store``."""
+    spark = pairs.sparkSession
+
+    def write(writes: DataFrame) -> None:
+        files.write_version(writes, f"{store}/writes", (files.latest_version(spark, f"{store}/writes") or 0) + 1)
+
+    return Replica(lambda: kv_store_state(spark, store, pairs, members), write)
+
+
+REPLICA_WRITES = {"documents": ("insert", "replace", "delete"), "kv": ("set", "del", "sadd", "srem")}
+
+
+def repair(spark: SparkSession, rows: DataFrame, documents: Replica, kv: Replica, work: str, spec: TableSpec = USERS) -> DataFrame:
+    """Write to both replicas only what differs from ``rows``, read them back and report.
+
+    Returns target, op, writes (needed before) and remaining (needed after, 0 if all went well). What
+    to write is settled and kept under ``work`` first. After a stop, run it again: it finds what is still to do.
+    """
+
+    def needed() -> dict[str, DataFrame]:
+        """The writes still to do, as stored rows."""
+        deltas = {
+            "documents": reconcile.doc_upsert_delta(rows, documents.read(), spec),
+            "kv": reconcile.kv_refresh_delta(rows, *kv.read(), spec),
+        }
+        stored = {}
+        for target, delta in deltas.items():
+            version = (files.latest_version(spark, f"{work}/{target}_needed") or 0) + 1
+            stored[target] = spark.read.parquet(files.write_version(delta, f"{work}/{target}_needed", version))
+        return stored
+
+    def counts(writes: dict[str, DataFrame]) -> dict[tuple[str, str], int]:
+        return {(target, r["op"]): r["count"] for target, w in writes.items() for r in w.groupBy("op").count().collect()}
+
+    writes = needed()
+    documents.write(writes["documents"])
+    kv.write(writes["kv"])
+    before, after = counts(writes), counts(needed())
+    report = [(t, op, before.get((t, op), 0), after.get((t, op), 0)) for t, ops in REPLICA_WRITES.items() for op in ops]
+    return spark.createDataFrame(report, "target string, op string, writes bigint, remaining bigint")
+
+
+def repair_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the exported documents and the key-value dump in line with src_users; how many writes that took."""
+    work = new_run_dir(spark, "repair")
+    documents = document_files(tables.doc_users(spark, data_dir), f"{work}/documents")
+    kv = kv_files(tables.kv_strings(spark, data_dir), tables.kv_members(spark, data_dir), f"{work}/kv")
+    return repair(spark, tables.src_users(spark, data_dir), documents, kv, work)
+
+
 # --- bulk copy to both targets ---------------------------------------------------------------
 
 DOC_TEXT_SCHEMA = "doc string"

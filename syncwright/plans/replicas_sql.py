@@ -370,3 +370,12 @@ LEFT JOIN matched m ON m.user_id = d.user_id AND m.target = t.target
 GROUP BY ALL
 """
 )
+
+REPAIR_REPLICAS = f"""
+WITH d AS ({DOC_UPSERT_DELTA}), k AS ({KV_REFRESH_DELTA}),
+n AS (SELECT 'documents' AS target, op, count(*) AS writes FROM d GROUP BY op UNION ALL SELECT 'kv', op, count(*) FROM k GROUP BY op)
+SELECT o.target, o.op, coalesce(n.writes, 0) AS writes, 0::BIGINT AS remaining
+FROM (VALUES ('documents', 'insert'), ('documents', 'replace'), ('documents', 'delete'), ('kv', 'set'), ('kv', 'del'),
+             ('kv', 'sadd'), ('kv', 'srem')) o(target, op)
+LEFT JOIN n ON n.target = o.target AND n.op = o.op
+"""

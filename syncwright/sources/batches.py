@@ -1,0 +1,63 @@
+"""A table that arrives in batches and is settled per key when it is read.
+
+Each batch is a folder of its own, so a repeated batch cannot count twice. Now and then the
+newest batches are merged into one, and merged batches again into wider ones. Every row is therefore
+rewritten once per level, not at each merge, and a read opens few folders.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from syncwright.sources import files
+
+
+class BatchTable:
+    """Rows under ``path``; ``settle`` keeps the row that counts for each key and must not mind rows it sees twice."""
+
+    def __init__(self, spark: SparkSession, path: str, settle: Callable[[DataFrame], DataFrame], width: int = 20):
+        self.spark = spark
+        self.path = path
+        self.settle = settle
+        self.width = max(2, width)
+
+    def _level(self, level: int) -> str:
+        return self.path if level == 0 else f"{self.path}_folded{level if level > 1 else ''}"
+
+    def _pieces(self) -> list[tuple[int, int, str]]:
+        """The folders that together hold every batch, oldest first: level, last batch, folder."""
+        height = 0
+        while files.exists(self.spark, self._level(height + 1)):
+            height += 1
+        pieces, upto = [], -1
+        for level in range(height, -1, -1):
+            for version, folder in files.committed_versions(self.spark, self._level(level), after=upto):
+                pieces.append((level, version, folder))
+                upto = version
+        return pieces
+
+    def write(self, rows: DataFrame, batch: int) -> str:
+        """Store ``rows`` as ``batch``; a batch that is stored already stays as it is."""
+        return files.write_version(rows, self.path, batch)
+
+    def rows(self) -> DataFrame | None:
+        """Everything stored, also rows that no longer count; None before the first batch."""
+        folders = [folder for _, _, folder in self._pieces()]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def read(self) -> DataFrame | None:
+        rows = self.rows()
+        return None if rows is None else self.settle(rows)
+
+    def fold(self) -> None:
+        """Merge the batches since the last merge, and as many levels above as have ``width`` pieces to merge."""
+        level, least = 1, 1
+        while True:
+            pieces = [piece for piece in self._pieces() if piece[0] < level]
+            if len(pieces) < least:
+                return
+            merged = self.settle(self.spark.read.parquet(*[folder for _, _, folder in pieces]))
+            files.write_version(merged, self._level(level), pieces[-1][1])
+            level, least = level + 1, self.width

@@ -27,15 +27,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
-    """Version numbers under ``base`` whose write completed."""
+def committed_versions(spark: SparkSession, base: str, after: int = -1) -> list[tuple[int, str]]:
+    """Version numbers above ``after`` under ``base`` whose write completed, and their folders."""
     fs, jpath, jvm = _fs(spark, base)
     if not fs.exists(jpath):
         return []
     out = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
+        if status.isDirectory() and name.startswith("v=") and int(name[2:].split(".")[0]) > after:
             done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(done):
                 out.append((int(name[2:].split(".")[0]), status.getPath().toString()))
@@ -48,7 +48,7 @@ def latest_version(spark: SparkSession, base: str) -> int | None:
 
 
 def committed_path(spark: SparkSession, base: str, version: int) -> str | None:
-    for number, path in committed_versions(spark, base):
+    for number, path in committed_versions(spark, base, after=version - 1):
         if number == version:
             return path
     return None

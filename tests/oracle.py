@@ -57,6 +57,8 @@ def _norm(value, as_json: bool = False):
         return int(value) if value == value.to_integral_value() else float(value)
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         value = value.tolist()
+    if isinstance(value, dict):
+        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, bytes):
