@@ -6,10 +6,12 @@ import pytest
 
 from syncwright.functions.jsontext import kinds_of, pretty_text
 from syncwright.operators.parsing import parse_change_messages
+from syncwright.operators.versions import latest_per_key
 from syncwright.plans import changelog, loading, replicas
 from syncwright.session import new_run_dir
 from syncwright.sources import files
-from syncwright.streaming.jobs import ChangeSync
+from syncwright.sources.batches import BatchTable
+from syncwright.streaming.jobs import RAW_EVENT_SCHEMA, ChangeSync, RepositoryCache
 
 USER = "user_id long, login string, gravatar_id string, url string, avatar_url string"
 LOG = f"seq long, op string, changed_at timestamp, {USER}"
@@ -129,3 +131,86 @@ def test_targets_survive_folds_and_new_checkpoints(spark):
         stream = spark.readStream.schema(MESSAGE).parquet(f"{root}/in_{name}")
         ChangeSync(spark, root, fold_every=1).run(stream, f"{root}/checkpoint_{name}")
     assert {(r.key, r.value) for r in sync.kv().collect()} == {("user:1:login", "a"), ("user:2:login", "a"), ("user:2:url", "new")}
+
+
+def test_a_stopped_repair_is_completed_by_the_next(spark, monkeypatch):
+    work = new_run_dir(spark, "test_repair")
+    users = spark.createDataFrame([(1, "a", None, "u", None), (2, "b", None, None, None), (3, "c", None, None, None)], USER)
+    stored = [("o1", '{"user_id": 1, "login": "a", "url": "u", "more": 1}'), ("o2", '{"user_id": 2, "login": "x"}'), ("o9", '{"user_id": 9, "login": "z"}')]
+    documents = replicas.document_files(spark.createDataFrame(stored, "oid string, doc string"), f"{work}/documents")
+    pairs = spark.createDataFrame([("user:1:login", "a"), ("user:9:login", "z"), ("repo:1:name", "r")], "key string, value string")
+    kv = replicas.kv_files(pairs, spark.createDataFrame([("user_id", "user:9")], "set_key string, member string"), f"{work}/kv")
+
+    def stop(writes):
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        replicas.repair(spark, users, documents, replicas.Replica(kv.read, stop), work)
+    report = {(r.target, r.op): (r.writes, r.remaining) for r in replicas.repair(spark, users, documents, kv, work).collect()}
+    assert report == {
+        ("documents", "insert"): (0, 0), ("documents", "replace"): (0, 0), ("documents", "delete"): (0, 0),
+        ("kv", "set"): (3, 0), ("kv", "del"): (1, 0), ("kv", "sadd"): (3, 0), ("kv", "srem"): (1, 0),
+    }
+    found = {r.oid: json.loads(r.doc) for r in documents.read().collect()}
+    assert found["o1"]["more"] == 1 and found["o2"]["login"] == "b" and "o9" not in found and len(found) == 3
+    assert ("repo:1:name", "r") in [tuple(r) for r in kv.read()[0].collect()]
+
+
+def test_what_was_sent_again_is_not_sent_twice(spark):
+    work = new_run_dir(spark, "test_republish")
+    log = spark.createDataFrame([change(1, 1), change(2, 2), change(2, 2), change(3, 3)], LOG).selectExpr(
+        "seq", "op", "timestamp'2025-01-01 00:00:00.000001' AS changed_at", "user_id", "login", "gravatar_id", "url", "avatar_url"
+    )
+    at = "2025-01-01T00:00:00.000001Z"
+    sent = spark.createDataFrame([message(0, 1, 1, url="u", changed_at=at), message(1, 2, 2, url="other", changed_at=at)], MESSAGE)
+    read, append = changelog.file_topic(sent, f"{work}/topic")
+    found = changelog.republish(spark, log, read, append, work)
+    assert {(r.seq, r.reason, r.key) for r in found.collect()} == {(2, "altered", "2"), (3, "lost", "3")}
+    assert changelog.republish(spark, log, read, append, work).count() == 0
+
+
+def test_batches_merge_by_level_and_keep_the_answer(spark):
+    path = new_run_dir(spark, "test_levels") + "/rows"
+    table = BatchTable(spark, path, lambda rows: latest_per_key(rows, "k", ["seq"]), width=2)
+    for batch in range(5):
+        table.write(spark.createDataFrame([(batch % 2, batch), (10 + batch, batch)], "k long, seq long"), batch)
+        table.fold()
+    assert {(r.k, r.seq) for r in table.read().collect()} == {(0, 4), (1, 3), *((10 + b, b) for b in range(5))}
+    # The widest merge holds the first batches once; later ones were not rewritten with them.
+    assert files.committed_versions(spark, f"{path}_folded3") and len(table._pieces()) < 5
+
+
+def test_a_writer_gets_each_latest_row_with_its_seq(spark):
+    root, got = new_run_dir(spark, "test_writer"), []
+    sync = ChangeSync(spark, root, writers={"kv": lambda rows, version: got.extend((version, r.key, r.value, r.seq) for r in rows.collect())})
+    sync.start_from(spark.createDataFrame([], USER))
+    spark.createDataFrame([message(0, 7, 1, url="old"), message(1, 8, 1, url="new")], MESSAGE).write.parquet(f"{root}/in")
+    sync.run(spark.readStream.schema(MESSAGE).parquet(f"{root}/in"), f"{root}/checkpoint")
+    assert sorted(got) == [
+        (1, "user:1:avatar_url", None, 8), (1, "user:1:gravatar_url", None, 8), (1, "user:1:login", "a", 8), (1, "user:1:url", "new", 8)
+    ]
+
+
+def test_repositories_follow_events_over_batches(spark):
+    root = new_run_dir(spark, "test_cache")
+
+    def event(number, repo, name, second):
+        # An event line made up for the test.
+        return json.dumps({
+            "id": str(number), "type": "PushEvent", "actor": {"id": 1}, "repo": {"id": repo, "name": name}, "created_at": f"2025-01-01T00:00:{second:02d}Z",
+        })
+
+    cache = RepositoryCache(spark, root, fold_every=2)
+    batches = [
+        [("b", 1, event(1, 5, "old", 1)), ("b", 2, event(2, 6, "moved", 2))],
+        [("c", 1, event(1, 5, "old", 1)), ("c", 2, event(3, 5, "new", 3))],
+        [("a", 1, event(2, 7, "right", 2))],  # an earlier line of event 2 names another repository
+    ]
+    for number, lines in enumerate(batches):
+        cache.apply_batch(spark.createDataFrame(lines, RAW_EVENT_SCHEMA), number)
+        cache.apply_batch(spark.createDataFrame(lines, RAW_EVENT_SCHEMA), number)  # a batch that is repeated after a stop
+    assert {r.key: r.value for r in cache.kv().collect()} == {
+        "repo:5:name": "new", "repo:5:events": "2", "repo:5:last_event_at": "2025-01-01T00:00:03.000000Z",
+        "repo:7:name": "right", "repo:7:events": "1", "repo:7:last_event_at": "2025-01-01T00:00:02.000000Z",
+    }
+    assert {r.member for r in cache.members().collect()} == {"repo:5", "repo:7"}
