@@ -21,10 +21,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def kv_key(spec: TableSpec, id_col: Column | str, field: str) -> Column:
-    return F.concat(F.lit(f"{spec.entity}:"), _c(id_col).cast("string"), F.lit(f":{field}"))
-
-
 def set_member(spec: TableSpec, id_col: Column | str) -> Column:
     return F.concat(F.lit(f"{spec.entity}:"), _c(id_col).cast("string"))
 

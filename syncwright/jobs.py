@@ -3,102 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syncwright.plans import activity, changelog, loading, replicas
 from syncwright.streaming import jobs as streaming
 
-Job = Callable[[SparkSession, str], DataFrame]
-
-JOBS: dict[str, Job] = {
-    # reshaping
-    "scan_source_users": replicas.scan_source_users,
-    "users_to_documents": replicas.users_to_documents,
-    "users_to_kv_pairs": replicas.users_to_kv_pairs,
-    "users_to_set_members": replicas.users_to_set_members,
-    "kv_to_user_rows": replicas.kv_to_user_rows,
-    "docs_to_user_rows": replicas.docs_to_user_rows,
-    "transform_rows": replicas.transform_rows,
-    "generate_users": replicas.generate_users,
-    # replica checks
-    "kv_lookup_check": replicas.kv_lookup_check,
-    "repo_kv_lookup_check": replicas.repo_kv_lookup_check,
-    "kv_field_status_counts": replicas.kv_field_status_counts,
-    "set_membership_check": replicas.set_membership_check,
-    "stale_kv_keys": replicas.stale_kv_keys,
-    "orphan_set_members": replicas.orphan_set_members,
-    "kv_size_by_field": replicas.kv_size_by_field,
-    "sampled_mismatch_rate": replicas.sampled_mismatch_rate,
-    "missing_user_records": replicas.missing_user_records,
-    "mismatched_user_fields": replicas.mismatched_user_fields,
-    "count_reconcile": replicas.count_reconcile,
-    "validate_replicas": replicas.validate_replicas,
-    "validate_repositories_kv": replicas.validate_repositories_kv,
-    "replica_drift_by_day": replicas.replica_drift_by_day,
-    "bucketed_diff_summary": replicas.bucketed_diff_summary,
-    "duplicate_user_keys": replicas.duplicate_user_keys,
-    "check_user_documents": replicas.check_user_documents,
-    "doc_field_type_profile": replicas.doc_field_type_profile,
-    "schema_audit": replicas.schema_audit,
-    # writes to the replicas and the tables
-    "doc_upsert_delta": replicas.doc_upsert_delta,
-    "kv_refresh_delta": replicas.kv_refresh_delta,
-    "bulk_sync_users": replicas.bulk_sync_users,
-    "repair_replicas": replicas.repair_replicas,
-    "bootstrap_tables": replicas.bootstrap_tables,
-    "load_users_from_files": loading.load_users_from_files,
-    "load_audit": loading.load_audit,
-    "load_field_rejects": loading.load_field_rejects,
-    # change log and change topic
-    "apply_change_log": changelog.apply_change_log,
-    "user_state_as_of": changelog.user_state_as_of,
-    "user_version_history": changelog.user_version_history,
-    "read_change_log_range": changelog.read_change_log_range,
-    "field_change_counts": changelog.field_change_counts,
-    "change_log_replays": changelog.change_log_replays,
-    "late_changes": changelog.late_changes,
-    "hot_change_keys": changelog.hot_change_keys,
-    "snapshot_diff_counts": changelog.snapshot_diff_counts,
-    "capture_user_changes": changelog.capture_user_changes,
-    "publish_change_log": changelog.publish_change_log,
-    "republish_lost_changes": changelog.republish_lost_changes,
-    "compact_change_batches": changelog.compact_change_batches,
-    "decode_change_messages": changelog.decode_change_messages,
-    "malformed_messages": changelog.malformed_messages,
-    "message_replays": changelog.message_replays,
-    "approx_change_latency_percentiles": changelog.approx_change_latency_percentiles,
-    # activity events
-    "ingest_raw_events": activity.ingest_raw_events,
-    "escape_control_chars": activity.escape_control_chars,
-    "pretty_print_events": activity.pretty_print_events,
-    "write_pretty_json_files": activity.write_pretty_json_files,
-    "extract_users_from_events": activity.extract_users_from_events,
-    "extract_repositories_from_events": activity.extract_repositories_from_events,
-    "upsert_users_from_events": activity.upsert_users_from_events,
-    "actor_login_drift": activity.actor_login_drift,
-    "new_users_from_events": activity.new_users_from_events,
-    "events_enriched_with_users": activity.events_enriched_with_users,
-    "active_users_missing_from_replicas": activity.active_users_missing_from_replicas,
-    "daily_active_users": activity.daily_active_users,
-    "repo_daily_event_counts": activity.repo_daily_event_counts,
-    "top_actors": activity.top_actors,
-    "approx_distinct_actors_per_day": activity.approx_distinct_actors_per_day,
-    "approx_top_repos": activity.approx_top_repos,
-    "late_events": activity.late_events,
-    "event_duplicates": activity.event_duplicates,
-    "event_payload_keys": activity.event_payload_keys,
-    "fork_roots": activity.fork_roots,
-    "user_activity_documents": activity.user_activity_documents,
-    "events_with_user_version": activity.events_with_user_version,
-    "pull_requests_from_events": activity.pull_requests_from_events,
-    # streaming
-    "stream_sync_users": streaming.stream_sync_users,
-    "stream_document_sync": streaming.stream_document_sync,
-    "stream_latest_user_state": streaming.stream_latest_user_state,
-    "stream_enrich_changes": streaming.stream_enrich_changes,
-    "stream_change_latency": streaming.stream_change_latency,
-    "stream_ingest_events": streaming.stream_ingest_events,
-    "stream_event_counts_per_minute": streaming.stream_event_counts_per_minute,
-    "stream_repository_cache": streaming.stream_repository_cache,
+#: Every public function of these modules that takes a session and a folder is a job.
+JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    name: job
+    for module in (replicas, loading, changelog, activity, streaming)
+    for name, job in vars(module).items()
+    if isfunction(job) and not name.startswith("_") and list(signature(job).parameters) == ["spark", "data_dir"]
 }

@@ -208,38 +208,31 @@ def fork_links(events: DataFrame) -> DataFrame:
 
 
 def resolve_roots(spark: SparkSession, links: DataFrame) -> DataFrame:
-    """Root and depth of every child by pointer jumping: each round joins the table
-    with itself so the distance covered doubles; a chain of length L settles in
-    about log2(L) rounds. A node still short of a parentless node once its
-    distance exceeds the number of links is on (or leads into) a cycle and gets
-    null root and depth. Lineage is cut with a reliable checkpoint every round.
+    """Root and depth of every child by pointer jumping.
+
+    Each round a node takes over the pointer of the node it points to, so the distance covered
+    doubles and a chain of length L settles in about log2(L) rounds. Nodes that reached a
+    parentless node are set aside; a round moves and writes only the others. Those whose distance
+    exceeds the number of links are on a cycle, or lead into one, and get null root and depth.
     """
     shared_dir(spark)
     # The links come from parsing every event; materialise them once so the
     # rounds below do not parse again.
     links = links.checkpoint()
     n_links = links.count()
-    state = links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth"))
-    state = state.checkpoint()
-    known = links.select(F.col("child").alias("anc"), F.lit(True).alias("_has_parent"))
-    while True:
-        step = state.join(known, "anc", "left")
-        pending = step.where(F.col("_has_parent").isNotNull() & (F.col("depth") <= F.lit(n_links))).limit(1).count()
-        if pending == 0:
-            break
-        jump = state.select(F.col("node").alias("anc"), F.col("anc").alias("_next"), F.col("depth").alias("_d"))
-        state = state.join(jump, "anc", "left").select(
-            "node",
-            F.coalesce("_next", "anc").alias("anc"),
-            (F.col("depth") + F.coalesce("_d", F.lit(0))).alias("depth"),
-        ).checkpoint()
-    final = state.join(known, "anc", "left")
-    settled = F.col("_has_parent").isNull()
-    return final.select(
-        F.col("node").alias("repo_id"),
-        F.when(settled, F.col("anc")).alias("root_id"),
-        F.when(settled, F.col("depth")).cast("int").alias("depth"),
-    )
+    parents = links.select(F.col("child").alias("anc"), F.lit(True).alias("goes_on"))
+
+    def parted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = rows.join(parents, "anc", "left").select("node", "anc", "depth", "goes_on").checkpoint()
+        return rows.where("goes_on IS NULL").drop("goes_on"), rows.where("goes_on").drop("goes_on")
+
+    settled, active = parted(links.select(F.col("child").alias("node"), F.col("parent").alias("anc"), F.lit(1).cast("bigint").alias("depth")))
+    while active.where(F.col("depth") <= F.lit(n_links)).limit(1).count():
+        pointers = settled.unionByName(active).select(F.col("node").alias("anc"), F.col("anc").alias("further"), F.col("depth").alias("more"))
+        done, active = parted(active.join(pointers, "anc").select("node", F.col("further").alias("anc"), (F.col("depth") + F.col("more")).alias("depth")))
+        settled = settled.unionByName(done)
+    found = settled.select(F.col("node").alias("repo_id"), F.col("anc").alias("root_id"), F.col("depth").cast("int").alias("depth"))
+    return found.unionByName(active.select(F.col("node").alias("repo_id")), allowMissingColumns=True)
 
 
 def approx_distinct_actors(lines: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.timecols import micros_between, utc_iso_micros
 from syncwright.operators.versions import first_per_key, latest_per_key
+from syncwright.session import shared_dir
 from syncwright.spec import USERS, TableSpec
 
 def distinct_versions(changes: DataFrame) -> DataFrame:
@@ -99,27 +100,18 @@ def hot_keys(changes: DataFrame, top: int = 10, spec: TableSpec = USERS) -> Data
     return spark.createDataFrame(rows, f"rank int, {spec.key} bigint, versions bigint, share double")
 
 
-MAX_BLOCKS = 100_000
+def in_order_blocks(rows: DataFrame, order: str, blocks: int | None = None) -> DataFrame:
+    """``rows`` with ``_block``, numbering ranges of ``order`` that hold about as many rows each, upwards.
 
-
-def _block_width(changes: DataFrame, rows_per_block: int) -> tuple[int, int]:
-    """(lowest seq, block width) for cutting the seq range into blocks of about
-    ``rows_per_block`` rows, and never more than ``MAX_BLOCKS`` blocks, so the
-    per-block tables stay small enough to broadcast."""
-    stats = changes.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0] or 0, stats[1] or 0, stats[2] or 0
-    blocks = min(MAX_BLOCKS, max(1, -(-n // rows_per_block)))
-    width = max(1, -(-(hi - lo + 1) // blocks))
-    return lo, width
-
-
-def _block_of(seq: F.Column, lo: int, width: int) -> F.Column:
-    """Block number of a seq; computed in decimal so no seq range can overflow."""
-    offset = seq.cast("decimal(38,0)") - F.lit(lo).cast("decimal(38,0)")
-    return F.floor(offset / F.lit(width)).cast("bigint")
+    Spark samples the ranges' bounds, so gaps and dense stretches make no block larger. There are as many
+    as shuffle partitions, or ``blocks``. The result is written once, as its users read it twice.
+    """
+    shared_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(blocks, order) if blocks else rows.repartitionByRange(order)
+    return ranged.withColumn("_block", F.spark_partition_id()).checkpoint()
 
 
-def late_versions(changes: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
+def late_versions(changes: DataFrame, blocks: int | None = None) -> DataFrame:
     """Versions whose commit time is earlier than that of some version with a lower seq.
 
     ``prior_max`` (the latest commit time among all lower seqs) is a prefix maximum
@@ -128,12 +120,9 @@ def late_versions(changes: DataFrame, rows_per_block: int = 1_000_000) -> DataFr
     prefix over the (few) block maxima is taken on that small table, and the
     prefix inside each block runs as a window partitioned by block.
     """
-    versions = distinct_versions(changes).select("seq", "user_id", "changed_at")
-    lo, width = _block_width(versions, rows_per_block)
-    blocked = versions.withColumn("_block", _block_of(F.col("seq"), lo, width))
+    blocked = in_order_blocks(distinct_versions(changes).select("seq", "user_id", "changed_at"), "seq", blocks)
     block_max = blocked.groupBy("_block").agg(F.max("changed_at").alias("_bmax"))
-    # One row per block (at most MAX_BLOCKS): this prefix window and the
-    # broadcast below are bounded by that count, not by the log.
+    # One row per block: this prefix window and the broadcast below are bounded by that count, not by the log.
     before_block = block_max.select(
         "_block", F.max("_bmax").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior_blocks")
     )
@@ -148,7 +137,7 @@ def late_versions(changes: DataFrame, rows_per_block: int = 1_000_000) -> DataFr
     )
 
 
-def next_in_key(versions: DataFrame, key: str, order: str, rows_per_block: int = 1_000_000) -> DataFrame:
+def next_in_key(versions: DataFrame, key: str, order: str, blocks: int | None = None) -> DataFrame:
     """Adds ``next_<order>``: the smallest higher ``order`` value of the same key.
 
     A key may hold a large share of all rows, so rows are windowed per
@@ -156,8 +145,7 @@ def next_in_key(versions: DataFrame, key: str, order: str, rows_per_block: int =
     the first value of the key's next block, found on the much smaller table
     of per-(key, block) minima.
     """
-    lo, width = _block_width(versions.select(F.col(order).alias("seq")), rows_per_block)
-    blocked = versions.withColumn("_block", _block_of(F.col(order), lo, width))
+    blocked = in_order_blocks(versions, order, blocks)
     inside = F.lead(order).over(Window.partitionBy(key, "_block").orderBy(order))
     block_first = blocked.groupBy(key, "_block").agg(F.min(order).alias("_first"))
     following = block_first.select(

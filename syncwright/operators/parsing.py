@@ -38,21 +38,6 @@ def _json_value_text(text: Column, kind: Column) -> Column:
     return F.when(kind == "string", quoted).when(kind == "absent", F.lit(None)).otherwise(text)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a per-row Python step at least one task per core.
-
-    A small input can arrive as fewer splits than there are cores (one Parquet
-    row group is one split), which would leave the strict JSON check on a few
-    cores. Large inputs already have many splits and pass through unchanged.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 EVENT_KIND_MEMBERS = ["id", "type", "payload"]
 EVENT_INTS = {"actor_id": "actor.id", "repo_id": "repo.id"}
 EVENT_TEXTS = {"id_text": "id", "created_at_text": "created_at"}
@@ -84,7 +69,7 @@ def parse_event_lines(
     parse: null unless the value is a 64-bit integer, or a string.
     """
     ints, texts = ints or {}, texts or {}
-    escaped = spread(raw).select("file_name", "line_no", escape_control_chars("line").alias("line"))
+    escaped = raw.select("file_name", "line_no", escape_control_chars("line").alias("line"))
     facts = json_facts(
         "line", EVENT_KIND_MEMBERS, EVENT_INTS | ints, EVENT_TEXTS | texts, members="payload" if payload_members else None
     )
@@ -184,7 +169,7 @@ def parse_change_messages(messages: DataFrame) -> DataFrame:
     """
     # A missing value breaks no encoding: it is no JSON object.
     utf8 = F.coalesce(F.is_valid_utf8(F.col("value")), F.lit(True))
-    with_text = spread(messages).select(
+    with_text = messages.select(
         "partition", "offset", "timestamp", "key", "value",
         utf8.alias("utf8"),
         F.when(utf8, F.col("value").cast("string")).alias("_text"),
@@ -228,7 +213,7 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
     within 64 bits), login, gravatar_id, url, avatar_url (JSON text for
     non-string values, null when absent), and the kinds of the user fields.
     """
-    parsed = spread(docs).select(
+    parsed = docs.select(
         "oid", "doc", json_member_kinds("doc").alias("kinds"), F.from_json("doc", DOCUMENT_SCHEMA).alias("_d")
     )
     kinds = F.col("kinds")
@@ -271,7 +256,7 @@ def parse_json_records(
     ``control_chars`` is false.
     """
     options = {"allowUnquotedControlChars": "true"} if control_chars else {}
-    checked = spread(df).select(
+    checked = df.select(
         "*",
         json_kinds(column, [], control_chars).alias("_kinds"),
         F.from_json(F.col(column), schema, options).alias("parsed"),

@@ -530,8 +530,8 @@ def sampled_mismatch_rate(rows: DataFrame, pairs: DataFrame, seed: int = 7, spec
     k = spec.key
     n_users = rows.count()
     p = min(1.0, max(0.01, 1000.0 / max(n_users, 1)))
-    # rand(seed) is deterministic for a given input split, so both uses see one sample.
-    sample = rows.where(F.rand(seed) < F.lit(p)) if p < 1.0 else rows
+    # A hash of the id draws the same users wherever and however often the rows are read.
+    sample = rows.where(F.xxhash64(F.lit(seed), k) / F.lit(2.0**64) + 0.5 < F.lit(p)) if p < 1.0 else rows
     keys = kv_field_rows(pairs, spec).join(sample.select(k), k, "left_semi")
     flagged = faulty_users(sample, keys.select("key", "value"), spec)
     out = flagged.agg(F.count(F.lit(1)).alias("sampled"), F.count_if("faulty").alias("faulty"))

@@ -42,10 +42,3 @@ def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str])
         .agg(F.min_by(F.struct(*others), _order(order)).alias("_w"))
         .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
     )
-
-
-def snapshot_versions(snapshot: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Snapshot rows as versions with seq 0, united with distinct change-log versions."""
-    base = snapshot.select(F.lit(0).cast("bigint").alias("seq"), *columns)
-    log = changes.select("seq", *columns)
-    return base.unionByName(log)

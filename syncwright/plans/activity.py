@@ -95,7 +95,7 @@ def escape_control_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pretty_print_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line in four-space indented JSON (null when the line is not exactly one JSON value)."""
-    raw = parsing.spread(tables.raw_events(spark, data_dir))
+    raw = tables.raw_events(spark, data_dir)
     return raw.select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
 
 
@@ -114,7 +114,7 @@ def write_pretty_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
     """Write the pretty form of every valid line as UTF-8 text records separated by
     the ASCII record separator (which JSON text always escapes), read the files
     back and check they hold exactly the same multiset of records."""
-    rows = parsing.spread(raw).select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
+    rows = raw.select("file_name", "line_no", pretty_json(escape_text("line")).alias("pretty"))
     rows = rows.where(F.col("pretty").isNotNull())
     stored = f"{path}/rows"
     rows.write.parquet(stored)

@@ -24,11 +24,9 @@ from syncwright.spec import REPOSITORIES, REPOSITORY_NAMES, USERS, TableSpec
 
 
 def scan_source_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole relational users table, read in parallel with its declared schema
-    (a small table is spread into ranges of user_id; a relational source would use
-    ``sources.jdbc.jdbc_scan``, which reads key ranges in parallel)."""
-    path = tables.table_path(data_dir, "src_users")
-    return tables.read_in_key_ranges(spark, path, USERS.schema, USERS.key).select(*USERS.columns)
+    """The whole relational users table with its declared schema, one task per split of the
+    files. From a database, ``sources.jdbc.jdbc_scan`` reads it in key ranges."""
+    return spark.read.schema(USERS.schema).parquet(tables.table_path(data_dir, "src_users")).select(*USERS.columns)
 
 
 def users_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:

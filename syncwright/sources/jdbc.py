@@ -1,8 +1,7 @@
 """Relational source and sink over JDBC.
 
-``jdbc_scan`` reads a table in parallel: the key range is found with one
-pushed-down ``min``/``max`` query and split into ``num_partitions`` ranges, each
-read by its own task; filters and column choices on the result are pushed into
+``jdbc_scan`` reads a table in parallel: the database cuts its keys into
+``num_partitions`` ranges of equally many rows, each read by its own task; filters and column choices on the result are pushed into
 the generated SQL by Spark. ``jdbc_append`` inserts in batches, one connection
 per partition, capped by ``num_partitions``.
 
@@ -16,13 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from syncwright.spec import TableSpec
 
 
-def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str]) -> tuple[int, int] | None:
-    """(min, max) of ``column``, computed by the database."""
-    query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
-    row = spark.read.jdbc(url, query, properties=properties).first()
-    if row is None or row[0] is None:
-        return None
-    return int(row[0]), int(row[1])
+def range_starts(table: str, column: str, ranges: int) -> str:
+    """A query for the first key of each of ``ranges`` ranges that hold equally many rows."""
+    tiles = f"SELECT {column} AS k, NTILE({ranges}) OVER (ORDER BY {column}) AS tile FROM {table} WHERE {column} IS NOT NULL"
+    return f"(SELECT MIN(k) AS k FROM ({tiles}) tiles GROUP BY tile) starts"
+
+
+def range_predicates(starts: list[int], column: str) -> list[str]:
+    """One condition per range; together they hold for every row exactly once, also for null keys and those added since."""
+    starts = sorted(set(starts))[1:]
+    if not starts:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(starts, starts[1:])]
+    return [f"({column} < {starts[0]} OR {column} IS NULL)", *between, f"{column} >= {starts[-1]}"]
 
 
 def jdbc_scan(
@@ -43,13 +48,9 @@ def jdbc_scan(
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
     column = partition_column or (spec.key if spec else None)
-    bounds = jdbc_bounds(spark, url, table, column, props) if column else None
-    if column and bounds:
-        lo, hi = bounds
-        df = spark.read.jdbc(
-            url, table, column=column, lowerBound=lo, upperBound=hi + 1,
-            numPartitions=max(1, min(num_partitions, hi - lo + 1)), properties=props,
-        )
+    if column:
+        starts = spark.read.jdbc(url, range_starts(table, column, num_partitions), properties=props).collect()
+        df = spark.read.jdbc(url, table, predicates=range_predicates([int(r[0]) for r in starts], column), properties=props)
     else:
         df = spark.read.jdbc(url, table, properties=props)
     if spec is not None:

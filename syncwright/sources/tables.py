@@ -73,17 +73,3 @@ def estimated_bytes(df: DataFrame) -> int | None:
     (an unknown size is reported as the largest long)."""
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return None if size >= 2**62 else size
-
-
-def read_in_key_ranges(spark: SparkSession, path: str, schema, key: str) -> DataFrame:
-    """Read a table with its declared schema, in parallel.
-
-    A large table arrives as many splits and is read as it is. A table smaller
-    than one split per core is spread into ranges of ``key`` (one task per core),
-    so work on it is never confined to one task.
-    """
-    df = spark.read.schema(schema).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartitionByRange(cores, key)
-    return df

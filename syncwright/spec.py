@@ -42,12 +42,6 @@ class TableSpec:
     def target_fields(self) -> list[str]:
         return [self.target_name(c) for c in self.value_columns]
 
-    def source_name(self, target_field: str) -> str:
-        for column in self.value_columns:
-            if self.target_name(column) == target_field:
-                return column
-        raise KeyError(target_field)
-
 
 USERS = TableSpec(
     name="users",

@@ -64,7 +64,7 @@ def test_version_history_matches_a_plain_window_with_many_blocks(spark):
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     snapshot = spark.createDataFrame([(u, f"s{u}", None, None, None) for u in range(1, 4)], USER_SCHEMA)
     versions = changes.all_versions(snapshot, changes.distinct_versions(log)).select("user_id", "seq")
-    got = sorted(tuple(r) for r in changes.next_in_key(versions, "user_id", "seq", rows_per_block=7).collect())
+    got = sorted(tuple(r) for r in changes.next_in_key(versions, "user_id", "seq", blocks=6).collect())
     by_user: dict[int, list[int]] = {}
     for uid, seq in {(r[3], r[0]) for r in rows} | {(u, 0) for u in range(1, 4)}:
         by_user.setdefault(uid, []).append(seq)
@@ -80,7 +80,7 @@ def test_version_history_matches_a_plain_window_with_many_blocks(spark):
 def test_late_versions_match_brute_force_with_many_blocks(spark):
     rows = _random_log(200, 7, seed=2)
     log = spark.createDataFrame(rows, LOG_SCHEMA)
-    got = sorted((r["seq"], r["lag_us"]) for r in changes.late_versions(log, rows_per_block=9).collect())
+    got = sorted((r["seq"], r["lag_us"]) for r in changes.late_versions(log, blocks=7).collect())
     versions = sorted({(r[0], r[2]) for r in rows})
     expected = []
     prior = None

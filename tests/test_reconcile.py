@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import uuid
 
+import duckdb
 from pyspark.sql import functions as F
 
 from syncwright.operators import constraints, reconcile, shapes
 from syncwright.plans import replicas
 from syncwright.session import new_run_dir
 from syncwright.sources import tables
+from syncwright.sources.jdbc import range_predicates, range_starts
 from syncwright.spec import USERS
 
 USER_SCHEMA = "user_id bigint, login string, gravatar_id string, url string, avatar_url string"
@@ -141,12 +143,49 @@ def test_kv_refresh_applied_twice_writes_nothing_the_second_time(spark):
     assert sorted(tuple(r) for r in members.collect()) == [("repo_id", "repo:1"), ("user_id", "user:1"), ("user_id", "user:2")]
 
 
-def test_sampled_rate_is_close_to_the_exact_rate(spark, sf01):
-    users, pairs = tables.src_users(spark, sf01), tables.kv_strings(spark, sf01)
+def test_sampled_rate_is_close_to_the_exact_rate(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    users, pairs = tables.src_users(spark, folder).persist(), tables.kv_strings(spark, folder).persist()
     exact = reconcile.faulty_users(users, pairs).agg(F.avg(F.col("faulty").cast("double"))).first()[0]
-    got = reconcile.sampled_mismatch_rate(users, pairs, seed=11).first()
-    assert got["sampled"] > 0
-    assert abs(got["rate_estimate"] - exact) <= 0.05
+    got = [reconcile.sampled_mismatch_rate(users, pairs, seed=seed).first() for seed in range(6)]
+    expected = max(1000, users.count() / 100)
+    assert all(0.85 * expected < r["sampled"] < 1.15 * expected for r in got) and len({r["faulty"] for r in got}) > 1
+    assert abs(sum(r["faulty"] for r in got) / sum(r["sampled"] for r in got) - exact) <= 0.01
+    assert reconcile.sampled_mismatch_rate(users.repartition(7), pairs, seed=0).first() == got[0]
+    users.unpersist(), pairs.unpersist()
+
+
+def test_schema_audit_names_every_difference(spark):
+    # The column url is absent, avatar_url has another type, and extra is not declared.
+    stored = spark.createDataFrame(
+        [(1, "a" * 256, None, 5, True), (2, None, "é" * 255, None, None)], "USER_ID bigint, login string, gravatar_id string, avatar_url int, extra boolean"
+    )
+    found = {r.column_name: tuple(r)[2:] for r in constraints.schema_audit({"users": stored}, {"users": USERS}).collect()}
+    assert found == {
+        "user_id": ("bigint", "bigint", "ok", 0, None, 0),
+        "login": ("string", "string", "ok", 1, 256, 1),
+        "gravatar_id": ("string", "string", "ok", 1, 255, 0),
+        "url": ("string", None, "missing", None, None, None),
+        "avatar_url": ("string", "int", "retyped", 1, None, 0),
+        "extra": (None, "boolean", "extra", 1, None, 0),
+    }
+
+
+def test_key_scope_follows_the_form_of_the_key(spark):
+    users = spark.createDataFrame([(1, "a", None, None, None)], USER_SCHEMA)
+    keys = ["user:1:login", "user:99999999999999999999:login", "user:x:login", "user:2:other", "session:1:login"]
+    pairs = spark.createDataFrame([(key, "a") for key in keys], "key string, value string")
+    members = spark.createDataFrame([("user_id", "user:1")], "set_key string, member string")
+    assert [tuple(r) for r in reconcile.kv_refresh_delta(users, pairs, members).collect()] == [("del", keys[1], None)]
+
+
+def test_database_ranges_hold_every_key_once():
+    assert range_predicates([], "id") == range_predicates([5], "id") == ["1 = 1"]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT CASE WHEN i % 50 = 0 THEN (1::BIGINT << 55) + i WHEN i > 990 THEN NULL ELSE i END AS id FROM range(1000) r(i)")
+    starts = [r[0] for r in con.execute(f"SELECT * FROM {range_starts('t', 'id', 8)}").fetchall()]
+    counts = [con.execute(f"SELECT count(*) FROM t WHERE {p}").fetchone()[0] for p in range_predicates(starts, "id")]
+    assert sum(counts) == 1000 and len(counts) == 8 and max(counts) < 140
 
 
 def test_bootstrap_leaves_existing_tables_alone(spark):
