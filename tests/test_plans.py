@@ -93,7 +93,13 @@ def test_event_jobs_parse_each_line_once(spark, sf001):
         assert plan.count("from_json(") <= 1, job.__name__
 
 
-def test_small_source_is_read_in_key_ranges(spark, sf001):
-    df = replicas.scan_source_users(spark, sf001)
-    assert "rangepartitioning(user_id" in plan_of(df)
-    assert df.rdd.getNumPartitions() > 1
+def test_the_source_is_scanned_without_a_shuffle(spark, sf001):
+    plan = plan_of(replicas.scan_source_users(spark, sf001))
+    assert not exchanges(plan) and "ReadSchema: struct<user_id:bigint,login:string" in plan
+
+
+def test_events_meet_their_versions_per_user_and_hour(spark, sf001):
+    plan = plan_of(activity.events_with_user_version(spark, sf001))
+    # The window over all hours of a user sees one row per hour; that over rows is confined to an hour.
+    assert re.search(r"Window \[max\(version#\d+\).*\], \[user_id#\d+L, hour#\d+L\]", plan)
+    assert "SinglePartition" not in plan and "ArrowEvalPython" not in plan
