@@ -12,7 +12,6 @@ finds its sequence from its rank among the pieces of its length.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,9 +22,11 @@ from pyspark.sql import functions as F
 
 from syncwright.llm.documents import read_table, saved, text_slices
 from syncwright.llm.ranks import ROWS_PER_BUCKET, ranked
-from syncwright.llm.tokens import encoder, gather, with_end
+from syncwright.llm.tokens import encoder, gather, id_lists, with_end
 
 SEQUENCE = 1024
+#: Pieces carry their ids while they are ranked: 64 MB for one sort at most.
+IDS_PER_BUCKET = 1 << 24
 
 
 def combinations(lengths: np.ndarray, room: int) -> np.ndarray:
@@ -129,11 +130,11 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
     return Plan(*columns, tail=sequence)
 
 
-PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary, ids_crc32 long"
+PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataFrame:
-    """Tokenize texts and cut them into pieces of at most ``room`` ids. Only rests keep their ids, full pieces their checksum."""
+    """Tokenize texts and cut them into pieces of at most ``room`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -143,18 +144,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataF
             doc = np.repeat(np.arange(batch.num_rows), pieces)
             starts = gather(np.zeros(len(pieces), np.int64), pieces) * room
             lengths = np.minimum(room, sizes[doc] - starts)
-            data, at = memoryview(ids).cast("B"), ((offsets[doc] + starts) * 4).tolist()
-            parts = [data[a : a + 4 * n] for a, n in zip(at, lengths.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(doc)),
                     pa.array(starts),
                     pa.array(lengths.astype(np.int32)),
                     pa.array(sizes[doc]),
-                    pa.array([None if len(p) == 4 * room else bytes(p) for p in parts], pa.binary()),
-                    pa.array([zlib.crc32(p) for p in parts], pa.int64()),
+                    id_lists(pa.py_buffer(ids), lengths),
                 ],
-                ["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32"],
+                ["doc_id", "start", "length", "doc_tokens", "ids"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
@@ -177,51 +175,52 @@ def place_pieces(pieces: DataFrame, plan: Plan, room: int) -> DataFrame:
             sequence = np.where(tail, plan.tail + position // room, plan.base[at] + nth)
             offset = np.where(tail, position % room, plan.offset[at])
             head = np.minimum(length, room - offset)
-            cut = np.flatnonzero(head < length)
-            sums = batch.column("ids_crc32").to_numpy().copy()
-            rest = np.zeros(len(cut), np.int64)
-            for k, row in enumerate(cut.tolist()):
-                ids = batch.column("ids")[row].as_buffer()
-                sums[row], rest[k] = zlib.crc32(ids[: 4 * head[row]]), zlib.crc32(ids[4 * head[row] :])
-            rows = np.concatenate([np.arange(len(start)), cut])
+            # Both parts of a cut piece stay side by side, so the ids need not move.
+            rows = np.repeat(np.arange(len(start)), 1 + (head < length))
+            rest = np.diff(rows, prepend=-1) == 0
+            lengths = np.where(rest, (length - head)[rows], head[rows])
+            ids = batch.column("ids").cast(pa.large_binary())
+            begin = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows)),
-                    pa.array(np.concatenate([start, start[cut] + head[cut]])),
-                    pa.array(np.concatenate([head, length[cut] - head[cut]])),
-                    pa.array(np.concatenate([sums, rest])),
+                    pa.array(start[rows] + np.where(rest, head[rows], 0)),
+                    pa.array(lengths),
                     batch.column("doc_tokens").take(pa.array(rows)),
-                    pa.array(np.concatenate([sequence, sequence[cut] + 1])),
-                    pa.array(np.concatenate([offset, np.zeros(len(cut), np.int64)])),
+                    pa.array(sequence[rows] + rest),
+                    pa.array(np.where(rest, 0, offset[rows])),
+                    id_lists(ids.buffers()[2].slice(begin), lengths),
                 ],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
+                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-    fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return pieces.select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "rank").mapInArrow(place, fields)
+    fields = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    return pieces.select("doc_id", "start", "length", "doc_tokens", "ids", "rank").mapInArrow(place, fields)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, room: int = SEQUENCE) -> DataFrame:
     """Pack ``docs`` (doc_id, text) into sequences of ``room`` ids, each document followed by ``end_id``.
 
-    Returns one row per piece: doc_id, start and length in the document, ids_crc32, doc_tokens,
-    sequence_id and offset. All sequences but the last are full. A null text is an
-    empty one and holds the end id alone; repeated rows and null doc_ids are packed
-    like any other; an empty table gives no rows. Other columns are ignored.
+    Returns one row per piece: doc_id, start and length in the document, doc_tokens, sequence_id,
+    offset and ids, the piece's token ids as little-endian 32-bit numbers. The pieces of a sequence
+    in order of their offset are its ids. All sequences but the last are full. A null text is an empty one
+    and holds the end id alone; repeated rows and null doc_ids are packed like any other; an empty table gives no rows. Other columns are ignored.
     """
     pieces = saved(cut_pieces(docs, tokenizer, end_id, room), "pieces")
     histogram = np.zeros(room + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    buckets = int(histogram.sum()) // ROWS_PER_BUCKET + 1
-    keyed = pieces.withColumn("_key", F.xxhash64("doc_id", "start", "ids_crc32"))
+    all_ids = int(histogram @ np.arange(room + 1))
+    buckets = max(int(histogram.sum()) // ROWS_PER_BUCKET, all_ids // IDS_PER_BUCKET) + 1
+    keyed = pieces.withColumn("_key", F.xxhash64("doc_id", "start", "ids"))
     spread = F.floor((F.col("_key") / 2.0**64 + 0.5) * buckets)
     return place_pieces(ranked(keyed, ["length"], spread, ["_key"]), plan_sequences(histogram), room)
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of 1,024 ids under the byte-level vocabulary."""
-    return pack_table(read_table(spark, folder, "documents"))
+    """Where all documents lie in sequences of 1,024 ids under the byte-level vocabulary, with a checksum of each piece's ids."""
+    packed = pack_table(read_table(spark, folder, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_table(docs: DataFrame) -> DataFrame:

@@ -115,3 +115,9 @@ def encoder(path: str) -> TextEncoder:
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Append ``end_id`` to each text's ids."""
     return np.insert(ids, offsets[1:], end_id).astype(np.uint32), offsets + np.arange(len(offsets))
+
+
+def id_lists(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
+    """Consecutive ids as one binary value for each length."""
+    ends = np.concatenate([[0], np.cumsum(lengths)]) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), ids]).cast(pa.binary())

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from syncwright.llm.huffman import CodeBook, code_lengths, huffman_round_trip
-from syncwright.llm.packing import pack_documents, plan_sequences
+from syncwright.llm.packing import pack_corpus, pack_documents, plan_sequences
 from syncwright.llm.tokens import TextEncoder
 
 from .samples import documents, odd_rows, row, sentence
@@ -90,7 +90,7 @@ def check_packing(rows, pieces, room, ids_of):
         at = 0
         for p in sorted(parts[doc_id], key=lambda p: p.start):
             assert p.start == at and p.doc_tokens == len(ids)
-            assert p.ids_crc32 == zlib.crc32(np.array(ids[at : at + p.length], "<u4").tobytes())
+            assert np.frombuffer(p.ids, "<u4").tolist() == ids[at : at + p.length]
             at += p.length
         assert at == len(ids)
     for placed in sequences.values():
@@ -111,6 +111,14 @@ def test_packing_keeps_every_id_and_leaves_no_gap(spark):
     check_packing(rows, pieces, 128, {r[0]: i + [0] for r, i in zip(rows, ids)})
 
 
+def test_packed_corpus_has_a_checksum_of_each_piece(spark, sf001):
+    texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
+    ids = dict(zip(texts, whole_text_ids(VOCABULARIES[0], texts.values())))
+    for p in pack_corpus(spark, sf001).collect():
+        piece = (ids[p.doc_id] + [0])[p.start : p.start + p.length]
+        assert p.ids_crc32 == zlib.crc32(np.array(piece, "<u4").tobytes())
+
+
 def test_packing_odd_rows(spark):
     rows = odd_rows()
     ids = whole_text_ids(VOCABULARIES[0], [r[1] for r in rows])
