@@ -3,10 +3,12 @@
 The tokenizers split text into words before merging bytes. No token runs from a
 visible character into the space after it, or from a letter or digit into a sign such as a comma. So
 a text cut at such places gives the same ids piece by piece, and repeated pieces need no second run.
+A tokenizer's own markers, such as <|endoftext|>, are found first: each is one id, and the text on either side stands alone.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 from itertools import chain
 
@@ -44,6 +46,11 @@ class TextEncoder:
 
     def __init__(self, path: str, max_pieces: int = MAX_PIECES):
         self.tokenizer = Tokenizer.from_file(path)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.markers = {token.content.encode(): number for number, token in added.items() if token.special}
+        longest_first = sorted(self.markers, key=len, reverse=True)
+        self.marker = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        # Markers never reach the tokenizer. What only looks like one in lower case is text.
         self.tokenizer.encode_special_tokens = True
         self.max_pieces = max_pieces
         self.folds = self._ids(["A"])[0].tolist() == self._ids(["a"])[0].tolist()
@@ -84,11 +91,20 @@ class TextEncoder:
                 self.known, self.begins = known, begins
         return known, begins[slots], begins[slots + 1]
 
+    def _find_markers(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each marker in the texts begins and ends, and its id."""
+        found = []
+        if self.marker.search(data):
+            for begin, end in zip(offsets.tolist(), offsets[1:].tolist()):
+                found += [(*m.span(), self.markers[m[0]]) for m in self.marker.finditer(data, begin, end)]
+        return tuple(np.array(found, np.int64).reshape(-1, 3).T)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the offset of each text's ids (one more than texts)."""
         data, offsets = flat_text(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        marker_begins, marker_ends, marker_ids = self._find_markers(data, offsets)
         if self.folds:
             data = LOWER[data]
         in_word = ALNUM[data]
@@ -96,14 +112,19 @@ class TextEncoder:
         visible = in_word | (data > 32) & (data < 127)
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (data[1:] == 32) & visible[:-1] | SIGN[data[1:]] & in_word[:-1]
-        cut[offsets] = True
+        cut[gather(marker_begins, marker_ends - marker_begins)] = False
+        cut[offsets] = cut[marker_begins] = cut[marker_ends] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
         known, begins, ends = self._look_up(pieces.dictionary)
         piece = pieces.indices.to_numpy()
         lengths = (ends - begins)[piece]
+        markers = np.searchsorted(cuts, marker_begins)
+        lengths[markers] = 1
         total = np.concatenate([[0], np.cumsum(lengths)])
-        return known[gather(begins[piece], lengths)], total[np.searchsorted(cuts, offsets)]
+        ids = known[gather(begins[piece], lengths)]
+        ids[total[markers]] = marker_ids
+        return ids, total[np.searchsorted(cuts, offsets)]
 
 
 @lru_cache(maxsize=1)

@@ -25,7 +25,6 @@ def path(name):
 
 def whole_text_ids(name, texts):
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
     return [found.ids for found in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -33,7 +32,6 @@ def whole_text_ids(name, texts):
 def test_pieces_give_the_ids_of_the_whole_text(name):
     encoder = TextEncoder(path(name), max_pieces=50)
     plain = Tokenizer.from_file(path(name))
-    plain.encode_special_tokens = True
 
     @settings(max_examples=600, deadline=None)
     @given(st.lists(st.one_of(st.none(), st.text(st.sampled_from("aB's, 1é!\n\t .,  ßΣİ漢<|>'`\x1c\x85×ł\u0301"), max_size=40)), max_size=5))
@@ -45,6 +43,20 @@ def test_pieces_give_the_ids_of_the_whole_text(name):
     same()
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_markers_in_texts_are_single_ids(name):
+    encoder, plain = TextEncoder(path(name)), Tokenizer.from_file(path(name))
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", " ", "a", "B's", "\n", "é", "\u0301", ",", "<"]
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(parts), max_size=8).map("".join), max_size=5))
+    def same(texts):
+        ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+    same()
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 10**6), min_size=1, max_size=60), st.integers(0, 2**32 - 1))
 def test_code_round_trip(counts, seed):
