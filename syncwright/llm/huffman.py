@@ -2,14 +2,13 @@
 
 One code book serves the whole corpus. Its code lengths come from the counts of
 all ids and are limited, so that a decoder finds each id with one look into a
-table. A block holds whole documents and notes the bit at which every
+table. The files hold the code lengths beside the blocks, so any later session can read them. A block holds whole documents and notes the bit at which every
 ``STEP``-th id begins; from these checkpoints it is decoded in parallel lanes.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwright.llm.documents import read_table, saved, text_slices
-from syncwright.llm.tokens import encoder, with_end
+from syncwright.llm.tokens import encoder, id_lists, with_end
+from syncwright.session import new_run_dir
 
 LONGEST_CODE = 20
 STEP = 256
@@ -172,56 +172,66 @@ def encode_blocks(tokens: DataFrame, book: CodeBook, block_ids: int = BLOCK_IDS)
     return tokens.select("part", "nth", "doc_id", "ids").mapInArrow(encode, BLOCKS)
 
 
-def decode_documents(blocks: DataFrame, book: CodeBook) -> DataFrame:
-    """Decode every block and return its documents: doc_id, their place, number of ids and checksum of the ids."""
+def decode_documents(blocks: DataFrame, book: CodeBook, step: int = STEP) -> DataFrame:
+    """Decode every block, with its ``block_start``, and return its documents: doc_id, start, n_tokens and ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                part, first, doc_ids, sizes, packed, checkpoints = (batch.column(c)[row] for c in range(6))
+                start, doc_ids, sizes, packed, checkpoints = (batch.column(c)[row] for c in range(5))
                 sizes = sizes.values.to_numpy()
                 ends = np.cumsum(sizes)
-                ids = book.decode(packed.as_buffer(), checkpoints.values.to_numpy(), int(ends[-1]))
-                data = memoryview(ids).cast("B")
-                sums = [zlib.crc32(data[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), sizes.tolist())]
-                count = len(sizes)
+                ids = book.decode(packed.as_buffer(), checkpoints.values.to_numpy(), int(ends[-1]), step)
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(count, part.as_py(), np.int32)),
-                        pa.array(np.full(count, first.as_py())),
-                        doc_ids.values,
-                        pa.array(ends - sizes),
-                        pa.array(sizes),
-                        pa.array(sums, pa.int64()),
-                    ],
-                    ["part", "first", "doc_id", "within", "n_tokens", "ids_crc32"],
+                    [doc_ids.values, pa.array(start.as_py() + ends - sizes), pa.array(sizes), id_lists(pa.py_buffer(ids), sizes)],
+                    ["doc_id", "start", "n_tokens", "ids"],
                 )
 
-    fields = "part int, first long, doc_id long, within long, n_tokens long, ids_crc32 long"
-    return blocks.mapInArrow(decode, fields)
+    columns = blocks.select("block_start", "doc_ids", "doc_tokens", "packed", "checkpoints")
+    return columns.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def huffman_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
-    """Tokenize ``docs`` (doc_id, text), write the coded ids to files, and describe each document as read back.
+def store_token_ids(docs: DataFrame, tokenizer: str, end_id: int = 2) -> str:
+    """Tokenize ``docs`` (doc_id, text) and write the coded ids to a fresh folder, whose path is returned.
 
-    Returns doc_id, start (ids of all documents before it), n_tokens and ids_crc32. A null
-    text is an empty one and holds the end id alone. Repeated rows stay separate
-    documents; a null doc_id sorts first. An empty table gives no rows.
+    The folder holds two tables: ``blocks``, and ``code`` with one row: the code length of every id, the
+    id that ends each document, and how many ids lie between checkpoints.
     """
+    spark = docs.sparkSession
     tokens = saved(tokenize_in_order(docs, tokenizer, end_id), "token_ids")
-    book = CodeBook(code_lengths(id_counts(tokens)))
-    blocks = saved(encode_blocks(tokens, book), "coded_ids")
+    lengths = code_lengths(id_counts(tokens))
+    path = new_run_dir(spark, "coded_ids")
+    encode_blocks(tokens, CodeBook(lengths)).write.option("compression", "zstd").parquet(f"{path}/blocks")
+    code = spark.createDataFrame([(lengths.tolist(), end_id, STEP)], "code_lengths array<int>, end_id int, step int")
+    code.coalesce(1).write.parquet(f"{path}/code")
+    return path
+
+
+def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The documents in a folder of ``store_token_ids``: doc_id, start, n_tokens and ids.
+
+    ``start`` counts the ids of all documents before this one; ``ids`` are little-endian 32-bit numbers.
+    """
+    code = spark.read.parquet(f"{path}/code").first()
+    blocks = spark.read.parquet(f"{path}/blocks")
     sizes = blocks.select("part", "first", F.expr("aggregate(doc_tokens, 0L, (a, b) -> a + b)").alias("n"))
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     in_part = F.sum("n").over(Window.partitionBy("part").orderBy("first")) - F.col("n")
     starts = sizes.withColumn("in_part", in_part).join(parts, "part")
     starts = starts.select("part", "first", (F.col("before") + F.col("in_part")).alias("block_start"))
-    return (
-        decode_documents(blocks, book)
-        .join(starts, ["part", "first"])
-        .select("doc_id", (F.col("block_start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
-    )
+    return decode_documents(blocks.join(starts, ["part", "first"]), CodeBook(np.array(code.code_lengths)), code.step)
+
+
+def huffman_round_trip(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
+    """Tokenize ``docs`` (doc_id, text), write the coded ids to files, and describe each document as read back.
+
+    Returns doc_id, start (ids of all documents before it), n_tokens and ids_crc32. A null
+    text is an empty one and holds the end id alone. Repeated rows stay separate
+    documents; a null doc_id sorts first. An empty table gives no rows.
+    """
+    found = read_token_ids(docs.sparkSession, store_token_ids(docs, tokenizer, end_id))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def write_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from syncwright.llm.huffman import CodeBook, code_lengths, huffman_round_trip
+from syncwright.llm.huffman import CodeBook, code_lengths, huffman_round_trip, read_token_ids, store_token_ids
 from syncwright.llm.packing import pack_corpus, pack_documents, plan_sequences
 from syncwright.llm.tokens import TextEncoder
 
@@ -92,6 +92,15 @@ def test_stored_ids_round_trip(spark):
     assert huffman_round_trip(documents(spark, []), path(VOCABULARIES[1])).count() == 0
 
 
+def test_a_later_session_reads_the_stored_ids(spark):
+    rows = odd_rows()
+    ids = whole_text_ids(VOCABULARIES[1], [r[1] for r in rows])
+    stored = store_token_ids(documents(spark, rows), path(VOCABULARIES[1]))
+    found = read_token_ids(spark.newSession(), stored).collect()
+    assert Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4"))) for r in found) == Counter((r[0], (*i, 2)) for r, i in zip(rows, ids))
+    assert spark.read.parquet(f"{stored}/code").first().end_id == 2
+
+
 def check_packing(rows, pieces, room, ids_of):
     parts, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
