@@ -1,8 +1,8 @@
 """Tell a text's language from the languages that contain its character n-grams.
 
 For each language a Bloom filter holds the n-grams of its texts. The filters are sliced by
-bit: one table entry has a bit per language, so one look returns, for all languages at
-once, whether they contain an n-gram. Per text and language the answers are counted and
+bit: one table entry has a bit per language, so one look returns, for up to 64 languages at
+once, whether they contain an n-gram. More languages have more tables. Per text and language the answers are counted and
 corrected for false positives; the language with the largest share wins.
 """
 
@@ -56,46 +56,48 @@ def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """The sliced filters: ``table`` has a bit per language, ``wrong`` each filter's rate of false positives."""
+    """The sliced filters: a row of ``table`` has a bit for each of 64 languages, ``wrong`` each filter's rate of false positives."""
 
     languages: list[str]
     table: np.ndarray
     wrong: np.ndarray
 
-    def contained(self, codes: np.ndarray) -> np.ndarray:
-        """For each n-gram, a bit set for every language that contains it."""
-        shift = np.uint32(32 - (len(self.table).bit_length() - 1))
-        found = self.table[codes * MIX[0] >> shift]
+    def contained(self, codes: np.ndarray, block: int = 0) -> np.ndarray:
+        """For each n-gram, a bit set for every language that contains it, among the 64 of ``block``."""
+        table = self.table[block]
+        shift = np.uint32(32 - (len(table).bit_length() - 1))
+        found = table[codes * MIX[0] >> shift]
         for mix in MIX[1:HASHES]:
-            found &= self.table[(codes ^ codes >> np.uint32(15)) * mix >> shift]
+            found &= table[(codes ^ codes >> np.uint32(15)) * mix >> shift]
         return found
 
     @classmethod
     def of(cls, languages: list[str], codes: np.ndarray, language: np.ndarray) -> LanguageModel:
         """Fill the filters with n-grams ``codes`` of the languages at index ``language``."""
         bits = max(12, int(8 * max(1, len(codes))).bit_length())
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if len(languages) <= np.iinfo(k).bits)
-        model = cls(languages, np.zeros(1 << bits, kind), np.zeros(len(languages)))
+        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if min(len(languages), 64) <= np.iinfo(k).bits)
+        model = cls(languages, np.zeros((-(-len(languages) // 64), 1 << bits), kind), np.zeros(len(languages)))
         shift = np.uint32(32 - bits)
-        bit = np.left_shift(1, language.astype(np.uint64)).astype(kind)
+        bit = np.left_shift(np.uint64(1), language.astype(np.uint64) % np.uint64(64)).astype(kind)
+        block = (language.astype(np.int64) // 64) << bits
         for k, mix in enumerate(MIX[:HASHES]):
             source = codes if k == 0 else codes ^ codes >> np.uint32(15)
-            np.bitwise_or.at(model.table, source * mix >> shift, bit)
+            np.bitwise_or.at(model.table.reshape(-1), block + (source * mix >> shift), bit)
         for k in range(len(languages)):
-            model.wrong[k] = np.mean(model.table >> kind(k) & kind(1)) ** HASHES
+            model.wrong[k] = np.mean(model.table[k // 64] >> kind(k % 64) & kind(1)) ** HASHES
         return model
 
     def shares(self, column: pa.Array) -> np.ndarray:
         """For each text and language, the share of the text's n-grams that the language contains."""
         codes, offsets = grams(column)
-        found = self.contained(codes)
         counts = np.diff(offsets)
         shares = np.zeros((len(counts), len(self.languages)))
         some = np.flatnonzero(counts)
-        for k in range(len(self.languages)):
-            if len(some):
-                hits = np.add.reduceat(found >> found.dtype.type(k) & found.dtype.type(1), offsets[some], dtype=np.int64)
-                shares[some, k] = (hits / counts[some] - self.wrong[k]) / (1 - self.wrong[k])
+        for k in range(len(self.languages) if len(some) else 0):
+            if k % 64 == 0:
+                found = self.contained(codes, k // 64)
+            hits = np.add.reduceat(found >> found.dtype.type(k % 64) & found.dtype.type(1), offsets[some], dtype=np.int64)
+            shares[some, k] = (hits / counts[some] - self.wrong[k]) / (1 - self.wrong[k])
         return shares.clip(0, 1)
 
 
@@ -103,12 +105,10 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang) that are not held out, about ``sample`` texts of each language.
 
     An n-gram belongs to a language if it is at least a tenth as frequent there as where it is
-    most frequent, so that a few foreign lines do not blur the languages. Up to 64 languages.
+    most frequent, so that a few foreign lines do not blur the languages. Rows labelled ``und`` teach nothing.
     """
-    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(65).collect()}
-    if len(counts) > 64:
-        raise ValueError("more than 64 languages: map lang to fewer values first")
+    usable = docs.where(~held_out() & (F.col("lang") != UNKNOWN) & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()}
     languages = list(counts)
     if not languages:
         return LanguageModel.of([UNKNOWN], np.zeros(0, np.uint32), np.zeros(0, np.int64))
@@ -166,8 +166,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
-    """Keep the rows in which a language was found, with all columns as they are."""
+    """Keep the rows in which a language was found, with all columns as they are.
+
+    Where no row teaches a language, every text with a letter is kept.
+    """
     model = learn_languages(docs)
+    if model.languages == [UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
     renamed = docs.select(*[docs[c].alias("text" if c == "text" else n) for c, n in names.items()])
     kept = with_language(renamed, model).where(F.col("lang_pred") != UNKNOWN)

@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from syncwright.llm.language_id import LanguageModel, document_languages, drop_unknown_language, grams, learn_languages, with_language
 from syncwright.llm.quality import document_quality, learn_quality, score_quality
 
-from .samples import documents, odd_rows
+from .samples import documents, odd_rows, row
 
 
 def test_grams_stay_inside_one_text():
@@ -30,6 +31,21 @@ def test_filters_return_every_language_that_contains_a_gram():
         assert abs(np.mean(others >> k & 1) - model.wrong[k]) < 0.01
 
 
+def test_a_corpus_without_labels_is_kept(spark):
+    for lang in (None, "und"):
+        rows = [row(1, "some words", lang), row(2, "12 !", lang), row(3, None, lang), row(4, "漢字", lang)]
+        assert {r.doc_id for r in drop_unknown_language(documents(spark, rows)).collect()} == {1, 4}
+
+
+def test_more_than_64_languages(spark):
+    rng = random.Random(15)
+    words = {f"l{k}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(6)] for k in range(150)}
+    rows = [row(10 * k + i, " ".join(rng.sample(words[lang], 5)), lang) for k, lang in enumerate(words) for i in range(10)]
+    docs = documents(spark, rows)
+    found = with_language(docs.select("doc_id", "text", "lang"), learn_languages(docs)).collect()
+    assert sum(r.lang == r.lang_pred for r in found) > 0.98 * len(rows)
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
