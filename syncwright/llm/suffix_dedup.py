@@ -6,7 +6,8 @@ equal strings have equal anchors at the same place. Only around anchors
 that occur again is text gathered, by anchor, and there suffix arrays find what
 repeats. Each is built in two stages: suffixes smaller than their successor are
 sorted directly, the others are induced by a scan over the buckets of first bytes.
-Adjacent suffixes that share ``LENGTH`` bytes are repeats.
+Adjacent suffixes that share ``LENGTH`` bytes are repeats. An anchor with more text than
+one sort should hold has its strings counted by hash instead, in as many tasks as needed.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwright.llm.documents import flat_text, read_table, saved, text_slices
@@ -168,6 +169,53 @@ def repeats_by_anchor(rows: pa.Table, length: int = LENGTH) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["text_key", "begin", "end"])
 
 
+def string_hashes(data: np.ndarray, length: int, base: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes, put together from those of 1, 2, 4... bytes."""
+    count = len(data) - length + 1
+    whole, done = np.zeros(count, np.uint64), 0
+    part, width = BYTE[data], 1
+    while width <= length:
+        power = np.uint64(pow(base, width, 1 << 64))
+        if length & width:
+            whole = whole * power + part[done : done + count]
+            done += width
+        part = part[:-width] * power + part[width:]
+        width *= 2
+    return mixed(whole).view(np.int64)
+
+
+def repeats_by_hash(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The repeated ranges of ``pieces`` whose anchors are too common for one sort: text_key, begin and end.
+
+    Equal pieces are counted before they are shuffled. The strings of each different piece are
+    then counted by 128 bits of hash, so no task needs all text of an anchor.
+    """
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "piece", GATHERED_BYTES):
+            held = batch.column("piece").to_pylist()
+            sizes = np.fromiter(map(len, held), np.int64, len(held))
+            data = np.frombuffer(b"".join(held), np.uint8)
+            counts = sizes - length + 1
+            wanted = gather(np.cumsum(sizes) - sizes, counts)
+            row = pa.array(np.repeat(np.arange(len(held)), counts))
+            columns = [batch.column(c).take(row) for c in ("anchor", "piece_key", "copies")]
+            nth = pa.array(gather(np.zeros(len(held), np.int64), counts))
+            keys = [pa.array(string_hashes(data, length, base)[wanted]) for base in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)]
+            yield pa.RecordBatch.from_arrays([*columns, nth, *keys], ["anchor", "piece_key", "copies", "nth", "hash", "hash2"])
+
+    piece, string = ["anchor", "piece_key"], ["hash", "hash2"]
+    keyed = pieces.withColumn("piece_key", F.xxhash64("piece"))
+    different = keyed.groupBy(*piece, "piece").agg(F.sum("copies").alias("copies"))
+    strings = different.mapInArrow(hashed, "anchor long, piece_key long, copies long, nth long, hash long, hash2 long")
+    again = strings.groupBy(*string).agg(F.sum("copies").alias("n")).where("n > 1").select(*string)
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy("nth"))
+    runs = strings.join(again, string).select(*piece, "nth", (F.col("nth") - place).alias("run"))
+    runs = runs.groupBy(*piece, "run").agg(F.min("nth").alias("low"), F.max("nth").alias("high"))
+    found = keyed.select("text_key", "first", *piece).join(runs, piece)
+    return found.select("text_key", (F.col("first") + F.col("low")).alias("begin"), (F.col("first") + F.col("high") + length).alias("end"))
+
+
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """text_key, text and copies of every different text; a null text is an empty one."""
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
@@ -185,8 +233,8 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= length)
     placed = saved(texts.mapInArrow(find, "text_key long, first long, count long, anchor long"), "anchors")
-    again = placed.groupBy("anchor").agg(F.count("first").alias("n")).where("n > 1").select("anchor")
-    placed = placed.join(again, "anchor").groupBy("text_key").agg(F.collect_set(F.struct("first", "count", "anchor")).alias("placed"))
+    again = placed.groupBy("anchor").agg(F.count("first").alias("n")).where("n > 1")
+    most = BLOCK_BYTES // (2 * length - ANCHOR)  # no piece is longer than that
 
     def gather_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", GATHERED_BYTES):
@@ -202,7 +250,11 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["text_key", "first", "count", "anchor", "copies", "piece"])
 
     fields = "text_key long, first long, count long, anchor long, copies long"
-    pieces = distinct_texts(docs).join(placed, "text_key").mapInArrow(gather_text, f"{fields}, piece binary")
+
+    def pieces_of(chosen: DataFrame) -> DataFrame:
+        lists = placed.join(chosen.select("anchor"), "anchor").groupBy("text_key")
+        lists = lists.agg(F.collect_set(F.struct("first", "count", "anchor")).alias("placed"))
+        return distinct_texts(docs).join(lists, "text_key").mapInArrow(gather_text, f"{fields}, piece binary")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -217,8 +269,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield repeats_by_anchor(pa.Table.from_batches(held), length)
 
-    ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    ordered = pieces_of(again.where(F.col("n") <= most)).repartition("anchor").sortWithinPartitions("anchor")
     found = ordered.mapInArrow(sort_suffixes, "text_key long, begin long, end long")
+    found = found.union(repeats_by_hash(saved(pieces_of(again.where(F.col("n") > most)), "common_pieces"), length))
     return found.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
 

@@ -56,6 +56,26 @@ def test_repeated_strings_are_removed_exactly(spark, monkeypatch):
     assert remove_repeated_strings(documents(spark, [])).count() == 0
 
 
+def test_no_sort_holds_all_text_of_a_common_passage(spark, monkeypatch):
+    limit, sort = 4_000, suffix_dedup.repeats_by_anchor
+
+    def bounded(rows, length):
+        sizes = Counter()
+        for anchor, piece in zip(rows["anchor"].to_pylist(), rows["piece"].to_pylist()):
+            sizes[anchor] += len(piece)
+        assert max(sizes.values()) <= limit
+        return sort(rows, length)
+
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", limit)
+    monkeypatch.setattr(suffix_dedup, "repeats_by_anchor", bounded)
+    rng = random.Random(16)
+    passage = sentence(rng, 90)
+    rows = [row(i, f"{sentence(rng, 40)} {passage[i % 3 :]} {sentence(rng, 40)}") for i in range(60)] + rows_with_repeats(rng)
+    found = remove_repeated_strings(documents(spark, rows)).collect()
+    expected = Counter((r[0], *k) for r, k in zip(rows, kept_by_brute_force([r[1] for r in rows], 200)))
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(10)
     passage = sentence(rng, 60)
