@@ -98,3 +98,9 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, jpath, _ = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.create(jpath).close()

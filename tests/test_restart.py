@@ -10,7 +10,6 @@ from syncwright.operators.versions import latest_per_key
 from syncwright.plans import changelog, loading, replicas
 from syncwright.session import new_run_dir
 from syncwright.sources import files
-from syncwright.sources.batches import BatchTable
 from syncwright.streaming.jobs import RAW_EVENT_SCHEMA, ChangeSync, RepositoryCache
 
 USER = "user_id long, login string, gravatar_id string, url string, avatar_url string"
@@ -119,9 +118,9 @@ def test_a_table_is_registered_only_when_filled(spark, monkeypatch):
     assert [tuple(r) for r in replicas.bootstrap(spark, database, f"{run}/wh", sources).collect()] == [("users", True, 1)]
 
 
-def test_targets_survive_folds_and_new_checkpoints(spark):
+def test_targets_survive_new_checkpoints(spark):
     root = new_run_dir(spark, "test_sync")
-    sync = ChangeSync(spark, root, fold_every=1)
+    sync = ChangeSync(spark, root)
     sync.start_from(spark.createDataFrame([(1, "a", None, "first", None)], USER))
     for name, rows in (
         ("one", [message(1, 10, 1)]),  # the url became null
@@ -129,7 +128,7 @@ def test_targets_survive_folds_and_new_checkpoints(spark):
     ):
         spark.createDataFrame(rows, MESSAGE).write.parquet(f"{root}/in_{name}")
         stream = spark.readStream.schema(MESSAGE).parquet(f"{root}/in_{name}")
-        ChangeSync(spark, root, fold_every=1).run(stream, f"{root}/checkpoint_{name}")
+        ChangeSync(spark, root).run(stream, f"{root}/checkpoint_{name}")
     assert {(r.key, r.value) for r in sync.kv().collect()} == {("user:1:login", "a"), ("user:2:login", "a"), ("user:2:url", "new")}
 
 
@@ -169,17 +168,6 @@ def test_what_was_sent_again_is_not_sent_twice(spark):
     assert changelog.republish(spark, log, read, append, work).count() == 0
 
 
-def test_batches_merge_by_level_and_keep_the_answer(spark):
-    path = new_run_dir(spark, "test_levels") + "/rows"
-    table = BatchTable(spark, path, lambda rows: latest_per_key(rows, "k", ["seq"]), width=2)
-    for batch in range(5):
-        table.write(spark.createDataFrame([(batch % 2, batch), (10 + batch, batch)], "k long, seq long"), batch)
-        table.fold()
-    assert {(r.k, r.seq) for r in table.read().collect()} == {(0, 4), (1, 3), *((10 + b, b) for b in range(5))}
-    # The widest merge holds the first batches once; later ones were not rewritten with them.
-    assert files.committed_versions(spark, f"{path}_folded3") and len(table._pieces()) < 5
-
-
 def test_a_writer_gets_each_latest_row_with_its_seq(spark):
     root, got = new_run_dir(spark, "test_writer"), []
     sync = ChangeSync(spark, root, writers={"kv": lambda rows, version: got.extend((version, r.key, r.value, r.seq) for r in rows.collect())})
@@ -200,7 +188,7 @@ def test_repositories_follow_events_over_batches(spark):
             "id": str(number), "type": "PushEvent", "actor": {"id": 1}, "repo": {"id": repo, "name": name}, "created_at": f"2025-01-01T00:00:{second:02d}Z",
         })
 
-    cache = RepositoryCache(spark, root, fold_every=2)
+    cache = RepositoryCache(spark, root)
     batches = [
         [("b", 1, event(1, 5, "old", 1)), ("b", 2, event(2, 6, "moved", 2))],
         [("c", 1, event(1, 5, "old", 1)), ("c", 2, event(3, 5, "new", 3))],
