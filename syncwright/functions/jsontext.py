@@ -11,8 +11,8 @@ Arrow-batched helpers answer exactly that and nothing more:
 * ``json_member_kinds(col, path)`` gives the member names and kinds of the
   object at ``path``.
 
-Typed values are still read on the JVM with ``from_json`` and an explicit
-schema, which is type-strict for integers (``"5"``, ``1.5``, ``1e2`` and
+Typed values are still read on the JVM with ``from_json``, an explicit schema and
+``WHOLE`` as options, which is type-strict for integers (``"5"``, ``1.5``, ``1e2`` and
 out-of-range numbers read as null).
 
 The helpers are declared nondeterministic only to pin them in place: Catalyst
@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -36,6 +37,9 @@ from pyspark.sql import types as T
 # executors need only pandas and pyarrow, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Options of ``from_json`` that lift its limits on long numbers, long strings and nesting; beyond them a row's values are lost.
+WHOLE = {"maxNumLen": "2147483647", "maxStringLen": "2147483647", "maxNestingDepth": "2147483647"}
+
 # Kinds reported for a JSON value.
 ABSENT, STRING, INTEGER, BIG_INTEGER, FRACTION = "absent", "string", "integer", "big_integer", "fraction"
 BOOLEAN, NULL, OBJECT, ARRAY = "boolean", "null", "object", "array"
@@ -99,20 +103,80 @@ def _kind(value) -> str:
     return ARRAY
 
 
+_STRING_OR_BRACKET = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[][{}]', re.DOTALL)
+#: Levels that are read as they are, in text too deeply nested for the parser.
+_SHALLOW = 100
+#: Levels up to which the JVM writes a nested value as text.
+JVM_DEPTH = 1000
+
+
+def _loads_deep(text: str, loads):
+    """Parse text nested too deeply for ``loads``: each container far down is checked by itself and left empty."""
+    open_containers, at = [[]], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0][0] == '"':
+            continue
+        open_containers[-1].append(text[at : token.start()])
+        at = token.end()
+        if token[0] in "[{":
+            open_containers.append([token[0]])
+        elif len(open_containers) == 1:
+            raise ValueError("closed but not opened")
+        else:
+            container = "".join(open_containers.pop()) + token[0]
+            if len(open_containers) > _SHALLOW:
+                container = "{}" if isinstance(loads(container), dict) else "[]"
+            open_containers[-1].append(container)
+    if len(open_containers) > 1:
+        raise ValueError("opened but not closed")
+    return loads("".join(open_containers[0]) + text[at:])
+
+
 def parse_strict(text: str | None, control_chars: bool = False):
     """``(ok, value)`` for text that is exactly one RFC 8259 JSON value.
 
     With ``control_chars`` raw control characters are accepted inside strings
-    (a common producer fault); everything else stays strict.
+    (a common producer fault); everything else stays strict. Of values nested beyond
+    the parser's depth, only the upper levels are returned.
     """
     if text is None:
         return False, None
+    loads = partial(json.loads, parse_int=_integer, parse_constant=_reject_constant, strict=not control_chars)
     try:
-        return True, json.loads(text, parse_int=_integer, parse_constant=_reject_constant, strict=not control_chars)
-    except (ValueError, RecursionError):
+        return True, loads(text)
+    except RecursionError:
+        pass
+    except ValueError:
+        return False, None
+    try:
+        return True, _loads_deep(text, loads)
+    except ValueError:
         return False, None
 
 
+def split_deep_member(text: str, name: str) -> tuple[str | None, str | None]:
+    """The object's member ``name`` if it is nested too deeply for the JVM to write, and the text with ``{}`` in its place."""
+    if text.count("[") + text.count("{") <= JVM_DEPTH:
+        return None, None
+    depth = deepest = start = 0
+    key = before = None
+    found = None, None
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            depth += 1
+            if depth == 2:
+                start, deepest, key = token.start(), 0, before
+            deepest = max(deepest, depth)
+        elif token[0] in "]}":
+            if depth == 2 and json.loads(key, strict=False) == name:
+                end = token.end()
+                found = (text[start:end], text[:start] + "{}" + text[end:]) if deepest > JVM_DEPTH else (None, None)
+            depth -= 1
+        elif depth == 1:
+            before = token[0]
+    return found
+
+
 def _at(value, path: tuple[str, ...]):
     for name in path:
         if not isinstance(value, dict) or name not in value:
@@ -192,6 +256,7 @@ def json_facts(
     texts: dict[str, str] | None = None,
     control_chars: bool = False,
     members: str | None = None,
+    deep_member: str | None = None,
 ) -> Column:
     """One strict parse per row giving the facts validity rules need.
 
@@ -201,7 +266,8 @@ def json_facts(
     entry of ``texts`` (null unless a JSON string). Rules built on these fields
     need no JVM re-parse, so filters on them stay cheap wherever Catalyst
     places them. With ``members`` (a dotted path) the struct also holds
-    ``members``, the member kinds of the object there.
+    ``members``, the member kinds of the object there. With ``deep_member`` (a
+    top-level name) it holds ``deep_text`` and ``short_text`` (see ``split_deep_member``).
     """
     ints, texts = ints or {}, texts or {}
     kind_paths = [tuple(p.split(".")) for p in kinds]
@@ -213,6 +279,8 @@ def json_facts(
     members_path = tuple(members.split(".")) if members else None
     if members_path:
         fields.append(T.StructField("members", T.MapType(T.StringType(), T.StringType())))
+    if deep_member:
+        fields += [T.StructField("deep_text", T.StringType()), T.StructField("short_text", T.StringType())]
     int_names, text_names = list(ints), list(texts)
 
     @F.pandas_udf(T.StructType(fields))
@@ -226,6 +294,10 @@ def json_facts(
             out[name] = pd.Series([r[2][i] for r in rows], dtype=object)
         if members_path:
             out["members"] = pd.Series([r[3] for r in rows], dtype=object)
+        if deep_member:
+            texts = [(None, None) if r[0] is None else split_deep_member(t, deep_member) for t, r in zip(values, rows)]
+            out["deep_text"] = pd.Series([t[0] for t in texts], dtype=object)
+            out["short_text"] = pd.Series([t[1] for t in texts], dtype=object)
         return pd.DataFrame(out)
 
     return _facts.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

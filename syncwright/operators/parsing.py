@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.functions.jsontext import escape_control_chars, iso_utc_timestamp, json_facts, json_kinds, json_member_kinds
+from syncwright.functions.jsontext import WHOLE, escape_control_chars, iso_utc_timestamp, json_facts, json_kinds, json_member_kinds
 from syncwright.operators.versions import first_per_key
 
 EVENT_SCHEMA = (
@@ -70,14 +70,22 @@ def parse_event_lines(
     """
     ints, texts = ints or {}, texts or {}
     escaped = raw.select("file_name", "line_no", escape_control_chars("line").alias("line"))
+    payload_text = with_payload and not payload_fields
     facts = json_facts(
-        "line", EVENT_KIND_MEMBERS, EVENT_INTS | ints, EVENT_TEXTS | texts, members="payload" if payload_members else None
+        "line",
+        EVENT_KIND_MEMBERS,
+        EVENT_INTS | ints,
+        EVENT_TEXTS | texts,
+        members="payload" if payload_members else None,
+        deep_member="payload" if payload_text else None,
     )
     if payload_fields:
         schema = EVENT_SCHEMA.replace("payload string", f"payload {payload_fields}")
     else:
         schema = EVENT_SCHEMA if with_payload else EVENT_SCHEMA_NO_PAYLOAD
-    parsed = escaped.select("*", facts.alias("_f"), F.from_json("line", schema).alias("_e"))
+    checked = escaped.select("*", facts.alias("_f"))
+    text = F.coalesce("_f.short_text", "line") if payload_text else F.col("line")
+    parsed = checked.select("*", F.from_json(text, schema, WHOLE).alias("_e"))
     kinds = F.col("_f.kinds")
     is_object = kinds.isNotNull()
     id_text = F.col("_f.id_text")
@@ -101,7 +109,7 @@ def parse_event_lines(
         F.when(is_object, F.col("_e.repo")).alias("repo"),
         F.when(is_object, F.col("_e.org.id")).alias("org_id"),
         F.when(is_object, F.col("_e.public")).alias("public"),
-        (F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind)) if with_payload and not payload_fields
+        (F.coalesce("_f.deep_text", F.when(is_object, _json_value_text(F.col("_e.payload"), payload_kind))) if payload_text
          else F.lit(None).cast("string")).alias("payload"),
         payload_kind.alias("payload_kind"),
         *([F.col("_f.members").alias("payload_members")] if payload_members else []),
@@ -175,7 +183,7 @@ def parse_change_messages(messages: DataFrame) -> DataFrame:
         F.when(utf8, F.col("value").cast("string")).alias("_text"),
     )
     facts = json_facts("_text", MESSAGE_KIND_MEMBERS, MESSAGE_INTS, MESSAGE_TEXTS)
-    parsed = with_text.select("*", facts.alias("_f"), F.from_json("_text", MESSAGE_SCHEMA).alias("_m"))
+    parsed = with_text.select("*", facts.alias("_f"), F.from_json("_text", MESSAGE_SCHEMA, WHOLE).alias("_m"))
     is_object = F.col("_f.kinds").isNotNull()
     changed_kind = F.col("_f.kinds")[0]
     changed_at = iso_utc_timestamp(F.col("_f.changed_at_text"))
@@ -214,7 +222,7 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
     non-string values, null when absent), and the kinds of the user fields.
     """
     parsed = docs.select(
-        "oid", "doc", json_member_kinds("doc").alias("kinds"), F.from_json("doc", DOCUMENT_SCHEMA).alias("_d")
+        "oid", "doc", json_member_kinds("doc").alias("kinds"), F.from_json("doc", DOCUMENT_SCHEMA, WHOLE).alias("_d")
     )
     kinds = F.col("kinds")
     is_object = kinds.isNotNull()
@@ -255,7 +263,7 @@ def parse_json_records(
     text unchanged. Raw control characters inside strings are tolerated unless
     ``control_chars`` is false.
     """
-    options = {"allowUnquotedControlChars": "true"} if control_chars else {}
+    options = WHOLE | ({"allowUnquotedControlChars": "true"} if control_chars else {})
     checked = df.select(
         "*",
         json_kinds(column, [], control_chars).alias("_kinds"),
