@@ -4,6 +4,8 @@ A spaced seed hashes some words of a short stretch and ignores those between. Th
 masks here are chosen so that any ``SPAN`` aligned words with at most two
 substitutions agree on one mask at some place. Documents and benchmark
 items meet where such hashes are equal, and every hit is verified on the words around it.
+Items too short for that meet by a hash of all their words, or of either half where one may
+differ. In scripts without spaces each character counts as a word.
 
 The benchmark is handed to the tasks in blocks of bounded size and the corpus is read once per
 block, so no document is shuffled. One block holds about two million words.
@@ -26,11 +28,17 @@ from syncwright.llm.words import mixed, word_hashes
 SPAN = 13
 CHANGED = 2
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8))
+#: Items of fewer words must be there word for word; up to ``SPAN`` words one may differ.
+ONE_CHANGED = 8
 BLOCK_BYTES = 16 * 1024 * 1024
 FILTER_BITS = 20
 PAIRS = 65_536
 
 
+def changes_allowed(lengths: np.ndarray) -> np.ndarray:
+    return np.where(lengths >= SPAN, CHANGED, np.where(lengths >= ONE_CHANGED, 1, 0))
+
+
 def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """A hash of the masked words after each word; the last words have none."""
     count = max(0, len(words) - mask[-1])
@@ -40,6 +48,11 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mixed(total)
 
 
+def document_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words, offsets = word_hashes(*flat_text(column), characters=True)
+    return mixed(words), offsets
+
+
 @dataclass
 class Block:
     """Some benchmark items: their words end to end, and their seeds in order of the hash, per mask."""
@@ -47,31 +60,42 @@ class Block:
     items: list
     words: np.ndarray
     offsets: np.ndarray
+    masks: list[tuple[int, ...]]
     hashes: list[np.ndarray]
     places: list[np.ndarray]
     maybe: list[np.ndarray]
 
     @classmethod
     def of(cls, items: list, texts: list[str | None]) -> Block:
-        words, offsets = word_hashes(*flat_text(pa.array(texts, pa.string())))
-        words = mixed(words)
-        block = cls(items, words, offsets, [], [], [])
+        words, offsets = document_words(pa.array(texts, pa.string()))
+        block = cls(items, words, offsets, [], [], [], [])
+        sizes = np.diff(offsets)
+        of = np.repeat(np.arange(len(items)), sizes)
+        place = np.arange(len(words))
         for mask in MASKS:
-            found = seeds(words, mask)
-            at = np.arange(len(found))
-            inside = at + mask[-1] < offsets[np.searchsorted(offsets, at, side="right")] if len(at) else at > 0
-            found, at = found[inside], at[inside]
-            order = np.argsort(found, kind="stable")
-            maybe = np.zeros(1 << FILTER_BITS, bool)
-            maybe[found >> np.uint64(64 - FILTER_BITS)] = True
-            block.hashes.append(found[order])
-            block.places.append(at[order])
-            block.maybe.append(maybe)
+            block.add(mask, place[(sizes[of] >= SPAN) & (place + mask[-1] < offsets[of + 1])])
+        # One changed word leaves either the first or the second half of a short item as it was.
+        short = np.flatnonzero((sizes > 0) & (sizes < SPAN))
+        half = np.where(sizes[short] >= ONE_CHANGED, sizes[short] // 2, sizes[short])
+        starts = np.concatenate([offsets[short], (offsets[short] + half)[half < sizes[short]]])
+        lengths = np.concatenate([half, (sizes[short] - half)[half < sizes[short]]])
+        for length in np.unique(lengths).tolist():
+            block.add(tuple(range(length)), starts[lengths == length])
         return block
 
+    def add(self, mask: tuple[int, ...], places: np.ndarray) -> None:
+        found = seeds(self.words, mask)[places]
+        order = np.argsort(found, kind="stable")
+        maybe = np.zeros(1 << FILTER_BITS, bool)
+        maybe[found >> np.uint64(64 - FILTER_BITS)] = True
+        self.masks.append(mask)
+        self.hashes.append(found[order])
+        self.places.append(places[order])
+        self.maybe.append(maybe)
+
     def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places of equal seeds, in ``words`` and in the block, some at a time."""
-        for mask, hashes, places, maybe in zip(MASKS, self.hashes, self.places, self.maybe):
+        for mask, hashes, places, maybe in zip(self.masks, self.hashes, self.places, self.maybe):
             found = seeds(words, mask)
             at = np.flatnonzero(maybe[found >> np.uint64(64 - FILTER_BITS)])
             low = np.searchsorted(hashes, found[at])
@@ -97,14 +121,18 @@ def overlaps(block: Block, words: np.ndarray, offsets: np.ndarray) -> np.ndarray
         same = words[np.where(inside, a, 0)] == block.words[np.where(inside, b, 0)]
         equal = np.cumsum(np.pad(same & inside, ((0, 0), (1, 0))), axis=1)
         equal = equal[:, SPAN:] - equal[:, :-SPAN]
-        # An item shorter than the span must be there as a whole, with as many changes allowed.
-        needed = np.minimum(SPAN, block.offsets[item + 1] - block.offsets[item]) - CHANGED
+        # An item shorter than the span must be there as a whole.
+        length = block.offsets[item + 1] - block.offsets[item]
+        needed = np.minimum(SPAN, length) - changes_allowed(length)
         fits = equal >= needed[:, None]
         hit = np.flatnonzero(fits.any(1))
         first = here[hit] + reach[fits[hit].argmax(1)]
         last = here[hit] + reach[fits.shape[1] - 1 - fits[hit][:, ::-1].argmax(1)] + SPAN - 1
         doc, item = doc[hit], item[hit]
-        begin, end = np.maximum(first, offsets[doc]), np.minimum(last, offsets[doc + 1] - 1)
+        # Neither the document nor the item goes on beyond its ends.
+        start = here[hit] - (there[hit] - block.offsets[item])
+        begin = np.maximum(np.maximum(first, start), offsets[doc])
+        end = np.minimum(np.minimum(last, start + length[hit] - 1), offsets[doc + 1] - 1)
         rows.append(np.stack([doc, item, begin - offsets[doc], end - offsets[doc]], 1))
     return np.concatenate(rows)
 
@@ -124,8 +152,8 @@ def _searched(docs: DataFrame, block: Block, schema, report: Callable) -> DataFr
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            words, offsets = word_hashes(*flat_text(batch.column("text")))
-            yield report(batch, overlaps(shared.value, mixed(words), offsets), shared.value)
+            words, offsets = document_words(batch.column("text"))
+            yield report(batch, overlaps(shared.value, words, offsets), shared.value)
 
     return docs.mapInArrow(search, schema)
 
@@ -135,8 +163,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, first_word and last_word: the stretch of the document in
     which every ``SPAN`` words agree with the item but for two at most. Clean documents have no
-    row. Null texts contain nothing. Items of fewer than eight words are too short to
-    tell a copy from chance and match nothing. Repeated documents have a row each.
+    row. Items of fewer than ``SPAN`` words must be there as a whole, with one word changed at
+    most, or none below ``ONE_CHANGED`` words. Null texts and texts without words contain nothing
+    and match nothing. Repeated documents have a row each.
     """
 
     def report(batch: pa.RecordBatch, found: np.ndarray, block: Block) -> pa.RecordBatch:

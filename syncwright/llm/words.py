@@ -15,8 +15,24 @@ IN_WORD = np.zeros(256, bool)
 IN_WORD[48:58] = IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per word, A-Z as lower case, and the offset of each text's words (one more than texts)."""
+#: Code points of scripts that are written without spaces: Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF))
+
+
+def unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where the characters of scripts without spaces begin; each takes three bytes."""
+    at = np.flatnonzero(data[:-2] >> 4 == 0xE) if len(data) > 2 else np.zeros(0, np.int64)
+    point = (data[at].astype(np.int32) & 15) << 12 | (data[at + 1].astype(np.int32) & 63) << 6 | data[at + 2] & 63
+    return at[np.logical_or.reduce([(point >= low) & (point <= high) for low, high in UNSPACED])]
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD, characters: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word, A-Z as lower case, and the offset of each text's words (one more than texts).
+
+    With ``characters``, every character of a script without spaces is a word of its own.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = in_word[data]
@@ -24,6 +40,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_
     starts[1:] &= ~inside[:-1]
     edges = offsets[offsets < len(data)]
     starts[edges] = inside[edges]
+    if characters and len(alone := unspaced_characters(data)):
+        starts[alone] = True
+        after = alone[alone + 3 < len(data)] + 3
+        starts[after] = inside[after]
     begins = np.flatnonzero(starts)
     if not len(begins):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
