@@ -73,6 +73,49 @@ def read_range(changes: DataFrame, after_seq: int, upto_seq: int) -> DataFrame:
     return distinct_versions(ranged).select(*changes.columns)
 
 
+def seqs_read(versions: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """The exact set of seqs in ``versions`` and in the set ``before``: (block, seqs), one bit for each possible seq."""
+    found = versions.groupBy(F.bitmap_bucket_number("seq").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("seqs"))
+    return found if before is None else found.unionByName(before).groupBy("block").agg(F.bitmap_or_agg("seqs").alias("seqs"))
+
+
+def unread(changes: DataFrame, read: DataFrame) -> DataFrame:
+    """The rows of ``changes`` whose seq is not in the set ``read`` (see ``seqs_read``)."""
+    byte = F.conv(F.hex(F.expr("substring(seqs, _bit div 8 + 1, 1)")), 16, 10).cast("int")
+    known = F.expr("shiftright(_byte, _bit % 8) & 1 = 1")
+    placed = changes.withColumn("block", F.bitmap_bucket_number("seq")).withColumn("_bit", F.bitmap_bit_position("seq").cast("int"))
+    return placed.join(read, "block", "left").withColumn("_byte", byte).where(~F.coalesce(known, F.lit(False))).select(*changes.columns)
+
+
+def winners_by_run(versions: DataFrame, snapshot: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """The rows that each run changes, when ``versions`` are merged into ``snapshot`` run by run, in the order of ``run``.
+
+    Per run and key that is the highest seq, if it beats the snapshot's ``last_seq`` and all
+    earlier runs. ``is_new`` tells keys that were in neither.
+    """
+    latest = latest_per_key(versions.select("run", "seq", *spec.columns), ["run", spec.key], ["seq"])
+    earlier = F.max("seq").over(Window.partitionBy(spec.key).orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
+    held = snapshot.select(spec.key, "last_seq")
+    beaten = latest.withColumn("_earlier", earlier).join(held, spec.key, "left").withColumn("_held", F.greatest("_earlier", "last_seq"))
+    return beaten.where("_held is null or seq > _held").select("run", "seq", *spec.columns, F.col("_held").isNull().alias("is_new"))
+
+
+def run_statistics(versions: DataFrame, winners: DataFrame, upto_seq: int | None, total: int) -> DataFrame:
+    """Per run: the versions it read, those below the highest seq read before it, the keys it changed, and all keys after it.
+
+    ``upto_seq`` and ``total`` are the highest seq read and the number of keys before the first run.
+    """
+    # One row a run: the windows over all runs are small.
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    tops = versions.groupBy("run").agg(F.max("seq").alias("top"))
+    tops = tops.select("run", F.greatest(F.max("top").over(before), F.lit(upto_seq).cast("bigint")).alias("before"))
+    read = versions.join(tops, "run").groupBy("run").agg(F.count("seq").alias("versions"), F.count_if(F.col("seq") < F.col("before")).alias("late"))
+    changed = winners.groupBy("run").agg(F.count("seq").alias("changed"), F.count_if("is_new").alias("added"))
+    return read.join(changed, "run", "left").fillna(0, ["changed", "added"]).select(
+        "run", "versions", "late", "changed", (F.lit(total) + F.sum("added").over(Window.orderBy("run"))).alias("total")
+    )
+
+
 def replays(changes: DataFrame) -> DataFrame:
     """Seqs that occur on two or more rows, with their user and number of copies."""
     per_seq = changes.groupBy("seq").agg(F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("copies"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncwright.functions.timecols import seconds_between, utc_hour
+from syncwright.functions.timecols import seconds_between, utc_day, utc_hour
 from syncwright.operators import changes, parsing
 from syncwright.session import new_run_dir
 from syncwright.sources import bucketed, files, tables
@@ -25,6 +25,13 @@ SNAPSHOT_SCHEMA = "user_id bigint, login string, gravatar_id string, url string,
 # --- applying the log to a stored snapshot -----------------------------------------------
 
 
+#: What is kept after a merge: its runs, and the set of all seqs read so far.
+STATE_SCHEMA = (
+    "run string, versions bigint, late bigint, changed bigint, total bigint, "
+    "upto_seq bigint, buckets int, path string, block bigint, seqs binary"
+)
+
+
 def merge_changes(
     spark: SparkSession,
     state: str,
@@ -32,56 +39,97 @@ def merge_changes(
     log: DataFrame,
     spec: TableSpec = USERS,
     buckets: int | None = None,
-    overlap: int = 0,
+    run: Column | None = None,
 ) -> DataFrame:
-    """Merge the log into the stored snapshot under ``state`` and return the new snapshot.
+    """Merge what was not read before of the log into the stored snapshot under ``state``, and return the new snapshot.
+
+    A source can commit a lower seq after a higher one was read, at any time. So the exact set of
+    seqs read is kept, one bit each, and ``log`` may be the whole log or any part of it, in
+    any order: only what is new is merged. A merge that finds nothing writes nothing.
 
-    The snapshot is a table bucketed by key, so each run shuffles only the new
+    With ``run`` (text for each row of the log) one merge stands for several runs, in the order of that text: a
+    job that has fallen behind catches up in one pass, and still each run is described (``merge_runs``) and
+    leaves the table it ended with (``users_after``).
+
+    The snapshot is a table bucketed by key, so a merge shuffles only the new
     changes. The bucket count follows the snapshot's size (or is ``buckets`` at
     first): a merge that finds the buckets at twice their target size writes more.
-    The highest applied seq is recorded with the snapshot's path after each write. A
-    snapshot without that record comes from a run that stopped and is ignored. A run reads only
-    changes above the recorded seq (a range filter pushed into the log scan), and a run that
-    finds none writes nothing, so a rerun over the same log leaves the
-    snapshot unchanged.
-
-    A source can commit a lower seq after a higher one was read. With
-    ``overlap`` > 0 each run re-reads the last ``overlap`` seqs below the
-    recorded one; the highest-seq rule absorbs the repeats, and a version that
-    committed late inside that window is still applied.
+    The seqs read are written last, with the snapshot's path. What a stopped merge wrote without them is ignored.
     """
     base, progress = f"{state}/snapshot", f"{state}/applied"
-    done = files.read_latest(spark, progress)
-    if done is not None:
-        version, applied, buckets, path = done.select("version", "upto_seq", "buckets", "path").first()
-        current = bucketed.read_bucketed(spark, path, SNAPSHOT_SCHEMA, spec.key, buckets)
+    known = files.committed_versions(spark, progress)
+    if known:
+        version, path = known[-1]
+        kept = spark.read.schema(STATE_SCHEMA).parquet(path)
+        last = kept.where("path is not null").orderBy(F.desc("run")).first()
+        upto, buckets, total = last.upto_seq, last.buckets, last.total
+        current = bucketed.read_bucketed(spark, last.path, SNAPSHOT_SCHEMA, spec.key, buckets)
+        read = kept.where("path is null").select("block", "seqs")
+        newer = changes.unread(log, read) if upto is not None else log
     else:
         start = initial.select(*spec.columns, F.lit(0).cast("bigint").alias("last_seq"))
-        version, applied, buckets = 0, 0, buckets or bucketed.bucket_count(start)
+        version, upto, buckets, read, newer = 0, None, buckets or bucketed.bucket_count(start), None, log
         path = files.attempt_path(base, 0)
         current = bucketed.write_bucketed(start.repartition(buckets, spec.key), path, spec.key, buckets)
-        files.write_version(_progress_row(spark, 0, 0, buckets, path), progress, 0)
-    newer = log.where(F.col("seq") > F.lit(applied - overlap))
-    upto = newer.agg(F.max("seq")).first()[0]
-    if upto is None or (overlap == 0 and upto <= applied):
-        return current
-    if overlap and newer.where(F.col("seq") > F.lit(applied)).limit(1).count() == 0:
-        late = newer.join(current.select(spec.key, F.col("last_seq").alias("seq")), [spec.key, "seq"], "left_anti")
-        if late.limit(1).count() == 0:
+        total = current.count()
+        first = spark.createDataFrame([("", 0, 0, 0, total, None, buckets, path, None, None)], STATE_SCHEMA)
+        files.write_version(first, progress, 0)
+    newer = newer.withColumn("run", F.lit("") if run is None else run).dropDuplicates(["seq"]).persist()
+    try:
+        highest = newer.agg(F.max("seq")).first()[0]
+        if highest is None:
             return current
-    upto = max(upto, applied)
-    merged = changes.merge_latest(current, newer, buckets, spec)
-    wanted = bucketed.bucket_count(current)
-    if wanted >= 2 * buckets:
-        merged, buckets = merged.repartition(wanted, spec.key), wanted
-    path = files.attempt_path(base, version + 1)
-    stored = bucketed.write_bucketed(merged, path, spec.key, buckets)
-    files.write_version(_progress_row(spark, version + 1, upto, buckets, path), progress, version + 1)
+        winners = changes.winners_by_run(newer, current, spec)
+        winners = spark.read.schema(winners.schema).parquet(files.write_version(winners, f"{state}/changed", version + 1))
+        merged = changes.merge_latest(current, winners, buckets, spec)
+        wanted = bucketed.bucket_count(current)
+        if wanted >= 2 * buckets:
+            merged, buckets = merged.repartition(wanted, spec.key), wanted
+        path = files.attempt_path(base, version + 1)
+        stored = bucketed.write_bucketed(merged, path, spec.key, buckets)
+        runs = changes.run_statistics(newer, winners, upto, total)
+        upto = highest if upto is None else max(upto, highest)
+        runs = runs.select("*", F.lit(upto).cast("bigint").alias("upto_seq"), F.lit(buckets).alias("buckets"), F.lit(path).alias("path"))
+        files.write_version(runs.unionByName(changes.seqs_read(newer, read), allowMissingColumns=True), progress, version + 1)
+    finally:
+        newer.unpersist()
     return stored
 
 
-def _progress_row(spark: SparkSession, version: int, upto: int, buckets: int, path: str) -> DataFrame:
-    return spark.createDataFrame([(version, upto, buckets, path)], "version bigint, upto_seq bigint, buckets int, path string")
+def merge_runs(spark: SparkSession, state: str) -> DataFrame:
+    """All runs of ``merge_changes``: run, versions read, late ones (below a seq read by an earlier run), keys changed and in all."""
+    paths = [path for _, path in files.committed_versions(spark, f"{state}/applied", after=0)]
+    kept = spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
+    return kept.where("path is not null").select("run", "versions", "late", "changed", "total")
+
+
+def users_after(spark: SparkSession, state: str, run: str, spec: TableSpec = USERS) -> DataFrame:
+    """The table as the run ``run`` left it, with ``last_seq``: the first snapshot and what the runs up to this one changed."""
+    first, *merges = files.committed_versions(spark, f"{state}/applied")
+    start = spark.read.schema(STATE_SCHEMA).parquet(first[1]).first()
+    versions = bucketed.read_bucketed(spark, start.path, SNAPSHOT_SCHEMA, spec.key, start.buckets).withColumnRenamed("last_seq", "seq")
+    for version, _ in merges:
+        changed = spark.read.parquet(files.committed_path(spark, f"{state}/changed", version)).where(F.col("run") <= run)
+        versions = versions.unionByName(changed.drop("run", "is_new"))
+    return changes.latest_per_key(versions, spec.key, ["seq"]).withColumnRenamed("seq", "last_seq")
+
+
+def merge_daily(spark: SparkSession, state: str, initial: DataFrame, log: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """Catch up with the log: one run for each UTC day that has versions, days since the last call included.
+
+    A version shows up in the log on the day of its ``changed_at``, however low its seq. One that shows up
+    even later is read by the next call, in a further run of the last day read. Returns all runs so far.
+    """
+    last = merge_runs(spark, state).agg(F.max("run")).first()[0] or ""
+    merge_changes(spark, state, initial, log, spec, run=F.greatest(utc_day(F.col("changed_at")).cast("string"), F.lit(last)))
+    days = merge_runs(spark, state).withColumn("day", F.col("run").cast("date"))
+    return days.select("day", "versions", "late", F.col("changed").alias("users_changed"), F.col("total").alias("users_total"))
+
+
+def incremental_change_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users table kept current by daily runs over the change log: what each run read and changed."""
+    work = new_run_dir(spark, "incremental_change_runs")
+    return merge_daily(spark, work, tables.src_users(spark, data_dir), tables.user_changes(spark, data_dir))
 
 
 def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

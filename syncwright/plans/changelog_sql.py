@@ -18,6 +18,25 @@ SELECT user_id, login, gravatar_id, url, avatar_url, seq AS last_seq FROM (
 ) WHERE rn = 1
 """
 
+INCREMENTAL_CHANGE_RUNS = r"""
+WITH v AS (SELECT DISTINCT seq, user_id, (changed_at AT TIME ZONE 'UTC')::DATE AS day FROM user_changes),
+days AS (SELECT day, count(*) AS versions, max(seq) AS top FROM v GROUP BY day),
+earlier AS (SELECT *, max(top) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM days),
+late AS (SELECT day, count(*) FILTER (seq < before) AS late FROM v JOIN earlier USING (day) GROUP BY day),
+per_user AS (SELECT day, user_id, max(seq) AS top FROM v GROUP BY day, user_id),
+won AS (
+  SELECT *, max(top) OVER (PARTITION BY user_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM per_user
+),
+changed AS (
+  SELECT day, count(*) FILTER (before IS NULL OR top > before) AS users_changed,
+         count(*) FILTER (before IS NULL AND user_id NOT IN (SELECT user_id FROM src_users)) AS new_users
+  FROM won GROUP BY day
+)
+SELECT day, versions, late, users_changed,
+       ((SELECT count(*) FROM src_users) + sum(new_users) OVER (ORDER BY day))::BIGINT AS users_total
+FROM earlier JOIN late USING (day) JOIN changed USING (day)
+"""
+
 USER_STATE_AS_OF = "WITH " + VERSIONS + r"""
 , cut AS (SELECT max(seq) AS s FROM user_changes WHERE changed_at < TIMESTAMPTZ '2025-02-01 00:00:00+00')
 SELECT user_id, login, gravatar_id, url, avatar_url, seq FROM (

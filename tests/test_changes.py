@@ -213,21 +213,45 @@ def test_per_key_aggregates_match_brute_force(spark):
     check()
 
 
-def test_overlap_picks_up_a_late_commit(spark):
-    state = new_run_dir(spark, "test_overlap")
+def test_a_log_in_random_pieces_ends_in_the_same_state(spark):
+    rng = random.Random(8)
+    snapshot = spark.createDataFrame([(k, "old", None, None, None) for k in range(5)], USER_SCHEMA)
+    seqs = rng.sample(range(1, 200_000), 60) + [2**40]
+    rows = _log([(seq, "U", at % 7, rng.randrange(9), f"login {seq}") for at, seq in enumerate(seqs)])
+    once = changelog.merge_changes(spark, new_run_dir(spark, "test_whole"), snapshot, spark.createDataFrame(rows, LOG_SCHEMA))
+    state = new_run_dir(spark, "test_pieces")
+    order = rng.sample(rows, len(rows))
+    for start in range(0, len(order), 20):  # each piece repeats some rows of the one before
+        merged = changelog.merge_changes(spark, state, snapshot, spark.createDataFrame(order[max(0, start - 5) : start + 20], LOG_SCHEMA))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, once.collect()))
+    runs = changelog.merge_runs(spark, state).collect()
+    assert sum(r.versions for r in runs) == len(seqs) and len(runs) == 4 and any(r.late for r in runs)
+    changelog.merge_changes(spark, state, snapshot, spark.createDataFrame(rows, LOG_SCHEMA))
+    assert changelog.merge_runs(spark, state).count() == 4
+
+
+def test_daily_runs_go_on_where_they_stopped(spark):
     snapshot = spark.createDataFrame([(1, "a", None, None, None), (2, "b", None, None, None)], USER_SCHEMA)
-    first_read = spark.createDataFrame(_log([(10, "U", 1, 1, "a10"), (12, "U", 2, 2, "b12")]), LOG_SCHEMA)
-    changelog.merge_changes(spark, state, snapshot, first_read, overlap=5)
-    # seq 11 committed after seq 12 had been read.
-    later = spark.createDataFrame(_log([(10, "U", 1, 1, "a10"), (11, "U", 3, 1, "a11"), (12, "U", 2, 2, "b12")]), LOG_SCHEMA)
-    merged = {r["user_id"]: (r["login"], r["last_seq"]) for r in changelog.merge_changes(spark, state, snapshot, later, overlap=5).collect()}
-    assert merged == {1: ("a11", 11), 2: ("b12", 12)}
-    again = {r["user_id"]: (r["login"], r["last_seq"]) for r in changelog.merge_changes(spark, state, snapshot, later, overlap=5).collect()}
-    assert again == merged
-    without = new_run_dir(spark, "test_no_overlap")
-    changelog.merge_changes(spark, without, snapshot, first_read)
-    missed = {r["user_id"]: r["login"] for r in changelog.merge_changes(spark, without, snapshot, later).collect()}
-    assert missed == {1: "a10", 2: "b12"}
+    day = dt.timedelta(days=1)
+    start = dt.datetime(2025, 1, 1, 23, 59, tzinfo=dt.timezone.utc)
+    rows = [
+        (10, "U", start, 1, "a10", None, None, None), (12, "U", start, 2, "b12", None, None, None),
+        (11, "U", start + day, 2, "late", None, None, None), (13, "I", start + day, 3, "new", None, None, None),
+        (14, "U", start + 3 * day, 1, "a14", None, None, None), (14, "U", start + 3 * day, 1, "a14", None, None, None),
+    ]
+    state = new_run_dir(spark, "test_daily")
+    first = changelog.merge_daily(spark, state, snapshot, spark.createDataFrame(rows[:3], LOG_SCHEMA))
+    assert sorted((str(r.day), *r[1:]) for r in first.collect()) == [("2025-01-01", 2, 0, 2, 2), ("2025-01-02", 1, 1, 0, 2)]
+    # The second call also finds seq 13 of a day that was read before.
+    for _ in range(2):
+        second = changelog.merge_daily(spark, state, snapshot, spark.createDataFrame(rows, LOG_SCHEMA))
+        assert sorted((str(r.day), *r[1:]) for r in second.collect()) == [
+            ("2025-01-01", 2, 0, 2, 2), ("2025-01-02", 1, 0, 1, 3), ("2025-01-02", 1, 1, 0, 2), ("2025-01-04", 1, 0, 1, 3)
+        ]
+    tables = {d: {r.user_id: r.login for r in changelog.users_after(spark, state, d).collect()} for d in ("2025-01-01", "2025-01-03", "2025-01-04")}
+    assert tables == {
+        "2025-01-01": {1: "a10", 2: "b12"}, "2025-01-03": {1: "a10", 2: "b12", 3: "new"}, "2025-01-04": {1: "a14", 2: "b12", 3: "new"}
+    }
 
 
 def test_compaction_of_an_empty_log(spark):
