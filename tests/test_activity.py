@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import random
 import math
 
 from pyspark.sql import functions as F
@@ -109,6 +111,29 @@ def test_event_files_scan_numbers_lines(spark):
     assert got == [(1, "a"), (2, "b")]
 
 
+def test_ranges_of_a_file_are_numbered_as_one(spark):
+    folder = new_run_dir(spark, "test_scan_ranges").removeprefix("file:") + "/events"
+    os.makedirs(f"{folder}/hour 1")
+    rng = random.Random(3)
+    texts = {f"hour 1/{name}.json": [rng.choice(["", "é", "x\r", "y" * rng.randint(0, 90)]) for _ in range(400)] for name in "abc"}
+    texts["none.json"], texts["one.json"] = [], ["last line without an end"]
+    for name, lines in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as file:
+            file.write("\n".join(lines) + ("\n" if len(lines) > 1 else ""))
+    sizes = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    try:
+        for key, value in sizes.items():
+            spark.conf.set(key, value)
+        assert spark.read.text(f"{folder}/hour 1").rdd.getNumPartitions() >= 20
+        found = sorted(map(tuple, json_event_scan(spark, folder, base=folder).collect()))
+    finally:
+        for key in sizes:
+            spark.conf.unset(key)
+    assert [(name.replace("%20", " "), *rest) for name, *rest in found] == [
+        (name, number, line) for name in sorted(texts) for number, line in enumerate(texts[name], 1)
+    ]
+
+
 def test_generated_users_are_valid_unique_and_split_independent(spark):
     a = constraints.generate_rows(spark, 500, seed=42, partitions=1)
     b = constraints.generate_rows(spark, 500, seed=42, partitions=7)
