@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.operators import constraints, reconcile, shapes
+from syncwright.operators import constraints, reconcile, shapes, summaries
 from syncwright.operators.versions import first_per_key, latest_per_key
 from syncwright.sources import files, sinks, tables
 from syncwright.session import new_run_dir
@@ -215,6 +215,12 @@ def duplicate_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.duplicate_documents(tables.doc_users(spark, data_dir))
 
 
+def remote_replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that differ between src_users and the document replica, found from small summaries of both."""
+    documents = shapes.from_documents(tables.doc_users(spark, data_dir))
+    return summaries.remote_differences(tables.src_users(spark, data_dir), documents, USERS.key, USERS.value_columns)
+
+
 def doc_upsert_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document writes that align the document replica with src_users."""
     return reconcile.doc_upsert_delta(tables.src_users(spark, data_dir), tables.doc_users(spark, data_dir))

@@ -379,3 +379,12 @@ FROM (VALUES ('documents', 'insert'), ('documents', 'replace'), ('documents', 'd
              ('kv', 'sadd'), ('kv', 'srem')) o(target, op)
 LEFT JOIN n ON n.target = o.target AND n.op = o.op
 """
+
+REMOTE_REPLICA_DIFF = "WITH " + DOCS + r"""
+SELECT coalesce(s.user_id, d.user_id) AS user_id,
+       CASE WHEN d.user_id IS NULL THEN 'missing' WHEN s.user_id IS NULL THEN 'extra' ELSE 'different' END AS kind
+FROM src_users s FULL JOIN valid_docs d USING (user_id)
+GROUP BY s.user_id, d.user_id
+HAVING s.user_id IS NULL OR d.user_id IS NULL
+  OR bool_or((s.login, s.gravatar_id, s.url, s.avatar_url) IS DISTINCT FROM (d.login, d.gravatar_id, d.url, d.avatar_url))
+"""
