@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncwright.functions.keys import parse_decimal_id
-from syncwright.operators.parsing import member_kind, parse_user_documents
+from syncwright.operators.parsing import member_kind, parse_documents
 from syncwright.spec import USERS, TableSpec
 
 LOAD_REASONS = ["null_user_id", "bad_user_id", "null_login", "too_long", "existing_key"]
@@ -134,7 +134,7 @@ def check_documents(docs: DataFrame) -> DataFrame:
     missing_login, bad_login (present but not a string), and bad_<field> for an
     optional field holding something other than a string or null.
     """
-    parsed = parse_user_documents(docs)
+    parsed = parse_documents(docs)
     kinds = F.col("kinds")
     uid = member_kind(kinds, "user_id")
     login = member_kind(kinds, "login")
@@ -153,7 +153,7 @@ def check_documents(docs: DataFrame) -> DataFrame:
 
 def document_field_types(docs: DataFrame) -> DataFrame:
     """Per top-level field and JSON kind, the number of documents holding it that way."""
-    parsed = parse_user_documents(docs).where(F.col("kinds").isNotNull())
+    parsed = parse_documents(docs).where(F.col("kinds").isNotNull())
     members = parsed.select(F.explode("kinds").alias("field", "kind"))
     kind = F.when(F.col("kind") == "big_integer", F.lit("integer")).otherwise(F.col("kind"))
     return members.groupBy("field", kind.alias("kind")).agg(F.count(F.lit(1)).alias("docs"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.jsontext import WHOLE, escape_control_chars, iso_utc_timestamp, json_facts, json_kinds, json_member_kinds
 from syncwright.operators.versions import first_per_key
+from syncwright.spec import USERS, TableSpec
 
 EVENT_SCHEMA = (
     "id string, type string, "
@@ -25,7 +26,6 @@ EVENT_SCHEMA_NO_PAYLOAD = EVENT_SCHEMA.replace("payload string, ", "")
 
 MESSAGE_SCHEMA = "gravatar_id string, url string, avatar_url string"
 
-DOCUMENT_SCHEMA = "user_id bigint, login string, gravatar_url string, url string, avatar_url string"
 
 def member_kind(kinds: Column, name: str) -> Column:
     """Kind of top-level member ``name``: 'absent' when the object lacks it."""
@@ -213,17 +213,16 @@ def parse_change_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_user_documents(docs: DataFrame) -> DataFrame:
-    """One row per exported document with member kinds and typed user fields.
+def parse_documents(docs: DataFrame, spec: TableSpec = USERS) -> DataFrame:
+    """One row per exported document with member kinds and the typed fields of ``spec``.
 
     Columns: oid, doc, kinds (map of top-level member to kind, null unless the
-    text is exactly one JSON object), is_object, user_id (null unless an integer
-    within 64 bits), login, gravatar_id, url, avatar_url (JSON text for
-    non-string values, null when absent), and the kinds of the user fields.
+    text is exactly one JSON object), is_object, the key (null unless an integer
+    within 64 bits), every other column (JSON text for
+    non-string values, null when absent), and the kind of each as ``<column>_kind``.
     """
-    parsed = docs.select(
-        "oid", "doc", json_member_kinds("doc").alias("kinds"), F.from_json("doc", DOCUMENT_SCHEMA, WHOLE).alias("_d")
-    )
+    schema = ", ".join([f"{spec.key} bigint", *[f"{name} string" for name in spec.target_fields]])
+    parsed = docs.select("oid", "doc", json_member_kinds("doc").alias("kinds"), F.from_json("doc", schema, WHOLE).alias("_d"))
     kinds = F.col("kinds")
     is_object = kinds.isNotNull()
     cols = [
@@ -231,10 +230,11 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
         "doc",
         "kinds",
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.when(is_object & (member_kind(kinds, "user_id") == "integer"), F.col("_d.user_id")).alias("user_id"),
-        F.when(is_object, member_kind(kinds, "user_id")).alias("user_id_kind"),
+        F.when(is_object & (member_kind(kinds, spec.key) == "integer"), F.col(f"_d.{spec.key}")).alias(spec.key),
+        F.when(is_object, member_kind(kinds, spec.key)).alias(f"{spec.key}_kind"),
     ]
-    for field, column in [("login", "login"), ("gravatar_url", "gravatar_id"), ("url", "url"), ("avatar_url", "avatar_url")]:
+    for column in spec.value_columns:
+        field = spec.target_name(column)
         kind = member_kind(kinds, field)
         value = F.when(kind.isin("absent", "null"), F.lit(None).cast("string")).otherwise(F.col(f"_d.{field}"))
         cols.append(F.when(is_object, value).alias(column))
@@ -242,13 +242,16 @@ def parse_user_documents(docs: DataFrame) -> DataFrame:
     return parsed.select(*cols)
 
 
-def valid_user_document(parsed: DataFrame, strict_optional: bool = True) -> Column:
-    """Collection rule: integer user_id, string login, and (when ``strict_optional``)
-    gravatar_url, url and avatar_url absent, null or strings."""
-    rule = F.col("is_object") & (F.col("user_id_kind") == "integer") & (F.col("login_kind") == "string")
-    if strict_optional:
-        for column in ["gravatar_id", "url", "avatar_url"]:
-            rule = rule & F.col(f"{column}_kind").isin("absent", "null", "string")
+def valid_document(parsed: DataFrame, spec: TableSpec = USERS, strict_optional: bool = True) -> Column:
+    """Collection rule: an integer key, required fields strings, and (when ``strict_optional``)
+    all other fields absent, null or strings."""
+    rule = F.col("is_object") & (F.col(f"{spec.key}_kind") == "integer")
+    for column in spec.value_columns:
+        kind = F.col(f"{column}_kind")
+        if column in spec.required:
+            rule = rule & (kind == "string")
+        elif strict_optional:
+            rule = rule & kind.isin("absent", "null", "string")
     return F.coalesce(rule, F.lit(False))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.keys import key_pattern
 from syncwright.functions.timecols import utc_day
-from syncwright.operators.parsing import parse_user_documents, valid_user_document
+from syncwright.operators.parsing import parse_documents, valid_document
 from syncwright.operators.shapes import document_struct, kv_field_rows, set_member_ids, to_kv_pairs
 from syncwright.session import shared_dir
 from syncwright.spec import USERS, TableSpec
@@ -109,10 +109,10 @@ def mismatched_columns(source: DataFrame, target: DataFrame, key: str) -> DataFr
     return out.where(~F.col("source_value").eqNullSafe(F.col("target_value"))).distinct()
 
 
-def _document_rows(docs: DataFrame) -> DataFrame:
-    """Documents that are JSON objects with an integer user id, as text user rows."""
-    parsed = parse_user_documents(docs)
-    return parsed.where(F.col("user_id_kind") == "integer").select("oid", "user_id", "login", "gravatar_id", "url", "avatar_url")
+def _document_rows(docs: DataFrame, spec: TableSpec) -> DataFrame:
+    """Documents that are JSON objects with an integer id, as rows of text."""
+    parsed = parse_documents(docs, spec)
+    return parsed.where(F.col(f"{spec.key}_kind") == "integer").select("oid", *spec.columns)
 
 
 def missing_records(
@@ -121,7 +121,7 @@ def missing_records(
     """Users on one side only, per target: 'missing' (source only) or 'extra' (replica only)."""
     k = spec.key
     src = rows.select(k, F.lit(1).alias("s"), F.lit(0).alias("d"), F.lit(0).alias("v"))
-    doc = _document_rows(docs).select(k, F.lit(0).alias("s"), F.lit(1).alias("d"), F.lit(0).alias("v"))
+    doc = _document_rows(docs, spec).select(k, F.lit(0).alias("s"), F.lit(1).alias("d"), F.lit(0).alias("v"))
     kv = kv_field_rows(pairs, spec).select(k).unionByName(set_member_ids(members, spec))
     kv = kv.select(k, F.lit(0).alias("s"), F.lit(0).alias("d"), F.lit(1).alias("v"))
     per_id = src.unionByName(doc).unionByName(kv).groupBy(k).agg(
@@ -175,7 +175,7 @@ def mismatched_fields(rows: DataFrame, docs: DataFrame, pairs: DataFrame, spec:
     """Distinct (target, id, field, source_value, target_value) where a replica differs."""
     k = spec.key
     src = rows.select(k, *[F.col(c).alias(f"s_{c}") for c in spec.value_columns])
-    doc_rows = _document_rows(docs).select(k, *[F.col(c).alias(f"t_{c}") for c in spec.value_columns])
+    doc_rows = _document_rows(docs, spec).select(k, *[F.col(c).alias(f"t_{c}") for c in spec.value_columns])
     kv_values = kv_field_rows(pairs, spec).groupBy(k).agg(
         *[F.max(F.when(F.col("field") == spec.target_name(c), F.col("value"))).alias(f"t_{c}") for c in spec.value_columns]
     )
@@ -228,8 +228,8 @@ def _replica_profile(
         spec_cols = {**base, **cols}
         return df.select(key.alias(k), *[v.alias(n) for n, v in spec_cols.items()])
 
-    parsed = parse_user_documents(docs)
-    valid = valid_user_document(parsed)
+    parsed = parse_documents(docs, spec)
+    valid = valid_document(parsed, spec)
     doc_sig = signature(*spec.value_columns)
     parts = [
         tagged(rows, F.col(k), s=F.lit(1), sig_s=_src_sig(spec)),
@@ -370,8 +370,8 @@ def drift_by_day(rows: DataFrame, changes: DataFrame, docs: DataFrame, pairs: Da
     """
     k = spec.key
     sig = _src_sig(spec).alias("sig")
-    parsed = parse_user_documents(docs)
-    held_docs = parsed.where(valid_user_document(parsed)).select(k, sig, F.lit(True).alias("documents"))
+    parsed = parse_documents(docs, spec)
+    held_docs = parsed.where(valid_document(parsed, spec)).select(k, sig, F.lit(True).alias("documents"))
     fields = [F.max(F.when(F.col("field") == spec.target_name(c), F.col("value"))).alias(c) for c in spec.value_columns]
     held_kv = kv_field_rows(pairs, spec).groupBy(k).agg(*fields).select(k, sig, F.lit(True).alias("kv"))
     united = rows.select(k, sig, F.lit(0).cast("bigint").alias("seq")).unionByName(changes.select(k, sig, "seq"))
@@ -407,7 +407,7 @@ def bucketed_diff(rows: DataFrame, docs: DataFrame, buckets: int = 64, spec: Tab
     k = spec.key
     cols = [k] + spec.value_columns
     src = rows.select(*cols, F.lit(1).alias("side"))
-    doc = _document_rows(docs).select(*cols, F.lit(2).alias("side"))
+    doc = _document_rows(docs, spec).select(*cols, F.lit(2).alias("side"))
     sig = signature(F.col(k).cast("string"), *spec.value_columns)
     both = src.unionByName(doc).select(
         F.pmod(F.col(k), F.lit(buckets)).cast("int").alias("bucket"),
@@ -443,8 +443,8 @@ def bucketed_diff(rows: DataFrame, docs: DataFrame, buckets: int = 64, spec: Tab
 
 def duplicate_documents(docs: DataFrame, spec: TableSpec = USERS) -> DataFrame:
     """Ids held by two or more valid documents, with their oids in ascending order."""
-    parsed = parse_user_documents(docs)
-    valid = parsed.where(valid_user_document(parsed, strict_optional=False))
+    parsed = parse_documents(docs, spec)
+    valid = parsed.where(valid_document(parsed, spec, strict_optional=False))
     per_id = valid.groupBy(spec.key).agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_list("oid")).alias("oids"))
     return per_id.where(F.col("copies") >= 2)
 
@@ -458,8 +458,8 @@ def doc_upsert_delta(rows: DataFrame, docs: DataFrame, spec: TableSpec = USERS)
     fields alone cause no write.
     """
     k = spec.key
-    parsed = parse_user_documents(docs)
-    valid = valid_user_document(parsed)
+    parsed = parse_documents(docs, spec)
+    valid = valid_document(parsed, spec)
     # The narrow parsed form is read twice; a reliable checkpoint in the shared
     # folder keeps the strict parse to one pass over the documents.
     shared_dir(docs.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncwright.functions.keys import key_field, key_id, member_id, set_member
-from syncwright.operators.parsing import parse_user_documents, valid_user_document
+from syncwright.operators.parsing import parse_documents, valid_document
 from syncwright.spec import USERS, TableSpec
 
 
@@ -91,10 +91,10 @@ def from_kv(pairs: DataFrame, members: DataFrame, spec: TableSpec = USERS) -> Da
 def from_documents(docs: DataFrame, spec: TableSpec = USERS) -> DataFrame:
     """Typed rows from a document export: one per valid document, with the names of
     extra top-level fields (all but the user fields and ``_id``) in ascending order."""
-    parsed = parse_user_documents(docs)
+    parsed = parse_documents(docs, spec)
     known = [spec.key] + spec.target_fields + ["_id"]
     extra = F.array_sort(F.filter(F.map_keys("kinds"), lambda k: ~k.isin(*known)))
-    return parsed.where(valid_user_document(parsed)).select(
+    return parsed.where(valid_document(parsed, spec)).select(
         "oid", spec.key, *spec.value_columns, extra.alias("extra_fields")
     )
 

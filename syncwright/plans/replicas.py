@@ -403,29 +403,42 @@ def repair_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
 DOC_TEXT_SCHEMA = "doc string"
 
 
+def copy_to_targets(source: DataFrame, target: str, spec: TableSpec = USERS) -> None:
+    """Write all rows as documents (JSON lines) and as key-value pairs with their index set.
+
+    Each is a new version of the entity's own folder, so what an earlier copy left of this
+    entity goes and other entities stay.
+    """
+    version = (files.latest_version(source.sparkSession, f"{target}/kv/{spec.entity}/strings") or 0) + 1
+    sinks.document_sink(shapes.to_documents(source, spec), f"{target}/documents/{spec.name}", version)
+    sinks.kv_sink(shapes.to_kv_pairs(source, spec), shapes.to_set_members(source, spec), f"{target}/kv/{spec.entity}", version)
+
+
+def read_targets(spark: SparkSession, target: str, spec: TableSpec = USERS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the targets hold of the entity: documents (oid, doc), pairs and members."""
+    docs = files.read_latest(spark, f"{target}/documents/{spec.name}", "text", DOC_TEXT_SCHEMA)
+    pairs, members = (files.read_latest(spark, f"{target}/kv/{spec.entity}/{kind}") for kind in ("strings", "members"))
+    return docs.select(F.monotonically_increasing_id().cast("string").alias("oid"), "doc"), pairs, members
+
+
+def compare_targets(source: DataFrame, target: str, spec: TableSpec = USERS) -> DataFrame:
+    """One row per target: rows in the source and read back, and how many are missing, extra, duplicated or mismatched."""
+    held = read_targets(source.sparkSession, target, spec)
+    return reconcile.validation_report(source, *held, spec, require_equal_counts=True).drop("invalid")
+
+
 def bulk_sync(spark: SparkSession, rows: DataFrame, target: str, spec: TableSpec = USERS) -> DataFrame:
-    """Copy ``rows`` to a document target and a key-value target, read both back and report.
+    """Copy ``rows`` to a document target and a key-value target, read both back and report per target.
 
-    The source is read once (persisted) for both writes. Documents are JSON lines;
-    the entity's key-value pairs and index set are written as a new version of
-    its own folder, so stale keys of this entity disappear and other entities'
-    folders are untouched. Returns one report row per target.
+    The source is read once (persisted) for both writes and the comparison.
     """
     source = rows.select(*spec.columns).persist()
     try:
-        version = (files.latest_version(spark, f"{target}/kv/{spec.entity}/strings") or 0) + 1
-        doc_path = sinks.document_sink(shapes.to_documents(source, spec), f"{target}/documents/{spec.name}", version)
-        sinks.kv_sink(shapes.to_kv_pairs(source, spec), shapes.to_set_members(source, spec), f"{target}/kv/{spec.entity}", version)
-        docs_back = spark.read.schema(DOC_TEXT_SCHEMA).text(doc_path).select(
-            F.monotonically_increasing_id().cast("string").alias("oid"), F.col("doc")
-        )
-        pairs_back = files.read_latest(spark, f"{target}/kv/{spec.entity}/strings").select("key", "value")
-        members_back = files.read_latest(spark, f"{target}/kv/{spec.entity}/members").select("set_key", "member")
-        report = reconcile.validation_report(source, docs_back, pairs_back, members_back, spec, require_equal_counts=True)
-        result = report.drop("invalid").collect()
+        copy_to_targets(source, target, spec)
+        report = compare_targets(source, target, spec)
+        return spark.createDataFrame(report.collect(), report.schema)  # two rows
     finally:
         source.unpersist()
-    return spark.createDataFrame(result, report.drop("invalid").schema)
 
 
 def bulk_sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,6 +446,11 @@ def bulk_sync_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return bulk_sync(spark, tables.src_users(spark, data_dir), new_run_dir(spark, "bulk_sync"), USERS)
 
 
+def bulk_sync_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy src_repositories to a document and a key-value target, read both back and report per target."""
+    return bulk_sync(spark, tables.src_repositories(spark, data_dir), new_run_dir(spark, "bulk_sync"), REPOSITORIES)
+
+
 # --- table bootstrap -------------------------------------------------------------------------
 
 USERS_DDL = (

@@ -303,6 +303,8 @@ SELECT target, n AS source_rows, n AS target_rows, 0::BIGINT AS missing, 0::BIGI
 FROM (SELECT count(*) AS n FROM src_users), (VALUES ('documents'), ('kv')) t(target)
 """
 
+BULK_SYNC_REPOSITORIES = BULK_SYNC_USERS.replace("src_users", "src_repositories")
+
 BOOTSTRAP_TABLES = r"""
 SELECT 'users' AS table_name, true AS created, (SELECT count(*) FROM src_users) AS row_count
 UNION ALL SELECT 'repositories', true, (SELECT count(*) FROM src_repositories)
