@@ -85,9 +85,9 @@ class TextEncoder:
             begins = np.concatenate([begins, begins[-1] + np.cumsum(lengths)])
             if len(self.keys) < self.max_pieces:
                 kept = new[sizes[new] <= len(PLACE)]
-                keys = np.concatenate([self.keys, keys[kept]])
-                order = np.argsort(keys, kind="stable")
-                self.keys, self.slots = keys[order], np.concatenate([self.slots, slots[kept].astype(np.int32)])[order]
+                kept = kept[np.argsort(keys[kept])]
+                at = np.searchsorted(self.keys, keys[kept])
+                self.keys, self.slots = np.insert(self.keys, at, keys[kept]), np.insert(self.slots, at, slots[kept])
                 self.known, self.begins = known, begins
         return known, begins[slots], begins[slots + 1]
 
