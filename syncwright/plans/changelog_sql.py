@@ -197,6 +197,13 @@ SELECT "partition", "offset", usable,
 FROM decoded
 """
 
+STREAM_OVERDUE_CHANGES = "WITH " + MESSAGES + r"""
+, log AS (SELECT DISTINCT seq, user_id, changed_at AT TIME ZONE 'UTC' AS changed_at FROM user_changes),
+arrived AS (SELECT seq, min(ts) AS arrived_at FROM decoded WHERE usable GROUP BY seq)
+SELECT seq, log.user_id, log.changed_at, arrived_at FROM log LEFT JOIN arrived USING (seq)
+WHERE arrived_at IS NULL OR arrived_at - log.changed_at > INTERVAL 30 SECONDS
+"""
+
 MALFORMED_MESSAGES = "WITH " + MESSAGES + r"""
 SELECT "partition", "offset",
   CASE WHEN NOT utf8 THEN 'not_utf8' WHEN NOT is_obj THEN 'not_json' ELSE 'bad_field' END AS reason
