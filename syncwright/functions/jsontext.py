@@ -185,6 +185,28 @@ def _at(value, path: tuple[str, ...]):
     return _kind(value), value
 
 
+def paths_below(value) -> dict[str, list[str]]:
+    """Every path below an object or array, as ``/name`` and ``/~`` steps, with the kinds found there.
+
+    An array's elements share the step ``/~``. In names ``~`` is written ``~0`` and ``/`` is written ``~1``.
+    """
+    found: dict[str, set[str]] = {}
+    waiting = [("", value)]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            below = [(f"{path}/{_clean(name).replace('~', '~0').replace('/', '~1')}", inner) for name, inner in value.items()]
+        elif isinstance(value, list):
+            below = [(f"{path}/~", inner) for inner in value]
+        else:
+            continue
+        for inner_path, inner in below:
+            kind = _kind(inner)
+            found.setdefault(inner_path, set()).add(INTEGER if kind == BIG_INTEGER else kind)
+        waiting += below
+    return {path: sorted(kinds) for path, kinds in found.items()}
+
+
 def kinds_of(text: str | None, paths: list[tuple[str, ...]], control_chars: bool = False) -> list[str] | None:
     ok, value = parse_strict(text, control_chars)
     if not ok or not isinstance(value, dict):
@@ -225,14 +247,15 @@ def facts_of(
     text_paths: list[tuple[str, ...]],
     control_chars: bool = False,
     members_path: tuple[str, ...] | None = None,
+    paths_path: tuple[str, ...] | None = None,
 ):
     """Kinds at ``kind_paths``, 64-bit integers at ``int_paths`` (None unless the
     value is an integer that fits), strings at ``text_paths`` (None unless a
-    JSON string), and with ``members_path`` the member kinds of the object
-    there; all None unless ``text`` is exactly one JSON object."""
+    JSON string), with ``members_path`` the member kinds of the object
+    there, and with ``paths_path`` all paths below the value there; all None unless ``text`` is exactly one JSON object."""
     ok, value = parse_strict(text, control_chars)
     if not ok or not isinstance(value, dict):
-        return None, [None] * len(int_paths), [None] * len(text_paths), None
+        return None, [None] * len(int_paths), [None] * len(text_paths), None, None
     kinds = [_at(value, p)[0] for p in kind_paths]
     ints = []
     for p in int_paths:
@@ -246,7 +269,8 @@ def facts_of(
     if members_path is not None:
         kind, inner = _at(value, members_path)
         members = {_clean(name): _kind(v) for name, v in inner.items()} if kind == OBJECT else None
-    return kinds, ints, texts, members
+    paths = paths_below(_at(value, paths_path)[1]) if paths_path else None
+    return kinds, ints, texts, members, paths
 
 
 def json_facts(
@@ -257,6 +281,7 @@ def json_facts(
     control_chars: bool = False,
     members: str | None = None,
     deep_member: str | None = None,
+    paths: str | None = None,
 ) -> Column:
     """One strict parse per row giving the facts validity rules need.
 
@@ -267,7 +292,8 @@ def json_facts(
     need no JVM re-parse, so filters on them stay cheap wherever Catalyst
     places them. With ``members`` (a dotted path) the struct also holds
     ``members``, the member kinds of the object there. With ``deep_member`` (a
-    top-level name) it holds ``deep_text`` and ``short_text`` (see ``split_deep_member``).
+    top-level name) it holds ``deep_text`` and ``short_text`` (see ``split_deep_member``), and with
+    ``paths`` (a dotted path) ``paths``, all paths below the value there with their kinds.
     """
     ints, texts = ints or {}, texts or {}
     kind_paths = [tuple(p.split(".")) for p in kinds]
@@ -281,11 +307,14 @@ def json_facts(
         fields.append(T.StructField("members", T.MapType(T.StringType(), T.StringType())))
     if deep_member:
         fields += [T.StructField("deep_text", T.StringType()), T.StructField("short_text", T.StringType())]
+    below = tuple(paths.split(".")) if paths else None
+    if below:
+        fields.append(T.StructField("paths", T.MapType(T.StringType(), T.ArrayType(T.StringType()))))
     int_names, text_names = list(ints), list(texts)
 
     @F.pandas_udf(T.StructType(fields))
     def _facts(values: pd.Series) -> pd.DataFrame:
-        rows = [facts_of(t, kind_paths, int_paths, text_paths, control_chars, members_path) for t in values]
+        rows = [facts_of(t, kind_paths, int_paths, text_paths, control_chars, members_path, below) for t in values]
         out = {"kinds": pd.Series([r[0] for r in rows], dtype=object)}
         for i, name in enumerate(int_names):
             # Nullable 64-bit integers: ids above 2^53 must not pass through a float.
@@ -298,6 +327,8 @@ def json_facts(
             texts = [(None, None) if r[0] is None else split_deep_member(t, deep_member) for t, r in zip(values, rows)]
             out["deep_text"] = pd.Series([t[0] for t in texts], dtype=object)
             out["short_text"] = pd.Series([t[1] for t in texts], dtype=object)
+        if below:
+            out["paths"] = pd.Series([r[4] for r in rows], dtype=object)
         return pd.DataFrame(out)
 
     return _facts.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

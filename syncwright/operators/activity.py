@@ -115,6 +115,27 @@ def daily_active(events: DataFrame) -> DataFrame:
     )
 
 
+def active_in_periods(seen: DataFrame, periods: list[int]) -> DataFrame:
+    """Exactly how many actors were active in the last ``days`` days, for every day from the first to the last.
+
+    ``seen`` holds each actor once per day (day, actor_id). An activity counts from its day until the
+    period is over or the actor's next activity takes its place. So each gives one start and one end, and
+    their running sum is the answer: no actor is looked at for every day of a period.
+    """
+    following = F.lead("day").over(Window.partitionBy("actor_id").orderBy("day"))
+    spans = seen.withColumn("_next", following).withColumn("days", F.explode(F.array(*map(F.lit, periods))))
+    steps = F.array(
+        F.struct("day", F.lit(1).alias("step")),
+        F.struct(F.least("_next", F.date_add("day", F.col("days"))).alias("day"), F.lit(-1).alias("step")),
+    )
+    changes = spans.select("days", F.inline(steps)).groupBy("days", "day").agg(F.sum("step").alias("step"))
+    # From here on there is one row per day and period.
+    bounds = seen.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = bounds.select(F.explode(F.expr("sequence(first, last)")).alias("day")).withColumn("days", F.explode(F.array(*map(F.lit, periods))))
+    running = F.sum(F.coalesce("step", F.lit(0))).over(Window.partitionBy("days").orderBy("day"))
+    return calendar.join(changes, ["days", "day"], "left").select("day", "days", running.alias("active_users"))
+
+
 def repo_daily_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("repo_id", utc_day(F.col("created_at")).alias("day"), "type").agg(
         F.count(F.lit(1)).alias("events")
@@ -180,6 +201,13 @@ def payload_keys(lines: DataFrame) -> DataFrame:
     )
 
 
+def path_kinds(events: DataFrame) -> DataFrame:
+    """Per event type and path in ``payload_paths``: all kinds of value found there, and the events that have one."""
+    paths = events.select("type", F.explode("payload_paths").alias("path", "kinds"))
+    every = F.array_sort(F.array_distinct(F.flatten(F.collect_set("kinds"))))  # few sets of kinds occur
+    return paths.groupBy("type", "path").agg(every.alias("kinds"), F.count(F.lit(1)).alias("events"))
+
+
 # The payload fields fork links are read from.
 FORK_PAYLOAD_FIELDS = (
     "struct<pull_request struct<head struct<repo struct<id bigint, fork boolean>>, base struct<repo struct<id bigint>>>, "

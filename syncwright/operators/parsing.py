@@ -47,6 +47,7 @@ def parse_event_lines(
     raw: DataFrame,
     with_payload: bool = True,
     payload_members: bool = False,
+    payload_paths: bool = False,
     payload_fields: str | None = None,
     ints: dict[str, str] | None = None,
     texts: dict[str, str] | None = None,
@@ -63,7 +64,8 @@ def parse_event_lines(
     Jobs that do not read the payload pass ``with_payload=False`` so it is not
     re-serialised (``payload`` is then null). ``payload_members`` adds
     ``payload_members``, the member kinds of an object payload, from the same
-    strict parse. ``payload_fields`` (a struct type) reads just those payload
+    strict parse, and ``payload_paths`` adds ``payload_paths``, all paths below the payload
+    with the kinds found there. ``payload_fields`` (a struct type) reads just those payload
     fields into ``payload_struct`` in the same JVM parse, instead of the text.
     ``ints`` and ``texts`` (column name to dotted path) add members read by the strict
     parse: null unless the value is a 64-bit integer, or a string.
@@ -78,6 +80,7 @@ def parse_event_lines(
         EVENT_TEXTS | texts,
         members="payload" if payload_members else None,
         deep_member="payload" if payload_text else None,
+        paths="payload" if payload_paths else None,
     )
     if payload_fields:
         schema = EVENT_SCHEMA.replace("payload string", f"payload {payload_fields}")
@@ -113,6 +116,7 @@ def parse_event_lines(
          else F.lit(None).cast("string")).alias("payload"),
         payload_kind.alias("payload_kind"),
         *([F.col("_f.members").alias("payload_members")] if payload_members else []),
+        *([F.col("_f.paths").alias("payload_paths")] if payload_paths else []),
         *([F.when(is_object, F.col("_e.payload")).alias("payload_struct")] if payload_fields else []),
         *[F.col(f"_f.{name}").alias(name) for name in [*ints, *texts]],
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from syncwright.functions.jsontext import escape_control_chars as escape_text
 from syncwright.functions.jsontext import iso_utc_timestamp, pretty_json
@@ -18,6 +19,7 @@ from syncwright.operators import activity, parsing, reconcile
 from syncwright.operators.versions import first_per_key
 from syncwright.session import new_run_dir
 from syncwright.sources import files, sinks, tables
+from syncwright.sources.keyed import KeyedTable
 from syncwright.spec import USERS
 
 
@@ -203,6 +205,28 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_active(_events(spark, data_dir, "actor_id", "created_at"))
 
 
+def daily_actors(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored summary of each day: its active users, once each. A late event changes that of its own day alone."""
+    schema = StructType.fromDDL("day date, actor_id bigint")
+    return KeyedTable(
+        spark, path, schema, lambda rows: rows.dropDuplicates(["day", "actor_id"]), lambda _: F.unix_date("day").cast("bigint"), width=1
+    )
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: the users active in the week and in the month up to it, from stored daily summaries."""
+    summaries = daily_actors(spark, f"{new_run_dir(spark, 'rolling_active_users')}/days")
+    summaries.upsert(_events(spark, data_dir, "actor_id", "created_at").select(utc_day(F.col("created_at")).alias("day"), "actor_id").distinct())
+    return activity.active_in_periods(summaries.read(), [7, 30])
+
+
+def event_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path below the payload of each event type, with the kinds of its values and the events that have it."""
+    lines = parsing.parse_event_lines(tables.raw_events(spark, data_dir), with_payload=False, payload_paths=True)
+    events = parsing.distinct_events(lines, ["type", "payload_kind", "payload_paths"])
+    return activity.path_kinds(events.where("payload_kind = 'object'"))
+
+
 def repo_daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per repository, UTC day and event type."""
     return activity.repo_daily_counts(_events(spark, data_dir, "repo_id", "created_at", "type"))

@@ -118,6 +118,17 @@ SELECT CAST(created_at AS DATE) AS day, count(DISTINCT actor_id) AS active_users
 FROM events GROUP BY 1
 """
 
+ROLLING_ACTIVE_USERS = "WITH " + EVENT_LINES + """
+, seen AS (SELECT DISTINCT CAST(created_at AS DATE) AS day, actor_id FROM events),
+calendar AS (
+  SELECT CAST(unnest(generate_series((SELECT min(day) FROM seen), (SELECT max(day) FROM seen), INTERVAL 1 DAY)) AS DATE) AS day
+)
+SELECT c.day, days::INTEGER AS days, count(DISTINCT actor_id) AS active_users
+FROM calendar c CROSS JOIN (VALUES (7), (30)) p(days)
+LEFT JOIN seen s ON s.day <= c.day AND s.day > c.day - days::INTEGER
+GROUP BY c.day, days
+"""
+
 REPO_DAILY_EVENT_COUNTS = "WITH " + EVENT_LINES + """
 SELECT repo_id, CAST(created_at AS DATE) AS day, type, count(*) AS events
 FROM events GROUP BY 1, 2, 3

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.operators import constraints, reconcile, shapes, summaries
+from syncwright.operators import constraints, lookalikes, reconcile, shapes, summaries
 from syncwright.operators.versions import first_per_key, latest_per_key
 from syncwright.sources import files, sinks, tables
 from syncwright.session import new_run_dir
@@ -215,6 +215,11 @@ def duplicate_user_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.duplicate_documents(tables.doc_users(spark, data_dir))
 
 
+def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose login equals another user's or is one typing error away: people who may have been entered twice."""
+    return lookalikes.lookalikes(tables.src_users(spark, data_dir), "user_id", "login")
+
+
 def remote_replica_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users that differ between src_users and the document replica, found from small summaries of both."""
     documents = shapes.from_documents(tables.doc_users(spark, data_dir))

@@ -390,3 +390,16 @@ GROUP BY s.user_id, d.user_id
 HAVING s.user_id IS NULL OR d.user_id IS NULL
   OR bool_or((s.login, s.gravatar_id, s.url, s.avatar_url) IS DISTINCT FROM (d.login, d.gravatar_id, d.url, d.avatar_url))
 """
+
+LOOKALIKE_USERS = r"""
+WITH u AS (
+  SELECT user_id, login, translate(trim(login, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS form FROM src_users
+)
+SELECT a.user_id, any_value(a.login) AS login, count(*) AS lookalikes, min(b.user_id) AS first_lookalike
+FROM u a JOIN u b ON a.user_id <> b.user_id AND a.form <> '' AND b.form <> '' AND abs(length(a.form) - length(b.form)) <= 1
+WHERE a.form = b.form
+  OR length(a.form) = length(b.form) AND len(list_filter(range(1, length(a.form) + 1), lambda i: a.form[i] <> b.form[i])) = 1
+  OR length(a.form) = length(b.form) + 1 AND list_contains(list_transform(range(1, length(a.form) + 1), lambda i: left(a.form, i - 1) || substr(a.form, i + 1)), b.form)
+  OR length(b.form) = length(a.form) + 1 AND list_contains(list_transform(range(1, length(b.form) + 1), lambda i: left(b.form, i - 1) || substr(b.form, i + 1)), a.form)
+GROUP BY a.user_id
+"""
