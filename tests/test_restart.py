@@ -175,7 +175,7 @@ def test_a_writer_gets_each_latest_row_with_its_seq(spark):
     spark.createDataFrame([message(0, 7, 1, url="old"), message(1, 8, 1, url="new")], MESSAGE).write.parquet(f"{root}/in")
     sync.run(spark.readStream.schema(MESSAGE).parquet(f"{root}/in"), f"{root}/checkpoint")
     assert sorted(got) == [
-        (1, "user:1:avatar_url", None, 8), (1, "user:1:gravatar_url", None, 8), (1, "user:1:login", "a", 8), (1, "user:1:url", "new", 8)
+        (1, "user:1", "", 8), (1, "user:1:avatar_url", None, 8), (1, "user:1:gravatar_url", None, 8), (1, "user:1:login", "a", 8), (1, "user:1:url", "new", 8)
     ]
 
 
