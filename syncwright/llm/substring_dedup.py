@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from syncwright.llm.documents import flat_text, read_table, saved, text_slices
+from syncwright.llm.words import unspaced_characters
 
 WINDOW = 32
 SHORTEST = 12
@@ -36,8 +37,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where chunks begin in the joined texts. Every text begins one; none begins inside a character.
 
-    A chunk may end after white space at one hash in four and elsewhere at one in 256, so most cuts
-    fall between words, but text without spaces is cut as well. What follows another
+    A chunk may end after white space at one hash in four, after a character of a script without spaces at
+    one in eight, and elsewhere at one in 256. So most cuts fall between words, and all scripts are cut about as
+    often. What follows another
     possible end within ``SHORTEST`` bytes is no end, and ``LONGEST`` bytes are the most.
     """
     if not len(data):
@@ -45,6 +47,9 @@ def chunk_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     hashes = gear_hashes(data[:-1])
     first_byte = (data[1:] & 0xC0) != 0x80
     ends = first_byte & ((hashes < 1 << 24) | ((data[:-1] <= 32) & (hashes < 1 << 30)))
+    alone = unspaced_characters(data) + 2
+    alone = alone[alone < len(ends)]
+    ends[alone] |= first_byte[alone] & (hashes[alone] < 1 << 29)
     places = np.flatnonzero(ends) + 1
     # Near the start of a text the window still sees the text before it.
     places = places[places - offsets[np.searchsorted(offsets, places, side="right") - 1] >= WINDOW]

@@ -92,6 +92,20 @@ def test_repeated_passages_stay_once(spark):
     assert found[200].text == found[201].text == ""
 
 
+def test_passages_without_spaces_are_cut_as_well(spark):
+    rng = random.Random(21)
+
+    def chinese(n):
+        return "".join(chr(rng.randint(0x4E00, 0x9FA0)) for _ in range(n))
+
+    passages = [chinese(200) for _ in range(100)]
+    rows = [row(i, passages[i % 100].join([chinese(80), chinese(80)])) for i in range(200)]
+    found = {r.doc_id: r.n_removed for r in drop_repeated_passages(documents(spark, rows)).collect()}
+    assert not any(found[i] for i in range(100))
+    assert sum(found[i] >= 400 for i in range(100, 200)) >= 90  # a passage has 600 bytes
+    assert max(found.values()) <= 600
+
+
 def test_passages_of_odd_rows(spark):
     rows = odd_rows()
     docs = documents(spark, rows)
