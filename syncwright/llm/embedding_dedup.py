@@ -60,7 +60,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, til
         "and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     )
     node = F.when(usable, F.xxhash64("label", "embedding"))
-    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>"))
+    # Single precision is sent as it is: half the bytes, and exact once it is doubled for the sums.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<float>" if single else "array<double>"))
     rows = rows.withColumn("node", node)
     entries = rows.where("node is not null").groupBy("node").agg(
         F.first("label").alias("label"),
