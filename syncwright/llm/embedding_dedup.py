@@ -17,8 +17,10 @@ from syncwright.llm.components import connected_components, merge
 from syncwright.llm.documents import read_table, saved
 
 THRESHOLD = 0.93
-TILE = 4096
-ROWS = 512
+#: Vectors in one part of a label at most, and numbers in it: long vectors come in smaller parts.
+TILE = 16_384
+TILE_VALUES = 1 << 22
+ROWS = 128
 EXACT = 65_536
 
 
@@ -71,7 +73,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, til
         F.min("vec_id").alias("first_id"),
     )
     entries = saved(entries.withColumn("width", F.size("embedding")), "vectors")
-    sizes = entries.groupBy("label", "width").agg(F.ceil(F.count("node") / tile).cast("int").alias("parts"))
+    # Every vector is sent once per part of its label, so parts are as large as one task can compare.
+    most = F.least(F.lit(tile), F.greatest(F.lit(1024), F.floor(F.lit(TILE_VALUES) / F.col("width"))))
+    sizes = entries.groupBy("label", "width").agg(F.ceil(F.count("node") / most).cast("int").alias("parts"))
     dealt = (
         entries.join(sizes, ["label", "width"])
         .withColumn("part", F.expr("pmod(hash(node), parts)"))
