@@ -6,7 +6,7 @@ seq and are one version; order is always by seq, never by commit time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from syncwright.functions.timecols import micros_between, utc_iso_micros
@@ -35,7 +35,9 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, spec: TableSpec = USE
     return latest.select(*spec.columns, F.col("seq").alias("last_seq"))
 
 
-def merge_latest(snapshot: DataFrame, changes: DataFrame, buckets: int, spec: TableSpec = USERS) -> DataFrame:
+def merge_latest(
+    snapshot: DataFrame, changes: DataFrame, buckets: int, spec: TableSpec = USERS, written: Observation | None = None
+) -> DataFrame:
     """Merge changes into a snapshot stored bucketed by key into ``buckets`` buckets.
 
     The changes are first reduced to the latest version per key (a partial
@@ -44,12 +46,15 @@ def merge_latest(snapshot: DataFrame, changes: DataFrame, buckets: int, spec: Ta
     therefore shuffles only the changes, never the snapshot, and each output
     partition holds exactly one bucket. Per key the higher seq wins;
     ``last_seq`` of the snapshot is its version's seq (0 for the initial rows).
+    ``written`` counts the rows (``total``) while they are written.
     """
     fields = spec.value_columns + ["last_seq"]
     latest = latest_per_key(changes.select("seq", *spec.columns), spec.key, ["seq"]).repartition(buckets, spec.key)
     old = snapshot.select(spec.key, F.struct(*fields).alias("_s"))
     new = latest.select(spec.key, F.struct(*spec.value_columns, F.col("seq").alias("last_seq")).alias("_c"))
     joined = old.join(new, spec.key, "full_outer")
+    if written:
+        joined = joined.observe(written, F.count(F.lit(1)).alias("total"))
     take = F.col("_c").isNotNull() & (F.col("_s").isNull() | (F.col("_c.last_seq") > F.col("_s.last_seq")))
     return joined.select(
         spec.key, *[F.when(take, F.col(f"_c.{c}")).otherwise(F.col(f"_s.{c}")).alias(c) for c in fields]

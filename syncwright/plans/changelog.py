@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncwright.functions.timecols import seconds_between, utc_day, utc_hour
@@ -346,7 +346,7 @@ def compact_batches(
     (kept bucketed by key, so only the batch is shuffled), writes the new
     snapshot, and drops the staged batch and the superseded snapshot, both
     written earlier in this run. Returns the per-batch statistics; users_total is
-    counted in the snapshot that was written.
+    counted as the snapshot is written.
     """
     staged = f"{work}/batches"
     staged_log = log.withColumn("batch", F.shiftright(F.col("seq"), BATCH_BITS)).hint("rebalance", "batch")
@@ -363,8 +363,12 @@ def compact_batches(
         # A filter on the partition column: only this batch's folder is read.
         versions = spark.read.parquet(staged).where(F.col("batch") == batch).select("seq", *spec.columns)
         next_path = f"{work}/snapshot_{batch}"
-        current = bucketed.write_bucketed(changes.merge_latest(current, versions, buckets, spec), next_path, spec.key, buckets)
-        totals.append((batch, current.count()))
+        wanted, written = bucketed.bucket_count(current), Observation()
+        merged = changes.merge_latest(current, versions, buckets, spec, written)
+        if wanted >= 2 * buckets:
+            merged, buckets = merged.repartition(wanted, spec.key), wanted
+        current = bucketed.write_bucketed(merged, next_path, spec.key, buckets)
+        totals.append((batch, written.get["total"]))
         files.remove_own(spark, f"{staged}/batch={batch}")
         spark.sql(f"DROP TABLE IF EXISTS {bucketed.table_name(current_path)}")
         files.remove_own(spark, current_path)
