@@ -25,8 +25,8 @@ from syncwright.llm.ranks import ROWS_PER_BUCKET, ranked
 from syncwright.llm.tokens import encoder, gather, id_lists, with_end
 
 SEQUENCE = 1024
-#: Pieces carry their ids while they are ranked: 64 MB for one sort at most.
-IDS_PER_BUCKET = 1 << 24
+#: Pieces carry their ids while they are ranked: 16 MB for one sort at most.
+IDS_PER_BUCKET = 1 << 22
 
 
 def combinations(lengths: np.ndarray, room: int) -> np.ndarray:
