@@ -85,7 +85,8 @@ class OverdueChanges:
         """Follow the streams ``log`` (seq, user_id, changed_at) and ``topic`` (usable, seq, timestamp).
 
         Without ``every``, what is there is read and the call returns. With it, a heartbeat
-        makes a batch at each trigger, so alarms are raised while both streams are silent, too.
+        makes a batch at each trigger, so alarms are raised while both streams are silent, too. The
+        heartbeat is a source of the stream, so the two ways need checkpoints of their own.
         """
         made = log.select("seq", "user_id", "changed_at", F.lit(None).cast("timestamp").alias("arrived_at"))
         arrived = topic.where("usable").select("seq", F.col("timestamp").alias("arrived_at"))

@@ -1,6 +1,7 @@
 """Alarms over made-up changes and arrivals."""
 
 import datetime as dt
+import time
 
 from syncwright.session import new_run_dir
 from syncwright.streaming.alarms import VERSION_SCHEMA, OverdueChanges
@@ -34,3 +35,19 @@ def test_alarms_are_raised_completed_and_withdrawn(spark):
         restarted.apply_batch(rows, number)
     assert batch(91, (4, None, None, at(60.000001)), (4, None, None, at(80)), to=restarted) == {1: 41, 4: 60.000001}
     assert batch(92, (4, None, None, at(60)), to=restarted) == {1: 41}
+
+
+def test_alarms_are_raised_while_the_streams_are_silent(spark):
+    root = new_run_dir(spark, "test_silence")
+    made = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(1, 7, made)], "seq long, user_id long, changed_at timestamp").write.parquet(f"{root}/log")
+    spark.createDataFrame([], "usable boolean, seq long, timestamp timestamp").write.parquet(f"{root}/topic")
+    log, topic = (spark.readStream.schema(spark.read.parquet(f"{root}/{name}").schema).parquet(f"{root}/{name}") for name in ("log", "topic"))
+    job = OverdueChanges(spark, f"{root}/alarms", limit_s=20)
+    query = job.run(log, topic, f"{root}/checkpoint", every="1 second")
+    try:
+        while not (raised := job.alarms().collect()) and time.time() < made.timestamp() + 120 and query.isActive:
+            time.sleep(2)
+        assert [(r.seq, r.arrived_at) for r in raised] == [(1, None)] and time.time() > made.timestamp() + 20
+    finally:
+        query.stop()
