@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from syncwright.functions.jsontext import json_facts
 from syncwright.operators import activity, parsing
 from syncwright.operators.lookalikes import lookalikes
 from syncwright.plans.activity import daily_actors
@@ -50,6 +51,18 @@ def test_payload_paths(spark):
     }
 
 
+def test_events_of_one_structure_travel_as_one_row(spark):
+    # A made-up payload: the same fields in another order, with other values.
+    payloads = [{"n": n, "commits": [{"sha": "x"}] * n} if n % 2 else {"commits": [{"sha": ""}], "n": -n} for n in range(1, 9)]
+    lines = [(json.dumps({"payload": p}),) for p in payloads]
+    facts = spark.createDataFrame(lines, "line string").select(json_facts("line", [], paths="payload").alias("f"))
+    events = facts.select(F.lit("T").alias("type"), F.col("f.paths").alias("payload_paths"))
+    assert events.distinct().count() == 1
+    assert {(r.path, *r.kinds, r.events) for r in activity.path_kinds(events).collect()} == {
+        ("/n", "integer", 8), ("/commits", "array", 8), ("/commits/~", "object", 8), ("/commits/~/sha", "string", 8),
+    }
+
+
 def alike(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
