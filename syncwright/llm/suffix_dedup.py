@@ -7,16 +7,18 @@ that occur again is text gathered, by anchor, and there suffix arrays find what
 repeats. Each is built in two stages: suffixes smaller than their successor are
 sorted directly, the others are induced by a scan over the buckets of first bytes.
 Adjacent suffixes that share ``LENGTH`` bytes are repeats. An anchor with more text than
-one sort should hold has its strings counted by hash instead, in as many tasks as needed.
+one sort should hold is split by the anchor's place in the strings: the closer these places, the more
+text must two equal strings share around the anchor, and that text is the anchor of the narrower pieces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.llm.documents import flat_text, read_table, saved, text_slices
@@ -29,6 +31,19 @@ ANCHOR = 32
 BLOCK_BYTES = 512 * 1024
 #: Pieces overlap, so a text can give many times its own size.
 GATHERED_BYTES = 256 * 1024
+#: At how many neighbouring places in its strings a common anchor may be, from one split to the next.
+WIDTHS = (64, 16, 4, 1)
+#: In how many lists at most the places of one common piece are kept.
+LISTS = 256
+
+
+def anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of every string of ``ANCHOR`` bytes."""
+    hashes, base = BYTE[data], 0x9E3779B97F4A7C15
+    for step in (1, 2, 4, 8, 16):
+        power = np.uint64(pow(base, step, 1 << 64))
+        hashes = hashes[:-step] * power + hashes[step:]
+    return mixed(hashes)
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
@@ -36,11 +51,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    hashes, base = BYTE[data], 0x9E3779B97F4A7C15
-    for step in (1, 2, 4, 8, 16):
-        power = np.uint64(pow(base, step, 1 << 64))
-        hashes = hashes[:-step] * power + hashes[step:]
-    hashes = mixed(hashes)
+    hashes = anchor_hashes(data)
     # The smallest upper half wins; the place in the lower half makes it the leftmost one.
     lowest = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
     span, width = length - ANCHOR + 1, 1
@@ -169,51 +180,70 @@ def repeats_by_anchor(rows: pa.Table, length: int = LENGTH) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["text_key", "begin", "end"])
 
 
-def string_hashes(data: np.ndarray, length: int, base: int) -> np.ndarray:
-    """A hash of every string of ``length`` bytes, put together from those of 1, 2, 4... bytes."""
-    count = len(data) - length + 1
-    whole, done = np.zeros(count, np.uint64), 0
-    part, width = BYTE[data], 1
-    while width <= length:
-        power = np.uint64(pow(base, width, 1 << 64))
-        if length & width:
-            whole = whole * power + part[done : done + count]
-            done += width
-        part = part[:-width] * power + part[width:]
-        width *= 2
-    return mixed(whole).view(np.int64)
-
-
-def repeats_by_hash(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The repeated ranges of ``pieces`` whose anchors are too common for one sort: text_key, begin and end.
-
-    Equal pieces are counted before they are shuffled. The strings of each different piece are
-    then counted by 128 bits of hash, so no task needs all text of an anchor.
-    """
+def with_places(pieces: DataFrame) -> DataFrame:
+    """Add to each piece the place of its anchor: the first string in it with that hash."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "piece", GATHERED_BYTES):
             held = batch.column("piece").to_pylist()
             sizes = np.fromiter(map(len, held), np.int64, len(held))
-            data = np.frombuffer(b"".join(held), np.uint8)
-            counts = sizes - length + 1
-            wanted = gather(np.cumsum(sizes) - sizes, counts)
-            row = pa.array(np.repeat(np.arange(len(held)), counts))
-            columns = [batch.column(c).take(row) for c in ("anchor", "piece_key", "copies")]
-            nth = pa.array(gather(np.zeros(len(held), np.int64), counts))
-            keys = [pa.array(string_hashes(data, length, base)[wanted]) for base in (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)]
-            yield pa.RecordBatch.from_arrays([*columns, nth, *keys], ["anchor", "piece_key", "copies", "nth", "hash", "hash2"])
-
-    piece, string = ["anchor", "piece_key"], ["hash", "hash2"]
-    keyed = pieces.withColumn("piece_key", F.xxhash64("piece"))
-    different = keyed.groupBy(*piece, "piece").agg(F.sum("copies").alias("copies"))
-    strings = different.mapInArrow(hashed, "anchor long, piece_key long, copies long, nth long, hash long, hash2 long")
-    again = strings.groupBy(*string).agg(F.sum("copies").alias("n")).where("n > 1").select(*string)
-    place = F.row_number().over(Window.partitionBy(*piece).orderBy("nth"))
-    runs = strings.join(again, string).select(*piece, "nth", (F.col("nth") - place).alias("run"))
-    runs = runs.groupBy(*piece, "run").agg(F.min("nth").alias("low"), F.max("nth").alias("high"))
-    found = keyed.select("text_key", "first", *piece).join(runs, piece)
-    return found.select("text_key", (F.col("first") + F.col("low")).alias("begin"), (F.col("first") + F.col("high") + length).alias("end"))
+            begins = np.cumsum(sizes) - sizes
+            hashes = anchor_hashes(np.frombuffer(b"".join(held), np.uint8)).view(np.int64)
+            same = np.flatnonzero(hashes == np.repeat(batch.column("anchor").to_numpy(), sizes)[: len(hashes)])
+            place = same[np.searchsorted(same, begins)] - begins
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(place)], [*batch.schema.names, "place"])
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(find, f"{fields}, place long")
+
+
+def narrower(pieces: DataFrame, width: int, length: int = LENGTH) -> DataFrame:
+    """Split pieces so that the strings of each have the old anchor at ``width`` neighbouring places at most.
+
+    The new anchor is all text that strings with these places share, so equal strings still meet.
+    """
+    parts = pieces.withColumn("part", F.explode(F.expr(f"sequence((place - count + 1) div {width}, place div {width})")))
+    parts = parts.withColumn("low", F.col("part") * width)
+    parts = parts.withColumn("high", F.least(F.col("low") + width - 1, F.lit(length - ANCHOR)))
+    parts = parts.withColumn("skipped", F.greatest(F.col("place") - F.col("high"), F.lit(0)))
+    parts = parts.withColumn("held", F.least(F.col("count") - 1, F.col("place") - F.col("low")) - F.col("skipped") + 1)
+    return parts.selectExpr(
+        "text_key",
+        "first + skipped AS first",
+        "held AS count",
+        f"xxhash64(substring(piece, int(place - low + 1), int({length} - high + low))) AS anchor",
+        "copies",
+        f"substring(piece, int(skipped + 1), int(held + {length - 1})) AS piece",
+        "place - skipped AS place",
+    )
+
+
+def split_common(pieces: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+    """Split ``pieces`` of common anchors until the different ones of each anchor fit one sort.
+
+    Returns the pieces to sort and the ranges (text_key, begin, end) that are known to repeat, as
+    whole pieces have copies. Of copies one is left for the others to be compared with; it has no text_key.
+    """
+    to_sort, known, same = [], [], ["anchor", "piece_key"]
+    for width in (*WIDTHS, 0):
+        keyed = pieces.withColumn("piece_key", F.xxhash64("piece"))
+        one = [F.min(c).alias(c) for c in pieces.columns if c not in ("anchor", "copies", "piece")]
+        different = keyed.groupBy(*same, "piece").agg(F.sum("copies").alias("copies"), *one)
+        different = saved(different if "place" in pieces.columns else with_places(different), "different_pieces")
+        # Where a piece occurs is joined in lists, so a piece in very many texts gives that join few rows.
+        ranges = keyed.where("text_key IS NOT NULL").groupBy(*same, F.expr(f"pmod(text_key, {LISTS})").alias("list"))
+        ranges = ranges.agg(F.collect_list(F.expr(f"struct(text_key, first AS begin, first + count + {length - 1} AS end)")).alias("ranges"))
+        known.append(ranges.join(different.where("copies > 1").select(*same), same).selectExpr("inline(ranges)"))
+        different = different.drop("piece_key").withColumn("text_key", F.expr("if(copies = 1, text_key, NULL)"))
+        # Each of these has a whole block of text, so they are few.
+        large = different.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("n")).where(F.col("n") > BLOCK_BYTES)
+        large = saved(large.select("anchor"), "common_anchors")
+        if not width or large.isEmpty():
+            to_sort.append(different)
+            break
+        to_sort.append(different.join(F.broadcast(large), "anchor", "left_anti"))
+        pieces = narrower(different.join(F.broadcast(large), "anchor"), width, length)
+    return reduce(DataFrame.unionByName, to_sort).drop("place"), reduce(DataFrame.union, known)
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
@@ -269,9 +299,10 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield repeats_by_anchor(pa.Table.from_batches(held), length)
 
-    ordered = pieces_of(again.where(F.col("n") <= most)).repartition("anchor").sortWithinPartitions("anchor")
-    found = ordered.mapInArrow(sort_suffixes, "text_key long, begin long, end long")
-    found = found.union(repeats_by_hash(saved(pieces_of(again.where(F.col("n") > most)), "common_pieces"), length))
+    split, known = split_common(saved(pieces_of(again.where(F.col("n") > most)), "common_pieces"), length)
+    pieces = pieces_of(again.where(F.col("n") <= most)).unionByName(split)
+    ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
+    found = ordered.mapInArrow(sort_suffixes, "text_key long, begin long, end long").where("text_key IS NOT NULL").union(known)
     return found.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
 

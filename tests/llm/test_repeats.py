@@ -76,6 +76,30 @@ def test_no_sort_holds_all_text_of_a_common_passage(spark, monkeypatch):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
 
 
+def test_common_passages_are_split_into_few_pieces(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 4_000)
+    rng = random.Random(17)
+    passage = sentence(rng, 90)
+    texts = [f"{sentence(rng, 40)} {passage} {sentence(rng, 40)}".encode() for _ in range(80)]
+    pieces = []
+    for key, text in enumerate(texts):
+        _, *runs = suffix_dedup.anchors(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+        pieces += [(key, a, n, anchor, 1, text[a : a + n + 199]) for a, n, anchor in zip(*(r.tolist() for r in runs))]
+    common = Counter(p[3] for p in pieces)
+    pieces = [p for p in pieces if common[p[3]] > 10]
+    fields = "text_key long, first long, count long, anchor long, copies long, piece binary"
+    to_sort, known = suffix_dedup.split_common(spark.createDataFrame(pieces, fields), 200)
+    found = to_sort.collect()
+    sizes = Counter()
+    for r in found:
+        sizes[r.anchor] += len(r.piece)
+    assert max(sizes.values()) <= 4_000
+    assert len(found) < 12 * len(pieces)  # a piece has up to 169 strings
+    seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for r in known.collect():
+        assert all(seen[texts[r.text_key][i : i + 200]] > 1 for i in range(r.begin, r.end - 199))
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(10)
     passage = sentence(rng, 60)
