@@ -13,7 +13,7 @@ text must two equal strings share around the anchor, and that text is the anchor
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -180,6 +180,27 @@ def repeats_by_anchor(rows: pa.Table, length: int = LENGTH) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, ["text_key", "begin", "end"])
 
 
+def once_per_text(pieces: pa.RecordBatch, length: int = LENGTH) -> list[pa.RecordBatch]:
+    """Leave one of the equal pieces of a text; ``pieces`` holds all pieces of each of its texts.
+
+    A piece that its text holds again is known to repeat. The one left has no text_key and serves the
+    others to be compared with. Where such pieces are is joined to few ranges: rows without a piece.
+    """
+    keys = pieces.column("text_key").dictionary_encode()
+    text, code = (c.indices.to_numpy().astype(np.int64) for c in (keys, pieces.column("piece").dictionary_encode()))
+    _, at, pair, times = np.unique(text << 32 | code, return_index=True, return_inverse=True, return_counts=True)
+    again = times[pair] > 1
+    # Texts are set apart, so their ranges do not touch.
+    begin = (text << 40) + pieces.column("first").to_numpy()
+    starts, ends = joined_ranges(begin[again], (begin + pieces.column("count").to_numpy() + length - 1)[again])
+    left = pieces.take(pa.array(at))
+    left = left.set_column(0, "text_key", pa.array(left.column("text_key").to_numpy(), mask=times > 1))
+    left = left.set_column(4, "copies", pa.array(left.column("copies").to_numpy() * times))
+    none = pa.nulls(len(starts), pa.int64())
+    known = [keys.dictionary.take(pa.array(starts >> 40)), pa.array(starts & (1 << 40) - 1), pa.array(ends - starts - length + 1)]
+    return [left, pa.RecordBatch.from_arrays([*known, none, none, pa.nulls(len(starts), pa.binary())], pieces.schema.names)]
+
+
 def with_places(pieces: DataFrame) -> DataFrame:
     """Add to each piece the place of its anchor: the first string in it with that hash."""
 
@@ -281,10 +302,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     fields = "text_key long, first long, count long, anchor long, copies long"
 
-    def pieces_of(chosen: DataFrame) -> DataFrame:
+    def gather_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in gather_text(batches):
+            yield from once_per_text(pieces, length)
+
+    def pieces_of(chosen: DataFrame, gathered: Callable = gather_text) -> DataFrame:
         lists = placed.join(chosen.select("anchor"), "anchor").groupBy("text_key")
         lists = lists.agg(F.collect_set(F.struct("first", "count", "anchor")).alias("placed"))
-        return distinct_texts(docs).join(lists, "text_key").mapInArrow(gather_text, f"{fields}, piece binary")
+        return distinct_texts(docs).join(lists, "text_key").mapInArrow(gathered, f"{fields}, piece binary")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -299,10 +324,12 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         if held:
             yield repeats_by_anchor(pa.Table.from_batches(held), length)
 
-    split, known = split_common(saved(pieces_of(again.where(F.col("n") > most)), "common_pieces"), length)
+    common = saved(pieces_of(again.where(F.col("n") > most), gather_once), "common_pieces")
+    within = common.where("piece IS NULL").selectExpr("text_key", "first AS begin", f"first + count + {length - 1} AS end")
+    split, known = split_common(common.where("piece IS NOT NULL"), length)
     pieces = pieces_of(again.where(F.col("n") <= most)).unionByName(split)
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    found = ordered.mapInArrow(sort_suffixes, "text_key long, begin long, end long").where("text_key IS NOT NULL").union(known)
+    found = ordered.mapInArrow(sort_suffixes, "text_key long, begin long, end long").where("text_key IS NOT NULL").union(known).union(within)
     return found.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
 

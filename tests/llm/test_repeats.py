@@ -76,6 +76,24 @@ def test_no_sort_holds_all_text_of_a_common_passage(spark, monkeypatch):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
 
 
+def test_a_text_gives_a_piece_that_it_repeats_once(spark, monkeypatch):
+    split, gathered = suffix_dedup.split_common, []
+
+    def counted(pieces, length):
+        gathered.append(pieces.count())
+        return split(pieces, length)
+
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(suffix_dedup, "split_common", counted)
+    rng = random.Random(18)
+    line = sentence(rng, 8) + ". "
+    rows = [row(i, sentence(rng, 40) + line * rng.randint(40, 60) + sentence(rng, 40) + line * 9) for i in range(20)]
+    found = remove_repeated_strings(documents(spark, rows)).collect()
+    expected = Counter((r[0], *k) for r, k in zip(rows, kept_by_brute_force([r[1] for r in rows], 200)))
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == expected
+    assert 0 < gathered[0] < 10 * len(rows)  # each text has the line about 60 times
+
+
 def test_common_passages_are_split_into_few_pieces(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 4_000)
     rng = random.Random(17)
