lookalike_users: find logins one typing error apart in one shuffle

Symptom: On 100,001 users the query shuffled 79 MB and read 92 MB back, for a users table of 2.5 MB.
Evidence: One row per login and character was made five times over and shuffled by place and rest, by rest, and once more to drop repeats; the largest task used 161 MB.
Fix: Logins and their shortened forms are dealt out once, by the shortened form. Replaced, missing and added characters are all found there with window functions; a group holds only logins one character apart, however many users there are.
Effect: at 1 GB of input CPU 386 -> 245 s, shuffle 0.66 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 420 -> 212 MB; at 6 GB of input CPU 840 -> 478 s, shuffle 3.25 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 742 -> 243 MB; with hot keys, at 1 GB of input CPU 382 -> 252 s, shuffle 0.66 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 420 -> 212 MB.

@@ -8,8 +8,6 @@ pair is ever formed, however many rows share a text or a rest.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +20,41 @@ def plain(text: Column) -> Column:
     return F.translate(F.trim(text), capitals, capitals.lower())
 
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per group the number of rows behind it, and the smallest ids of its two first forms."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("first"))
-    leaders = rows.withColumn("_place", place).where("_place <= 2").groupBy(*keys).agg(
-        F.min("first").alias("g_first"), F.max(F.when(F.col("_place") == 2, F.col("first"))).alias("g_second")
+def _others(forms: DataFrame) -> DataFrame:
+    """Per form that is one error away from others: the rows behind those, and their smallest first id."""
+    # Every form as a whole (place 0) and without the character at each place: alike forms meet at a rest.
+    rests = forms.select("form", "n", "first", F.explode(F.expr("sequence(0, char_length(form))")).alias("place")).select(
+        F.expr("concat(substring(form, 1, place - 1), substring(form, place + 1))").alias("rest"),
+        "place",
+        F.expr("if(place = 0, '', substring(form, place, 1))").alias("taken"),
+        "n",
+        "first",
+    )
+    # Both windows below find their groups in the partitions of this one shuffle.
+    rests = rests.repartition("rest")
+
+    # The same length and the same rest at the same place: one character was replaced.
+    same_place = Window.partitionBy("rest", "place").orderBy("first").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    smallest, second = F.first("first").over(same_place), F.nth_value("first", 2).over(same_place)
+    rests = rests.select(
+        "*", (F.sum("n").over(same_place) - F.col("n")).alias("replaced_n"), F.coalesce(smallest, second).alias("g_first"), second.alias("g_second")
     )
-    return rows.groupBy(*keys).agg(F.sum("n").alias("g_n")).join(leaders, list(keys))
+    # The rest is another form as a whole: that one lacks a character. Of equal characters side by side only the first counts.
+    whole = F.col("place") == 0
+    longer = F.expr("place = 1 or place > 1 and substring(rest, place - 1, 1) <> taken")
+    group = Window.partitionBy("rest")
+    found = rests.select(
+        F.expr("concat(substring(rest, 1, place - 1), taken, substring(rest, place))").alias("form"),
+        "replaced_n",
+        F.when(F.col("replaced_n") > 0, F.when(F.col("g_first") == F.col("first"), F.col("g_second")).otherwise(F.col("g_first"))).alias("replaced_first"),
+        F.when(whole, F.sum(F.when(longer, F.col("n"))).over(group)).alias("longer_n"),
+        F.when(whole, F.min(F.when(longer, F.col("first"))).over(group)).alias("longer_first"),
+        F.when(longer, F.max(F.when(whole, F.col("n"))).over(group)).alias("shorter_n"),
+        F.when(longer, F.max(F.when(whole, F.col("first"))).over(group)).alias("shorter_first"),
+    )
+    n = F.col("replaced_n") + F.coalesce("longer_n", "shorter_n", F.lit(0))
+    first = F.least("replaced_first", "longer_first", "shorter_first")
+    return found.where(n > 0).groupBy("form").agg(F.sum(n).alias("o_n"), F.min(first).alias("o_first"))
 
 
 def lookalikes(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -45,22 +71,7 @@ def lookalikes(rows: DataFrame, key: str, text: str) -> DataFrame:
     )
     forms = users.groupBy("form").agg(F.count("id").alias("n")).join(two, "form").checkpoint()
 
-    places = F.explode(F.expr("sequence(1, char_length(form))")).alias("place")
-    rests = forms.select("form", "n", "first", places).withColumn(
-        "rest", F.expr("concat(substring(form, 1, place - 1), substring(form, place + 1))")
-    )
-    # The same length and the same rest at the same place: one character was replaced.
-    shared = rests.join(_totals(rests, "place", "rest"), ["place", "rest"]).where("g_n > n")
-    replaced = shared.select("form", (F.col("g_n") - F.col("n")).alias("n"), F.when(F.col("g_first") == F.col("first"), F.col("g_second")).otherwise(F.col("g_first")).alias("first"))
-    # The rest is another text as a whole: it lacks one character.
-    shorter = rests.select("form", "n", "first", "rest").distinct()
-    known = forms.select(F.col("form").alias("rest"), F.col("n").alias("s_n"), F.col("first").alias("s_first"))
-    pairs = shorter.join(known, "rest")
-    deleted = pairs.select("form", F.col("s_n").alias("n"), F.col("s_first").alias("first"))
-    inserted = pairs.groupBy(F.col("rest").alias("form")).agg(F.sum("n").alias("n"), F.min("first").alias("first"))
-
-    others = reduce(DataFrame.unionByName, [replaced, deleted, inserted]).groupBy("form").agg(F.sum("n").alias("o_n"), F.min("first").alias("o_first"))
-    found = users.join(forms.join(others, "form", "left"), "form").withColumn(
+    found = users.join(forms.join(_others(forms), "form", "left"), "form").withColumn(
         "same", F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     )
     return found.select(

@@ -103,3 +103,10 @@ def test_events_meet_their_versions_per_user_and_hour(spark, sf001):
     # The window over all hours of a user sees one row per hour; that over rows is confined to an hour.
     assert re.search(r"Window \[max\(version#\d+\).*\], \[user_id#\d+L, hour#\d+L\]", plan)
     assert "SinglePartition" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_lookalikes_are_found_in_one_shuffle_of_shortened_logins(spark, sf001):
+    plan = plan_of(replicas.lookalike_users(spark, sf001))
+    # One row per login and character: made once, and dealt out by the shortened login alone.
+    assert plan.count("Generate explode") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(rest#\d+, \d+\)", plan)) == 1 and "hashpartitioning(place" not in plan

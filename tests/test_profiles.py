@@ -80,3 +80,13 @@ def test_lookalikes_equal_every_pair_compared(spark):
     found = lookalikes(spark.createDataFrame(users, "user_id long, login string"), "user_id", "login").collect()
     logins = dict(users)
     assert {tuple(r) for r in found} == {(n, logins[n], len(m), min(m)) for n, m in expected.items() if m}
+
+
+def test_lookalikes_of_missing_and_repeated_ids(spark):
+    # Rows without an id are like others but count for nobody; rows that share an id count one by one.
+    users = [(None, "Anna"), (None, "anna"), (1, "anna "), (2, "anne"), (2, "anne"), (2, "ann"), (3, "hello"), (4, "helo"), (5, None), (6, " ")]
+    found = lookalikes(spark.createDataFrame(users, "user_id long, login string"), "user_id", "login").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, "Anna", 3, 2), (None, "anna", 3, 2), (1, "anna ", 3, 2), *[(2, "anne", 3, 2)] * 2, (2, "ann", 3, 2), (3, "hello", 1, 4), (4, "helo", 1, 3)],
+        key=str,
+    )
