@@ -7,6 +7,7 @@ import os
 import random
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from syncwright.operators import activity, constraints, parsing
@@ -104,6 +105,36 @@ def test_pretty_files_round_trip(spark, odd):
     assert all("\n    " in p or p in ("{}", "[]") or "\n" not in p for p in expected)
 
 
+def test_pretty_files_are_checked_without_reading_the_rows_again(spark, monkeypatch):
+    # Made-up lines: one comes twice, one is not JSON.
+    raw = spark.createDataFrame([("f", 1, '{"a": "é"}'), ("f", 2, '{"a": "é"}'), ("f", 3, "{")], RAW_SCHEMA)
+    path, read_back = new_run_dir(spark, "test_pretty"), activity_jobs.sinks.read_json_records
+
+    def read_files_alone(spark, files):
+        os.rename(f"{path}/rows", f"{path}/aside")
+        return read_back(spark, files)
+
+    monkeypatch.setattr(activity_jobs.sinks, "read_json_records", read_files_alone)
+    rows = activity_jobs.write_pretty_files(spark, raw, path)
+    os.rename(f"{path}/aside", f"{path}/rows")
+    assert sorted(map(tuple, rows.collect())) == [("f", n, '{\n    "a": "é"\n}') for n in (1, 2)]
+
+
+@pytest.mark.parametrize("held", ["n = 1", "n < 3"], ids=["lost", "altered"])
+def test_pretty_files_with_other_records_are_refused(spark, monkeypatch, held):
+    raw = spark.createDataFrame([("f", n, f'{{"n": {n}}}') for n in (1, 2)], RAW_SCHEMA)
+    found = spark.createDataFrame([(1, '{\n    "n": 1\n}'), (2, '{\n    "n": 3\n}')], "n int, record string").where(held).select("record")
+    monkeypatch.setattr(activity_jobs.sinks, "read_json_records", lambda *_: found)
+    with pytest.raises(RuntimeError, match="do not hold the expected records"):
+        activity_jobs.write_pretty_files(spark, raw, new_run_dir(spark, "test_pretty"))
+
+
+def test_pretty_files_without_a_valid_line(spark):
+    for lines in ([], [("f", 1, "{")]):
+        raw = spark.createDataFrame(lines, RAW_SCHEMA)
+        assert not activity_jobs.write_pretty_files(spark, raw, new_run_dir(spark, "test_pretty")).collect()
+
+
 def test_event_files_scan_numbers_lines(spark):
     folder = new_run_dir(spark, "test_scan")
     spark.createDataFrame([("a\nb",)], "value string").coalesce(1).write.text(f"{folder}/events/2025-01-01T00")
