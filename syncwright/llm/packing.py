@@ -130,15 +130,21 @@ def plan_sequences(histogram: np.ndarray) -> Plan:
     return Plan(*columns, tail=sequence)
 
 
-PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
+PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary, short_ids binary"
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataFrame:
-    """Tokenize texts and cut them into pieces of at most ``room`` ids."""
+    """Tokenize texts and cut them into pieces of at most ``room`` ids.
+
+    ``_key`` orders the pieces at random, the same way in every run. Their ids are in the
+    narrowest integers that hold the whole vocabulary: 16 bits for up to 65,536 tokens.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            ids, offsets = with_end(*encoder(tokenizer).encode(batch.column("text")), end_id)
+            words = encoder(tokenizer)
+            ids, offsets = with_end(*words.encode(batch.column("text")), end_id)
+            short_ids = ids.astype(np.min_scalar_type(max(words.largest_id, end_id)))
             sizes = np.diff(offsets)
             pieces = -(-sizes // room)
             doc = np.repeat(np.arange(batch.num_rows), pieces)
@@ -151,15 +157,18 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, room: int) -> DataF
                     pa.array(lengths.astype(np.int32)),
                     pa.array(sizes[doc]),
                     id_lists(pa.py_buffer(ids), lengths),
+                    id_lists(pa.py_buffer(short_ids), lengths, short_ids.itemsize),
                 ],
-                ["doc_id", "start", "length", "doc_tokens", "ids"],
+                ["doc_id", "start", "length", "doc_tokens", "ids", "short_ids"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    key = F.xxhash64("doc_id", "start", "ids").alias("_key")
+    return pieces.select("doc_id", "start", "length", "doc_tokens", key, F.col("short_ids").alias("ids"))
 
 
 def place_pieces(pieces: DataFrame, plan: Plan, room: int) -> DataFrame:
-    """Give each ranked piece its sequence and offset; a piece of the tail that crosses an end is cut there."""
+    """Give each ranked piece its sequence, offset and ids of 32 bits; a piece of the tail that crosses an end is cut there."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Ranks and lengths in one sortable number: no length has 2**48 pieces.
@@ -180,7 +189,9 @@ def place_pieces(pieces: DataFrame, plan: Plan, room: int) -> DataFrame:
             rest = np.diff(rows, prepend=-1) == 0
             lengths = np.where(rest, (length - head)[rows], head[rows])
             ids = batch.column("ids").cast(pa.large_binary())
-            begin = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset]
+            begin, end = np.frombuffer(ids.buffers()[1], np.int64)[[ids.offset, ids.offset + len(ids)]]
+            width = (end - begin) // length.sum()  # bytes of an id, the same for all pieces
+            ids = np.frombuffer(ids.buffers()[2], f"<u{width}", length.sum(), begin).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows)),
@@ -189,7 +200,7 @@ def place_pieces(pieces: DataFrame, plan: Plan, room: int) -> DataFrame:
                     batch.column("doc_tokens").take(pa.array(rows)),
                     pa.array(sequence[rows] + rest),
                     pa.array(np.where(rest, 0, offset[rows])),
-                    id_lists(ids.buffers()[2].slice(begin), lengths),
+                    id_lists(pa.py_buffer(ids), lengths),
                 ],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
@@ -212,9 +223,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, room: int =
         histogram[length] = count
     all_ids = int(histogram @ np.arange(room + 1))
     buckets = max(int(histogram.sum()) // ROWS_PER_BUCKET, all_ids // IDS_PER_BUCKET) + 1
-    keyed = pieces.withColumn("_key", F.xxhash64("doc_id", "start", "ids"))
     spread = F.floor((F.col("_key") / 2.0**64 + 0.5) * buckets)
-    return place_pieces(ranked(keyed, ["length"], spread, ["_key"]), plan_sequences(histogram), room)
+    return place_pieces(ranked(pieces, ["length"], spread, ["_key"]), plan_sequences(histogram), room)
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,7 @@ class TextEncoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.markers = {token.content.encode(): number for number, token in added.items() if token.special}
         longest_first = sorted(self.markers, key=len, reverse=True)
+        self.largest_id = max(self.tokenizer.get_vocab().values())
         self.marker = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         # Markers never reach the tokenizer. What only looks like one in lower case is text.
         self.tokenizer.encode_special_tokens = True
@@ -138,7 +139,7 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id).astype(np.uint32), offsets + np.arange(len(offsets))
 
 
-def id_lists(ids: pa.Buffer, lengths: np.ndarray) -> pa.Array:
-    """Consecutive ids as one binary value for each length."""
-    ends = np.concatenate([[0], np.cumsum(lengths)]) * 4
+def id_lists(ids: pa.Buffer, lengths: np.ndarray, width: int = 4) -> pa.Array:
+    """Consecutive ids, of ``width`` bytes each, as one binary value for each length."""
+    ends = np.concatenate([[0], np.cumsum(lengths)]) * width
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), ids]).cast(pa.binary())

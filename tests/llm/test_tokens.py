@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from syncwright.llm.huffman import CodeBook, code_lengths, huffman_round_trip, read_token_ids, store_token_ids
-from syncwright.llm.packing import pack_corpus, pack_documents, plan_sequences
+from syncwright.llm.packing import cut_pieces, pack_corpus, pack_documents, plan_sequences
 from syncwright.llm.tokens import TextEncoder
 
 from .samples import documents, odd_rows, row, sentence
@@ -149,6 +149,16 @@ def test_packing_odd_rows(spark):
     assert pack_documents(documents(spark, []), path(VOCABULARIES[0])).count() == 0
 
 
+@pytest.mark.parametrize("end_id, width", [(0, 2), (70_000, 4)])
+def test_pieces_carry_ids_no_wider_than_the_vocabulary(spark, end_id, width):
+    rows = odd_rows()
+    pieces = cut_pieces(documents(spark, rows), path(VOCABULARIES[0]), end_id, 64)
+    assert {len(p.ids) / p.length for p in pieces.collect()} == {width}
+    expected = Counter((r[0], *i, end_id) for r, i in zip(rows, whole_text_ids(VOCABULARIES[0], [r[1] for r in rows])) if len(i) < 10)
+    whole = [p for p in pack_documents(documents(spark, rows), path(VOCABULARIES[0]), end_id).collect() if p.length == p.doc_tokens <= 10]
+    assert Counter((p.doc_id, *np.frombuffer(p.ids, "<u4").tolist()) for p in whole) == expected
+
+
 def test_combinations_take_most_rests():
     rng = np.random.default_rng(3)
     halves = rng.integers(1, 1024, 40_000)
